@@ -1,0 +1,24 @@
+"""Deleting rows from a stored table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from farelake.tables.table import Table
+
+
+def delete_where(table: Table, condition: Column) -> None:
+    """Remove the rows for which `condition` is true. As in SQL, unknown means the row stays.
+
+    Only the partitions that hold such a row are rewritten, and those left empty are dropped.
+    """
+    layout = table.recover().layout()
+    rows = table.read()
+    doomed = rows.where(condition)
+    kept = rows.where(~F.coalesce(condition, F.lit(False)))
+    if layout.partition_by:
+        touched = layout.partitions_of(doomed)
+        table.rewrite(kept.where(layout.selects(touched)), touched)
+    elif not doomed.isEmpty():
+        table.replace(kept, layout)
