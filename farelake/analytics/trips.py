@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions import macros
+from farelake.functions.money import exact_sum
 from farelake.functions.times import day_of, wall_clock
 from farelake.operators.ranking import ascending, descending, first_per_key, number_rows, top_k
 
@@ -64,6 +65,19 @@ def zero_fares(trips: DataFrame) -> DataFrame:
     )
 
 
+def fares_per_pickup_location(trips: DataFrame) -> DataFrame:
+    """Trips and total fare per pickup location."""
+    return trips.groupBy("pulocationid").agg(
+        F.count("*").alias("trips"), exact_sum("fare_amount").alias("fare_amount")
+    )
+
+
+def pickups_against_total(trips: DataFrame, group: str) -> DataFrame:
+    """Within each `group`, the trips per pickup location beside the group's `table_rows`."""
+    pickups = trips.groupBy(group, "pulocationid").agg(F.count("*").alias("trips"))
+    return pickups.join(pickups.groupBy(group).agg(F.sum("trips").alias("table_rows")), group)
+
+
 def daily_maxima(feed: Feed, trips: DataFrame, *also_by: str) -> DataFrame:
     """Trip count, largest amount and largest party per dropoff day and any further keys."""
     return trips.groupBy(_dropoff_day(feed), *also_by).agg(

@@ -6,9 +6,10 @@ written here once as text. DataFrame code uses them through `F.expr` or `selectE
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField
 
 NO_LABEL = "EMPTY"
 
@@ -49,6 +50,11 @@ def literal(value: str | int | None) -> str:
     return str(value)
 
 
+def column_list(columns: Iterable[StructField]) -> str:
+    """Columns as a table definition lists them. All may be null."""
+    return ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in columns)
+
+
 def safe_int(expression: str, source_type: str = "string") -> str:
     """Cast to a 64-bit integer, giving null where that is not possible.
 

@@ -1,0 +1,58 @@
+"""Validating monthly files that were captured line by line in a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelake.feeds import FEED_OF_SERVICE, FEEDS
+from farelake.ingest.months import service_of_file
+from farelake.operators.frames import stack
+from farelake.operators.ranking import number_rows
+from farelake.sources.csv_lines import REJECT_COLUMNS, bind_headers, check_lines, require_clean
+from farelake.tables.table import Table
+
+# Line ids are unique, so a block of 2^16 ids holds at most that many lines.
+_BLOCK_BITS = 16
+
+
+def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line that misfits its file's header or its service's declared types.
+
+    `files` has `file_name` and `header_line`; `lines` has `line_id`, `file_name` and
+    `line_text`. All services are checked in one scan. Line numbers are worked out from the
+    ids alone, so the text of good lines is never shuffled.
+    """
+    headers = files.select(F.col("file_name").alias("filename"), "header_line")
+    lines = lines.select("line_id", F.col("file_name").alias("filename"), "line_text")
+    service = service_of_file()
+    bound = stack(
+        [
+            *[bind_headers(headers.where(service == feed.service), feed.columns) for feed in FEEDS],
+            bind_headers(headers.where(~service.isin(*FEED_OF_SERVICE)), {}),
+        ]
+    )
+    declared = {name: data_type for feed in FEEDS for name, data_type in feed.columns.items()}
+    faults = check_lines(lines, bound, declared).where("reason IS NOT NULL")
+
+    positions = number_rows(
+        lines.drop("line_text"),
+        "position",
+        groups=["filename"],
+        blocks=[F.shiftright("line_id", _BLOCK_BITS)],
+        order=[F.col("line_id")],
+    )
+    after_header = positions.select("line_id", (F.col("position") + 1).alias("line_no"))
+    return faults.join(after_header, "line_id").select(
+        "line_id", F.col("filename").alias("file_name"), *REJECT_COLUMNS
+    )
+
+
+def quarantine(
+    table: Table, files: DataFrame, lines: DataFrame, *, strict: bool = False
+) -> DataFrame:
+    """Replace `table` with the malformed lines and return it; with `strict`, raise if any."""
+    quarantined = table.replace(malformed_lines(files, lines))
+    if strict:
+        require_clean(quarantined)
+    return quarantined

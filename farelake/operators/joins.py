@@ -1,6 +1,6 @@
 """Joins between facts and lookups.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under
+No lookup is broadcast on trust. Spark broadcasts a side whose measured size is under
 `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles, and adaptive execution
 splits the partitions of hot keys.
 """
@@ -14,6 +14,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow, already counted frame for broadcast; a longer one is left to a shuffle."""
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+
 
 def join_role(
     facts: DataFrame, dimension: DataFrame, role: str, *, on: str, key: str, how: str = "inner"

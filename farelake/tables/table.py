@@ -8,6 +8,7 @@ job. Every step is an ordinary Spark SQL command, and a table has one writer at
 
 from __future__ import annotations
 
+import json
 import threading
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
@@ -16,9 +17,9 @@ from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from farelake.functions.macros import literal, quoted
+from farelake.functions.macros import column_list, literal, quoted
 from farelake.tables.layout import PLAIN, Layout, Partition
 
 NEXT_SUFFIX = "___next"
@@ -61,6 +62,11 @@ class Table:
         """The stored rows. Partition columns come last."""
         return self.spark.table(self.sql_name)
 
+    def location(self) -> str:
+        """The folder that holds the table's files."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").first()[0]
+        return json.loads(described)["location"]
+
     def layout(self) -> Layout:
         """The layout that the table was created with."""
         properties = self._properties()
@@ -85,7 +91,7 @@ class Table:
         }
         partitioning = ", ".join(map(quoted, layout.partition_by))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({_column_list(schema.fields)}) "
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({column_list(schema.fields)}) "
             f"USING {self.file_format} OPTIONS ({_assignments(options)}) "
             + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
             + f"TBLPROPERTIES ({_assignments(properties)})"
@@ -203,7 +209,7 @@ class Table:
         added = [column for column in schema if column.name.lower() not in known]
         if not added:
             return stored
-        self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({_column_list(added)})")
+        self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({column_list(added)})")
         return self.read().schema
 
     def _drop(self) -> None:
@@ -236,10 +242,6 @@ def _small_tasks_allowed(spark: SparkSession, wanted: bool) -> Iterator[None]:
                     spark.conf.unset(_MIN_TASK_SIZE)
 
 
-def _column_list(columns: Collection[StructField]) -> str:
-    return ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in columns)
-
-
 def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{literal(key)} = {literal(value)}" for key, value in values.items())
 

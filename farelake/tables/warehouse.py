@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from farelake.functions.macros import literal, quoted
+from farelake.functions.macros import column_list, literal, quoted
 from farelake.session import scratch_folder
 from farelake.tables.table import Table
 
@@ -51,20 +53,31 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.sql_name(name))
         return self.spark.table(self.sql_name(name))
 
-    def register_external(self, name: str, path: str, schema: str | None = None) -> DataFrame:
-        """Name Parquet data that stays where it is, with any partition folders it has.
-
-        Without `schema`, the files give it. Registering again picks up new partitions.
+    def register_external(
+        self,
+        name: str,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Name a Parquet file or folder as a table whose data stays where it is.
+
+        Without `schema`, the files give it. Registering again picks up new columns and
+        partitions. A name that is taken by a table with data of its own is refused.
         """
         table = self.sql_name(name)
-        columns = f"({schema}) " if schema else ""
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {table}")
+        columns = f"({column_list(schema.fields)}) " if schema else ""
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) "
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} {columns}USING parquet LOCATION {literal(path)}"
+            f"CREATE TABLE {table} {columns}USING parquet "
+            f"{partitioning if partition_by else ''}LOCATION {literal(path)}"
         )
-        described = self.spark.sql(f"DESCRIBE TABLE {table}").collect()
-        if any(row.col_name == "# Partition Information" for row in described):
-            self.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
-        return self.read(name)
+        if partition_by:
+            catalog.recoverPartitions(table)
+        return self.spark.table(table)
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view, which is computed afresh each time it is read."""
