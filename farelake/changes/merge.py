@@ -77,14 +77,16 @@ def merge_batch(
     )
 
 
-def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> None:
+def replace_groups(
+    table: Table, rows: DataFrame, groups: DataFrame, layout: Layout = PLAIN
+) -> None:
     """Put `rows` in place of all stored rows of the given groups, in one step.
 
     `groups` has the key columns and lists each group once; it may name groups without new
     rows, which empties them. The old content stays readable until the new one is complete.
     """
     if not table.recover().exists():
-        table.replace(rows)
+        table.replace(rows, layout)
         return
     others = without_keys_in(table.read(), groups, groups.columns)
     table.replace(stack([others, rows]), table.layout())

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from farelake.tables.layout import Layout
 from farelake.tables.table import Table
 
+REPLACE, APPEND, MERGE = DISPOSITIONS = ("replace", "append", "merge")
+
 LOAD_ID = "_load_id"
 ROW_ID = "_row_id"
 REJECTS_SUFFIX = "_rejects"

@@ -13,7 +13,7 @@ import threading
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,6 @@ class Table:
     namespace: str
     name: str
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def sql_name(self) -> str:
@@ -83,7 +82,7 @@ class Table:
 
     def create(self, schema: StructType, layout: Layout = PLAIN) -> None:
         """Create the table, empty, unless it exists."""
-        options = {**self.options, "partitionOverwriteMode": "dynamic"}
+        options = {"partitionOverwriteMode": "dynamic"}
         properties = {
             _PARTITION_BY: ",".join(layout.partition_by),
             _CLUSTER_BY: ",".join(layout.cluster_by),

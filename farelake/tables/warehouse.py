@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from farelake.functions.macros import column_list, literal, quoted
 from farelake.session import scratch_folder
-from farelake.tables.table import Table
+from farelake.tables.table import NEXT_SUFFIX, Table
 
 _DEFINITION_SUFFIX = "___definition"
 
@@ -40,9 +40,9 @@ class Warehouse:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
     def names(self) -> list[str]:
-        """The names of the namespace's tables and views."""
+        """The names of the namespace's tables and views, including those still being written."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").collect()
-        return [row.tableName for row in listed if not row.isTemporary]
+        return sorted({r.tableName.removesuffix(NEXT_SUFFIX) for r in listed if not r.isTemporary})
 
     def table(self, name: str) -> Table:
         """Open a table for writing, first finishing what a stopped writer left behind."""
