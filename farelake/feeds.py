@@ -25,6 +25,11 @@ class Feed:
         """The service as the fact table spells it."""
         return self.service.capitalize()
 
+    @property
+    def schema(self) -> str:
+        """The trip columns as a schema that Spark's readers take."""
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+
     @property
     def table(self) -> str:
         """The name of the raw table."""

@@ -18,11 +18,6 @@ from farelake.sources.datasets import read_feeds, read_table, table_path
 from farelake.tables.warehouse import Warehouse
 
 
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip facts of a data folder, computed on the fly."""
-    return star.facts_from_raw(read_feeds(spark, data_dir), read_table(spark, data_dir, ZONE_LOOKUP))
-
-
 def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green feed as a staging view: deduplicated, keyed, cast and decoded."""
     warehouse = _with_sources(spark, data_dir, GREEN)
@@ -59,12 +54,12 @@ def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of both services between known zones, stored and read back."""
-    return Warehouse.scratch(spark).table(build.FACTS).replace(read_facts(spark, data_dir))
+    return Warehouse.scratch(spark).table(build.FACTS).replace(star.read_facts(spark, data_dir))
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart, computed from the raw feeds in one plan, stored and read back."""
-    mart = star.revenue_mart(read_facts(spark, data_dir))
+    mart = star.revenue_mart(star.read_facts(spark, data_dir))
     return Warehouse.scratch(spark).table(build.MART).replace(mart)
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import Feed
+from farelake.feeds import ZONE_LOOKUP, Feed
 from farelake.functions.money import exact_mean
 from farelake.functions.times import month_of
 from farelake.operators.frames import stack, stack_tagged
 from farelake.operators.joins import join_role
 from farelake.plans.staging import MONEY_COLUMNS, stage_trips
+from farelake.sources.datasets import read_feeds, read_table
 
 UNKNOWN_BOROUGH = "Unknown"
 
@@ -78,6 +79,11 @@ def facts_from_raw(raw: Mapping[Feed, DataFrame], lookup: DataFrame) -> DataFram
     return trip_facts(staged, zone_dimension(lookup))
 
 
+def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip facts of a data folder, computed on the fly."""
+    return facts_from_raw(read_feeds(spark, data_dir), read_table(spark, data_dir, ZONE_LOOKUP))
+
+
 def revenue_mart(facts: DataFrame) -> DataFrame:
     """Takings, trip count and averages per pickup zone name, month and service."""
     return facts.groupBy(

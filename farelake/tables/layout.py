@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ class Layout:
     """Partition columns, which make folders, and clustering columns, which order the files.
 
     `grouped_input` says that rows already arrive grouped by partition, as when each source
-    file or load is its own partition, so that writing them needs no shuffle.
+    file or load is its own partition, so that writing them needs no shuffle. `rows_per_file`
+    bounds the size of a file; 0 leaves it to the size of the task.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     grouped_input: bool = False
+    rows_per_file: int = 0
 
     def __post_init__(self) -> None:
         if len(self.cluster_by) > MAX_CLUSTER_COLUMNS:
@@ -39,6 +42,16 @@ class Layout:
                 f"not {len(self.cluster_by)}"
             )
 
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        """Read back what `to_json` gave."""
+        values = json.loads(text)
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
+
+    def to_json(self) -> str:
+        """The layout as text, to be kept among a table's properties."""
+        return json.dumps(asdict(self))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows for writing: few files per partition, yet no task with a hot key."""
         if self.cluster_by:

@@ -25,9 +25,7 @@ from farelake.tables.layout import PLAIN, Layout, Partition
 NEXT_SUFFIX = "___next"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION_BY = "farelake.partition_by"
-_CLUSTER_BY = "farelake.cluster_by"
-_GROUPED_INPUT = "farelake.grouped_input"
+_LAYOUT = "farelake.layout"
 _REPLACES = "farelake.replaces"
 
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -67,13 +65,11 @@ class Table:
         return json.loads(described)["location"]
 
     def layout(self) -> Layout:
-        """The layout that the table was created with."""
-        properties = self._properties()
-        return Layout(
-            partition_by=tuple(filter(None, properties.get(_PARTITION_BY, "").split(","))),
-            cluster_by=tuple(filter(None, properties.get(_CLUSTER_BY, "").split(","))),
-            grouped_input=properties.get(_GROUPED_INPUT) == "True",
-        )
+        """The layout that the table was created with; for a foreign table, its partitioning."""
+        if stored := self._properties().get(_LAYOUT):
+            return Layout.from_json(stored)
+        columns = self.spark.catalog.listColumns(self.sql_name)
+        return Layout(tuple(column.name for column in columns if column.isPartition))
 
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists, with their values as text. Reads no data."""
@@ -83,11 +79,9 @@ class Table:
     def create(self, schema: StructType, layout: Layout = PLAIN) -> None:
         """Create the table, empty, unless it exists."""
         options = {"partitionOverwriteMode": "dynamic"}
-        properties = {
-            _PARTITION_BY: ",".join(layout.partition_by),
-            _CLUSTER_BY: ",".join(layout.cluster_by),
-            _GROUPED_INPUT: str(layout.grouped_input),
-        }
+        if layout.rows_per_file:
+            options["maxRecordsPerFile"] = str(layout.rows_per_file)
+        properties = {_LAYOUT: layout.to_json()}
         partitioning = ", ".join(map(quoted, layout.partition_by))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({column_list(schema.fields)}) "
