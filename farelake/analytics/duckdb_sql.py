@@ -128,6 +128,11 @@ SELECT payment_type, ratecodeid, store_and_fwd_flag,
        count(*) AS trips
 FROM yellow_tripdata GROUP BY ALL"""
 
+PAYMENTS_BY_BOROUGH_SQL = f"""
+SELECT borough, {payment_label("payment_type")} AS payment, count(*) AS trips,
+       sum({exact("total_amount")}) AS takings
+FROM yellow_tripdata JOIN zone_lookup ON locationid = pulocationid GROUP BY ALL"""
+
 DISTINCT_LOCATIONS_SQL = """
 SELECT service_type, count(DISTINCT pulocationid) AS pickup_locations,
        count(DISTINCT dolocationid) AS dropoff_locations,

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.analytics import distinct, trips, zones
-from farelake.changes.deletes import delete_where
+from farelake.changes.edits import delete_where
 from farelake.feeds import GREEN, YELLOW, ZONE_LOOKUP, Feed
+from farelake.functions.macros import register_sql_functions
 from farelake.operators.frames import stack_tagged
 from farelake.operators.joins import with_child_totals
 from farelake.sources.datasets import read_feeds, read_table
@@ -134,6 +135,24 @@ def decode_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.code_combinations(read_table(spark, data_dir, YELLOW.table))
 
 
+def payments_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips and takings per pickup borough and way of paying, asked in plain SQL."""
+    register_sql_functions(spark)
+    yellow, lookup = _with_zones(spark, data_dir, YELLOW)
+    statement = """
+        WITH pickups AS (
+            SELECT pulocationid, payment_type, count(*) AS trips,
+                   sum(CAST(total_amount AS DECIMAL(38, 9))) AS takings
+            FROM {trips} GROUP BY ALL
+        ), labelled AS (
+            SELECT borough, payment_label(payment_type) AS payment, trips, takings
+            FROM pickups JOIN {zones} ON locationid = pulocationid
+        )
+        SELECT borough, payment, sum(trips) AS trips, sum(takings) AS takings
+        FROM labelled GROUP BY ALL"""
+    return spark.sql(statement, trips=yellow, zones=lookup)
+
+
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of pickup locations, dropoff locations and routes of each service."""
     raw = read_feeds(spark, data_dir)

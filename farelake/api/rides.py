@@ -40,9 +40,11 @@ RIDE_COLUMNS = {snake_case(name): data_type for name, data_type in RIDE_FIELDS.i
 
 def typed_rides(listings: Listings) -> DataFrame:
     """One row per record, under normalized names. A value of the wrong kind is null."""
-    values = [variants.at_path(F.col("record"), [f]).alias(snake_case(f)) for f in RIDE_FIELDS]
-    columns = [variants.typed(F.col(name), kind).alias(name) for name, kind in RIDE_COLUMNS.items()]
-    return listings.records().select(*PLACE_COLUMNS, *values).select(*PLACE_COLUMNS, *columns)
+    fields = {
+        snake_case(field): (variants.at_path(F.col("record"), [field]), data_type)
+        for field, data_type in RIDE_FIELDS.items()
+    }
+    return variants.select_typed(listings.records(), PLACE_COLUMNS, fields)
 
 
 def current_rides(listings: Listings) -> DataFrame:

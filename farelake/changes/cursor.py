@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import stack
-from farelake.session import cached, checkpointed, run_together
+from farelake.session import materialized, run_together
 from farelake.tables.loads import BY_LOAD, LOAD_ID, stored_loads, write_load
 from farelake.tables.table import Table
 
@@ -59,18 +59,17 @@ class CursorTable:
         for unrecorded in earlier_loads - stored_loads(self.state):
             self._record_state(unrecorded)
 
-        with cached(self.with_marks(records, "_mark")) as marked:
-            judged = self._judge(marked)
-            is_loaded = F.col("_verdict") == "loaded"
-            tallies = judged.groupBy(*self.scope).agg(
-                *[F.count_if(F.col("_verdict") == name).alias(f"{name}_rows") for name in VERDICTS],
-                F.min(F.when(is_loaded, F.col(self.cursor))).alias("first_loaded"),
-            )
-            fresh = judged.where(is_loaded).select(*records.columns)
-            report, _ = run_together(
-                self.table.spark,
-                [lambda: checkpointed(tallies), lambda: write_load(self.table, fresh, load_id)],
-            )
+        judged = self._judge(materialized(self.with_marks(records, "_mark")))
+        is_loaded = F.col("_verdict") == "loaded"
+        tallies = judged.groupBy(*self.scope).agg(
+            *[F.count_if(F.col("_verdict") == name).alias(f"{name}_rows") for name in VERDICTS],
+            F.min(F.when(is_loaded, F.col(self.cursor))).alias("first_loaded"),
+        )
+        fresh = judged.where(is_loaded).select(*records.columns)
+        report, _ = run_together(
+            self.table.spark,
+            [lambda: materialized(tallies), lambda: write_load(self.table, fresh, load_id)],
+        )
         self._record_state(load_id)
         return report
 

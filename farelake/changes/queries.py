@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.changes.deletes import delete_where
+from farelake.changes.edits import delete_where
 from farelake.changes.history import History
 from farelake.changes.payments import merge_payments, read_payments
 from farelake.feeds import GREEN, LOADED_AT, YELLOW
 from farelake.functions.times import month_of, wall_clock
 from farelake.operators.frames import stack
-from farelake.session import checkpointed
+from farelake.session import materialized
 from farelake.sources.datasets import read_table, successive_loads
 from farelake.tables.layout import Layout
 from farelake.tables.warehouse import Warehouse
@@ -73,7 +73,7 @@ def refresh_materialized_view(
     base.append(yellow.where(~is_early))
     readings = {
         "view_trips": warehouse.read("pickups"),
-        "stale_trips": checkpointed(warehouse.create_materialized_view("stored_pickups", counts)),
+        "stale_trips": materialized(warehouse.create_materialized_view("stored_pickups", counts)),
         "refreshed_trips": warehouse.refresh_materialized_view("stored_pickups"),
     }
     return (

@@ -7,7 +7,9 @@ These expressions look at the kind first, and give null for a value of another k
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from farelake.functions.text_types import parse_text
 from farelake.operators.frames import with_computed
 
-# The last second of the year 9999.
-MAX_UNIX_SECONDS = 253_402_300_799
+K = TypeVar("K")
+
+_NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
@@ -52,96 +55,88 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<_:variant>").isNotNull()
 
 
-def is_string(value: Column) -> Column:
-    """Whether a value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def is_boolean(value: Column) -> Column:
-    """Whether a value is `true` or `false`."""
-    return F.schema_of_variant(value) == "BOOLEAN"
-
-
-def is_number(value: Column) -> Column:
-    """Whether a value is a JSON number."""
-    return _type_name(value).isin("BIGINT", "DECIMAL", "DOUBLE")
+@dataclass(frozen=True)
+class JsonValue:
+    """A variant taken apart into the name of its type and its text.
 
-
-def is_scalar(value: Column) -> Column:
-    """Whether a value is a string, a number or a boolean."""
-    return _type_name(value).isin("STRING", "BIGINT", "DECIMAL", "DOUBLE", "BOOLEAN")
-
-
-def typed(value: Column, data_type: str) -> Column:
-    """A value as `data_type` if its JSON kind matches, else null.
-
-    'bigint' takes a number of whole value, and 'timestamp' a string that is a time in UTC.
+    Looking into a variant is costly, so `with_values` does it once per value. Everything here
+    is a cheap expression on the two results.
     """
-    match data_type:
-        case "string" | "timestamp":
-            return F.when(is_string(value), parse_text(value.cast("string"), data_type))
-        case "boolean":
-            return F.when(is_boolean(value), value.try_cast("boolean"))
-        case "double":
-            return F.when(is_number(value), value.try_cast("double"))
-        case "bigint":
-            return F.when(_is_whole(value), value.try_cast("bigint"))
-    raise ValueError(f"JSON values cannot be read as {data_type}")
-
-
-def promoted(value: Column, data_type: str) -> Column:
-    """Like `typed`, but a string may spell the value, and any scalar makes a string."""
-    if data_type == "string":
-        return F.when(is_scalar(value), value.cast("string"))
-    if data_type == "timestamp":
-        return typed(value, data_type)
-    spelled = parse_text(value.cast("string"), data_type)
-    return F.when(is_string(value), spelled).otherwise(typed(value, data_type))
-
-
-def split_by_kind(value: Column, name: str) -> list[Column]:
-    """A value of varying kind as `<name>_kind` and one typed column per scalar kind."""
-    kind = (
-        F.when(is_number(value), "number")
-        .when(is_string(value), "string")
-        .when(is_boolean(value), "boolean")
-        .otherwise("other")
-    )
-    return [
-        kind.alias(f"{name}_kind"),
-        typed(value, "double").alias(f"{name}_number"),
-        typed(value, "string").alias(f"{name}_text"),
-        typed(value, "boolean").alias(f"{name}_boolean"),
-    ]
-
-
-def time_form(value: Column) -> Column:
-    """Which of the forms that `assembled_time` reads a value has."""
-    return (
-        F.when(is_object(value), "date_and_time")
-        .when(is_number(value), "unix")
-        .when(is_string(value), "text")
-        .otherwise("none")
-    )
-
-
-def assembled_time(value: Column) -> Column:
-    """A UTC instant from an object with `date` and `time`, from Unix seconds or from text."""
-    day, time = (typed(at_path(value, [key]), "string") for key in ("date", "time"))
-    seconds = typed(value, "bigint")
-    return F.coalesce(
-        parse_text(F.concat(day, F.lit(" "), time), "timestamp"),
-        F.when(seconds.between(0, MAX_UNIX_SECONDS), F.timestamp_seconds(seconds)),
-        typed(value, "timestamp"),
-    )
-
-
-def _type_name(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
-
-
-def _is_whole(value: Column) -> Column:
-    """A variant drops trailing zeros, so a whole decimal has scale 0."""
-    schema = F.schema_of_variant(value)
-    is_whole_double = (schema == "DOUBLE") & (value.try_cast("double") % 1 == 0)
-    return (schema == "BIGINT") | schema.endswith(",0)") | is_whole_double
+
+    type_name: Column
+    text: Column
+
+    @property
+    def is_string(self) -> Column:
+        """Whether it is a JSON string."""
+        return self.type_name == "STRING"
+
+    @property
+    def is_boolean(self) -> Column:
+        """Whether it is `true` or `false`."""
+        return self.type_name == "BOOLEAN"
+
+    @property
+    def is_number(self) -> Column:
+        """Whether it is a JSON number."""
+        return self.type_name.isin(*_NUMBER_TYPES)
+
+    @property
+    def is_scalar(self) -> Column:
+        """Whether it is a string, a number or a boolean."""
+        return self.type_name.isin("STRING", "BOOLEAN", *_NUMBER_TYPES)
+
+    @property
+    def has_members(self) -> Column:
+        """Whether it is an object or a list that is not empty."""
+        return ~self.is_scalar & ~self.text.isin("[]", "{}")
+
+    def typed(self, data_type: str) -> Column:
+        """The value as `data_type` if its JSON kind matches, else null.
+
+        'bigint' takes a number of whole value, and 'timestamp' a string that is a time in UTC.
+        """
+        match data_type:
+            case "string" | "timestamp":
+                return F.when(self.is_string, parse_text(self.text, data_type))
+            case "boolean":
+                return F.when(self.is_boolean, self.text == "true")
+            case "double":
+                return F.when(self.is_number, self.text.try_cast("double"))
+            case "bigint":
+                # A whole number prints without a point, unless it was given with an exponent.
+                number = self.text.try_cast("double")
+                return F.when(
+                    self.type_name.isin("BIGINT", "DECIMAL") & ~self.text.contains("."),
+                    self.text.try_cast("bigint"),
+                ).when((self.type_name == "DOUBLE") & (number % 1 == 0), number.try_cast("bigint"))
+        raise ValueError(f"JSON values cannot be read as {data_type}")
+
+    def promoted(self, data_type: str) -> Column:
+        """Like `typed`, but a string may spell the value, and any scalar makes a string."""
+        if data_type == "string":
+            return F.when(self.is_scalar, self.text)
+        if data_type == "timestamp":
+            return self.typed(data_type)
+        spelled = parse_text(self.text, data_type)
+        return F.when(self.is_string, spelled).otherwise(self.typed(data_type))
+
+
+def with_values(rows: DataFrame, values: Mapping[K, Column]) -> tuple[DataFrame, dict[K, JsonValue]]:
+    """Take variants apart. Returns `rows` with helper columns, and a handle on each value."""
+    columns, handles = {}, {}
+    for index, (key, value) in enumerate(values.items()):
+        type_name, text = f"_type_{index}", f"_text_{index}"
+        columns[type_name] = F.substring_index(F.schema_of_variant(value), "(", 1)
+        columns[text] = value.cast("string")
+        handles[key] = JsonValue(F.col(type_name), F.col(text))
+    return rows.withColumns(columns), handles
+
+
+def select_typed(
+    rows: DataFrame, kept: Sequence[str], fields: Mapping[str, tuple[Column, str]]
+) -> DataFrame:
+    """The `kept` columns, and for each name in `fields` its variant as a strictly typed column."""
+    rows, values = with_values(rows, {name: value for name, (value, _) in fields.items()})
+    columns = [values[name].typed(data_type).alias(name) for name, (_, data_type) in fields.items()]
+    return rows.select(*kept, *columns)

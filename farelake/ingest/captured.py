@@ -1,4 +1,4 @@
-"""Validating monthly files that were captured line by line in a table."""
+"""Validating and auditing monthly files that were captured line by line in a table."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEED_OF_SERVICE, FEEDS
-from farelake.ingest.months import service_of_file
+from farelake.functions.times import day_of, period_text
+from farelake.ingest.months import period_of_file, service_of_file
 from farelake.operators.frames import stack
 from farelake.operators.ranking import number_rows
 from farelake.sources.csv_lines import REJECT_COLUMNS, bind_headers, check_lines, require_clean
@@ -56,3 +57,31 @@ def quarantine(
     if strict:
         require_clean(quarantined)
     return quarantined
+
+
+def publication_calendar(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every month from a service's first file to its last, with what was published for it.
+
+    `file_status` is 'missing', 'empty' or 'published', and `days_after_month` is how long
+    after the end of the month the file appeared. It shows what a backfill can expect.
+    """
+    sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_text") != "").alias("line_count"))
+    month = F.concat(period_of_file("file_name"), F.lit("-01")).try_cast("date")
+    published = files.join(sizes, "file_name", "left").withColumns(
+        {"service": service_of_file("file_name"), "month": month}
+    )
+    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
+    calendar = published.groupBy("service").agg(F.explode(span).alias("month"))
+    status = (
+        F.when(F.isnull("file_name"), "missing")
+        .when(F.col("line_count") > 0, "published")
+        .otherwise("empty")
+    )
+    return calendar.join(published, ["service", "month"], "left").select(
+        "service",
+        period_text("month", "month").alias("period"),
+        "file_name",
+        status.alias("file_status"),
+        F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        F.datediff(day_of("published_at"), F.last_day("month")).alias("days_after_month"),
+    )

@@ -68,3 +68,20 @@ FROM (
            coalesce({_integer("payment_type")}, 0) AS payment_type
     FROM archive_trips WHERE vendor_id IS NOT NULL
 )"""
+
+FIND_MISSING_MONTHS_SQL = f"""
+WITH {JUDGED_LINES}, calendar AS (
+    SELECT service, first_day, strftime(first_day, '%Y-%m') AS period
+    FROM (
+        SELECT service, unnest(generate_series(CAST(min(period) || '-01' AS DATE),
+                   CAST(max(period) || '-01' AS DATE), INTERVAL 1 MONTH)) AS first_day
+        FROM published GROUP BY service
+    )
+)
+SELECT service, period, file_name,
+       CASE WHEN file_name IS NULL THEN 'missing' WHEN count(line_id) = 0 THEN 'empty'
+            ELSE 'published' END AS file_status,
+       count(line_id) AS line_count,
+       CAST(CAST(published_at AS DATE) - last_day(first_day) AS INT) AS days_after_month
+FROM calendar LEFT JOIN published USING (service, period) LEFT JOIN judged USING (file_name)
+GROUP BY service, period, file_name, published_at, first_day"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.feeds import FEEDS, GREEN
 from farelake.ingest.archives import conform_archive, integer_codes
-from farelake.ingest.quarantine import quarantine
+from farelake.ingest.captured import publication_calendar, quarantine
 from farelake.operators.frames import stack
 from farelake.session import run_together
 from farelake.sources.datasets import read_table
@@ -41,3 +41,9 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str, strict: bool = Fals
         read_table(spark, data_dir, "trip_file_lines"),
         strict=strict,
     )
+
+
+def find_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's run of months, showing which files are missing, empty or late."""
+    files, lines = (read_table(spark, data_dir, t) for t in ("trip_files", "trip_file_lines"))
+    return publication_calendar(files, lines)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.session import checkpointed
+from farelake.session import materialized
 from farelake.tables.table import Table
 
 # Spark names a file 'part-<task>-<id of the write>', followed by a counter and the format.
@@ -25,7 +25,7 @@ def recluster(table: Table) -> DataFrame:
     rows = table.read()
     files = rows.select(*layout.partition_by, "_metadata.file_name").distinct()
     writes = F.count_distinct(F.regexp_extract("file_name", _WRITE_ID, 1)).cast("int")
-    report = checkpointed(
+    report = materialized(
         files.groupBy(*layout.partition_by).agg(writes.alias("load_count"), (writes > 1).alias("rewritten"))
     )
     disturbed = report.where("rewritten")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.session import checkpointed, run_together
+from farelake.session import materialized, run_together
 from farelake.tables.layout import Layout
 from farelake.tables.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def store_by_schemes(
     partitions with their `total_rows` and whether the scheme was `written`.
     """
     assigned = rows.select(*[value.alias(scheme) for scheme, value in schemes.items()])
-    sizes = checkpointed(
+    sizes = materialized(
         assigned.unpivot([], None, "scheme", "partition_id")
         .groupBy("scheme", "partition_id")
         .agg(F.count("*").alias("total_rows"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
-from farelake.functions.times import day_of
+from farelake.functions.money import exact_sum
+from farelake.functions.times import day_of, month_of
 from farelake.operators.nesting import MAX_ITEMS_PER_ROW, nest
 
 
@@ -31,3 +32,15 @@ def trips_by_zone_and_day(
         .join(names, "pulocationid", "left")
         .select(*keys, "borough", "zone", F.size("trips").cast("bigint").alias("trip_count"), "trips")
     )
+
+
+def monthly_borough_takings(nested: DataFrame) -> DataFrame:
+    """Trips and takings per pickup borough and month. Of the lists, only the amounts are read."""
+    amounts = nested.select(
+        "borough",
+        month_of("pickup_day").alias("pickup_month"),
+        F.explode("trips.total_amount").alias("total_amount"),
+    )
+    return amounts.groupBy("borough", "pickup_month").agg(
+        F.count("*").alias("trips"), exact_sum("total_amount").alias("takings")
+    )

@@ -3,7 +3,7 @@
 Load ids and row ids differ from run to run, so the statements leave those columns out.
 """
 
-from farelake.functions.duckdb_sql import INTEGER_TEXT, NUMBER_TEXT, json_field, time_of_text
+from farelake.functions.duckdb_sql import INTEGER_TEXT, NUMBER_TEXT, exact, json_field, time_of_text
 
 # Named subqueries: the valid `documents`, and the core of `rides` and `passengers`.
 RIDE_TABLES = f"""
@@ -48,6 +48,13 @@ FROM (
     FROM carried
 )"""
 
+FLATTEN_RIDE_PATHS_SQL = f"""
+WITH {RIDE_TABLES}
+SELECT record_hash, vendor_name, time__pickup AS pickup_time, time__dropoff AS dropoff_time,
+       coordinates__start__lon AS start_lon, coordinates__start__lat AS start_lat,
+       coordinates__end__lon AS end_lon, coordinates__end__lat AS end_lat
+FROM rides"""
+
 INSERT_RIDES_UNIQUE_SQL = f"""
 WITH RECURSIVE {RIDE_TABLES}, offers AS (
     SELECT batch_no, record_hash, count(*) AS copies FROM rides GROUP BY ALL
@@ -154,3 +161,8 @@ SELECT pulocationid, CAST(lpep_pickup_datetime AS DATE) AS pickup_day, borough,
              total_amount: total_amount}
             ORDER BY lpep_pickup_datetime, dolocationid, total_amount) AS trips
 FROM green_tripdata LEFT JOIN zone_lookup ON locationid = pulocationid GROUP BY ALL"""
+
+TAKINGS_FROM_NESTED_TRIPS_SQL = f"""
+SELECT borough, CAST(date_trunc('month', lpep_pickup_datetime) AS DATE) AS pickup_month,
+       count(*) AS trips, sum({exact("total_amount")}) AS takings
+FROM green_tripdata LEFT JOIN zone_lookup ON locationid = pulocationid GROUP BY ALL"""

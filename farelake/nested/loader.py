@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from farelake.changes.merge import replace_groups
 from farelake.functions import variants
 from farelake.nested.names import LEVEL_SEPARATOR, parse_path
 from farelake.nested.normalize import DOCUMENT, DocumentType, normalize
-from farelake.operators.frames import stack_tagged
+from farelake.operators.frames import spread, stack_tagged
 from farelake.operators.ranking import descending, first_per_key
 from farelake.session import cached, run_together
 from farelake.tables.loads import (
@@ -50,7 +51,7 @@ def read_json_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Add `_document`: the parsed `doc_text` if that is one JSON object, else null."""
-    parsed = variants.with_json(deliveries, DOCUMENT, "doc_text")
+    parsed = variants.with_json(spread(deliveries), DOCUMENT, "doc_text")
     document = F.col(DOCUMENT)
     return parsed.withColumn(DOCUMENT, F.when(variants.is_object(document), document))
 
@@ -86,11 +87,14 @@ def load_documents(
     started, load_id = time.monotonic(), load_id or new_load_id()
     stored = _stored_family(warehouse, document_type.name)
 
-    with cached(_judge(deliveries, document_type, disposition)) as judged:
+    with ExitStack() as caches:
+        judged = caches.enter_context(cached(_judge(deliveries, document_type, disposition)))
         documents = judged.where("reason IS NULL").drop("doc_text", "reason")
         if disposition == MERGE:
-            documents = first_per_key(documents, [DOCUMENT_KEY], descending(DELIVERY_ID))
-        documents = documents.withColumn(ROW_ID, F.md5(F.concat_ws("/", F.lit(load_id), DELIVERY_ID)))
+            latest = first_per_key(documents, [DOCUMENT_KEY], descending(DELIVERY_ID))
+            documents = caches.enter_context(cached(latest))
+        row_id = F.md5(F.concat_ws("/", F.lit(load_id), DELIVERY_ID))
+        documents = documents.withColumn(ROW_ID, row_id)
         stored_types = {name: dict(rows.dtypes) for name, rows in stored.items()}
         frames = {name: rows.limit(0) for name, rows in stored.items()}
         frames.update(normalize(documents, document_type, stored_types))
@@ -122,7 +126,7 @@ def _judge(deliveries: DataFrame, document_type: DocumentType, disposition: str)
     reason = F.when(F.col(DOCUMENT).isNull(), "invalid")
     if document_type.key:
         key = variants.at_path(F.col(DOCUMENT), parse_path(document_type.key))
-        parsed = parsed.withColumn(DOCUMENT_KEY, variants.typed(key, "string"))
+        parsed = variants.select_typed(parsed, parsed.columns, {DOCUMENT_KEY: (key, "string")})
     if disposition == MERGE:
         reason = reason.when(F.col(DOCUMENT_KEY).isNull(), "no_key")
     judged = parsed.withColumn("reason", reason)

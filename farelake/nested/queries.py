@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.changes.merge import insert_unique
 from farelake.feeds import GREEN, ZONE_LOOKUP
 from farelake.nested import rides
-from farelake.nested.denormalize import trips_by_zone_and_day
+from farelake.nested.denormalize import monthly_borough_takings, trips_by_zone_and_day
 from farelake.nested.loader import DELIVERY_ID, load_documents, valid_documents
 from farelake.nested.names import EACH, flat_name, parse_path
 from farelake.nested.normalize import DOCUMENT, LIST_INDEX, PARENT_ID, DocumentType
@@ -19,6 +19,8 @@ from farelake.sources.datasets import read_table, successive_loads
 from farelake.tables.loads import APPEND, LOAD_ID, MERGE, ROW_ID
 from farelake.tables.warehouse import Warehouse
 
+LOAD_REPORTS = "load_reports"
+
 _DELIVERY = f"{DELIVERY_ID} AS delivery_id"
 
 
@@ -44,6 +46,16 @@ def normalize_passenger_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return bags.selectExpr(_DELIVERY, "passenger_idx", LIST_INDEX, "kind", "kg", PARENT_ID, ROW_ID)
 
 
+def report_ride_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all ride documents, and report the rows that each table got and the time it took."""
+    return _load_all(spark, data_dir).read(LOAD_REPORTS)
+
+
+def flatten_ride_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight named paths of each ride document as one flat, typed row."""
+    return rides.pick_paths(valid_documents(_deliveries(spark, data_dir)))
+
+
 def insert_rides_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each batch to a flat table with a primary key, and report why any was refused."""
     table = Warehouse.scratch(spark).table(RIDES.name)
@@ -100,6 +112,11 @@ def nest_trips_by_zone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(trips_by_zone_and_day(GREEN, trips, zones))
 
 
+def takings_from_nested_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takings per borough and month, read from the nested table with no join."""
+    return monthly_borough_takings(nest_trips_by_zone_day(spark, data_dir))
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ride_documents")
 
@@ -107,7 +124,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_all(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     report = load_documents(warehouse, _deliveries(spark, data_dir), RIDES)
-    warehouse.table("load_reports").append(report)
+    warehouse.table(LOAD_REPORTS).append(report)
     return warehouse
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import stack, with_keys_in, without_keys_in
-from farelake.session import checkpointed
+from farelake.session import materialized
 
 # A group with at most this many nodes is walked inside one row.
 SHORT_CHAIN = 256
@@ -23,7 +23,7 @@ def walk_chains(links: DataFrame, groups: Sequence[str], short_chain: int = SHOR
     each doubling of their length.
     """
     groups = list(groups)
-    links = checkpointed(links)
+    links = materialized(links)
     large = links.groupBy(*groups).count().where(F.col("count") > short_chain)
     steps = [_walk_in_row(without_keys_in(links, large, groups), groups)]
     if not large.isEmpty():
@@ -59,7 +59,7 @@ def _walk_by_doubling(links: DataFrame, groups: list[str]) -> Iterator[DataFrame
             .groupBy(F.col("jump").alias("node"))
             .agg((F.min("step_no") + span).alias("arrival"))
         )
-        nodes = checkpointed(
+        nodes = materialized(
             nodes.join(arrivals, "node", "left")
             .join(nodes.selectExpr("node AS jump", "jump AS double_jump"), "jump", "left")
             .selectExpr(*groups, "node", "double_jump AS jump", "coalesce(step_no, arrival) AS step_no")

@@ -28,6 +28,12 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly work, if they come in fewer partitions than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key also occurs in `others`."""
     return rows.join(others.select(*keys), list(keys), "left_semi").select(*rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.operators.frames import stack, with_keys_in, without_keys_in
 from farelake.operators.joins import broadcast_if_few
 from farelake.operators.ranking import ascending, number_rows
-from farelake.session import checkpointed
+from farelake.session import materialized
 
 # A list must fit in one task's memory, and a row in 2 GB.
 MAX_ITEMS_PER_ROW = 5_000_000
@@ -30,7 +30,7 @@ def nest(
     fields = [column for column in rows.columns if column not in keys]
     items = rows.select(F.struct(*keys).alias("_group"), *fields)
     sizes = items.groupBy("_group").count()
-    oversized = checkpointed(sizes.where(F.col("count") > max_items).select("_group"))
+    oversized = materialized(sizes.where(F.col("count") > max_items).select("_group"))
 
     parts = items.withColumn("_part", F.lit(0))
     if group_count := oversized.count():
@@ -51,7 +51,7 @@ def nest(
 def _cut(items: DataFrame, fields: Sequence[str], max_items: int) -> DataFrame:
     """Add `_part`. Blocks also depend on the input partition, which splits exact copies."""
     block = F.pmod(F.hash(F.spark_partition_id(), *fields), F.lit(_BLOCKS))
-    blocked = checkpointed(items.withColumn("_spread", block))
+    blocked = materialized(items.withColumn("_spread", block))
     numbered = number_rows(
         blocked, "_part", groups=["_group"], blocks=[F.col("_spread")], order=ascending(*fields)
     )

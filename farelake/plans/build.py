@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.feeds import FEEDS, GREEN, LOADED_AT, YELLOW, ZONE_LOOKUP, Feed
+from farelake.feeds import FEEDS, GREEN, YELLOW, ZONE_LOOKUP, Feed
 from farelake.functions.macros import PAYMENT_LABELS
 from farelake.functions.times import month_of, wall_clock
 from farelake.operators.frames import stack, stack_tagged
@@ -26,6 +26,7 @@ from farelake.quality.checks import (
     run_checks,
 )
 from farelake.tables.layout import Layout, Partition
+from farelake.tables.loads import load_time
 from farelake.tables.warehouse import Warehouse
 
 DEFAULT_SOURCE_NAMESPACE = "raw"
@@ -82,7 +83,7 @@ def build_models(
     """Build every model in dependency order, then run the checks and return their results.
 
     Each step replaces its output whole, so a build that stopped is completed by running it
-    again. The results are also stored, as the table `check_results`.
+    again.
     """
     sources = Warehouse(target.spark, source_namespace)
     staged = {
@@ -94,11 +95,14 @@ def build_models(
     stored_lookup = target.table(ZONE_LOOKUP).replace(lookup)
     zones = target.table(ZONES).replace(zone_dimension(stored_lookup))
     facts = target.table(FACTS).replace(_monthly_facts(staged, zones), BY_SERVICE_AND_MONTH)
-    mart = target.table(MART).replace(_monthly_mart(facts), BY_SERVICE_AND_MONTH)
+    target.table(MART).replace(_monthly_mart(facts), BY_SERVICE_AND_MONTH)
+    return check_models(target, checks)
 
-    models = {ZONE_LOOKUP: stored_lookup, ZONES: zones, FACTS: facts, MART: mart}
-    models.update({feed.staging_model: view for feed, view in staged.items()})
-    return target.table(CHECK_RESULTS).replace(run_checks(models, checks))
+
+def check_models(warehouse: Warehouse, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
+    """Run checks on a built warehouse; the results are returned and stored as `check_results`."""
+    models = {model: warehouse.read(model) for model in MATERIALIZATIONS}
+    return warehouse.table(CHECK_RESULTS).replace(run_checks(models, checks))
 
 
 def describe_build(warehouse: Warehouse) -> DataFrame:
@@ -146,8 +150,12 @@ def refresh_models(
     """
     sources = Warehouse(target.spark, source_namespace)
     raw = {feed: _with_month(feed, sources.read(feed.table)) for feed in FEEDS}
-    is_new = (F.col(LOADED_AT) >= wall_clock(loaded_since)) & F.col("vendorid").isNotNull()
-    arrivals = {feed.label: trips.where(is_new).select(MONTH) for feed, trips in raw.items()}
+    arrivals = {
+        feed.label: trips.where(load_time(trips) >= wall_clock(loaded_since))
+        .where("vendorid IS NOT NULL")
+        .select(MONTH)
+        for feed, trips in raw.items()
+    }
     touched = BY_SERVICE_AND_MONTH.partitions_of(stack_tagged(arrivals, "service_type"))
 
     staged = {}

@@ -56,8 +56,9 @@ def _staging_query(feed: Feed, source: str, raw_types: Mapping[str, str]) -> str
 
     The survivor is ordered by every trip column, so it does not depend on row order. Spark
     applies `report_no = 1` before the shuffle too, which keeps a much-repeated trip cheap.
+    The pickup time leads the key, because a sort is fastest if its first column seldom ties.
     """
-    key = ("vendorid", feed.pickup_time)
+    key = (feed.pickup_time, "vendorid")
     tie_breakers = [name for name in feed.columns if name not in (*key, *SURVIVOR_ORDER)]
     order = ", ".join(f"{name} NULLS LAST" for name in (*SURVIVOR_ORDER, *tie_breakers))
     columns = _staged_columns(feed, {name.lower(): kind for name, kind in raw_types.items()})

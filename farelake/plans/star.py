@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import ZONE_LOOKUP, Feed
-from farelake.functions.money import exact_mean
+from farelake.functions.money import EXACT, exact_mean
 from farelake.functions.times import month_of
 from farelake.operators.frames import stack, stack_tagged
 from farelake.operators.joins import join_role
@@ -17,27 +17,27 @@ from farelake.sources.datasets import read_feeds, read_table
 
 UNKNOWN_BOROUGH = "Unknown"
 
-FACT_COLUMNS = (
-    "tripid",
-    "vendorid",
-    "service_type",
-    "ratecodeid",
-    "pickup_locationid",
-    "pickup_borough",
-    "pickup_zone",
-    "dropoff_locationid",
-    "dropoff_borough",
-    "dropoff_zone",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "store_and_fwd_flag",
-    "passenger_count",
-    "trip_distance",
-    "trip_type",
-    *MONEY_COLUMNS,
-    "payment_type",
-    "payment_type_description",
-)
+FACT_COLUMNS = {
+    "tripid": "string",
+    "vendorid": "bigint",
+    "service_type": "string",
+    "ratecodeid": "bigint",
+    "pickup_locationid": "bigint",
+    "pickup_borough": "string",
+    "pickup_zone": "string",
+    "dropoff_locationid": "bigint",
+    "dropoff_borough": "string",
+    "dropoff_zone": "string",
+    "pickup_datetime": "timestamp_ntz",
+    "dropoff_datetime": "timestamp_ntz",
+    "store_and_fwd_flag": "string",
+    "passenger_count": "bigint",
+    "trip_distance": EXACT,
+    "trip_type": "bigint",
+    **dict.fromkeys(MONEY_COLUMNS, EXACT),
+    "payment_type": "bigint",
+    "payment_type_description": "string",
+}
 
 REVENUE_COLUMNS = {
     name: "revenue_monthly_" + ("fare" if name == "fare_amount" else name) for name in MONEY_COLUMNS

@@ -43,6 +43,15 @@ FROM (
 _SPARK_TYPE = """CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
     WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END"""
 
+PROFILE_FACT_COLUMNS_SQL = f"""
+WITH {models()}, counted AS (
+    UNPIVOT (SELECT count(COLUMNS(*)) FROM facts)
+    ON COLUMNS(*) INTO NAME column_name VALUE filled_rows
+)
+SELECT column_name, {_SPARK_TYPE} AS actual_type, actual_type AS declared_type, 'ok' AS drift,
+       (SELECT count(*) FROM facts) - filled_rows AS null_rows, filled_rows
+FROM (DESCRIBE SELECT * FROM facts) JOIN counted USING (column_name)"""
+
 PROFILE_COLUMN_DRIFT_SQL = f"""
 WITH actual AS (
     SELECT column_name, {_SPARK_TYPE} AS actual_type FROM (DESCRIBE archive_trips)

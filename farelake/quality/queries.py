@@ -82,6 +82,11 @@ def profile_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_drift(read_table(spark, data_dir, "archive_trips"), GREEN.columns)
 
 
+def profile_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact model's columns against their declared types, with how full each one is."""
+    return column_drift(star.read_facts(spark, data_dir), star.FACT_COLUMNS)
+
+
 def _staging_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = read_feeds(spark, data_dir)
     return {feed.staging_model: stage_trips(feed, trips) for feed, trips in raw.items()}

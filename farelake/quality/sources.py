@@ -8,24 +8,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.feeds import LOADED_AT
 from farelake.functions.macros import quoted
 from farelake.functions.times import wall_clock
 from farelake.operators.frames import stack_tagged
 from farelake.quality.checks import ERROR, PASS
+from farelake.tables.loads import load_time
 
 MAX_SOURCE_AGE = timedelta(hours=6)
 
 
 def freshness(
-    sources: Mapping[str, DataFrame],
-    now: datetime,
-    max_age: timedelta = MAX_SOURCE_AGE,
-    loaded_at: str = LOADED_AT,
+    sources: Mapping[str, DataFrame], now: datetime, max_age: timedelta = MAX_SOURCE_AGE
 ) -> DataFrame:
     """Per source, the age of its newest load at `now`; an empty or older source is an error."""
-    newest = F.max(loaded_at).alias("last_loaded_at")
-    loads = stack_tagged({name: rows.agg(newest) for name, rows in sources.items()}, "source_table")
+    newest = {
+        name: rows.select(load_time(rows).alias("time")).agg(F.max("time").alias("last_loaded_at"))
+        for name, rows in sources.items()
+    }
+    loads = stack_tagged(newest, "source_table")
     micros = F.timestamp_diff("MICROSECOND", F.col("last_loaded_at"), wall_clock(now))
     age = F.ceil(micros.cast("decimal(20,0)") / 1_000_000).cast("bigint")
     status = F.when(age <= max_age.total_seconds(), PASS).otherwise(ERROR)

@@ -23,9 +23,12 @@ MAX_CONCURRENT_JOBS = 8
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so wide projections are better off split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that load batch after batch run the same few hundred generated classes each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -50,7 +53,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="farelake-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -66,10 +68,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialized(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared folder, where it outlives any executor.
+
+    This cuts lineage as a checkpoint does. Being Parquet, the result can also be read column
+    by column, and its true size decides whether a later join may broadcast it.
+    """
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -21,6 +21,7 @@ from farelake.sources.paging import Pager
 
 # Asking an archive for a page that it lacks costs next to nothing, so windows start wide.
 REPLAY_WINDOW = 32
+REPLAY_GROWTH = 8
 
 
 def replay_attempt(request: Mapping[str, Any], attempt: int, token: str | None) -> Response | None:
@@ -52,7 +53,7 @@ class ResponseArchive:
 
     def pager(self, first_page: int = 1) -> Pager:
         """A pager that reads from this archive."""
-        return Pager(self.fetch, first_page, REPLAY_WINDOW)
+        return Pager(self.fetch, first_page, REPLAY_WINDOW, REPLAY_GROWTH)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Answer each page request with its first recorded success, if it has one."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import variants
 from farelake.operators.frames import stack, with_computed
-from farelake.session import checkpointed
+from farelake.session import materialized
 from farelake.sources.http import OK
 
 EMPTY_PAGE, NO_ANSWER, ERROR_STATUS, BAD_BODY = "empty_page", "no_answer", "error_status", "bad_body"
@@ -64,13 +64,14 @@ class Listings:
 class Pager:
     """Reads listings through `fetch`, from `first_page` up to the first page without records.
 
-    The first wave asks for `first_window` pages of each listing, and each later one for twice
-    as many as the last. What lies past a listing's end is discarded.
+    The first wave asks for `first_window` pages of each listing, and each later one for
+    `growth` times as many as the last. What lies past a listing's end is discarded.
     """
 
     fetch: PageFetcher
     first_page: int = 1
     first_window: int = 4
+    growth: int = 2
 
     def read(self, listings: DataFrame) -> Listings:
         """Read to their ends the listings whose never-null keys are the rows of `listings`."""
@@ -80,23 +81,27 @@ class Pager:
             window = {"first_page": F.lit(start), "last_page": F.lit(start + width - 1)}
             waves.append(self.read_windows(listings.withColumns(window), keys))
             listings = waves[-1].stops.where("stop_page IS NULL").select(*keys)
-            start, width = start + width, width * 2
+            start, width = start + width, width * self.growth
         stops = stack(wave.stops for wave in waves).where("stop_page IS NOT NULL")
         return Listings(keys, stack(wave.pages for wave in waves), stops)
 
     def read_windows(self, windows: DataFrame, keys: Sequence[str]) -> Listings:
         """Read each listing from its `first_page` to its `last_page`.
 
-        The pages are checkpointed, so losing an executor never asks the API a second time for
-        pages whose first answer was already acted on.
+        The pages are stored before anything is made of them, so losing an executor later on
+        never leads to a second, possibly different answer from the API.
         """
-        pages = F.explode(F.sequence("first_page", "last_page")).alias("page_no")
-        answers = self.fetch(windows.select(*keys, pages))
-        judged = checkpointed(_judge(answers).select(*keys, "page_no", "stop_reason", "records"))
+        requests = windows.withColumn("page_no", F.explode(F.sequence("first_page", "last_page")))
+        # The filter removes nothing, but a fetcher that reads a table can push its bounds down.
+        requests = requests.where("page_no >= first_page AND page_no <= last_page")
+        answers = self.fetch(requests.select(*keys, "page_no"))
+        pages = materialized(_judge(answers).select(*keys, "page_no", "stop_reason", "records"))
+
         is_stop = F.col("stop_reason").isNotNull()
-        first_stop = F.min(F.when(is_stop, F.struct(F.col("page_no").alias("stop_page"), "stop_reason")))
-        stops = judged.groupBy(*keys).agg(first_stop.alias("stop")).select(*keys, "stop.*")
-        return Listings(keys, judged.where(~is_stop).drop("stop_reason"), stops)
+        stop = F.struct(F.col("page_no").alias("stop_page"), "stop_reason")
+        stops = pages.groupBy(*keys).agg(F.min(F.when(is_stop, stop)).alias("stop"))
+        stops = materialized(stops.select(*keys, "stop.*"))
+        return Listings(keys, pages.where(~is_stop).drop("stop_reason"), stops)
 
 
 def _judge(answers: DataFrame) -> DataFrame:

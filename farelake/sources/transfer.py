@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.session import checkpointed
+from farelake.session import materialized
 from farelake.sources.files import base_name, locate, open_text
 
 COPIED, MISSING, FAILED = "copied", "missing", "failed"
@@ -76,7 +76,7 @@ class Copier:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         tasks = wanted.sparkSession.sparkContext.defaultParallelism
-        return checkpointed(wanted.repartition(tasks).mapInArrow(copy_batches, schema))
+        return materialized(wanted.repartition(tasks).mapInArrow(copy_batches, schema))
 
     def copy(self, sources: Sequence[str], folder: str) -> dict:
         """Copy the first of `sources` that exists into `folder`, and say how it went."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farelake.api.rides import LISTING_KEYS, typed_rides
 from farelake.operators.frames import with_keys_in, without_keys_in
-from farelake.session import cached, run_together
+from farelake.session import materialized, run_together
 from farelake.sources.paging import Pager
 from farelake.streaming.batches import Progress, load_batches
 from farelake.tables.layout import Layout
@@ -30,7 +30,7 @@ class PageStream:
     """Writes the records of each queued listing to the table `name`, each page exactly once.
 
     A batch takes at most `files_per_batch` queue files of `windows_per_file` windows each, and
-    a window doubles from the pager's first one up to `max_window` pages. A listing that breaks
+    a window grows from the pager's first one up to `max_window` pages. A listing that breaks
     off keeps the pages that it delivered.
     """
 
@@ -63,21 +63,20 @@ class PageStream:
             query.stop()
 
     def _read_windows(self, warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as windows:
-            read = self.pager.read_windows(windows, LISTING_KEYS)
-            still_open = with_keys_in(windows, read.stops.where("stop_page IS NULL"), LISTING_KEYS)
-            following = still_open.selectExpr(
-                *LISTING_KEYS,
-                "last_page + 1 AS first_page",
-                f"last_page + least(2 * (last_page - first_page + 1), {self.max_window}) AS last_page",
-            )
-            run_together(
-                warehouse.spark,
-                [
-                    lambda: write_load(warehouse.table(self.name), typed_rides(read), load_id),
-                    lambda: self._queue_windows(warehouse, following, load_id),
-                ],
-            )
+        windows = materialized(batch)
+        read = self.pager.read_windows(windows, LISTING_KEYS)
+        still_open = with_keys_in(windows, read.stops.where("stop_page IS NULL"), LISTING_KEYS)
+        width = f"least((last_page - first_page + 1) * {self.pager.growth}, {self.max_window})"
+        following = still_open.selectExpr(
+            *LISTING_KEYS, "last_page + 1 AS first_page", f"last_page + {width} AS last_page"
+        )
+        run_together(
+            warehouse.spark,
+            [
+                lambda: write_load(warehouse.table(self.name), typed_rides(read), load_id),
+                lambda: self._queue_windows(warehouse, following, load_id),
+            ],
+        )
 
     def _queue_windows(self, warehouse: Warehouse, windows: DataFrame, load_id: str) -> None:
         layout = Layout(partition_by=(LOAD_ID,), rows_per_file=self.windows_per_file)

@@ -7,11 +7,13 @@ whole or not at all. Writing a load again replaces it, so a retry never doubles
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.feeds import LOADED_AT
+from farelake.functions.times import wall_clock
 from farelake.tables.layout import Layout
 from farelake.tables.table import Table
 
@@ -29,6 +31,14 @@ def new_load_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def load_time(stored: DataFrame) -> Column:
+    """When a table's rows were loaded: as recorded, or else when their file was written, in UTC."""
+    if LOADED_AT in stored.columns:
+        return F.col(LOADED_AT)
+    written = F.unix_micros("_metadata.file_modification_time")
+    return F.timestamp_add("MICROSECOND", written, wall_clock(date(1970, 1, 1)))
+
+
 def write_load(table: Table, rows: DataFrame, load_id: str) -> None:
     """Store `rows` as the load `load_id`, leaving other loads alone."""
     table.overwrite_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), BY_LOAD)

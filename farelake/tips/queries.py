@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.star import read_facts
-from farelake.session import checkpointed
+from farelake.session import materialized
 from farelake.tables.warehouse import Warehouse
 from farelake.tips import jobs
 
@@ -34,4 +34,4 @@ def tip_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few fact columns that the model reads, staged once for jobs that read them twice."""
-    return checkpointed(read_facts(spark, data_dir).select(*jobs.INPUT_COLUMNS))
+    return materialized(read_facts(spark, data_dir).select(*jobs.INPUT_COLUMNS))
