@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +33,10 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_claims_lock = threading.Lock()
+_claims: Counter[tuple] = Counter()
+_values_before: dict[tuple, dict[str, str | None]] = {}
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -89,6 +95,28 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a `with` block.
+
+    Threads may hold the same settings at once; the last one to leave restores the old values.
+    """
+    claim = (spark, frozenset(settings.items()))
+    with _claims_lock:
+        if not _claims[claim]:
+            _values_before[claim] = {key: spark.conf.get(key, None) for key in settings}
+            _apply(spark, settings)
+        _claims[claim] += 1
+    try:
+        yield
+    finally:
+        with _claims_lock:
+            _claims[claim] -= 1
+            if not _claims[claim]:
+                del _claims[claim]
+                _apply(spark, _values_before.pop(claim))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so the tail of one does not idle the cluster.
 
@@ -104,3 +132,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

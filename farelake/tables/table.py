@@ -9,17 +9,15 @@ job. Every step is an ordinary Spark SQL command, and a table has one writer at
 from __future__ import annotations
 
 import json
-import threading
-from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.functions.macros import column_list, literal, quoted
+from farelake.session import temporary_settings
 from farelake.tables.layout import PLAIN, Layout, Partition
 
 NEXT_SUFFIX = "___next"
@@ -28,9 +26,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT = "farelake.layout"
 _REPLACES = "farelake.replaces"
 
-_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_writers_lock = threading.Lock()
-_writers: Counter[SparkSession] = Counter()
+_PARTITIONED_WRITE_SETTINGS = {
+    # An overwrite replaces the partitions that it writes to, and no others.
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A write to many small partitions costs by the file, so it must not be folded into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,8 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists, with their values as text. Reads no data."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        return {tuple(map(_partition_value, row.partition.split("/"))) for row in listed}
+        folders = self._partition_folders()
+        return {tuple(map(_partition_value, folder.split("/"))) for folder in folders}
 
     def create(self, schema: StructType, layout: Layout = PLAIN) -> None:
         """Create the table, empty, unless it exists."""
@@ -166,8 +167,14 @@ class Table:
         return staged
 
     def _publish_table(self) -> None:
+        staged = self.beside(NEXT_SUFFIX)
         self._drop()
-        self.spark.sql(f"ALTER TABLE {self.beside(NEXT_SUFFIX).sql_name} RENAME TO {self.sql_name}")
+        self.spark.sql(f"ALTER TABLE {staged.sql_name} RENAME TO {self.sql_name}")
+        if self.layout().partition_by:
+            # Spark's in-memory catalog loses renamed partitions whose paths need escaping.
+            paths = [self.location(), *self._partition_folders()]
+            if any(quote(path, safe="/:=") != path for path in paths):
+                self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
 
     def _publish_partitions(self) -> None:
         staged = self.beside(NEXT_SUFFIX)
@@ -192,7 +199,8 @@ class Table:
                 for column in self._widen(rows.schema)
             ]
         )
-        with _small_tasks_allowed(rows.sparkSession, bool(layout.partition_by)):
+        settings = _PARTITIONED_WRITE_SETTINGS if layout.partition_by else {}
+        with temporary_settings(rows.sparkSession, settings):
             layout.arrange(aligned).write.insertInto(self.sql_name, overwrite)
 
     def _widen(self, schema: StructType) -> StructType:
@@ -208,33 +216,13 @@ class Table:
     def _drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
 
+    def _partition_folders(self) -> list[str]:
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
+
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
 
 
-@contextmanager
-def _small_tasks_allowed(spark: SparkSession, wanted: bool) -> Iterator[None]:
-    """Stop adaptive execution from folding a small partitioned write into a single task.
-
-    Such a write costs by the file, not by the byte. A value that the user has set is left
-    alone, and the last of several concurrent writers puts the default back.
-    """
-    with _writers_lock:
-        wanted = wanted and (spark in _writers or spark.conf.get(_MIN_TASK_SIZE, None) is None)
-        if wanted:
-            _writers[spark] += 1
-            spark.conf.set(_MIN_TASK_SIZE, "16k")
-    try:
-        yield
-    finally:
-        with _writers_lock:
-            if wanted:
-                _writers[spark] -= 1
-                if not _writers[spark]:
-                    del _writers[spark]
-                    spark.conf.unset(_MIN_TASK_SIZE)
-
-
 def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{literal(key)} = {literal(value)}" for key, value in values.items())
 

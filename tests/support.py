@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import json
 import math
 import os
+from collections.abc import Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.feeds import Feed
 from farelake.session import literal_frame
+from farelake.sources.archive import ResponseArchive
 
 
 class Stop(Exception):
@@ -85,6 +89,37 @@ def raw_trips(spark: SparkSession, feed: Feed, *trips: dict) -> DataFrame:
     return literal_frame(spark, [[value(trip, c) for c in columns] for trip in trips], schema)
 
 
+def write_lines(path: Path, *lines: str) -> str:
+    """Write a text file, gzipped if its name says so, and return its path."""
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
+def write_month(folder: Path, feed: Feed, month: str, *amounts: object, ending: str = ".csv") -> str:
+    """Write a feed's file for a month, with one trip for each total amount."""
+    header = f"VendorID,{feed.pickup_time},PULocationID,DOLocationID,payment_type,total_amount"
+    lines = [f"{n},{month}-05 10:00:00,1,2,1,{amount}" for n, amount in enumerate(amounts)]
+    return write_lines(folder / f"{feed.table}_{month}{ending}", header, *lines)
+
+
+def recorded(spark: SparkSession, listings: Mapping[tuple[int, int], Sequence]) -> ResponseArchive:
+    """An archive from the pages of each feed and poll.
+
+    A page is a list of records, a body as text, an error status, or None if it has no response.
+    """
+    responses = []
+    for (feed_id, poll_no), pages in listings.items():
+        for page_no, page in enumerate(pages, 1):
+            if page is not None:
+                status = page if isinstance(page, int) else 200
+                body = page if isinstance(page, str) else json.dumps(page)
+                responses.append((len(responses), feed_id, poll_no, page_no, status, body))
+    schema = "response_id bigint, feed_id bigint, poll_no int, page_no int, http_status int, body_text string"
+    return ResponseArchive(literal_frame(spark, responses, schema))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that small differences between doubles do not upset."""
 
