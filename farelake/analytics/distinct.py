@@ -52,7 +52,9 @@ def estimates_per_file(feed: Feed, trips: DataFrame, error: float = DEFAULT_ERRO
     )
 
 
-def monthly_route_sketches(raw: Mapping[Feed, DataFrame], error: float = DEFAULT_ERROR) -> DataFrame:
+def monthly_route_sketches(
+    raw: Mapping[Feed, DataFrame], error: float = DEFAULT_ERROR
+) -> DataFrame:
     """Per pickup month of all feeds, the trip count and a HyperLogLog sketch of the routes."""
     routes = stack(
         trips.select(
@@ -64,7 +66,9 @@ def monthly_route_sketches(raw: Mapping[Feed, DataFrame], error: float = DEFAULT
     return (
         routes.dropna()
         .groupBy("month")
-        .agg(F.count("*").alias("trips"), F.hll_sketch_agg("route", _log_size(error)).alias("routes"))
+        .agg(
+            F.count("*").alias("trips"), F.hll_sketch_agg("route", _log_size(error)).alias("routes")
+        )
     )
 
 

@@ -21,9 +21,8 @@ DISTANCE_EDGES = (1, 3, 7, 10)
 
 def completed_between(feed: Feed, trips: DataFrame, start: date, end: date) -> DataFrame:
     """The trips picked up on or after `start` and dropped off before `end`."""
-    return trips.where(
-        (F.col(feed.pickup_time) >= wall_clock(start)) & (F.col(feed.dropoff_time) < wall_clock(end))
-    )
+    started = trips.where(F.col(feed.pickup_time) >= wall_clock(start))
+    return started.where(F.col(feed.dropoff_time) < wall_clock(end))
 
 
 def distance_bands(trips: DataFrame, edges: Sequence[float] = DISTANCE_EDGES) -> DataFrame:
@@ -44,7 +43,9 @@ def longest_trip(feed: Feed, trips: DataFrame) -> DataFrame:
         _measured(feed, trips)
         .orderBy(F.desc("trip_distance"), feed.pickup_time)
         .limit(1)
-        .select(day_of(feed.pickup_time).alias("pickup_day"), F.col("trip_distance").alias("distance"))
+        .select(
+            day_of(feed.pickup_time).alias("pickup_day"), F.col("trip_distance").alias("distance")
+        )
     )
 
 

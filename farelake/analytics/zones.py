@@ -75,7 +75,9 @@ def zones_and_trips(feed: Feed, trips: DataFrame, zones: DataFrame) -> DataFrame
     busy zone to one task. So this is an inner join, plus the zones that no trip mentions.
     """
     labels = zone_labels(zones, "pickup_loc")
-    pickups = trips.select(F.col("pulocationid").alias("locationid"), *_basics(feed), "dolocationid")
+    pickups = trips.select(
+        F.col("pulocationid").alias("locationid"), *_basics(feed), "dolocationid"
+    )
     paired = labels.withColumn("has_trip", F.lit(True)).join(pickups, "locationid")
     idle = labels.join(pickups.select("locationid").distinct(), "locationid", "left_anti")
     return paired.unionByName(idle.withColumn("has_trip", F.lit(False)), allowMissingColumns=True)

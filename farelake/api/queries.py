@@ -44,7 +44,9 @@ def api_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_load_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current rides to a lake in each file format, and total what each reads back."""
-    folders = {name: LakeFolder(scratch_folder(spark), "api", "rides", name) for name in SPARK_FORMATS}
+    folders = {
+        name: LakeFolder(scratch_folder(spark), "api", "rides", name) for name in SPARK_FORMATS
+    }
     with cached(current_rides(_read_all_listings(spark, data_dir))) as rides:
         run_together(spark, [partial(folder.write, rides) for folder in folders.values()])
     totals = {
@@ -54,7 +56,9 @@ def api_load_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged(totals, "file_format")
 
 
-def api_load_table_format(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
+def api_load_table_format(
+    spark: SparkSession, data_dir: str, table_format: str = "parquet"
+) -> DataFrame:
     """Replace a table of the given format with the current rides, all or nothing."""
     rides = current_rides(_read_all_listings(spark, data_dir))
     return replace_in_format(Warehouse.scratch(spark).table("rides"), rides, table_format)
@@ -76,7 +80,9 @@ def fetch_with_retries(spark: SparkSession, data_dir: str, max_attempts: int = 3
     return _archive(spark, data_dir).replay_retries(client)
 
 
-@resource("response_id bigint, item_no int, vendor_name string, payment_type string, total_amt double")
+@resource(
+    "response_id bigint, item_no int, vendor_name string, payment_type string, total_amt double"
+)
 def ride_payments(response: Record) -> Iterator[Record]:
     """Who was paid how much, and how, for each ride in a response."""
 
@@ -103,7 +109,9 @@ def ride_payments(response: Record) -> Iterator[Record]:
 
 def run_resource_per_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a record generator once per successful response, and expose what it yields."""
-    return ride_payments.run(_archive(spark, data_dir).successes().select("response_id", "body_text"))
+    return ride_payments.run(
+        _archive(spark, data_dir).successes().select("response_id", "body_text")
+    )
 
 
 def _archive(spark: SparkSession, data_dir: str) -> ResponseArchive:

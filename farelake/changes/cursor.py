@@ -76,7 +76,9 @@ class CursorTable:
     def _judge(self, marked: DataFrame) -> DataFrame:
         """Add `_verdict`. Only the few records that tie with their mark are looked up."""
         cursor, mark = F.col(self.cursor), F.col("_mark")
-        by_cursor = F.when(cursor > mark, "loaded").when(cursor < mark, "old").otherwise("no_cursor")
+        by_cursor = (
+            F.when(cursor > mark, "loaded").when(cursor < mark, "old").otherwise("no_cursor")
+        )
         seen = self.state.read().select(*self.scope, "fingerprint", F.lit("seen").alias("_verdict"))
         ties = (
             marked.where(cursor == mark)
@@ -84,7 +86,8 @@ class CursorTable:
             .join(seen, [*self.scope, "fingerprint"], "left")
             .fillna("loaded", "_verdict")
         )
-        return stack([marked.where(~cursor.eqNullSafe(mark)).withColumn("_verdict", by_cursor), ties])
+        others = marked.where(~cursor.eqNullSafe(mark)).withColumn("_verdict", by_cursor)
+        return stack([others, ties])
 
     def _record_state(self, load_id: str) -> None:
         loaded = self.table.read().where(F.col(LOAD_ID) == load_id)
@@ -94,7 +97,8 @@ class CursorTable:
         """Per scope, the greatest cursor and the distinct fingerprints of the rows that have it."""
         marks = rows.groupBy(*self.scope).agg(F.max(self.cursor).alias(self.cursor))
         newest = rows.join(marks, [*self.scope, self.cursor], "left_semi")
-        mark, fingerprint = F.col(self.cursor).alias("mark"), self._fingerprint().alias("fingerprint")
+        mark = F.col(self.cursor).alias("mark")
+        fingerprint = self._fingerprint().alias("fingerprint")
         return newest.select(*self.scope, mark, fingerprint).distinct()
 
     def _fingerprint(self) -> Column:

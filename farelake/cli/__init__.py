@@ -37,7 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(*flags, **settings)
         sub.add_argument("--namespace", default=command.namespace, help="default: %(default)s")
         sub.add_argument("--location", help="folder for the namespace, if it has to be created")
-        sub.add_argument("--conf", type=assignment, action="append", default=[], help="Spark setting")
+        sub.add_argument(
+            "--conf", type=assignment, action="append", default=[], help="Spark setting"
+        )
         sub.set_defaults(command=command)
     return parser
 

@@ -47,7 +47,9 @@ def option(*flags: str, **settings: Any) -> Option:
     return flags, settings
 
 
-def command(*options: Option, namespace: str = DEFAULT_SOURCE_NAMESPACE) -> Callable[[Handler], Command]:
+def command(
+    *options: Option, namespace: str = DEFAULT_SOURCE_NAMESPACE
+) -> Callable[[Handler], Command]:
     """Declare a function as a subcommand."""
     return lambda run: Command(run, options, namespace)
 

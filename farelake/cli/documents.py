@@ -75,7 +75,9 @@ def load_json(warehouse: Warehouse, args: Namespace) -> None:
 
 def _poll(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Pager]:
     if "{page_no}" not in args.source:
-        archive = ResponseArchive(spark.read.parquet(args.source).where(F.col("poll_no") == args.poll))
+        archive = ResponseArchive(
+            spark.read.parquet(args.source).where(F.col("poll_no") == args.poll)
+        )
         return archive.listings(), archive.pager(args.first_page)
     client = Client(
         Endpoint(args.source),

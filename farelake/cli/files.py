@@ -44,7 +44,9 @@ def ingest_csv(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{rows.count()} rows loaded, {rejects_of(table).read().count()} lines set aside")
 
 
-@command(FILES, TABLE, FEED, STRICT, *CONNECTION, option("--batch-size", type=int, default=BATCH_SIZE))
+@command(
+    FILES, TABLE, FEED, STRICT, *CONNECTION, option("--batch-size", type=int, default=BATCH_SIZE)
+)
 def ingest_database(warehouse: Warehouse, args: Namespace) -> None:
     """Recreate a database table from CSV files."""
     rejects = rejects_of(warehouse.table(args.table.replace(".", "_")))
@@ -113,7 +115,12 @@ def convert(warehouse: Warehouse, args: Namespace) -> None:
     show(report.orderBy("period"))
 
 
-@command(SOURCE, FEED, option("--year", type=int, required=True), option("--month", type=int, required=True))
+@command(
+    SOURCE,
+    FEED,
+    option("--year", type=int, required=True),
+    option("--month", type=int, required=True),
+)
 def load_month(warehouse: Warehouse, args: Namespace) -> None:
     """Load one month of a service through its staging table."""
     feed = FEED_OF_SERVICE[args.service]

@@ -23,7 +23,7 @@ def zone_label(zone: str, separator: str = " | ") -> str:
 
 def time_of_text(text: str) -> str:
     """Strict time text as a timestamp, or null."""
-    return f"CASE WHEN regexp_full_match({text}, '{TIME_TEXT}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{TIME_TEXT}'), TRY_CAST({text} AS TIMESTAMP), NULL)"
 
 
 def json_field(document: str, path: str, data_type: str) -> str:
@@ -31,7 +31,7 @@ def json_field(document: str, path: str, data_type: str) -> str:
     kind = f"json_type({document}, '{path}')"
     text = f"json_extract_string({document}, '{path}')"
     string = f"CASE WHEN {kind} = 'VARCHAR' THEN {text} END"
-    number = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({text} AS DOUBLE) END"
+    number = f"if({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE'), TRY_CAST({text} AS DOUBLE), NULL)"
     return {
         "string": string,
         "timestamp": f"timezone('UTC', {time_of_text(string)})",

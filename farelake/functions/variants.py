@@ -122,7 +122,9 @@ class JsonValue:
         return F.when(self.is_string, spelled).otherwise(self.typed(data_type))
 
 
-def with_values(rows: DataFrame, values: Mapping[K, Column]) -> tuple[DataFrame, dict[K, JsonValue]]:
+def with_values(
+    rows: DataFrame, values: Mapping[K, Column]
+) -> tuple[DataFrame, dict[K, JsonValue]]:
     """Take variants apart. Returns `rows` with helper columns, and a handle on each value."""
     columns, handles = {}, {}
     for index, (key, value) in enumerate(values.items()):

@@ -32,7 +32,8 @@ def conform_archive(
 
     Columns are renamed on the way in, so no stored row ever has to be rewritten for it.
     """
-    trips = archive.where(F.col("service") == feed.service).withColumnsRenamed(canonical_names(feed))
+    renamed = archive.withColumnsRenamed(canonical_names(feed))
+    trips = renamed.where(F.col("service") == feed.service)
     first_year, *later_years = years
     table = sources.table(feed.table)
     table.replace(trips.where(F.col("data_file_year") == first_year))

@@ -26,7 +26,11 @@ def advise_layout(
         .groupBy("candidate", "value")
         .count()
         .groupBy("candidate")
-        .agg(F.count("*").alias("partition_count"), F.max("count").alias("largest"), F.sum("count").alias("rows"))
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.max("count").alias("largest"),
+            F.sum("count").alias("rows"),
+        )
     )
     sized = profiles.withColumn("growth", F.explode(F.lit(list(growths)))).selectExpr(
         "candidate",
@@ -36,10 +40,10 @@ def advise_layout(
         f"rows * {row_bytes} * growth AS table_bytes",
         "table_bytes DIV partition_count AS mean_bytes",
     )
-    is_too_fine = (F.col("partition_count") > MAX_PARTITIONS) | (F.col("mean_bytes") < WORTHWHILE_BYTES)
+    has_too_many = F.col("partition_count") > MAX_PARTITIONS
     advice = (
         F.when(F.col("table_bytes") < WORTHWHILE_BYTES, "neither")
-        .when(is_too_fine, "cluster")
+        .when(has_too_many | (F.col("mean_bytes") < WORTHWHILE_BYTES), "cluster")
         .otherwise("partition")
     )
     return sized.withColumn("advice", advice)

@@ -23,7 +23,8 @@ def store_by_day(
 ) -> DataFrame:
     """Replace a table with one partition per day, and one for null times, and return it."""
     day = day_column(time_column)
-    return table.replace(rows.withColumn(day, day_of(time_column)), Layout((day,), tuple(cluster_by)))
+    layout = Layout(partition_by=(day,), cluster_by=tuple(cluster_by))
+    return table.replace(rows.withColumn(day, day_of(time_column)), layout)
 
 
 def in_days(rows: DataFrame, time_column: str, first: date, last: date) -> DataFrame:
@@ -43,5 +44,7 @@ def partition_sizes(table: Table) -> DataFrame:
     (day,) = table.layout().partition_by
     sizes = table.read().groupBy(day).agg(F.count("*").alias("total_rows"))
     return sizes.select(
-        F.lit(table.name).alias("table_name"), period_id(day, "day").alias("partition_id"), "total_rows"
+        F.lit(table.name).alias("table_name"),
+        period_id(day, "day").alias("partition_id"),
+        "total_rows",
     ).orderBy(F.desc("total_rows"), F.asc_nulls_last("partition_id"))

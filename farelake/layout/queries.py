@@ -71,7 +71,8 @@ def vendors_in_dropoff_range(
 def cluster_without_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips clustered by route, vendor and time, and show where each location lies."""
     layout = Layout(cluster_by=("pulocationid", "dolocationid", "vendorid", PICKUP))
-    stored = Warehouse.scratch(spark).table("trips_by_route").replace(_yellow(spark, data_dir), layout)
+    table = Warehouse.scratch(spark).table("trips_by_route")
+    stored = table.replace(_yellow(spark, data_dir), layout)
     return stored.groupBy("pulocationid").agg(
         F.count("*").alias("trips"),
         F.min(PICKUP).alias("first_pickup"),
@@ -101,7 +102,9 @@ def recluster_after_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     report = recluster(table)
 
     totals = table.read().groupBy(F.col("partition_id").alias("month"))
-    totals = totals.agg(F.count("*").alias("total_rows"), exact_sum("total_amount").alias("total_amount"))
+    totals = totals.agg(
+        F.count("*").alias("total_rows"), exact_sum("total_amount").alias("total_amount")
+    )
     return report.join(totals, F.col("partition_id").eqNullSafe(F.col("month"))).drop("month")
 
 
@@ -117,10 +120,10 @@ def scan_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = {}
     for name, copy in _store_copies(_yellow_2024(spark, data_dir), DROPOFF, layouts).items():
         can_prune = bool(layouts[name].partition_by)
-        touched = {
-            request: footprint(in_days(copy, DROPOFF, *days) if days and can_prune else copy, len(columns))
-            for request, (columns, days) in requests.items()
-        }
+        touched = {}
+        for request, (columns, days) in requests.items():
+            scan = in_days(copy, DROPOFF, *days) if days and can_prune else copy
+            touched[request] = footprint(scan, len(columns))
         reports[name] = stack_tagged(touched, "request")
     return stack_tagged(reports, "layout")
 
@@ -176,7 +179,9 @@ def _per_vendor(trips: DataFrame) -> DataFrame:
     return trips.groupBy("vendorid").agg(F.count("*").alias("trips"))
 
 
-def _store_copies(trips: DataFrame, time_column: str, layouts: Mapping[str, Layout]) -> dict[str, DataFrame]:
+def _store_copies(
+    trips: DataFrame, time_column: str, layouts: Mapping[str, Layout]
+) -> dict[str, DataFrame]:
     """Store `trips` once per layout; the partitioned ones are by the day of `time_column`."""
     warehouse = Warehouse.scratch(trips.sparkSession)
     with_day = trips.withColumn(day_column(time_column), day_of(time_column))

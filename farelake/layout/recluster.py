@@ -26,7 +26,9 @@ def recluster(table: Table) -> DataFrame:
     files = rows.select(*layout.partition_by, "_metadata.file_name").distinct()
     writes = F.count_distinct(F.regexp_extract("file_name", _WRITE_ID, 1)).cast("int")
     report = materialized(
-        files.groupBy(*layout.partition_by).agg(writes.alias("load_count"), (writes > 1).alias("rewritten"))
+        files.groupBy(*layout.partition_by).agg(
+            writes.alias("load_count"), (writes > 1).alias("rewritten")
+        )
     )
     disturbed = report.where("rewritten")
     if layout.partition_by:

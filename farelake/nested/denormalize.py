@@ -30,7 +30,9 @@ def trips_by_zone_and_day(
     return (
         nest(flat, keys, "trips", max_trips)
         .join(names, "pulocationid", "left")
-        .select(*keys, "borough", "zone", F.size("trips").cast("bigint").alias("trip_count"), "trips")
+        .select(
+            *keys, "borough", "zone", F.size("trips").cast("bigint").alias("trip_count"), "trips"
+        )
     )
 
 

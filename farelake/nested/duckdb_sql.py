@@ -86,7 +86,8 @@ SELECT record_hash, delivery_id, vendor_name, time__dropoff, _list_idx, name, ra
 FROM winners LEFT JOIN passengers USING (delivery_id)"""
 
 _SNAKE_CASE = r"""coalesce(nullif(lower(trim(regexp_replace(regexp_replace(
-    member.key, '([a-z0-9])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9]+', '_', 'g'), '_')), ''), 'field')"""
+    member.key, '([a-z0-9])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9]+', '_', 'g'
+), '_')), ''), 'field')"""
 
 # Every value of every document, with its path and, outside lists, its column name.
 _SCALARS = f"""

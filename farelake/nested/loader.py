@@ -140,10 +140,8 @@ def _stored_family(warehouse: Warehouse, root: str) -> dict[str, DataFrame]:
 
 
 def _report(warehouse: Warehouse, tables: Sequence[str], load_id: str, seconds: float) -> DataFrame:
-    counts = {
-        name: warehouse.read(name).where(F.col(LOAD_ID) == load_id).selectExpr("count(*) AS row_count")
-        for name in tables
-    }
+    in_load, row_count = F.col(LOAD_ID) == load_id, F.count("*").alias("row_count")
+    counts = {name: warehouse.read(name).where(in_load).agg(row_count) for name in tables}
     return stack_tagged(counts, "table_name").withColumns(
         {"load_id": F.lit(load_id), "elapsed_seconds": F.lit(seconds)}
     )

@@ -64,12 +64,13 @@ def insert_rides_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         with cached(rides.pick_paths(valid_documents(batch))) as offered:
             report = insert_unique(table, offered, "record_hash")
         table_rows += report.offered_rows if report.inserted else 0
-        outcomes.append((batch_no, "inserted" if report.inserted else "refused", *report, table_rows))
+        outcome = "inserted" if report.inserted else "refused"
+        outcomes.append((int(batch_no), outcome, *report, table_rows))
     schema = (
-        "batch_no string, outcome string, offered_rows bigint, null_keys bigint, "
+        "batch_no int, outcome string, offered_rows bigint, null_keys bigint, "
         "repeated_keys bigint, stored_keys bigint, table_rows bigint"
     )
-    return literal_frame(spark, outcomes, schema).withColumn("batch_no", F.col("batch_no").cast("int"))
+    return literal_frame(spark, outcomes, schema)
 
 
 def merge_nested_rides(spark: SparkSession, data_dir: str) -> DataFrame:

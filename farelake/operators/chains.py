@@ -14,7 +14,9 @@ from farelake.session import materialized
 SHORT_CHAIN = 256
 
 
-def walk_chains(links: DataFrame, groups: Sequence[str], short_chain: int = SHORT_CHAIN) -> DataFrame:
+def walk_chains(
+    links: DataFrame, groups: Sequence[str], short_chain: int = SHORT_CHAIN
+) -> DataFrame:
     """The rows of `links` that each group's chain reaches, with `step_no` and `is_last`.
 
     `links` has a unique `node`, its `next_node` in the same group or null, and `is_first` on at
@@ -51,7 +53,9 @@ def _walk_in_row(links: DataFrame, groups: list[str]) -> DataFrame:
 
 def _walk_by_doubling(links: DataFrame, groups: list[str]) -> Iterator[DataFrame]:
     """Pointer jumping. Before each pass, steps 1 to `span` are known and `jump` is `span` ahead."""
-    nodes = links.selectExpr(*groups, "node", "next_node AS jump", "if(is_first, 1, NULL) AS step_no")
+    nodes = links.selectExpr(
+        *groups, "node", "next_node AS jump", "if(is_first, 1, NULL) AS step_no"
+    )
     span = 1
     while not nodes.isEmpty():
         arrivals = (
@@ -62,7 +66,9 @@ def _walk_by_doubling(links: DataFrame, groups: list[str]) -> Iterator[DataFrame
         nodes = materialized(
             nodes.join(arrivals, "node", "left")
             .join(nodes.selectExpr("node AS jump", "jump AS double_jump"), "jump", "left")
-            .selectExpr(*groups, "node", "double_jump AS jump", "coalesce(step_no, arrival) AS step_no")
+            .selectExpr(
+                *groups, "node", "double_jump AS jump", "coalesce(step_no, arrival) AS step_no"
+            )
         )
         span *= 2
         lengths = nodes.groupBy(*groups).agg(F.max("step_no").alias("length"))

@@ -44,7 +44,9 @@ def nest(
     return (
         parts.groupBy("_group", "_part")
         .agg(in_order.alias("_items"))
-        .select("_group.*", F.arrays_zip(*[F.col("_items")[f].alias(f) for f in fields]).alias(name))
+        .select(
+            "_group.*", F.arrays_zip(*[F.col("_items")[f].alias(f) for f in fields]).alias(name)
+        )
     )
 
 

@@ -54,8 +54,8 @@ class Unique(Check):
 
     def repeated_values(self, models: Models) -> DataFrame:
         """Each value that occurs more than once, with its number of rows as `n_records`."""
-        counts = models[self.model].groupBy(self.column).agg(F.count(self.column).alias("n_records"))
-        return counts.where("n_records > 1")
+        records = F.count(self.column).alias("n_records")
+        return models[self.model].groupBy(self.column).agg(records).where("n_records > 1")
 
     def failing_rows(self, models: Models) -> DataFrame:
         return with_keys_in(models[self.model], self.repeated_values(models), [self.column])

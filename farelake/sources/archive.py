@@ -91,7 +91,9 @@ class ResponseArchive:
         address = [*self.keys, "page_token"]
         candidates = self.successes().select(*address, "response_id", "next_token")
         answers = first_per_key(candidates, address, [F.col("response_id")])
-        targets = answers.selectExpr(*self.keys, "page_token AS next_token", "response_id AS next_node")
+        targets = answers.selectExpr(
+            *self.keys, "page_token AS next_token", "response_id AS next_node"
+        )
         links = answers.join(targets, [*self.keys, "next_token"], "left").select(
             *self.keys,
             F.col("response_id").alias("node"),

@@ -68,7 +68,9 @@ class Database:
         total = self._ask(spark, f"SELECT COUNT(*) AS n FROM {table}")[0][0]
         share = max(1, math.ceil(total / (ranges or self.max_connections)))
         predicates = list(self._cut(spark, table, "1 = 1", range_columns, share))
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties())
+        return spark.read.jdbc(
+            self.url, table, predicates=predicates, properties=self._properties()
+        )
 
     def extract_table(
         self, table: str, copy: Table, range_columns: Sequence[str], ranges: int | None = None
@@ -126,7 +128,8 @@ class Database:
 
     def _ask(self, spark: SparkSession, query: str) -> list[Row]:
         """Have the database compute a summary of a few rows."""
-        return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties()).collect()
+        answer = spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties())
+        return answer.collect()
 
     def _identifier(self, name: str) -> str:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'

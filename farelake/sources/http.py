@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 
 OK, GAVE_UP, REFUSED = "ok", "gave_up", "refused"
 
-OUTCOME_SCHEMA = "attempts int, last_status int, outcome string, wait_seconds bigint, body_text string"
+OUTCOME_SCHEMA = (
+    "attempts int, last_status int, outcome string, wait_seconds bigint, body_text string"
+)
 
 # Bodies can be large, so a task hands them on after this many.
 _RESPONSES_PER_BATCH = 64
@@ -97,7 +99,7 @@ class Client:
         handle: Callable[[dict, Callable[[dict], dict]], Iterable[dict]],
         schema: StructType,
     ) -> DataFrame:
-        """The rows that `handle(row, send)` gives for each row, where `send` is paced and retried."""
+        """The rows that `handle(row, send)` gives for each row; `send` is paced and retried."""
         tasks = self.concurrency
         if tasks is None and math.isfinite(self.requests_per_second):
             tasks = rows.sparkSession.sparkContext.defaultParallelism

@@ -17,7 +17,11 @@ from farelake.operators.frames import stack, with_computed
 from farelake.session import materialized
 from farelake.sources.http import OK
 
-EMPTY_PAGE, NO_ANSWER, ERROR_STATUS, BAD_BODY = "empty_page", "no_answer", "error_status", "bad_body"
+# Why a listing stops.
+EMPTY_PAGE = "empty_page"
+NO_ANSWER = "no_answer"
+ERROR_STATUS = "error_status"
+BAD_BODY = "bad_body"
 
 # Takes requests (the listing's key columns and `page_no`) and returns each with its `attempts`,
 # `outcome` and `body_text`. `Client.fetch` and `ResponseArchive.fetch` are such functions.
@@ -52,7 +56,8 @@ class Listings:
 
     def status(self) -> DataFrame:
         """The stops, each with the `record_count` before it."""
-        counts = self._data_pages().groupBy(*self.keys).agg(F.sum(F.size("records")).alias("record_count"))
+        record_count = F.sum(F.size("records")).alias("record_count")
+        counts = self._data_pages().groupBy(*self.keys).agg(record_count)
         return self.stops.join(counts, list(self.keys), "left").fillna(0, "record_count")
 
     def _data_pages(self) -> DataFrame:

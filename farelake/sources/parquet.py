@@ -28,7 +28,8 @@ def read_drifting(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """
     listing = literal_frame(spark, [(path,) for path in list_files(spark, patterns)], "path string")
     alike = defaultdict(list)
-    for path, schema_id in listing.mapInArrow(_identify_schemas, "path string, id string").collect():
+    identified = listing.mapInArrow(_identify_schemas, "path string, id string")
+    for path, schema_id in identified.collect():
         alike[schema_id].append(as_pattern(path))
     if not alike:
         raise FileNotFoundError(f"no file matches {list(patterns)}")

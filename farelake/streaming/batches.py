@@ -66,4 +66,5 @@ def load_batches(
         stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         load(Warehouse(session, warehouse.namespace), batch, f"{stream_id}-{batch_id:08d}")
 
-    return progress.apply(stream.writeStream).outputMode(output_mode).foreachBatch(load_batch).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)
+    return progress.apply(writer).start()

@@ -48,7 +48,10 @@ class PageStream:
         if queue.exists():
             listings = without_keys_in(listings, self.warehouse.read(queue.name), LISTING_KEYS)
         first = self.pager.first_page
-        window = {"first_page": F.lit(first), "last_page": F.lit(first + self.pager.first_window - 1)}
+        window = {
+            "first_page": F.lit(first),
+            "last_page": F.lit(first + self.pager.first_window - 1),
+        }
         self._queue_windows(self.warehouse, listings.withColumns(window), new_load_id())
 
     def drain(self) -> None:

@@ -26,7 +26,8 @@ from farelake.tables.loads import APPEND
 from farelake.tables.warehouse import Warehouse
 
 EVENT_SCHEMA = (
-    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+    "event_id bigint, ts timestamp_ntz, user_id bigint, "
+    "event_type string, value double, props string"
 )
 DELIVERY_SCHEMA = "delivery_id bigint, doc_text string"
 
@@ -58,7 +59,9 @@ def normalize_documents(
     return load_batches(deliveries, warehouse, progress, load)
 
 
-def keep_payments_current(updates: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
+def keep_payments_current(
+    updates: DataFrame, warehouse: Warehouse, progress: Progress
+) -> StreamingQuery:
     """Upsert payment updates that may come late, twice or out of order; the newest one wins."""
     return load_batches(updates, warehouse, progress, partial(merge_payments, batch_wins=False))
 

@@ -217,7 +217,8 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
 
     def _partition_folders(self) -> list[str]:
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
+        return [row.partition for row in listed]
 
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())

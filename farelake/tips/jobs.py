@@ -77,7 +77,10 @@ def train(warehouse: Warehouse, facts: DataFrame, penalty: float = 0.0) -> DataF
 
 
 def tune(
-    warehouse: Warehouse, facts: DataFrame, penalties: Sequence[float] = PENALTIES, folds: int = FOLDS
+    warehouse: Warehouse,
+    facts: DataFrame,
+    penalties: Sequence[float] = PENALTIES,
+    folds: int = FOLDS,
 ) -> DataFrame:
     """Cross-validate the penalties on the training trips, then fit and store the best.
 

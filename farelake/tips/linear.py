@@ -68,7 +68,8 @@ class LinearModel:
             return total
         weights = iter(self.weights)
         for name, categories in self.preprocessing.categories.items():
-            total += F.get(F.lit([next(weights) for _ in categories]), self.preprocessing.index(name))
+            category_weights = F.lit([next(weights) for _ in categories])
+            total += F.get(category_weights, self.preprocessing.index(name))
         for name in self.preprocessing.means:
             total += self.preprocessing.filled(name) * next(weights)
         return total
@@ -102,7 +103,9 @@ def best_penalty(errors: Mapping[float, float | None]) -> float:
     return min(errors, key=lambda penalty: (errors[penalty] or 0.0, penalty))
 
 
-def _design_moments(cells: Sequence[Cell], prepared: Preprocessing) -> tuple[np.ndarray, np.ndarray]:
+def _design_moments(
+    cells: Sequence[Cell], prepared: Preprocessing
+) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariance of the category indicators, the filled numbers and the label."""
     fills = np.array([*prepared.means.values(), 0.0])
     cell_means = []

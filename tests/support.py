@@ -97,7 +97,9 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path)
 
 
-def write_month(folder: Path, feed: Feed, month: str, *amounts: object, ending: str = ".csv") -> str:
+def write_month(
+    folder: Path, feed: Feed, month: str, *amounts: object, ending: str = ".csv"
+) -> str:
     """Write a feed's file for a month, with one trip for each total amount."""
     header = f"VendorID,{feed.pickup_time},PULocationID,DOLocationID,payment_type,total_amount"
     lines = [f"{n},{month}-05 10:00:00,1,2,1,{amount}" for n, amount in enumerate(amounts)]
@@ -116,7 +118,10 @@ def recorded(spark: SparkSession, listings: Mapping[tuple[int, int], Sequence])
                 status = page if isinstance(page, int) else 200
                 body = page if isinstance(page, str) else json.dumps(page)
                 responses.append((len(responses), feed_id, poll_no, page_no, status, body))
-    schema = "response_id bigint, feed_id bigint, poll_no int, page_no int, http_status int, body_text string"
+    schema = (
+        "response_id bigint, feed_id bigint, poll_no int, page_no int, "
+        "http_status int, body_text string"
+    )
     return ResponseArchive(literal_frame(spark, responses, schema))
 
 

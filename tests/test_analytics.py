@@ -37,7 +37,10 @@ def test_negative_zero_is_a_zero_fare(spark):
 def test_file_periods_need_the_exact_name(spark):
     names = ["green_tripdata_2020-13x", "greenXtripdata_2020-01", "Green_tripdata_2020-01", ""]
     rows = raw_trips(spark, GREEN, *[{"filename": name} for name in names])
-    assert rows_of(trips.rows_per_file_period(GREEN, rows)) == [("month", "2020-13", 1), ("year", "2020", 1)]
+    assert rows_of(trips.rows_per_file_period(GREEN, rows)) == [
+        ("month", "2020-13", 1),
+        ("year", "2020", 1),
+    ]
 
 
 def test_a_label_without_its_parts_is_the_separator(spark, zones):
@@ -89,7 +92,9 @@ def test_estimates_per_file_are_near_the_exact_counts(spark, data_dir):
     assert len(found) == exact.num_rows
     for name, rows, locations, keys in (row.values() for row in exact.to_pylist()):
         assert found[name].row_count == rows
-        assert is_near(found[name].approx_locations, locations) and is_near(found[name].approx_trips, keys)
+        assert is_near(found[name].approx_locations, locations) and is_near(
+            found[name].approx_trips, keys
+        )
 
 
 def test_combined_sketches_are_near_the_exact_routes(spark, data_dir):

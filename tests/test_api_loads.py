@@ -29,8 +29,12 @@ def test_a_listing_stops_at_its_first_page_without_records(spark, first_window):
         "[{}] trailing": "bad_body",
         "{}": "bad_body",
     }
-    archive = recorded(spark, {(n, 1): [*[page] * n, ending, page, []] for n, ending in enumerate(endings)})
-    listings = replace(archive.pager(), first_window=first_window, growth=2).read(archive.listings())
+    archive = recorded(
+        spark, {(n, 1): [*[page] * n, ending, page, []] for n, ending in enumerate(endings)}
+    )
+    listings = replace(archive.pager(), first_window=first_window, growth=2).read(
+        archive.listings()
+    )
     assert rows_of(listings.status()) == [
         (n, 1, n + 1, reason, 2 * n) for n, reason in enumerate(endings.values())
     ]
@@ -41,12 +45,24 @@ def test_live_paging_starts_at_the_given_page(frame, tmp_path):
     for page_no, page in enumerate([[ride(0)], [ride(1)], [ride(2)], []]):
         write_lines(tmp_path / "7" / f"{page_no}.json", json.dumps(page))
     client = Client(Endpoint(f"file://{tmp_path}/{{feed_id}}/{{page_no}}.json"), concurrency=2)
-    listings = Pager(client.fetch, first_page=0, first_window=2).read(frame("feed_id int, poll_no int", (7, 1)))
-    assert rows_of(typed_rides(listings.complete()), "page_no", "total_amt") == [(0, 0), (1, 1), (2, 2)]
+    listings = Pager(client.fetch, first_page=0, first_window=2).read(
+        frame("feed_id int, poll_no int", (7, 1))
+    )
+    assert rows_of(typed_rides(listings.complete()), "page_no", "total_amt") == [
+        (0, 0),
+        (1, 1),
+        (2, 2),
+    ]
 
 
 def test_an_ill_typed_field_spoils_no_other(spark):
-    record = {"Total_Amt": "5", "total_amt": 6, "Passenger_Count": 2.0, "Rate_Code": 1.5, "vendor_name": 3}
+    record = {
+        "Total_Amt": "5",
+        "total_amt": 6,
+        "Passenger_Count": 2.0,
+        "Rate_Code": 1.5,
+        "vendor_name": 3,
+    }
     archive = recorded(spark, {(1, 1): [[record | {"Payment_Type": " Cash"}], []]})
     row = typed_rides(archive.pager().read(archive.listings())).first()
     assert (row.total_amt, row.rate_code, row.vendor_name) == (None, None, None)
@@ -75,9 +91,18 @@ def test_replace_follows_each_feed_on_its_own(spark, warehouse, stopped_at):
 
 
 def test_an_incremental_poll_appends_nothing_the_second_time(spark, warehouse):
-    archive = recorded(spark, {(1, 1): [[ride(1, day=14), ride(2), ride(2), {}], []], (2, 1): [[ride(3)]]})
+    archive = recorded(
+        spark, {(1, 1): [[ride(1, day=14), ride(2), ride(2), {}], []], (2, 1): [[ride(3)]]}
+    )
     table = warehouse.table("rides")
-    counts = ["load_status", "fetched_rows", "loaded_rows", "old_rows", "seen_rows", "no_cursor_rows"]
+    counts = [
+        "load_status",
+        "fetched_rows",
+        "loaded_rows",
+        "old_rows",
+        "seen_rows",
+        "no_cursor_rows",
+    ]
     for expected in [("loaded", 4, 2, 1, 0, 1), ("nothing_new", 4, 0, 1, 2, 1)]:
         log = load_poll_incrementally(table, archive.listings(), archive.pager())
         assert rows_of(log, *counts) == [("failed", 0, 0, 0, 0, 0), expected]
@@ -87,7 +112,9 @@ def test_an_incremental_poll_appends_nothing_the_second_time(spark, warehouse):
 def test_any_field_can_be_the_cursor(spark, warehouse):
     archive = recorded(spark, {(1, 1): [[ride(1), ride(5)], []]})
     load = (warehouse.table("rides"), archive.listings(), archive.pager())
-    assert rows_of(load_poll_incrementally(*load, "Total_Amt", "2"), "loaded_rows", "mark_after") == [(1, 5)]
+    assert rows_of(
+        load_poll_incrementally(*load, "Total_Amt", "2"), "loaded_rows", "mark_after"
+    ) == [(1, 5)]
     with pytest.raises(ValueError, match="no field"):
         load_poll_incrementally(*load, "Typo")
 

@@ -57,7 +57,14 @@ def test_a_stopped_rename_loses_no_rows(warehouse, frame, stopped_at):
 def test_upsert_prefers_the_batch_or_the_order(warehouse, frame, layout, batch_wins, winner):
     table = warehouse.table("t")
     for batch in ([(1, 9, "a"), (2, 1, "a")], [(1, 3, "b"), (1, 4, "b"), (3, None, None)]):
-        upsert(table, frame(KEYED, *batch), ["k"], descending("v"), layout=layout, batch_wins=batch_wins)
+        upsert(
+            table,
+            frame(KEYED, *batch),
+            ["k"],
+            descending("v"),
+            layout=layout,
+            batch_wins=batch_wins,
+        )
     assert rows_of(table.read()) == [winner, (2, 1, "a"), (3, None, None)]
 
 
@@ -128,7 +135,10 @@ def test_records_that_tie_with_the_mark_are_loaded_exactly_once(cursor_table, fr
     report = cursor_table.append_new(frame(schema, *second), "b")
     assert rows_of(report) == [(1, 1, 3, 2, 1, 20), (2, 1, 0, 0, 0, 15)]
 
-    assert rows_of(cursor_table.append_new(frame(schema, *second), "c"), "loaded_rows") == [(0,), (0,)]
+    assert rows_of(cursor_table.append_new(frame(schema, *second), "c"), "loaded_rows") == [
+        (0,),
+        (0,),
+    ]
     assert cursor_table.table.read().count() == 5
     marks = cursor_table.with_marks(frame("feed int", (1,), (2,), (3,)), "mark")
     assert rows_of(marks) == [(1, 20), (2, 15), (3, 10)]

@@ -40,7 +40,9 @@ def test_ingesting_and_maintaining_a_table(run, warehouse, source, tmp_path, cap
     assert run(*ingest, "--strict") == 1
     assert run(*ingest) == 0
     assert "2 rows loaded, 1 lines set aside" in capsys.readouterr().out
-    assert run("partition", "t", "--into", "u", "--day-of", GREEN.pickup_time, "--cluster-by", "vendorid") == 0
+    assert run(
+        "partition", "t", "--into", "u", "--day-of", GREEN.pickup_time, "--cluster-by", "vendorid"
+    ) == 0
     assert run("delete", "u", "--where", "total_amount = 1") == run("recluster", "u") == 0
     assert run("export", "u", "--destination", tmp_path / "out", "--format", "jsonl") == 0
     exported = warehouse.spark.read.json(str(tmp_path / "out" / warehouse.namespace / "u"))
@@ -49,8 +51,19 @@ def test_ingesting_and_maintaining_a_table(run, warehouse, source, tmp_path, cap
 
 def test_a_database_is_filled_and_extracted(run, warehouse, source):
     url = ("--url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    assert run("ingest-database", source / "green_*", "--service", "green", "--table", "t", *url) == 0
-    assert run("extract-database", *url, "--source-table", "t", "--range-columns", "vendorid", "--table", "c") == 0
+    assert run(
+        "ingest-database", source / "green_*", "--service", "green", "--table", "t", *url
+    ) == 0
+    assert run(
+        "extract-database",
+        *url,
+        "--source-table",
+        "t",
+        "--range-columns",
+        "vendorid",
+        "--table",
+        "c",
+    ) == 0
     assert warehouse.read("c").count() == 2
 
 
@@ -58,10 +71,28 @@ def test_the_monthly_commands(run, warehouse, source, tmp_path):
     months = ("--first", "2020-01", "--last", "2020-02")
     assert run("copy-files", "--source", source, "--lake", tmp_path / "copies", *months) == 0
     copies = tmp_path / "copies" / "green"
-    assert run("load-month", "--source", copies, "--service", "green", "--year", 2020, "--month", 1) == 0
-    assert run("convert", "--source", source, "--lake", tmp_path / "lake", "--service", "yellow", "--years", 2020) == 0
-    assert run("infer-schema", source) == run("load-seed", write_zones(tmp_path, 1), "--type", "locationid=int") == 0
-    assert [warehouse.read(t).count() for t in (GREEN.table, YELLOW.table, "zone_lookup")] == [2, 1, 1]
+    assert run(
+        "load-month", "--source", copies, "--service", "green", "--year", 2020, "--month", 1
+    ) == 0
+    assert run(
+        "convert",
+        "--source",
+        source,
+        "--lake",
+        tmp_path / "lake",
+        "--service",
+        "yellow",
+        "--years",
+        2020,
+    ) == 0
+    assert run("infer-schema", source) == run(
+        "load-seed", write_zones(tmp_path, 1), "--type", "locationid=int"
+    ) == 0
+    assert [warehouse.read(t).count() for t in (GREEN.table, YELLOW.table, "zone_lookup")] == [
+        2,
+        1,
+        1,
+    ]
 
 
 def test_from_a_landing_folder_to_a_refreshed_mart(run, warehouse, source, tmp_path, capsys):
@@ -75,14 +106,20 @@ def test_from_a_landing_folder_to_a_refreshed_mart(run, warehouse, source, tmp_p
     assert run(*watch) == run("refresh", "--since", "2020-01-01", *sources) == run("check") == 0
     assert run("train-tips") == run("score-tips") == 0
     capsys.readouterr()
-    assert run("sql", "SELECT int(sum(revenue_monthly_total_amount)) AS total FROM monthly_zone_revenue") == 0
+    assert run(
+        "sql", "SELECT int(sum(revenue_monthly_total_amount)) AS total FROM monthly_zone_revenue"
+    ) == 0
     assert "|15   |" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("listed", "status"), [(2, 0), (1, 1)])
-def test_a_build_fails_on_an_error_but_not_on_a_warning(spark, run, source, tmp_path, listed, status):
+def test_a_build_fails_on_an_error_but_not_on_a_warning(
+    spark, run, source, tmp_path, listed, status
+):
     sources = ("--source-namespace", Warehouse.scratch(spark).namespace)
-    assert run("build-from-files", "--source", source, "--zones", write_zones(tmp_path, listed), *sources) == status
+    assert run(
+        "build-from-files", "--source", source, "--zones", write_zones(tmp_path, listed), *sources
+    ) == status
 
 
 def test_the_api_is_loaded_from_a_url_or_an_archive(spark, run, warehouse, tmp_path):
@@ -93,7 +130,9 @@ def test_the_api_is_loaded_from_a_url_or_an_archive(spark, run, warehouse, tmp_p
         assert run("load-api-incremental", "--source", f"file://{tmp_path}/{{page_no}}.json") == 0
     assert warehouse.read("rides").count() == 1
 
-    recorded(spark, {(1, 2): [page, []], (2, 2): [page]}).responses.write.parquet(str(tmp_path / "archive"))
+    recorded(spark, {(1, 2): [page, []], (2, 2): [page]}).responses.write.parquet(
+        str(tmp_path / "archive")
+    )
     assert run("load-api", "--source", tmp_path / "archive", "--poll", 2, "--table", "current") == 1
     assert rows_of(warehouse.read("current"), "feed_id") == [(1,)]
 
@@ -101,6 +140,8 @@ def test_the_api_is_loaded_from_a_url_or_an_archive(spark, run, warehouse, tmp_p
 def test_of_two_lines_with_one_key_the_later_is_merged(run, warehouse, tmp_path):
     lines = [json.dumps({"car": {"plate": "A"}, "n": n}) for n in range(12)]
     path = write_lines(tmp_path / "cars.jsonl.gz", *lines, "")
-    assert run("load-json", path, "--table", "cars", "--disposition", "merge", "--key", "car.plate") == 0
+    assert run(
+        "load-json", path, "--table", "cars", "--disposition", "merge", "--key", "car.plate"
+    ) == 0
     assert rows_of(warehouse.read("cars"), "car__plate", "n") == [("A", 11)]
     assert warehouse.read("cars_rejects").isEmpty()

@@ -36,7 +36,10 @@ def test_malformed_lines_are_set_aside_with_their_reason(warehouse, tmp_path):
     lines = ["1,1", "", "1", "1,1,1", "x,1.5", "1,1.5", "Fare,ID", " ", "2,2"]
     path = write_lines(tmp_path / "a+b [1]%.csv", "Fare,ID", *lines)
     table = warehouse.table("t")
-    assert rows_of(whole.ingest_to_table(table, [str(tmp_path)], COLUMNS), "row_index", "id") == [(0, 1), (1, 2)]
+    assert rows_of(whole.ingest_to_table(table, [str(tmp_path)], COLUMNS), "row_index", "id") == [
+        (0, 1),
+        (1, 2),
+    ]
     rejects = rejects_of(table).read()
     assert {name for (name,) in rows_of(rejects, "filename")} == {path.rpartition("/")[2]}
     assert rows_of(rejects.drop("filename")) == [
@@ -56,7 +59,9 @@ def test_windows_line_ends_and_a_byte_order_mark_are_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["long.csv", "long.csv.gz"])
-def test_one_long_file_is_numbered_in_order_by_many_tasks(spark, tmp_path, setting, monkeypatch, name):
+def test_one_long_file_is_numbered_in_order_by_many_tasks(
+    spark, tmp_path, setting, monkeypatch, name
+):
     setting("spark.sql.files.maxPartitionBytes", "64k")
     monkeypatch.setattr(csv_files, "MAX_GZIP_BYTES_PER_TASK", 1000)
     lines = ["bad" if n % 4 == 3 else str(n - n // 4) for n in range(200_000)]
@@ -71,7 +76,9 @@ def test_a_failed_load_leaves_the_old_table(warehouse, frame, tmp_path):
     table = warehouse.table("t")
     table.replace(frame("id int", (1,)))
     with pytest.raises(MalformedLine, match="'line_no': 3"):
-        whole.ingest_to_table(table, [write_lines(tmp_path / "a.csv", "id", "2", "x")], COLUMNS, strict=True)
+        whole.ingest_to_table(
+            table, [write_lines(tmp_path / "a.csv", "id", "2", "x")], COLUMNS, strict=True
+        )
     with pytest.raises(FileNotFoundError):
         whole.ingest_to_table(table, [str(tmp_path / "typo*")], COLUMNS)
     assert rows_of(table.read()) == [(1,)]
@@ -111,7 +118,9 @@ def test_types_are_inferred_from_every_line(warehouse, tmp_path):
 
 def test_captured_lines_are_judged_by_their_service(warehouse, frame):
     green, other = "green_tripdata_2020-01.csv", "fhv_tripdata_2020-01.csv"
-    files = frame("file_name string, header_line string", (green, "PULocationID"), (other, "PULocationID"))
+    files = frame(
+        "file_name string, header_line string", (green, "PULocationID"), (other, "PULocationID")
+    )
     lines = frame(
         "line_id bigint, file_name string, line_text string",
         (-5, green, None),

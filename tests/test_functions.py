@@ -14,7 +14,9 @@ def applied(frame):
     """Maps each given text to the value of an expression on the column `t`."""
 
     def apply(expression, texts):
-        return dict(frame("t string", *[(text,) for text in texts]).select("t", expression).collect())
+        return dict(
+            frame("t string", *[(text,) for text in texts]).select("t", expression).collect()
+        )
 
     return apply
 
@@ -28,7 +30,11 @@ def test_safe_int_takes_only_signed_ascii_digits(applied):
 
 def test_safe_int_takes_the_nearest_integer_of_a_double(frame):
     numbers = frame("x double", (1.7,), (-2.5,), (1e30,))
-    assert [n for (n,) in numbers.selectExpr(macros.safe_int("x", "double")).collect()] == [2, -3, None]
+    assert [n for (n,) in numbers.selectExpr(macros.safe_int("x", "double")).collect()] == [
+        2,
+        -3,
+        None,
+    ]
 
 
 def test_decode_quotes_codes_and_labels(applied):
@@ -93,7 +99,18 @@ def test_time_text_is_read_as_utc(applied):
 def test_json_is_valid_only_as_a_whole(frame):
     valid = ['{"a": 1}', ' {"a": 1}\n', "[]", "17"]
     # The broken documents are made up for the test.
-    broken = ['{"a": 1} x', "{}{}", "{},{}", "{}]", "{},0]", "{'a': 1}", '{"a": NaN}', "[1,]", "", None]
+    broken = [
+        '{"a": 1} x',
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{},0]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        "[1,]",
+        "",
+        None,
+    ]
     parsed = variants.with_json(frame("t string", *[(t,) for t in valid + broken]), "v", "t")
     assert {t for (t,) in parsed.where("v IS NOT NULL").select("t").collect()} == set(valid)
 
@@ -105,7 +122,10 @@ def test_json_is_valid_only_as_a_whole(frame):
         ("double", {"25": 25.0, "0.1": 0.1, "1e2": 100.0, '"25"': None, '"NaN"': None, "{}": None}),
         ("double", {"0.00000001": 1e-8, "-31.434259000000004": -31.434259000000004}),
         ("bigint", {"25.00": 25, "2500.0": 2500, "1e2": 100, "0.0": 0, "2.5": None, '"2"': None}),
-        ("bigint", {"9007199254740993": 2**53 + 1, "1e30": None, "0.00000001": None, "9" * 20: None}),
+        (
+            "bigint",
+            {"9007199254740993": 2**53 + 1, "1e30": None, "0.00000001": None, "9" * 20: None},
+        ),
         ("boolean", {"true": True, "false": False, '"true"': None, "1": None}),
     ],
 )

@@ -47,7 +47,9 @@ def test_the_client_waits_as_long_as_it_is_asked_to(frame):
 
 
 def test_all_tasks_together_stay_under_the_rate(spark):
-    client = Client(lambda *_: Response(200, body=str(time.time())), requests_per_second=20, concurrency=4)
+    client = Client(
+        lambda *_: Response(200, body=str(time.time())), requests_per_second=20, concurrency=4
+    )
     times = sorted(float(row.body_text) for row in client.fetch(spark.range(60)).collect())
     assert len(times) == 60
     assert all(later - earlier >= 0.99 for earlier, later in zip(times, times[20:], strict=False))
@@ -81,7 +83,9 @@ def test_an_endpoint_escapes_values_and_sends_the_token_to_its_own_host_only(mon
 
 @pytest.mark.parametrize("as_date", [False, True])
 def test_an_endpoint_reads_the_wait_that_an_error_asks_for(monkeypatch, as_date):
-    wait = format_datetime(datetime.now(UTC) + timedelta(seconds=120), usegmt=True) if as_date else "120"
+    wait = format_datetime(
+        datetime.now(UTC) + timedelta(seconds=120), usegmt=True
+    ) if as_date else "120"
 
     def urlopen(message, timeout):
         raise HTTPError(message.full_url, 429, "slow down", {"Retry-After": wait}, None)
@@ -96,7 +100,12 @@ def test_an_unreachable_endpoint_counts_as_a_timeout(tmp_path):
 
 
 def test_live_token_paging_ends_dangles_or_loops(frame):
-    chains = {"end": {None: "a", "a": None}, "dangling": {None: "a"}, "loop": {None: "a", "a": "a"}, "dead": {}}
+    chains = {
+        "end": {None: "a", "a": None},
+        "dangling": {None: "a"},
+        "loop": {None: "a", "a": "a"},
+        "dead": {},
+    }
 
     def send(request, attempt, token):
         chain, page_token = chains[request["name"]], request["page_token"]
@@ -104,7 +113,9 @@ def test_live_token_paging_ends_dangles_or_loops(frame):
             return Response(404)
         return Response(200, body=json.dumps({"next": chain[page_token]}))
 
-    pages = follow_tokens(Client(send), frame("name string", *[(n,) for n in chains]), token_in_field("next"))
+    pages = follow_tokens(
+        Client(send), frame("name string", *[(n,) for n in chains]), token_in_field("next")
+    )
     assert rows_of(pages, "name", "step_no", "end_reason") == [
         ("dangling", 1, "dangling"),
         ("end", 1, None),
@@ -116,11 +127,17 @@ def test_live_token_paging_ends_dangles_or_loops(frame):
 
 def test_a_resource_may_yield_records_or_pages(spark):
     def records(parameter):
-        yield from ({"of": parameter["id"], "n": n, "undeclared": 1} for n in range(parameter["id"]))
+        yield from (
+            {"of": parameter["id"], "n": n, "undeclared": 1} for n in range(parameter["id"])
+        )
 
     def pages(parameter):
         yield list(records(parameter))
 
     for generate in (records, pages):
         Resource("counted", "of bigint, n int, absent string", generate).run(spark.range(3))
-        assert rows_of(spark.sql("SELECT * FROM counted")) == [(1, 0, None), (2, 0, None), (2, 1, None)]
+        assert rows_of(spark.sql("SELECT * FROM counted")) == [
+            (1, 0, None),
+            (2, 0, None),
+            (2, 1, None),
+        ]

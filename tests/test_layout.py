@@ -40,7 +40,10 @@ def assert_clustered(table, key):
 @pytest.mark.parametrize("partition_by", [(), ("part",)])
 def test_clustered_files_are_sorted_and_do_not_overlap(spark, warehouse, many_files, partition_by):
     table = warehouse.table("t")
-    table.replace(spark.range(5000).selectExpr("id % 3 AS part", "hash(id) % 50 AS k"), Layout(partition_by, ("k",)))
+    table.replace(
+        spark.range(5000).selectExpr("id % 3 AS part", "hash(id) % 50 AS k"),
+        Layout(partition_by, ("k",)),
+    )
     assert len(table.read().inputFiles()) >= 8
     assert_clustered(table, "k")
 
@@ -57,7 +60,13 @@ def test_five_clustering_columns_are_refused():
 
 
 def test_a_range_of_days_reads_only_its_partitions(spark, warehouse):
-    pickups = ["2019-05-31 23:59:59", "2019-06-01 00:00:00", "2019-06-30 23:59:59", "2019-07-01 00:00:00", None]
+    pickups = [
+        "2019-05-31 23:59:59",
+        "2019-06-01 00:00:00",
+        "2019-06-30 23:59:59",
+        "2019-07-01 00:00:00",
+        None,
+    ]
     trips = raw_trips(spark, YELLOW, *[{"pickup": pickup} for pickup in pickups])
     stored = store_by_day(warehouse.table("t"), trips, YELLOW.pickup_time)
     june = (YELLOW.pickup_time, date(2019, 6, 1), date(2019, 6, 30))
@@ -97,12 +106,19 @@ def test_reclustering_rewrites_only_disturbed_partitions(spark, warehouse, many_
 
 def test_advice_follows_the_planned_size(spark):
     advice = advise_layout(spark.range(8), {"halves": F.col("id") % 2}, 1 << 20, (127, 128, 256))
-    assert rows_of(advice, "growth", "advice") == [(127, "neither"), (128, "cluster"), (256, "partition")]
+    assert rows_of(advice, "growth", "advice") == [
+        (127, "neither"),
+        (128, "cluster"),
+        (256, "partition"),
+    ]
     assert advise_layout(spark.range(0), {"id": F.col("id")}, 8).isEmpty()
 
 
 def test_layouts_change_what_is_read_but_not_the_answer(spark, data_dir):
-    measured = {(row.layout, row.request): row for row in queries.compare_layout_reads(spark, data_dir).collect()}
+    measured = {
+        (row.layout, row.request): row
+        for row in queries.compare_layout_reads(spark, data_dir).collect()
+    }
     assert len({(row.request, row.trips, row.vendors) for row in measured.values()}) == 2
     plain, pruned = (measured[layout, "vendors_in_month"] for layout in ("plain", "partitioned"))
     assert pruned.rows_read == pruned.trips < plain.rows_read / 15

@@ -18,7 +18,9 @@ def build_from(spark, warehouse, zones):
         for feed, trips in ((GREEN, green), (YELLOW, yellow)):
             build.append_raw_trips(warehouse, feed, raw_trips(spark, feed, *trips))
         if rebuild:
-            return build.build_models(warehouse, zones, source_namespace=warehouse.namespace, **options)
+            return build.build_models(
+                warehouse, zones, source_namespace=warehouse.namespace, **options
+            )
         return None
 
     return run
@@ -49,7 +51,9 @@ def test_staging_reads_codes_that_are_kept_as_text(spark):
     raw = raw_trips(spark, GREEN, {}).selectExpr(
         "* EXCEPT (vendorid, payment_type)", "'x' AS VendorID", "' 02' AS payment_type"
     )
-    assert rows_of(stage_trips(GREEN, raw), "vendorid", "payment_type_description") == [(None, "Cash")]
+    assert rows_of(stage_trips(GREEN, raw), "vendorid", "payment_type_description") == [
+        (None, "Cash")
+    ]
 
 
 def test_facts_keep_only_trips_between_known_zones(spark, zones):
@@ -69,7 +73,10 @@ def test_locations_that_share_a_name_share_a_mart_row(spark, zones):
     mart = star.revenue_mart(star.facts_from_raw({GREEN: raw_trips(spark, GREEN, *trips)}, zones))
     (row,) = mart.collect()
     assert (row.revenue_month, row.total_monthly_trips) == (datetime(2020, 1, 1), 2)
-    assert (row.revenue_monthly_total_amount, row.revenue_monthly_ehail_fee) == (Decimal("9.5"), None)
+    assert (row.revenue_monthly_total_amount, row.revenue_monthly_ehail_fee) == (
+        Decimal("9.5"),
+        None,
+    )
     assert (row.avg_monthly_passenger_count, row.avg_monthly_trip_distance) == (3.0, None)
 
 
@@ -96,22 +103,29 @@ def test_a_test_run_caps_the_staging_views(build_from, warehouse):
     assert warehouse.read(build.FACTS).select("vendorid").distinct().count() == 3
 
 
-def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(build_from, warehouse, stopped_at):
+def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(
+    build_from, warehouse, stopped_at
+):
     march, april = {"pickup": "2020-03-01 00:00:00"}, {"pickup": "2020-04-01 00:00:00"}
     build_from(green=[{}, march, april], yellow=[march])
     files_before = set(warehouse.read(build.FACTS).inputFiles())
 
     late = {"record_loaded_at": "2021-01-01 00:00:00"}
     displacing = march | late | {"pulocationid": 0}
-    build_from(green=[displacing, april | late | {"vendorid": 2}, late | {"pickup": None}], rebuild=False)
+    build_from(
+        green=[displacing, april | late | {"vendorid": 2}, late | {"pickup": None}], rebuild=False
+    )
 
     def refresh():
-        return build.refresh_models(warehouse, datetime(2021, 1, 1), source_namespace=warehouse.namespace)
+        return build.refresh_models(
+            warehouse, datetime(2021, 1, 1), source_namespace=warehouse.namespace
+        )
 
     with stopped_at(Table, "rewrite", when=lambda table, *_: table.name == build.MART):
         refresh()
     assert refresh() == {("Green", "2020-03-01"), ("Green", "2020-04-01"), ("Green", None)}
-    assert rows_of(build.read_mart(warehouse), "service_type", "revenue_month", "total_monthly_trips") == [
+    mart = build.read_mart(warehouse)
+    assert rows_of(mart, "service_type", "revenue_month", "total_monthly_trips") == [
         ("Green", None, 1),
         ("Green", datetime(2020, 1, 1), 1),
         ("Green", datetime(2020, 4, 1), 2),

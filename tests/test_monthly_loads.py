@@ -32,7 +32,11 @@ def test_overlapping_backfills_neither_lose_nor_double(warehouse, tmp_path):
         ("yellow", "2021-02", "missing", 0, 0, None),
     ]
     second = backfill(["green"], periods("2021-02", "2021-04"))
-    assert [status for _, status in rows_of(second, "period", "load_status")] == ["loaded", "missing", "loaded"]
+    assert [status for _, status in rows_of(second, "period", "load_status")] == [
+        "loaded",
+        "missing",
+        "loaded",
+    ]
     assert rows_of(warehouse.read(GREEN.table), "total_amount") == [(1,), (2,), (4,)]
 
 
@@ -40,7 +44,9 @@ def test_a_corrected_file_takes_the_place_of_its_rows_and_its_rejects(warehouse,
     table = warehouse.table(GREEN.table)
     for amounts, stored, refused in [((1, "bad"), 1, 1), ((1, 2), 2, 0), ((), 0, 0)]:
         write_month(tmp_path, GREEN, "2021-01", *amounts)
-        monthly.load_months(table, "green", find_monthly_files(warehouse.spark, str(tmp_path), "green"))
+        monthly.load_months(
+            table, "green", find_monthly_files(warehouse.spark, str(tmp_path), "green")
+        )
         assert (table.read().count(), rejects_of(table).read().count()) == (stored, refused)
 
 
@@ -51,12 +57,16 @@ def test_two_files_for_one_month_are_refused(warehouse, tmp_path):
         monthly.backfill(warehouse, str(tmp_path), ["green"], ["2021-01"])
 
 
-def test_the_staged_load_can_be_repeated_and_survives_a_missing_file(warehouse, tmp_path, stopped_at):
+def test_the_staged_load_can_be_repeated_and_survives_a_missing_file(
+    warehouse, tmp_path, stopped_at
+):
     write_month(tmp_path, GREEN, "2020-03", 1, 1)
     write_month(tmp_path, GREEN, "2020-04", 2)
     load = partial(monthly.load_month_via_staging, warehouse, str(tmp_path), GREEN, 2020)
     load(3)
-    with stopped_at(Table, "overwrite_partitions", when=lambda table, *_: table.name == GREEN.table):
+    with stopped_at(
+        Table, "overwrite_partitions", when=lambda table, *_: table.name == GREEN.table
+    ):
         load(4)
     for month, staged_rows in [(4, 1), (3, 2), (5, 0)]:
         load(month)
@@ -83,7 +93,9 @@ def test_an_undeclared_service_keeps_one_inferred_schema_across_years(spark, war
 
 def test_files_reach_the_mart_also_after_a_stop(spark, warehouse, zones, tmp_path, stopped_at):
     write_month(tmp_path, YELLOW, "2020-01", 1, 2)
-    run = partial(landing.files_to_warehouse, str(tmp_path), zones, Warehouse.scratch(spark), warehouse)
+    run = partial(
+        landing.files_to_warehouse, str(tmp_path), zones, Warehouse.scratch(spark), warehouse
+    )
     with stopped_at(Table, "_publish_table", when=lambda table: table.name == build.FACTS):
         run()
     assert rows_of(run(), "check_status") == [("pass",)] * 11

@@ -57,7 +57,9 @@ def test_one_ride_becomes_a_parent_with_children_and_grandchildren(warehouse, de
         (BAGS, 2),
         ("rides_rejects", 3),
     ]
-    assert rows_of(warehouse.read("rides"), "coordinates__start__lon", "vendor_name") == [(-1.5, None)]
+    assert rows_of(warehouse.read("rides"), "coordinates__start__lon", "vendor_name") == [
+        (-1.5, None)
+    ]
     assert rows_of(warehouse.read(PASSENGERS), "_list_idx", "name", "value") == [
         (0, "Ada", None),
         (1, None, None),
@@ -93,7 +95,15 @@ def test_keys_that_are_data_do_not_become_columns(warehouse, deliveries, monkeyp
 
 def test_one_misfit_decides_a_detected_type(deliveries):
     documents = deliveries(
-        {"a": "TRUE", "b": "-1", "c": 1, "d": "2009-06-01 00:00:00", "e": 1, "f": 1e18, "g": {"h": 1}},
+        {
+            "a": "TRUE",
+            "b": "-1",
+            "c": 1,
+            "d": "2009-06-01 00:00:00",
+            "e": 1,
+            "f": 1e18,
+            "g": {"h": 1},
+        },
         {"a": False, "b": 2.0, "c": ".5", "d": None, "e": True, "g.h": "x", "i": [], "j": [None]},
     )
     assert rows_of(field_types(valid_documents(documents), DOCUMENT)) == [
@@ -111,7 +121,13 @@ def test_appends_widen_the_table_and_keep_values_that_change_type(warehouse, del
     batches = [[{"cabID": "12"}], [{"cab id": "none", "batch_no": True}, {"cabID": 3, "cab id": 4}]]
     for batch_no, documents in enumerate(batches, 1):
         for _ in range(2):
-            load_documents(warehouse, deliveries(*documents, batch_no=batch_no), THINGS, "append", str(batch_no))
+            load_documents(
+                warehouse,
+                deliveries(*documents, batch_no=batch_no),
+                THINGS,
+                "append",
+                str(batch_no),
+            )
     things = warehouse.read("things")
     assert rows_of(things, "cab_id", "cab_id___json", "batch_no") == [
         (None, '"none"', True),
@@ -133,11 +149,19 @@ def test_a_merge_replaces_a_ride_whole_even_after_a_stop(warehouse, deliveries,
     first = [{"record_hash": key, "vendor_name": "V", "passengers": crowd} for key in ("a", "b")]
     load_documents(warehouse, deliveries(*first), RIDES, "merge")
 
-    second = deliveries({"record_hash": "a", "passengers": crowd}, {"record_hash": "a"}, {"record_hash": 5}, batch_no=2)
+    second = deliveries(
+        {"record_hash": "a", "passengers": crowd},
+        {"record_hash": "a"},
+        {"record_hash": 5},
+        batch_no=2,
+    )
     with stopped_at(Table, "replace", when=lambda table, *_: table.name == PASSENGERS):
         load_documents(warehouse, second, RIDES, "merge", "second")
     load_documents(warehouse, second, RIDES, "merge", "second")
-    assert rows_of(warehouse.read("rides"), "record_hash", "vendor_name") == [("a", None), ("b", "V")]
+    assert rows_of(warehouse.read("rides"), "record_hash", "vendor_name") == [
+        ("a", None),
+        ("b", "V"),
+    ]
     assert warehouse.read(PASSENGERS).count() == warehouse.read(BAGS).count() == 1
     assert orphans(warehouse, PASSENGERS, "rides") == orphans(warehouse, BAGS, PASSENGERS) == 0
     assert rows_of(warehouse.read("rides_rejects"), "reason") == [("no_key",)]
@@ -157,12 +181,16 @@ def test_booking_times_in_every_form(deliveries):
         (True, "none", None),
         (None, "none", None),
     ]
-    times = booking_times(valid_documents(deliveries(*[{"Booked_At": value} for value, _, _ in cases])))
+    times = booking_times(
+        valid_documents(deliveries(*[{"Booked_At": value} for value, _, _ in cases]))
+    )
     found = rows_of(times.selectExpr("delivery_id", "source_form", "unix_seconds(booked_at)"))
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
 def test_the_load_report_accounts_for_every_delivery(spark, data_dir):
-    counts = dict(queries.report_ride_load(spark, data_dir).select("table_name", "row_count").collect())
+    counts = dict(
+        queries.report_ride_load(spark, data_dir).select("table_name", "row_count").collect()
+    )
     delivered = run_sql("SELECT count(*) FROM ride_documents", data_dir)[0][0].as_py()
     assert counts["rides"] + counts["rides_rejects"] == delivered

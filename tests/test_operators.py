@@ -39,7 +39,9 @@ def test_number_rows_counts_on_across_blocks(frame):
 def test_any_not_in_agrees_with_sql_without_nested_loops(spark, frame, listed):
     rows = frame("a int, b int", (1, 1), (1, 3), (1, 3), (None, 1), (None, 3), (None, None))
     lookup = frame("k int", *[(key,) for key in listed])
-    statement = "SELECT * FROM {r} WHERE a NOT IN (SELECT k FROM {l}) OR b NOT IN (SELECT k FROM {l})"
+    statement = (
+        "SELECT * FROM {r} WHERE a NOT IN (SELECT k FROM {l}) OR b NOT IN (SELECT k FROM {l})"
+    )
     found = any_not_in(rows, ["a", "b"], lookup, "k")
     assert rows_of(found) == rows_of(spark.sql(statement, r=rows, l=lookup))
     assert "NestedLoop" not in plan_of(found)
@@ -49,7 +51,9 @@ def test_only_a_frame_of_few_rows_is_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     left, right = spark.range(10), spark.range(5)
     assert "BroadcastHashJoin" in plan_of(left.join(broadcast_if_few(right, 5), "id"))
-    assert "Broadcast" not in plan_of(left.join(broadcast_if_few(right, MAX_BROADCAST_ROWS + 1), "id"))
+    assert "Broadcast" not in plan_of(
+        left.join(broadcast_if_few(right, MAX_BROADCAST_ROWS + 1), "id")
+    )
 
 
 def test_stacked_frames_are_matched_by_name(frame):
@@ -64,7 +68,9 @@ def test_spread_leaves_well_split_input_alone(spark):
 
 
 def test_nested_lists_are_sorted_with_nulls_last(frame):
-    rows = frame("k int, a int, b int", (None, None, 1), (None, 2, None), (None, 2, 5), (None, 2, 5))
+    rows = frame(
+        "k int, a int, b int", (None, None, 1), (None, 2, None), (None, 2, 5), (None, 2, 5)
+    )
     ((key, items),) = nest(rows, ["k"], "items").collect()
     assert (key, [tuple(item) for item in items]) == (None, [(2, 5), (2, 5), (2, None), (None, 1)])
 
@@ -94,4 +100,6 @@ def test_chains_match_a_plain_walk(frame, short_chain):
         expected += [(node, step, step == len(chain)) for step, node in enumerate(chain, 1)]
 
     table = frame("g int, node bigint, next_node bigint, is_first boolean", *links)
-    assert rows_of(walk_chains(table, ["g"], short_chain), "node", "step_no", "is_last") == sorted(expected)
+    assert rows_of(walk_chains(table, ["g"], short_chain), "node", "step_no", "is_last") == sorted(
+        expected
+    )

@@ -27,7 +27,12 @@ def test_drifted_files_read_as_one_table(spark, tmp_path):
     for number, columns in enumerate(versions):
         pq.write_table(pa.table(columns), tmp_path / f"{number}.parquet")
     table = read_drifting(spark, [str(tmp_path / "*.parquet"), str(tmp_path / "none*")])
-    assert table.dtypes == [("id", "bigint"), ("seats", "double"), ("code", "string"), ("fee", "double")]
+    assert table.dtypes == [
+        ("id", "bigint"),
+        ("seats", "double"),
+        ("code", "string"),
+        ("fee", "double"),
+    ]
     assert rows_of(table) == [(1, 2.0, "7", 0.3), (2, 1.5, "x", None), (3, None, None, None)]
 
 
@@ -67,7 +72,9 @@ def test_a_write_whose_count_is_off_is_made_again(database, frame, monkeypatch):
     assert not counts
 
 
-def test_the_password_comes_from_the_environment_and_is_not_shown(spark, database, frame, monkeypatch):
+def test_the_password_comes_from_the_environment_and_is_not_shown(
+    spark, database, frame, monkeypatch
+):
     # The password is made up for the test.
     monkeypatch.setenv("TRIPS_DB_PASSWORD", "open-sesame")
     guarded = Database(database.url, user="app", password_variable="TRIPS_DB_PASSWORD")

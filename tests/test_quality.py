@@ -75,7 +75,9 @@ def test_a_table_without_load_times_is_as_fresh_as_its_files(warehouse, frame):
 
 
 def test_repeated_keys_ignore_incomplete_ones(frame):
-    rows = frame("k int, filename string", (1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a"))
+    rows = frame(
+        "k int, filename string", (1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a")
+    )
     assert rows_of(repeated_keys(rows, ["k"])) == [(1, 3, 2)]
 
 

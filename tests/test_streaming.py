@@ -68,11 +68,16 @@ def test_the_page_stream_resumes_in_the_middle_of_a_listing(spark, warehouse, tm
     assert warehouse.read("rides").count() == 4
     stream.enqueue(archive.listings())
     stream.drain()
-    assert rows_of(warehouse.read("rides"), "feed_id", "page_no") == [*((1, n) for n in range(1, 7)), (2, 1)]
+    assert rows_of(warehouse.read("rides"), "feed_id", "page_no") == [
+        *((1, n) for n in range(1, 7)),
+        (2, 1),
+    ]
     assert not any(load_id.startswith("None") for load_id in stored_loads(warehouse.table("rides")))
 
 
-def test_late_repeated_and_undated_events_all_reach_the_lake(spark, frame, tmp_path, progress, queued):
+def test_late_repeated_and_undated_events_all_reach_the_lake(
+    spark, frame, tmp_path, progress, queued
+):
     lake = str(tmp_path / "lake")
     for moment in (datetime(2024, 1, 30, 23, 59), datetime(2001, 1, 1), None):
         events = queued(frame(queues.EVENT_SCHEMA, *[(1, moment, None, None, None, "{")] * 2))
@@ -81,10 +86,14 @@ def test_late_repeated_and_undated_events_all_reach_the_lake(spark, frame, tmp_p
     assert rows_of(per_day) == [(None, 2), (date(2001, 1, 1), 2), (date(2024, 1, 30), 2)]
 
 
-def test_a_stop_between_tables_leaves_no_orphan_or_double(warehouse, frame, progress, queued, stopped_at):
+def test_a_stop_between_tables_leaves_no_orphan_or_double(
+    warehouse, frame, progress, queued, stopped_at
+):
     ride = json.dumps({"record_hash": "a", "passengers": [{"rating": 4}, {"rating": 5}]})
     queued(frame(queues.DELIVERY_SCHEMA, (1, ride), (2, None)))
-    documents = queued(frame(queues.DELIVERY_SCHEMA, (3, json.dumps({"record_hash": "a", "new": 1}))))
+    documents = queued(
+        frame(queues.DELIVERY_SCHEMA, (3, json.dumps({"record_hash": "a", "new": 1})))
+    )
     with stopped_at(Table, "overwrite_partitions", when=lambda table, *_: table.name == PASSENGERS):
         queues.normalize_documents(documents, RIDES, warehouse, progress).awaitTermination()
     queues.normalize_documents(documents, RIDES, warehouse, progress).awaitTermination()
@@ -98,12 +107,18 @@ def test_a_stop_between_tables_leaves_no_orphan_or_double(warehouse, frame, prog
 def test_a_late_payment_update_does_not_undo_a_newer_one(warehouse, frame, progress, queued):
     for update_id, hour in [(1, 12), (2, 9), (3, None)]:
         updated_at = hour and datetime(2021, 6, 1, hour)
-        updates = queued(frame(PAYMENT_SCHEMA, (7, date(2021, 6, update_id), None, None, updated_at, update_id, 1)))
+        updates = queued(
+            frame(
+                PAYMENT_SCHEMA, (7, date(2021, 6, update_id), None, None, updated_at, update_id, 1)
+            )
+        )
         queues.keep_payments_current(updates, warehouse, progress).awaitTermination()
     assert rows_of(read_payments(warehouse), "ride_day", "update_id") == [(date(2021, 6, 1), 1)]
 
 
-def test_a_replayed_batch_does_not_count_its_trips_twice(spark, warehouse, zones, progress, queued, stopped_at):
+def test_a_replayed_batch_does_not_count_its_trips_twice(
+    spark, warehouse, zones, progress, queued, stopped_at
+):
     def run(trips):
         queues.keep_takings_current(GREEN, trips, zones, warehouse, progress).awaitTermination()
 

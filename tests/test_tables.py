@@ -34,7 +34,9 @@ def test_a_failed_replace_leaves_the_old_table_readable(warehouse, frame):
     table = warehouse.table("t")
     table.replace(frame("v bigint", (1,)))
     with pytest.raises(Exception, match="bad row"):
-        table.replace(warehouse.spark.range(9).selectExpr("if(id = 8, raise_error('bad row'), id) v"))
+        table.replace(
+            warehouse.spark.range(9).selectExpr("if(id = 8, raise_error('bad row'), id) v")
+        )
     assert rows_of(warehouse.table("t").read()) == [(1,)]
     assert rows_of(table.replace(frame("v bigint", (2,)))) == [(2,)]
 
@@ -48,7 +50,9 @@ def test_a_replace_that_stopped_before_publishing_is_finished_later(warehouse, f
     assert rows_of(warehouse.table("t").read()) == [(2,)]
 
 
-def test_a_rewrite_survives_the_loss_of_the_partition_it_was_replacing(warehouse, frame, stopped_at):
+def test_a_rewrite_survives_the_loss_of_the_partition_it_was_replacing(
+    warehouse, frame, stopped_at
+):
     table = warehouse.table("t")
     table.replace(frame(SCHEMA, (1, "a"), (2, "a"), (3, "b")), BY_PART)
     with stopped_at(Table, "_publish_partitions"):
@@ -120,7 +124,18 @@ def test_a_materialized_view_changes_only_when_refreshed(warehouse, frame):
 
 @pytest.mark.parametrize("file_format", SPARK_FORMATS)
 def test_every_lake_format_gives_back_what_was_written(spark, frame, tmp_path, file_format):
-    texts = [None, "", " a ", 'q"uote, comma', "two\nlines", "cr\rlf\r\n", "\\N", "null", '""', "#名"]
+    texts = [
+        None,
+        "",
+        " a ",
+        'q"uote, comma',
+        "two\nlines",
+        "cr\rlf\r\n",
+        "\\N",
+        "null",
+        '""',
+        "#名",
+    ]
     moment = datetime(2009, 6, 15, 1, 2, 3, 456789, tzinfo=UTC)
     rows = frame("t string, at timestamp, x double", *[(text, moment, 0.1) for text in texts])
     folder = LakeFolder(str(tmp_path), "dataset", "table", file_format)

@@ -26,11 +26,26 @@ def facts(spark):
     chance, rows = np.random.default_rng(3), []
     for n in range(400):
         day, fare = n % 28 + 1, float(chance.uniform(-5, 60))
-        borough = "Isle" if n == 4 else "Rare" if n == 0 else str(chance.choice(["East", "East", "West"]))
+        borough = (
+            "Isle" if n == 4 else "Rare" if n == 0 else str(chance.choice(["East", "East", "West"]))
+        )
         distance = None if n % 9 == 0 else 1e6 if n == 1 else fare / 3 + float(chance.normal())
         tip = 0.2 * fare + (borough == "West") + float(chance.normal())
         service, payment = "Green" if n % 4 else "Yellow", 2 if n % 11 == 10 else 1
-        rows.append((service, n, datetime(2020, 1, day), payment, borough, distance, fare, 0.1, n % 5 or None, tip))
+        rows.append(
+            (
+                service,
+                n,
+                datetime(2020, 1, day),
+                payment,
+                borough,
+                distance,
+                fare,
+                0.1,
+                n % 5 or None,
+                tip,
+            )
+        )
     return literal_frame(spark, rows, SCHEMA)
 
 
@@ -72,15 +87,21 @@ def assert_fit_is_exact(report, splits):
         scored = splits[row.data_split]
         errors = exact_errors(splits["train"], scored)
         baseline = rmse(scored[TIP.label] - splits["train"][TIP.label].mean())
-        assert row[1:] == pytest.approx((len(scored), baseline, rmse(errors), np.abs(errors).mean()))
+        assert row[1:] == pytest.approx(
+            (len(scored), baseline, rmse(errors), np.abs(errors).mean())
+        )
 
 
 def assert_search_is_exact(report, train, folds):
     fold = train.pickup_datetime.dt.day % folds
     rows = report.collect()
     for row in rows:
-        errors = [exact_errors(train[fold != n], train[fold == n], row.penalty) for n in range(folds)]
-        assert (row.row_count, row.cv_rmse) == pytest.approx((len(train), np.mean([*map(rmse, errors)])))
+        errors = [
+            exact_errors(train[fold != n], train[fold == n], row.penalty) for n in range(folds)
+        ]
+        assert (row.row_count, row.cv_rmse) == pytest.approx(
+            (len(train), np.mean([*map(rmse, errors)]))
+        )
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.cv_rmse)]
 
 
@@ -106,16 +127,23 @@ def test_the_stored_model_scores_every_trip_inside_the_jvm(warehouse, facts):
 
 def test_a_constant_or_missing_feature_standardizes_to_zero(warehouse, facts):
     features = jobs.prepare_features(warehouse, facts)
-    assert features.where("z_tolls_amount != 0 OR vendorid % 9 = 0 AND z_trip_distance != 0").isEmpty()
+    assert features.where(
+        "z_tolls_amount != 0 OR vendorid % 9 = 0 AND z_trip_distance != 0"
+    ).isEmpty()
     rare = features.where("vendorid IN (0, 4)")
     assert rows_of(rare, "vendorid", "pickup_borough_index") == [(0, 3), (4, 2)]
 
 
 def test_without_training_rows_everything_is_null(warehouse, facts):
     held_out = facts.where("day(pickup_datetime) = 5 AND payment_type = 1")
-    assert rows_of(jobs.train(warehouse, held_out)) == [("test", held_out.count(), None, None, None)]
+    assert rows_of(jobs.train(warehouse, held_out)) == [
+        ("test", held_out.count(), None, None, None)
+    ]
     assert jobs.score(warehouse, held_out).where("predicted_tip IS NOT NULL").isEmpty()
-    assert rows_of(jobs.tune(warehouse, held_out, [1.0, 0.5])) == [(0.5, 0, None, True), (1.0, 0, None, False)]
+    assert rows_of(jobs.tune(warehouse, held_out, [1.0, 0.5])) == [
+        (0.5, 0, None, True),
+        (1.0, 0, None, False),
+    ]
 
 
 def test_the_queries_agree_with_the_row_by_row_fit(spark, data_dir):
