@@ -78,7 +78,9 @@ def zones_and_trips(feed: Feed, trips: DataFrame, zones: DataFrame) -> DataFrame
     pickups = trips.select(
         F.col("pulocationid").alias("locationid"), *_basics(feed), "dolocationid"
     )
-    paired = labels.withColumn("has_trip", F.lit(True)).join(pickups, "locationid")
+    paired = broadcast_if_small(labels.withColumn("has_trip", F.lit(True))).join(
+        pickups, "locationid"
+    )
     idle = labels.join(pickups.select("locationid").distinct(), "locationid", "left_anti")
     return paired.unionByName(idle.withColumn("has_trip", F.lit(False)), allowMissingColumns=True)
 

@@ -18,7 +18,17 @@ from farelake.changes.merge import replace_groups
 from farelake.nested.names import snake_case
 from farelake.session import run_together
 from farelake.sources.paging import EMPTY_PAGE, Pager
-from farelake.tables.loads import APPEND, BY_LOAD, LOAD_ID, REPLACE, ROW_ID, new_load_id, write_load
+from farelake.tables.loads import (
+    APPEND,
+    BY_LOAD,
+    LOAD_ID,
+    REPLACE,
+    ROW_ID,
+    as_load,
+    new_load_id,
+    read_load,
+    write_load,
+)
 from farelake.tables.table import Table
 
 DEFAULT_CURSOR = "Trip_Dropoff_DateTime"
@@ -41,13 +51,14 @@ def load_poll(table: Table, poll: DataFrame, pager: Pager, disposition: str = RE
 
     def write_rides() -> None:
         if disposition == REPLACE:
-            replace_groups(table, rides, complete.stops.select("feed_id"), BY_LOAD)
+            feeds = complete.stops.select("feed_id")
+            replace_groups(table, as_load(rides, load_id), feeds, BY_LOAD)
         else:
             write_load(table, rides, load_id)
 
     report = table.beside(LISTINGS_SUFFIX)
     run_together(table.spark, [write_rides, lambda: write_load(report, listings.status(), load_id)])
-    return report.read().where(F.col(LOAD_ID) == load_id)
+    return read_load(report, load_id)
 
 
 def load_poll_incrementally(
@@ -89,7 +100,7 @@ def load_poll_incrementally(
     )
     log = table.beside(LOG_SUFFIX)
     write_load(log, entries, load_id)
-    return log.read().where(F.col(LOAD_ID) == load_id)
+    return read_load(log, load_id)
 
 
 def _with_ids(rides: DataFrame, load_id: str) -> DataFrame:

@@ -19,7 +19,7 @@ from farelake.sources.http import Client
 from farelake.sources.paging import Listings, Pager
 from farelake.sources.resources import Record, resource
 from farelake.tables.lake import SPARK_FORMATS, LakeFolder, replace_in_format
-from farelake.tables.loads import LOAD_ID
+from farelake.tables.loads import LOAD_PARTITION
 from farelake.tables.table import Table
 from farelake.tables.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def api_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load poll after poll incrementally, and return what each listing loaded and skipped."""
     rides = _load_each_poll(spark, data_dir, load_poll_incrementally)
-    return rides.beside(LOG_SUFFIX).read().drop(LOAD_ID)
+    return rides.beside(LOG_SUFFIX).read().drop(LOAD_PARTITION)
 
 
 def api_load_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

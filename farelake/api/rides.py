@@ -12,7 +12,7 @@ from farelake.operators.ranking import descending, first_per_key
 from farelake.sources.paging import Listings
 
 LISTING_KEYS = ("feed_id", "poll_no")
-PLACE_COLUMNS = (*LISTING_KEYS, "page_no", "item_no")
+PLACE_COLUMNS = {"feed_id": "bigint", "poll_no": "int", "page_no": "int", "item_no": "int"}
 
 # The fields of a ride record as the API spells them, with their types.
 RIDE_FIELDS = {
@@ -44,7 +44,7 @@ def typed_rides(listings: Listings) -> DataFrame:
         snake_case(field): (variants.at_path(F.col("record"), [field]), data_type)
         for field, data_type in RIDE_FIELDS.items()
     }
-    return variants.select_typed(listings.records(), PLACE_COLUMNS, fields)
+    return variants.select_typed(listings.records(), list(PLACE_COLUMNS), fields)
 
 
 def current_rides(listings: Listings) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import stack
+from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized, run_together
-from farelake.tables.loads import BY_LOAD, LOAD_ID, stored_loads, write_load
+from farelake.tables.loads import BY_LOAD, as_load, read_load, stored_loads, write_load
 from farelake.tables.table import Table
 
 STATE_SUFFIX = "_state"
@@ -44,7 +45,7 @@ class CursorTable:
     def with_marks(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the current mark of each row's scope."""
         marks = self.state.read().groupBy(*self.scope).agg(F.max("mark").alias(name))
-        joined = rows.join(marks, list(self.scope), "left")
+        joined = rows.join(broadcast_if_small(marks), list(self.scope), "left")
         return joined.withColumn(name, F.coalesce(name, self.initial))
 
     def append_new(self, records: DataFrame, load_id: str) -> DataFrame:
@@ -52,7 +53,7 @@ class CursorTable:
 
         Returns, per scope, the records of each verdict and the least cursor that was loaded.
         """
-        self.state.create(self._boundary(records).withColumn(LOAD_ID, F.lit("")).schema, BY_LOAD)
+        self.state.create(as_load(self._boundary(records), load_id).schema, BY_LOAD)
         earlier_loads = stored_loads(self.table)
         if load_id in earlier_loads:
             raise ValueError(f"{self.table.sql_name} already holds a load {load_id!r}")
@@ -83,15 +84,14 @@ class CursorTable:
         ties = (
             marked.where(cursor == mark)
             .withColumn("fingerprint", self._fingerprint())
-            .join(seen, [*self.scope, "fingerprint"], "left")
+            .join(broadcast_if_small(seen), [*self.scope, "fingerprint"], "left")
             .fillna("loaded", "_verdict")
         )
         others = marked.where(~cursor.eqNullSafe(mark)).withColumn("_verdict", by_cursor)
         return stack([others, ties])
 
     def _record_state(self, load_id: str) -> None:
-        loaded = self.table.read().where(F.col(LOAD_ID) == load_id)
-        write_load(self.state, self._boundary(loaded), load_id)
+        write_load(self.state, self._boundary(read_load(self.table, load_id)), load_id)
 
     def _boundary(self, rows: DataFrame) -> DataFrame:
         """Per scope, the greatest cursor and the distinct fingerprints of the rows that have it."""

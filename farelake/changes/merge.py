@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import stack, with_keys_in, without_keys_in
+from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranking import first_per_key
 from farelake.session import run_together
 from farelake.tables.layout import PLAIN, Layout
@@ -88,7 +89,7 @@ def replace_groups(
     if not table.recover().exists():
         table.replace(rows, layout)
         return
-    others = without_keys_in(table.read(), groups, groups.columns)
+    others = without_keys_in(table.read(), broadcast_if_small(groups), groups.columns)
     table.replace(stack([others, rows]), table.layout())
 
 

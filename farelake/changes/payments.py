@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from farelake.changes.merge import merge_batch
+from farelake.functions.macros import schema_text
 from farelake.operators.ranking import descending
 from farelake.session import literal_frame
 from farelake.tables.layout import Layout
@@ -21,7 +22,7 @@ PAYMENT_COLUMNS = {
     "update_id": "bigint",
     "batch_no": "int",
 }
-PAYMENT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in PAYMENT_COLUMNS.items())
+PAYMENT_SCHEMA = schema_text(PAYMENT_COLUMNS)
 
 
 def merge_payments(

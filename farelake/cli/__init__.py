@@ -40,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--conf", type=assignment, action="append", default=[], help="Spark setting"
         )
+        sub.add_argument("--log-level", default="ERROR", help="for Spark; default: %(default)s")
         sub.set_defaults(command=command)
     return parser
 
@@ -47,11 +48,16 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand. Returns 1 if the job ran but reported a failure."""
     args = build_parser().parse_args(argv)
-    settings = _PERSISTENT_CATALOG | dict(args.conf)
-    spark = SparkSession.getActiveSession() or open_session(settings=settings)
+    spark = SparkSession.getActiveSession() or _start_session(args)
     try:
         args.command.run(Warehouse.create(spark, args.namespace, args.location), args)
     except (JobFailed, ChecksFailed, MalformedLine, FileNotFoundError) as failure:
         print(f"farelake {args.command.name}: {failure}", file=sys.stderr)
         return 1
     return 0
+
+
+def _start_session(args: argparse.Namespace) -> SparkSession:
+    spark = open_session(settings=_PERSISTENT_CATALOG | dict(args.conf))
+    spark.sparkContext.setLogLevel(args.log_level)
+    return spark

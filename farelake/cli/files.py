@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from farelake.feeds import FEED_OF_SERVICE, ZONE_LOOKUP
 from farelake.ingest import landing, monthly, whole
 from farelake.ingest.months import periods
 from farelake.sources import seeds
+from farelake.sources.csv_files import CsvFiles
 from farelake.sources.database import BATCH_SIZE, Database
 from farelake.sources.transfer import FAILED
 from farelake.streaming.batches import FILES_PER_BATCH, Progress
@@ -21,6 +23,9 @@ from farelake.tables.warehouse import Warehouse
 FILES = option("files", nargs="+", help="files, folders or patterns")
 TABLE = option("--table", required=True)
 FEED = option("--service", required=True, choices=list(FEED_OF_SERVICE))
+DECLARED = option(
+    "--service", choices=list(FEED_OF_SERVICE), help="whose columns to use; default: inferred"
+)
 STRICT = option("--strict", action="store_true", help="fail on a malformed line")
 SOURCE = option("--source", required=True, help="where the publisher's monthly files are")
 MONTH_RANGE = (
@@ -36,16 +41,21 @@ CONNECTION = (
 )
 
 
-@command(FILES, TABLE, FEED, STRICT)
+@command(FILES, TABLE, DECLARED, STRICT)
 def ingest_csv(warehouse: Warehouse, args: Namespace) -> None:
     """Replace a table with the typed, numbered rows of CSV files."""
-    table, columns = warehouse.table(args.table), FEED_OF_SERVICE[args.service].columns
-    rows = whole.ingest_to_table(table, args.files, columns, strict=args.strict)
+    table = warehouse.table(args.table)
+    rows = whole.ingest_to_table(table, *_files_and_columns(warehouse, args), strict=args.strict)
     print(f"{rows.count()} rows loaded, {rejects_of(table).read().count()} lines set aside")
 
 
 @command(
-    FILES, TABLE, FEED, STRICT, *CONNECTION, option("--batch-size", type=int, default=BATCH_SIZE)
+    FILES,
+    TABLE,
+    DECLARED,
+    STRICT,
+    *CONNECTION,
+    option("--batch-size", type=int, default=BATCH_SIZE),
 )
 def ingest_database(warehouse: Warehouse, args: Namespace) -> None:
     """Recreate a database table from CSV files."""
@@ -53,8 +63,7 @@ def ingest_database(warehouse: Warehouse, args: Namespace) -> None:
     whole.ingest_to_database(
         _database(args),
         args.table,
-        args.files,
-        FEED_OF_SERVICE[args.service].columns,
+        *_files_and_columns(warehouse, args),
         rejects,
         batch_size=args.batch_size,
         strict=args.strict,
@@ -147,5 +156,13 @@ def watch(warehouse: Warehouse, args: Namespace) -> None:
     watch_monthly_files(args.landing, warehouse, progress, args.files_per_batch).awaitTermination()
 
 
+def _files_and_columns(warehouse: Warehouse, args: Namespace) -> tuple[CsvFiles, Mapping[str, str]]:
+    """A mistyped pattern must not replace a table with an empty one, so it is an error."""
+    files = CsvFiles.matching(warehouse.spark, args.files)
+    if not files.files:
+        raise FileNotFoundError(f"no file matches {args.files}")
+    return files, FEED_OF_SERVICE[args.service].columns if args.service else files.infer_columns()
+
+
 def _database(args: Namespace) -> Database:
     return Database(args.url, args.user, args.password_variable, args.connections)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from farelake.functions.macros import schema_text
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,7 +30,7 @@ class Feed:
     @property
     def schema(self) -> str:
         """The trip columns as a schema that Spark's readers take."""
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+        return schema_text(self.columns)
 
     @property
     def table(self) -> str:

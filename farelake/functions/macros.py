@@ -50,9 +50,14 @@ def literal(value: str | int | None) -> str:
     return str(value)
 
 
+def schema_text(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema in SQL."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
 def column_list(columns: Iterable[StructField]) -> str:
     """Columns as a table definition lists them. All may be null."""
-    return ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in columns)
+    return schema_text({column.name: column.dataType.simpleString() for column in columns})
 
 
 def safe_int(expression: str, source_type: str = "string") -> str:

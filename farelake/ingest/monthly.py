@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.feeds import FEED_OF_SERVICE, Feed, raw_table_name
 from farelake.functions.money import EXACT, exact_sum
@@ -24,7 +25,6 @@ from farelake.ingest.months import (
 from farelake.operators.frames import stack_tagged
 from farelake.session import literal_frame, run_together
 from farelake.sources.csv_files import CsvFiles
-from farelake.sources.csv_lines import common_columns, profile_columns
 from farelake.sources.files import base_name
 from farelake.tables.layout import Layout
 from farelake.tables.loads import rejects_of
@@ -36,6 +36,12 @@ STAGING_SUFFIX = "_staging"
 BACKFILL_STATUS = "backfill_status"
 
 
+def create_raw_table(warehouse: Warehouse, feed: Feed) -> None:
+    """Create the table for a feed's monthly files, empty, unless it exists."""
+    schema = StructType.fromDDL(f"filename string, {feed.schema}, period string")
+    warehouse.table(feed.table).create(schema, BY_PERIOD)
+
+
 def load_months(
     table: Table, service: str, files: Sequence[MonthlyFile], *, strict: bool = False
 ) -> None:
@@ -155,9 +161,5 @@ def _replace_months(
 
 
 def _infer_columns(csv: CsvFiles, table: Table) -> Mapping[str, str]:
-    inferred = common_columns(profile_columns(csv.lines(), csv.headers()))
     stored = dict(table.read().dtypes) if table.exists() else {}
-    return {
-        name: stored.get(name, "timestamp_ntz" if data_type == "timestamp" else data_type)
-        for name, data_type in inferred.items()
-    }
+    return {name: stored.get(name, inferred) for name, inferred in csv.infer_columns().items()}

@@ -1,12 +1,8 @@
-"""How much of a stored table a query touches."""
+"""How much of a stored table a choice of columns and days touches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Numbers and times count as eight bytes each in a logical size, null or not.
@@ -23,39 +19,3 @@ def footprint(scan: DataFrame, column_count: int) -> DataFrame:
         F.count("*").alias("files_touched"),
         F.coalesce(F.sum("file_size"), F.lit(0)).alias("stored_bytes"),
     )
-
-
-class Reads(NamedTuple):
-    """What the file scans of a query did.
-
-    `files_read` and `file_bytes` are the files left after partition pruning. `rows_read` are
-    the rows decoded from them, after row groups and pages were skipped by their statistics.
-    """
-
-    files_read: int
-    file_bytes: int
-    rows_read: int
-
-
-def run_measured(query: DataFrame) -> tuple[list[Row], Reads]:
-    """Run a query with a small result, and return that with Spark's own metrics of its scans."""
-    result = query.collect()
-    scans = list(_file_scans(query._jdf.queryExecution().executedPlan()))
-    totals = [
-        sum(scan.metrics().apply(metric).value() for scan in scans)
-        for metric in ("numFiles", "filesSize", "numOutputRows")
-    ]
-    return result, Reads(*totals)
-
-
-def _file_scans(plan: JavaObject) -> Iterator[JavaObject]:
-    """Adaptive plans and their stages pose as leaves, so they have to be opened by hand."""
-    leaves = plan.collectLeaves()
-    for leaf in map(leaves.apply, range(leaves.size())):
-        kind = leaf.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            yield from _file_scans(leaf.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            yield from _file_scans(leaf.plan())
-        elif kind == "FileSourceScanExec":
-            yield leaf

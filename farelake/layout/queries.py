@@ -14,7 +14,8 @@ from farelake.functions.money import exact_sum
 from farelake.functions.times import day_of, period_id, period_text
 from farelake.layout.advice import advise_layout
 from farelake.layout.days import day_column, in_days, partition_sizes, store_by_day
-from farelake.layout.footprint import VALUE_BYTES, footprint, run_measured
+from farelake.layout.footprint import VALUE_BYTES, footprint
+from farelake.layout.measure import run_measured
 from farelake.layout.recluster import recluster
 from farelake.layout.schemes import range_id, store_by_schemes
 from farelake.operators.frames import stack_tagged
@@ -151,18 +152,21 @@ def compare_layout_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         "partitioned_clustered": Layout((day,), ("vendorid",)),
         "clustered": Layout(cluster_by=("vendorid", PICKUP)),
     }
-    measured = []
+    counts = {}
     for name, copy in _store_copies(_yellow(spark, data_dir), PICKUP, layouts).items():
         requests = {
             "vendors_in_month": in_days(copy, PICKUP, *JUNE_2019),
             "one_vendor_in_range": in_days(copy, PICKUP, *JUNE_2019_TO_2020).where("vendorid = 1"),
         }
         for request, trips in requests.items():
-            (answer,), reads = run_measured(trips.agg(F.count("*"), F.count_distinct("vendorid")))
-            measured.append((name, request, *answer, *reads, reads.rows_read * 2 * VALUE_BYTES))
+            counts[name, request] = trips.agg(F.count("*"), F.count_distinct("vendorid"))
+    measured = [
+        (*case, *run.result[0], run.bytes_read, run.rows_read, run.rows_read * 2 * VALUE_BYTES)
+        for case, run in zip(counts, run_measured(list(counts.values())), strict=True)
+    ]
     schema = (
         "layout string, request string, trips bigint, vendors bigint, "
-        "files_read bigint, file_bytes bigint, rows_read bigint, logical_bytes bigint"
+        "bytes_read bigint, rows_read bigint, logical_bytes bigint"
     )
     return literal_frame(spark, measured, schema)
 

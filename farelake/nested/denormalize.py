@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import Feed
 from farelake.functions.money import exact_sum
 from farelake.functions.times import day_of, month_of
+from farelake.operators.joins import broadcast_if_small
 from farelake.operators.nesting import MAX_ITEMS_PER_ROW, nest
 
 
@@ -29,7 +30,7 @@ def trips_by_zone_and_day(
     names = zones.select(F.col("locationid").alias("pulocationid"), "borough", "zone")
     return (
         nest(flat, keys, "trips", max_trips)
-        .join(names, "pulocationid", "left")
+        .join(broadcast_if_small(names), "pulocationid", "left")
         .select(
             *keys, "borough", "zone", F.size("trips").cast("bigint").alias("trip_count"), "trips"
         )

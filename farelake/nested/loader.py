@@ -26,7 +26,9 @@ from farelake.tables.loads import (
     REJECTS_SUFFIX,
     REPLACE,
     ROW_ID,
+    as_load,
     new_load_id,
+    read_load,
 )
 from farelake.tables.table import Table
 from farelake.tables.warehouse import Warehouse
@@ -94,13 +96,13 @@ def load_documents(
             latest = first_per_key(documents, [DOCUMENT_KEY], descending(DELIVERY_ID))
             documents = caches.enter_context(cached(latest))
         row_id = F.md5(F.concat_ws("/", F.lit(load_id), DELIVERY_ID))
-        documents = documents.withColumn(ROW_ID, row_id)
+        documents = documents.withColumns({LOAD_ID: F.lit(load_id), ROW_ID: row_id})
         stored_types = {name: dict(rows.dtypes) for name, rows in stored.items()}
         frames = {name: rows.limit(0) for name, rows in stored.items()}
         frames.update(normalize(documents, document_type, stored_types))
 
         def write(table: Table, rows: DataFrame, how: str) -> None:
-            rows = rows.withColumn(LOAD_ID, F.lit(load_id))
+            rows = as_load(rows, load_id)
             if how == REPLACE:
                 table.replace(rows, BY_LOAD)
             elif how == APPEND:
@@ -140,8 +142,8 @@ def _stored_family(warehouse: Warehouse, root: str) -> dict[str, DataFrame]:
 
 
 def _report(warehouse: Warehouse, tables: Sequence[str], load_id: str, seconds: float) -> DataFrame:
-    in_load, row_count = F.col(LOAD_ID) == load_id, F.count("*").alias("row_count")
-    counts = {name: warehouse.read(name).where(in_load).agg(row_count) for name in tables}
+    row_count = F.count("*").alias("row_count")
+    counts = {name: read_load(warehouse.table(name), load_id).agg(row_count) for name in tables}
     return stack_tagged(counts, "table_name").withColumns(
         {"load_id": F.lit(load_id), "elapsed_seconds": F.lit(seconds)}
     )

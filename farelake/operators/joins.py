@@ -1,8 +1,7 @@
 """Joins between facts and lookups.
 
-No lookup is broadcast on trust. Spark broadcasts a side whose measured size is under
-`spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles, and adaptive execution
-splits the partitions of hot keys.
+A lookup is broadcast only after its size has been checked. A larger one is joined by a shuffle,
+in which adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -14,12 +13,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow, already counted frame for broadcast; a longer one is left to a shuffle."""
-    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup for broadcast if all that it is read from takes at most `max_bytes`.
+
+    The sizes are those of its files or literal rows, so the check runs no job. It is a bound
+    as long as the lookup only filters or aggregates them. Unlike Spark's automatic choice, it
+    also holds on clusters that turn that off, where a hot key would otherwise be shuffled.
+    """
+    sources = lookup._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
 def join_role(
@@ -31,12 +37,13 @@ def join_role(
     """
     attributes = [F.col(name).alias(f"{role}_{name}") for name in dimension.columns if name != key]
     lookup = dimension.select(F.col(key).alias("_role_key"), *attributes)
-    return facts.join(lookup, F.col(on) == F.col("_role_key"), how).drop("_role_key")
+    joined = facts.join(broadcast_if_small(lookup), F.col(on) == F.col("_role_key"), how)
+    return joined.drop("_role_key")
 
 
 def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`, which is true where `column` is filled and equals no key of `parent`."""
-    keys = parent.select(F.col(key).alias("_parent_key")).distinct()
+    keys = broadcast_if_small(parent.select(F.col(key).alias("_parent_key")).distinct())
     orphan = F.col(column).isNotNull() & F.col("_parent_key").isNull()
     joined = rows.join(keys, F.col(column) == F.col("_parent_key"), "left")
     return joined.withColumn(flag, orphan).drop("_parent_key")

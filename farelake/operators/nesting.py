@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import stack, with_keys_in, without_keys_in
-from farelake.operators.joins import broadcast_if_few
+from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranking import ascending, number_rows
 from farelake.session import materialized
 
@@ -33,8 +33,8 @@ def nest(
     oversized = materialized(sizes.where(F.col("count") > max_items).select("_group"))
 
     parts = items.withColumn("_part", F.lit(0))
-    if group_count := oversized.count():
-        oversized = broadcast_if_few(oversized, group_count)
+    if not oversized.isEmpty():
+        oversized = broadcast_if_small(oversized)
         large = _cut(with_keys_in(items, oversized, ["_group"]), fields, max_items)
         parts = stack([without_keys_in(parts, oversized, ["_group"]), large])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import variants
 from farelake.operators.frames import stack, with_computed
+from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized
 from farelake.sources.http import OK
 
@@ -23,6 +24,9 @@ NO_ANSWER = "no_answer"
 ERROR_STATUS = "error_status"
 BAD_BODY = "bad_body"
 
+_PAGES_PER_WINDOW = 4096
+_MAX_PAGE_NO = 2**31 - 1
+
 # Takes requests (the listing's key columns and `page_no`) and returns each with its `attempts`,
 # `outcome` and `body_text`. `Client.fetch` and `ResponseArchive.fetch` are such functions.
 PageFetcher = Callable[[DataFrame], DataFrame]
@@ -61,7 +65,7 @@ class Listings:
         return self.stops.join(counts, list(self.keys), "left").fillna(0, "record_count")
 
     def _data_pages(self) -> DataFrame:
-        joined = self.pages.join(self.stops, list(self.keys))
+        joined = self.pages.join(broadcast_if_small(self.stops), list(self.keys))
         return joined.where("stop_page IS NULL OR page_no < stop_page")
 
 
@@ -83,8 +87,7 @@ class Pager:
         keys, waves = listings.columns, []
         start, width = self.first_page, self.first_window
         while not waves or not listings.isEmpty():
-            window = {"first_page": F.lit(start), "last_page": F.lit(start + width - 1)}
-            waves.append(self.read_windows(listings.withColumns(window), keys))
+            waves.append(self.read_windows(_windows(listings, start, start + width - 1), keys))
             listings = waves[-1].stops.where("stop_page IS NULL").select(*keys)
             start, width = start + width, width * self.growth
         stops = stack(wave.stops for wave in waves).where("stop_page IS NOT NULL")
@@ -109,6 +112,19 @@ class Pager:
         return Listings(keys, pages.where(~is_stop).drop("stop_reason"), stops)
 
 
+def _windows(listings: DataFrame, first: int, last: int) -> DataFrame:
+    """The pages `first` to `last` of each listing; a wide range is cut up and dealt out."""
+    last = min(last, _MAX_PAGE_NO)
+    if last - first < _PAGES_PER_WINDOW:
+        return listings.withColumns({"first_page": F.lit(first), "last_page": F.lit(last)})
+    windows = listings.selectExpr(
+        "*", f"explode(sequence({first}, {last}, {_PAGES_PER_WINDOW})) AS first_page"
+    ).selectExpr(
+        "*", f"first_page + least({_PAGES_PER_WINDOW - 1}, {last} - first_page) AS last_page"
+    )
+    return windows.repartition(listings.sparkSession.sparkContext.defaultParallelism)
+
+
 def _judge(answers: DataFrame) -> DataFrame:
     """Add `records`, and a `stop_reason` unless the body is a non-empty list of objects."""
     parsed = variants.with_json(answers, "body", "body_text")

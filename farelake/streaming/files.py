@@ -8,9 +8,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.feeds import FEEDS, Feed
-from farelake.ingest.monthly import load_months
-from farelake.ingest.months import MonthlyFile, monthly_files
+from farelake.feeds import FEEDS
+from farelake.ingest.monthly import create_raw_table, load_months
+from farelake.ingest.months import monthly_files
 from farelake.session import run_together
 from farelake.streaming.batches import FILES_PER_BATCH, Progress, load_batches, read_queue
 from farelake.tables.warehouse import Warehouse
@@ -27,17 +27,17 @@ def watch_monthly_files(
     goes through the same monthly load as a backfill, so a large file is still read in parallel
     and a replayed batch replaces its own months.
     """
+    for feed in FEEDS:
+        create_raw_table(warehouse, feed)
     arrivals = read_queue(warehouse.spark, landing, _LISTING_SCHEMA, files_per_batch, "binaryFile")
     return load_batches(arrivals.select("_metadata.file_path"), warehouse, progress, _load_files)
 
 
 def _load_files(warehouse: Warehouse, arrivals: DataFrame, load_id: str) -> None:
     files = monthly_files(unquote(row.file_path) for row in arrivals.collect())
-    run_together(warehouse.spark, [partial(_load_feed, warehouse, feed, files) for feed in FEEDS])
-
-
-def _load_feed(warehouse: Warehouse, feed: Feed, files: list[MonthlyFile]) -> None:
-    table = warehouse.table(feed.table)
-    own = [file for file in files if file.service == feed.service]
-    if own or not table.exists():
-        load_months(table, feed.service, own)
+    loads = [
+        partial(load_months, warehouse.table(feed.table), feed.service, own_files)
+        for feed in FEEDS
+        if (own_files := [file for file in files if file.service == feed.service])
+    ]
+    run_together(warehouse.spark, loads)

@@ -12,18 +12,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farelake.api.rides import LISTING_KEYS, typed_rides
+from farelake.api.rides import LISTING_KEYS, PLACE_COLUMNS, RIDE_COLUMNS, typed_rides
+from farelake.functions.macros import schema_text
 from farelake.operators.frames import with_keys_in, without_keys_in
 from farelake.session import materialized, run_together
 from farelake.sources.paging import Pager
 from farelake.streaming.batches import Progress, load_batches
 from farelake.tables.layout import Layout
-from farelake.tables.loads import LOAD_ID, new_load_id, write_load
+from farelake.tables.loads import BY_LOAD, LOAD_PARTITION, as_load, new_load_id, write_load
 from farelake.tables.warehouse import Warehouse
 
 QUEUE_SUFFIX = "_page_queue"
 
+_RECORD_SCHEMA = schema_text({**PLACE_COLUMNS, **RIDE_COLUMNS, LOAD_PARTITION: "string"})
+
 
 @dataclass(frozen=True)
 class PageStream:
@@ -56,6 +60,7 @@ class PageStream:
 
     def drain(self) -> None:
         """Run the stream from where it stopped until every queued listing has ended."""
+        self.warehouse.table(self.name).create(StructType.fromDDL(_RECORD_SCHEMA), BY_LOAD)
         reader = self.warehouse.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         windows = reader.table(self.warehouse.sql_name(self.name + QUEUE_SUFFIX))
         progress = Progress(self.checkpoint, interval="0 seconds")
@@ -82,6 +87,6 @@ class PageStream:
         )
 
     def _queue_windows(self, warehouse: Warehouse, windows: DataFrame, load_id: str) -> None:
-        layout = Layout(partition_by=(LOAD_ID,), rows_per_file=self.windows_per_file)
+        layout = Layout(partition_by=(LOAD_PARTITION,), rows_per_file=self.windows_per_file)
         queue = warehouse.table(self.name + QUEUE_SUFFIX)
-        queue.overwrite_partitions(windows.withColumn(LOAD_ID, F.lit(load_id)), layout)
+        queue.overwrite_partitions(as_load(windows, load_id), layout)

@@ -19,6 +19,7 @@ from farelake.functions.money import exact_sum
 from farelake.functions.times import day_of
 from farelake.nested.loader import load_documents
 from farelake.nested.normalize import DocumentType
+from farelake.operators.joins import broadcast_if_small
 from farelake.session import cached
 from farelake.streaming.batches import Progress, load_batches
 from farelake.tables.layout import Layout
@@ -77,7 +78,7 @@ def keep_takings_current(
     labels = zone_labels(zones, "pickup_loc").withColumnRenamed("locationid", "pulocationid")
     totals = (
         trips.where(F.col(feed.pickup_time).isNotNull())
-        .join(labels, "pulocationid")
+        .join(broadcast_if_small(labels), "pulocationid")
         .groupBy(day_of(feed.pickup_time).alias("pickup_day"), "pickup_loc")
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("sum_total_amount"))
     )

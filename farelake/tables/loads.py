@@ -23,7 +23,10 @@ LOAD_ID = "_load_id"
 ROW_ID = "_row_id"
 REJECTS_SUFFIX = "_rejects"
 
-BY_LOAD = Layout(partition_by=(LOAD_ID,), grouped_input=True)
+# A Hive metastore cannot filter on a name that starts with an underscore, so the partition
+# column has a name of its own. No normalized field name can equal it.
+LOAD_PARTITION = "load___id"
+BY_LOAD = Layout(partition_by=(LOAD_PARTITION,), grouped_input=True)
 
 
 def new_load_id() -> str:
@@ -39,9 +42,19 @@ def load_time(stored: DataFrame) -> Column:
     return F.timestamp_add("MICROSECOND", written, wall_clock(date(1970, 1, 1)))
 
 
+def as_load(rows: DataFrame, load_id: str) -> DataFrame:
+    """Put `rows` into the partition of the load `load_id`."""
+    return rows.withColumn(LOAD_PARTITION, F.lit(load_id))
+
+
 def write_load(table: Table, rows: DataFrame, load_id: str) -> None:
     """Store `rows` as the load `load_id`, leaving other loads alone."""
-    table.overwrite_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), BY_LOAD)
+    table.overwrite_partitions(as_load(rows, load_id), BY_LOAD)
+
+
+def read_load(table: Table, load_id: str) -> DataFrame:
+    """The rows that one load left in a table."""
+    return table.read().where(F.col(LOAD_PARTITION) == load_id).drop(LOAD_PARTITION)
 
 
 def stored_loads(table: Table) -> set[str]:

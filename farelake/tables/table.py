@@ -96,7 +96,7 @@ class Table:
 
         The old table stays readable until the new one is complete.
         """
-        self._stage(rows, layout, replaces="table")
+        self._stage(rows, layout)._mark_complete(replaces="table")
         self._publish_table()
         return self.read()
 
@@ -121,9 +121,12 @@ class Table:
         """
         if not partitions:
             return
-        staged = self._stage(rows, PLAIN, replaces="partitions")
-        emptied = set(partitions) - self.layout().partitions_of(staged.read())
-        self.drop_partitions(emptied)
+        staged = self._stage(rows, PLAIN)
+        filled = self.layout().partitions_of(staged.read())
+        if strays := filled - set(partitions):
+            raise ValueError(f"some rows lie outside the partitions to rewrite: {strays}")
+        staged._mark_complete(replaces="partitions")
+        self.drop_partitions(set(partitions) - filled)
         self._publish_partitions()
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
@@ -156,16 +159,18 @@ class Table:
             self._publish_partitions()
         return self
 
-    def _stage(self, rows: DataFrame, layout: Layout, replaces: str) -> Table:
+    def _stage(self, rows: DataFrame, layout: Layout) -> Table:
         self.recover()
         staged = self.beside(NEXT_SUFFIX)
         staged._drop()
         staged.create(rows.schema, layout)
         staged._insert(rows, layout, overwrite=False)
-        mark = _assignments({_REPLACES: replaces})
-        self.spark.sql(f"ALTER TABLE {staged.sql_name} SET TBLPROPERTIES ({mark})")
         return staged
 
+    def _mark_complete(self, replaces: str) -> None:
+        mark = _assignments({_REPLACES: replaces})
+        self.spark.sql(f"ALTER TABLE {self.sql_name} SET TBLPROPERTIES ({mark})")
+
     def _publish_table(self) -> None:
         staged = self.beside(NEXT_SUFFIX)
         self._drop()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,8 +33,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty namespace in the shared folder, for trial runs."""
-        return cls.create(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
+        """A new, empty namespace in the shared folder, which lasts as long as the application."""
+        warehouse = cls.create(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._forget)
+        return warehouse
 
     def sql_name(self, name: str) -> str:
         """The name under which SQL finds a table or view of this namespace."""
@@ -94,3 +98,8 @@ class Warehouse:
     def refresh_materialized_view(self, name: str) -> DataFrame:
         """Run a materialized view's query again and replace the stored result."""
         return self.table(name).replace(self.read(name + _DEFINITION_SUFFIX))
+
+    def _forget(self) -> None:
+        """Take a scratch namespace out of the metastore, if the session is still there to do it."""
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.namespace)} CASCADE")

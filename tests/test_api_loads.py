@@ -16,7 +16,7 @@ def ride(amount, day=20):
     return {"Total_Amt": amount, "Trip_Dropoff_DateTime": f"2009-06-{day} 10:00:00"}
 
 
-@pytest.mark.parametrize("first_window", [1, 32])
+@pytest.mark.parametrize("first_window", [1, 32, 10_000])
 def test_a_listing_stops_at_its_first_page_without_records(spark, first_window):
     page = [ride(1), ride(1)]
     # The broken bodies are made up for the test.

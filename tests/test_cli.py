@@ -1,8 +1,14 @@
 import json
+import os
+import subprocess
+import sys
 import uuid
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+import farelake
 from farelake.cli import COMMANDS, build_parser, main
 from farelake.feeds import GREEN, YELLOW
 from farelake.tables.warehouse import Warehouse
@@ -49,6 +55,16 @@ def test_ingesting_and_maintaining_a_table(run, warehouse, source, tmp_path, cap
     assert rows_of(exported, "total_amount") == [(2,)]
 
 
+def test_any_csv_file_can_be_ingested_but_a_typo_replaces_nothing(run, warehouse, tmp_path):
+    path = write_lines(
+        tmp_path / "stops.csv", "Id,Reason,Opened at,a.b", "7,x,2020-01-01 00:00:00,"
+    )
+    assert run("ingest-csv", path, "--table", "t") == 0
+    assert run("ingest-csv", tmp_path / "typo*", "--table", "t") == 1
+    assert warehouse.read("t").columns[2:] == ["id", "reason", "opened at", "a.b"]
+    assert rows_of(warehouse.read("t")) == [("stops.csv", 0, 7, "x", datetime(2020, 1, 1), None)]
+
+
 def test_a_database_is_filled_and_extracted(run, warehouse, source):
     url = ("--url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     assert run(
@@ -145,3 +161,22 @@ def test_of_two_lines_with_one_key_the_later_is_merged(run, warehouse, tmp_path)
     ) == 0
     assert rows_of(warehouse.read("cars"), "car__plate", "n") == [("A", 11)]
     assert warehouse.read("cars_rejects").isEmpty()
+
+
+def test_a_new_process_resumes_from_the_stored_marks(tmp_path):
+    """Each run starts its own session, with the metastore embedded in its working directory."""
+    for page_no, records in enumerate([[{"Trip_Dropoff_DateTime": "2009-06-20 10:00:00"}], []], 1):
+        write_lines(tmp_path / f"{page_no}.json", json.dumps(records))
+    command = ["load-api-incremental", "--source", f"file://{tmp_path}/{{page_no}}.json"]
+    environment = os.environ | {"PYTHONPATH": str(Path(farelake.__file__).parents[1])}
+    for status in ("loaded", "nothing_new"):
+        finished = subprocess.run(
+            [sys.executable, "-m", "farelake", *command],
+            cwd=tmp_path,
+            env=environment,
+            capture_output=True,
+            text=True,
+            timeout=300,
+            check=True,
+        )
+        assert f"|1      |{status}" in finished.stdout

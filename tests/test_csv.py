@@ -17,13 +17,18 @@ from tests.support import rows_of, write_lines
 COLUMNS = {"id": "bigint", "at": "timestamp_ntz", "fare": "double", "note": "string"}
 
 
+def ingest(table, folder, **options):
+    files = CsvFiles.matching(table.spark, [str(folder)])
+    return whole.ingest_to_table(table, files, COLUMNS, **options)
+
+
 def test_each_file_is_bound_by_its_own_header(warehouse, tmp_path):
     write_lines(tmp_path / "a.csv", "ID,At,Fare,Note", '1.0,2021-03-14 02:30:00,-.5, "x" ')
     write_lines(tmp_path / "b.csv.gz", "extra,fare,id", "?,2.5,2", "?,2.5,2", ",,")
     write_lines(tmp_path / "header only.csv", "id")
     table = warehouse.table("t")
     for _ in range(2):
-        assert rows_of(whole.ingest_to_table(table, [str(tmp_path)], COLUMNS)) == [
+        assert rows_of(ingest(table, tmp_path)) == [
             ("a.csv", 0, 1, datetime(2021, 3, 14, 2, 30), -0.5, ' "x" '),
             ("b.csv.gz", 0, 2, None, 2.5, None),
             ("b.csv.gz", 1, 2, None, 2.5, None),
@@ -36,7 +41,7 @@ def test_malformed_lines_are_set_aside_with_their_reason(warehouse, tmp_path):
     lines = ["1,1", "", "1", "1,1,1", "x,1.5", "1,1.5", "Fare,ID", " ", "2,2"]
     path = write_lines(tmp_path / "a+b [1]%.csv", "Fare,ID", *lines)
     table = warehouse.table("t")
-    assert rows_of(whole.ingest_to_table(table, [str(tmp_path)], COLUMNS), "row_index", "id") == [
+    assert rows_of(ingest(table, tmp_path), "row_index", "id") == [
         (0, 1),
         (1, 2),
     ]
@@ -72,15 +77,12 @@ def test_one_long_file_is_numbered_in_order_by_many_tasks(
         assert parsed.rejects().where("line_no % 4 = 1").count() == 50_000
 
 
-def test_a_failed_load_leaves_the_old_table(warehouse, frame, tmp_path):
+def test_a_strict_load_that_fails_leaves_the_old_table(warehouse, frame, tmp_path):
     table = warehouse.table("t")
     table.replace(frame("id int", (1,)))
+    write_lines(tmp_path / "a.csv", "id", "2", "x")
     with pytest.raises(MalformedLine, match="'line_no': 3"):
-        whole.ingest_to_table(
-            table, [write_lines(tmp_path / "a.csv", "id", "2", "x")], COLUMNS, strict=True
-        )
-    with pytest.raises(FileNotFoundError):
-        whole.ingest_to_table(table, [str(tmp_path / "typo*")], COLUMNS)
+        ingest(table, tmp_path, strict=True)
     assert rows_of(table.read()) == [(1,)]
 
 

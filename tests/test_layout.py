@@ -1,3 +1,4 @@
+import os
 from collections import defaultdict
 from datetime import date
 from itertools import pairwise
@@ -11,7 +12,8 @@ from farelake.feeds import YELLOW
 from farelake.layout import queries
 from farelake.layout.advice import advise_layout
 from farelake.layout.days import in_days, store_by_day
-from farelake.layout.footprint import footprint, run_measured
+from farelake.layout.footprint import footprint
+from farelake.layout.measure import run_measured
 from farelake.layout.recluster import recluster
 from farelake.layout.schemes import range_id, store_by_schemes
 from farelake.tables.layout import Layout
@@ -70,9 +72,30 @@ def test_a_range_of_days_reads_only_its_partitions(spark, warehouse):
     trips = raw_trips(spark, YELLOW, *[{"pickup": pickup} for pickup in pickups])
     stored = store_by_day(warehouse.table("t"), trips, YELLOW.pickup_time)
     june = (YELLOW.pickup_time, date(2019, 6, 1), date(2019, 6, 30))
-    ((count,),), reads = run_measured(in_days(stored, *june).agg(F.count("*")))
-    assert count == in_days(trips, *june).count() == reads.files_read == reads.rows_read == 2
-    assert rows_of(footprint(in_days(stored, *june), 3)) == [(2, 48, 2, reads.file_bytes)]
+    (run,) = run_measured([in_days(stored, *june).select("vendorid")])
+    assert len(run.result) == in_days(trips, *june).count() == run.rows_read == 2
+    sizes = [
+        os.path.getsize(urlparse(uri).path) for uri in stored.inputFiles() if "=2019-06" in uri
+    ]
+    assert rows_of(footprint(in_days(stored, *june), 3)) == [(2, 48, 2, sum(sizes))]
+
+
+def test_fewer_columns_and_clustering_both_save_bytes(spark, warehouse):
+    rows = spark.range(400_000).selectExpr("id % 4 AS k", "xxhash64(id) AS a", "xxhash64(-id) AS b")
+    plain = warehouse.table("plain").replace(rows)
+    clustered = warehouse.table("clustered").replace(rows, Layout(cluster_by=("k",)))
+    one_column, two_columns, one_key = (
+        run.bytes_read
+        for run in run_measured(
+            [
+                plain.where("k = 1").agg(F.max("a")),
+                plain.where("k = 1").agg(F.max("a"), F.max("b")),
+                clustered.where("k = 1").agg(F.max("a")),
+            ]
+        )
+    )
+    assert two_columns - one_column == pytest.approx(400_000 * 8, rel=0.1)
+    assert one_key < one_column / 2
 
 
 def test_a_scheme_with_too_many_partitions_writes_nothing(warehouse, frame):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.chains import walk_chains
 from farelake.operators.frames import spread, stack_tagged
-from farelake.operators.joins import MAX_BROADCAST_ROWS, any_not_in, broadcast_if_few
+from farelake.operators.joins import any_not_in, broadcast_if_small
 from farelake.operators.nesting import nest
 from farelake.operators.ranking import ascending, descending, first_per_key, number_rows, top_k
 from tests.support import plan_of, rows_of
@@ -47,13 +47,11 @@ def test_any_not_in_agrees_with_sql_without_nested_loops(spark, frame, listed):
     assert "NestedLoop" not in plan_of(found)
 
 
-def test_only_a_frame_of_few_rows_is_broadcast(spark, setting):
+def test_only_a_lookup_from_small_sources_is_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    left, right = spark.range(10), spark.range(5)
-    assert "BroadcastHashJoin" in plan_of(left.join(broadcast_if_few(right, 5), "id"))
-    assert "Broadcast" not in plan_of(
-        left.join(broadcast_if_few(right, MAX_BROADCAST_ROWS + 1), "id")
-    )
+    facts, small, large = spark.range(10), spark.range(5), spark.range(10**9).where("id < 5")
+    assert "BroadcastHashJoin" in plan_of(facts.join(broadcast_if_small(small), "id"))
+    assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(large), "id"))
 
 
 def test_stacked_frames_are_matched_by_name(frame):

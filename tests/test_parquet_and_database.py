@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.ingest.whole import ingest_to_database
+from farelake.sources.csv_files import CsvFiles
 from farelake.sources.database import Database
 from farelake.sources.parquet import read_drifting
 from tests.support import plan_of, rows_of, write_lines
@@ -85,6 +86,7 @@ def test_the_password_comes_from_the_environment_and_is_not_shown(
 def test_files_reach_the_database_and_their_bad_lines_the_rejects(warehouse, database, tmp_path):
     path = write_lines(tmp_path / "a.csv.gz", "ID", "1", "x", "1")
     rejects = warehouse.table("rejects")
-    ingest_to_database(database, "t", [path], {"id": "bigint"}, rejects)
+    files = CsvFiles.at(warehouse.spark, [path])
+    ingest_to_database(database, "t", files, {"id": "bigint"}, rejects)
     assert rows_of(database.read_table(warehouse.spark, "t", ["id"])) == [("a.csv.gz", 1)] * 2
     assert rows_of(rejects.read(), "line_no") == [(3,)]

@@ -144,6 +144,20 @@ def test_every_lake_format_gives_back_what_was_written(spark, frame, tmp_path, f
     assert rows_of(folder.read(spark, rows.schema)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("table", ["", "..", "a/b"])
+def test_a_lake_table_cannot_name_another_folder(table):
+    with pytest.raises(ValueError, match="plain names"):
+        LakeFolder("/lake", "dataset", table)
+
+
+def test_a_rewrite_refuses_rows_of_other_partitions(warehouse, frame):
+    table = warehouse.table("t")
+    table.replace(frame(SCHEMA, (1, "a"), (2, "b")), BY_PART)
+    with pytest.raises(ValueError, match="outside the partitions"):
+        table.rewrite(frame(SCHEMA, (3, "b")), [("a",)])
+    assert rows_of(warehouse.table("t").read()) == [(1, "a"), (2, "b")]
+
+
 def test_a_table_can_change_its_format(warehouse, frame):
     table = warehouse.table("t")
     replace_in_format(table, frame("v int", (1,)), "parquet")
