@@ -81,7 +81,9 @@ def test_a_range_of_days_reads_only_its_partitions(spark, warehouse):
 
 
 def test_fewer_columns_and_clustering_both_save_bytes(spark, warehouse):
-    rows = spark.range(400_000).selectExpr("id % 4 AS k", "xxhash64(id) AS a", "xxhash64(-id) AS b")
+    # One input partition makes one file, so that read-ahead per file does not blur the sizes.
+    ids = spark.range(400_000, numPartitions=1)
+    rows = ids.selectExpr("id % 4 AS k", "xxhash64(id) AS a", "xxhash64(-id) AS b")
     plain = warehouse.table("plain").replace(rows)
     clustered = warehouse.table("clustered").replace(rows, Layout(cluster_by=("k",)))
     one_column, two_columns, one_key = (
@@ -94,7 +96,7 @@ def test_fewer_columns_and_clustering_both_save_bytes(spark, warehouse):
             ]
         )
     )
-    assert two_columns - one_column == pytest.approx(400_000 * 8, rel=0.1)
+    assert two_columns / one_column == pytest.approx(2, rel=0.1)
     assert one_key < one_column / 2
 
 
