@@ -14,7 +14,8 @@ from farelake.feeds import Feed
 from farelake.functions import macros
 from farelake.functions.money import exact_sum
 from farelake.functions.times import day_of, wall_clock
-from farelake.operators.ranking import ascending, descending, first_per_key, number_rows, top_k
+from farelake.operators.ranking import ascending, descending, first_per_key, number_in_blocks, top_k
+from farelake.session import materialized
 
 DISTANCE_EDGES = (1, 3, 7, 10)
 
@@ -90,8 +91,8 @@ def daily_maxima(feed: Feed, trips: DataFrame, *also_by: str) -> DataFrame:
 
 def numbered_zone_maxima(feed: Feed, trips: DataFrame) -> DataFrame:
     """The daily maxima per dropoff location, numbered and sorted by day and location."""
-    maxima = daily_maxima(feed, trips, "dolocationid")
-    numbered = number_rows(
+    maxima = materialized(daily_maxima(feed, trips, "dolocationid"))
+    numbered = number_in_blocks(
         maxima, "row_no", blocks=[F.col("dropoff_day")], order=ascending("dolocationid")
     )
     return numbered.select("row_no", *maxima.columns).orderBy("row_no")

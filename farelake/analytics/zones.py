@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import Feed
 from farelake.functions.money import exact_sum
 from farelake.functions.times import within_days
-from farelake.operators.joins import any_not_in, join_role
+from farelake.operators.joins import any_not_in, broadcast_if_small, join_role
 from farelake.operators.ranking import ascending, descending, top_k
 
 BAR = " | "
@@ -78,9 +78,8 @@ def zones_and_trips(feed: Feed, trips: DataFrame, zones: DataFrame) -> DataFrame
     pickups = trips.select(
         F.col("pulocationid").alias("locationid"), *_basics(feed), "dolocationid"
     )
-    paired = broadcast_if_small(labels.withColumn("has_trip", F.lit(True))).join(
-        pickups, "locationid"
-    )
+    matched = broadcast_if_small(labels.withColumn("has_trip", F.lit(True)))
+    paired = matched.join(pickups, "locationid")
     idle = labels.join(pickups.select("locationid").distinct(), "locationid", "left_anti")
     return paired.unionByName(idle.withColumn("has_trip", F.lit(False)), allowMissingColumns=True)
 

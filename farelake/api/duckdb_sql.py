@@ -2,6 +2,7 @@
 
 from farelake.api.rides import RIDE_COLUMNS, RIDE_FIELDS
 from farelake.functions.duckdb_sql import exact, json_field
+from farelake.nested.duckdb_sql import SCALARS
 
 _TYPED_FIELDS = ", ".join(
     f"{json_field('ride', f'$.{field}', data_type)} AS {column}"
@@ -108,6 +109,18 @@ FROM (
     FROM current_rides GROUP BY ALL
 )"""
 
+API_LOAD_INFERRED_SQL = f"""
+WITH RECURSIVE {LISTED_RIDES}, documents AS (
+    SELECT row_number() OVER () AS delivery_id, *
+    FROM (
+        SELECT poll_no AS batch_no, unnest(items) AS doc
+        FROM unbroken SEMI JOIN current_rides USING (feed_id, poll_no)
+    )
+), {SCALARS}
+SELECT column_name, min(batch_no) AS first_poll, count(DISTINCT delivery_id) AS filled_rows,
+       (SELECT count(*) FROM documents) - filled_rows AS null_rows
+FROM scalars WHERE column_name IS NOT NULL GROUP BY column_name"""
+
 API_LISTING_STATUS_SQL = f"WITH {LISTED_RIDES} SELECT * FROM stops"
 
 API_FOLLOW_TOKENS_SQL = """

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.api.loads import LOG_SUFFIX, load_poll, load_poll_incrementally
-from farelake.api.rides import PLACE_COLUMNS, RIDE_COLUMNS, current_rides, takings_per_payment_type
+from farelake.api.rides import (
+    PLACE_COLUMNS,
+    RIDE_COLUMNS,
+    newest_complete,
+    takings_per_payment_type,
+    typed_rides,
+)
+from farelake.nested.loader import column_growth, load_documents
+from farelake.nested.normalize import DocumentType
 from farelake.operators.frames import stack_tagged
 from farelake.session import cached, run_together, scratch_folder
 from farelake.sources.archive import ResponseArchive, replay_attempt
@@ -47,7 +55,7 @@ def api_load_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = {
         name: LakeFolder(scratch_folder(spark), "api", "rides", name) for name in SPARK_FORMATS
     }
-    with cached(current_rides(_read_all_listings(spark, data_dir))) as rides:
+    with cached(typed_rides(_current_listings(spark, data_dir))) as rides:
         run_together(spark, [partial(folder.write, rides) for folder in folders.values()])
     totals = {
         name: takings_per_payment_type(folder.read(spark, rides.schema))
@@ -60,10 +68,18 @@ def api_load_table_format(
     spark: SparkSession, data_dir: str, table_format: str = "parquet"
 ) -> DataFrame:
     """Replace a table of the given format with the current rides, all or nothing."""
-    rides = current_rides(_read_all_listings(spark, data_dir))
+    rides = typed_rides(_current_listings(spark, data_dir))
     return replace_in_format(Warehouse.scratch(spark).table("rides"), rides, table_format)
 
 
+def api_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current rides with no field declared, and list the columns that were found."""
+    warehouse, rides = Warehouse.scratch(spark), DocumentType("rides")
+    load_documents(warehouse, _current_listings(spark, data_dir).deliveries(), rides)
+    columns = column_growth(warehouse.read(rides.name), batch="_poll_no")
+    return columns.withColumnRenamed("first_batch", "first_poll")
+
+
 def api_listing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every listing to its end, and report where and why it stopped."""
     return _read_all_listings(spark, data_dir).status()
@@ -123,6 +139,10 @@ def _read_all_listings(spark: SparkSession, data_dir: str) -> Listings:
     return archive.pager().read(archive.listings())
 
 
+def _current_listings(spark: SparkSession, data_dir: str) -> Listings:
+    return newest_complete(_read_all_listings(spark, data_dir))
+
+
 def _load_each_poll(
     spark: SparkSession, data_dir: str, load: Callable[[Table, DataFrame, Pager], DataFrame]
 ) -> Table:

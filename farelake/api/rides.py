@@ -47,10 +47,10 @@ def typed_rides(listings: Listings) -> DataFrame:
     return variants.select_typed(listings.records(), list(PLACE_COLUMNS), fields)
 
 
-def current_rides(listings: Listings) -> DataFrame:
-    """The rides of each feed's last complete listing."""
-    newest = first_per_key(listings.complete().stops, ["feed_id"], descending("poll_no"))
-    return typed_rides(listings.only(newest))
+def newest_complete(listings: Listings) -> Listings:
+    """Each feed's last complete listing."""
+    stops = first_per_key(listings.complete().stops, ["feed_id"], descending("poll_no"))
+    return listings.only(stops)
 
 
 def takings_per_payment_type(rides: DataFrame) -> DataFrame:

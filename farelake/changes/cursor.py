@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import stack
+from farelake.operators.frames import stack, with_keys_in
 from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized, run_together
 from farelake.tables.loads import BY_LOAD, as_load, read_load, stored_loads, write_load
@@ -53,7 +53,7 @@ class CursorTable:
 
         Returns, per scope, the records of each verdict and the least cursor that was loaded.
         """
-        self.state.create(as_load(self._boundary(records), load_id).schema, BY_LOAD)
+        self.state.create(as_load(self._as_state(records), load_id).schema, BY_LOAD)
         earlier_loads = stored_loads(self.table)
         if load_id in earlier_loads:
             raise ValueError(f"{self.table.sql_name} already holds a load {load_id!r}")
@@ -91,15 +91,15 @@ class CursorTable:
         return stack([others, ties])
 
     def _record_state(self, load_id: str) -> None:
-        write_load(self.state, self._boundary(read_load(self.table, load_id)), load_id)
+        """Store, per scope, a load's greatest cursor and the fingerprints of the rows at it."""
+        loaded = read_load(self.table, load_id)
+        marks = materialized(loaded.groupBy(*self.scope).agg(F.max(self.cursor).alias(self.cursor)))
+        newest = with_keys_in(loaded, broadcast_if_small(marks), marks.columns)
+        write_load(self.state, self._as_state(newest).distinct(), load_id)
 
-    def _boundary(self, rows: DataFrame) -> DataFrame:
-        """Per scope, the greatest cursor and the distinct fingerprints of the rows that have it."""
-        marks = rows.groupBy(*self.scope).agg(F.max(self.cursor).alias(self.cursor))
-        newest = rows.join(marks, [*self.scope, self.cursor], "left_semi")
+    def _as_state(self, rows: DataFrame) -> DataFrame:
         mark = F.col(self.cursor).alias("mark")
-        fingerprint = self._fingerprint().alias("fingerprint")
-        return newest.select(*self.scope, mark, fingerprint).distinct()
+        return rows.select(*self.scope, mark, self._fingerprint().alias("fingerprint"))
 
     def _fingerprint(self) -> Column:
         exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}

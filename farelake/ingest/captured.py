@@ -13,9 +13,6 @@ from farelake.operators.ranking import number_rows
 from farelake.sources.csv_lines import REJECT_COLUMNS, bind_headers, check_lines, require_clean
 from farelake.tables.table import Table
 
-# Line ids are unique, so a block of 2^16 ids holds at most that many lines.
-_BLOCK_BITS = 16
-
 
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line that misfits its file's header or its service's declared types.
@@ -36,13 +33,8 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     declared = {name: data_type for feed in FEEDS for name, data_type in feed.columns.items()}
     faults = check_lines(lines, bound, declared).where("reason IS NOT NULL")
 
-    positions = number_rows(
-        lines.drop("line_text"),
-        "position",
-        groups=["filename"],
-        blocks=[F.shiftright("line_id", _BLOCK_BITS)],
-        order=[F.col("line_id")],
-    )
+    ids = lines.drop("line_text")
+    positions = number_rows(ids, "position", groups=["filename"], order=[F.col("line_id")])
     after_header = positions.select("line_id", (F.col("position") + 1).alias("line_no"))
     return faults.join(after_header, "line_id").select(
         "line_id", F.col("filename").alias("file_name"), *REJECT_COLUMNS

@@ -90,7 +90,7 @@ _SNAKE_CASE = r"""coalesce(nullif(lower(trim(regexp_replace(regexp_replace(
 ), '_')), ''), 'field')"""
 
 # Every value of every document, with its path and, outside lists, its column name.
-_SCALARS = f"""
+SCALARS = f"""
 nodes AS (
     SELECT delivery_id, batch_no, '' AS route, '' AS flat, CAST(doc AS JSON) AS node FROM documents
     UNION ALL
@@ -107,13 +107,13 @@ nodes AS (
 )"""
 
 EVOLVE_RIDE_SCHEMA_SQL = f"""
-WITH RECURSIVE {RIDE_TABLES}, {_SCALARS}
+WITH RECURSIVE {RIDE_TABLES}, {SCALARS}
 SELECT column_name, min(batch_no) AS first_batch, count(DISTINCT delivery_id) AS filled_rows,
        (SELECT count(*) FROM documents) - filled_rows AS null_rows
 FROM scalars WHERE column_name IS NOT NULL GROUP BY column_name"""
 
 DETECT_JSON_TYPES_SQL = f"""
-WITH RECURSIVE {RIDE_TABLES}, {_SCALARS}
+WITH RECURSIVE {RIDE_TABLES}, {SCALARS}
 SELECT field_path,
        CASE count(*)
        WHEN count_if(kind = 'BOOLEAN' OR lower(spelled) IN ('true', 'false')) THEN 'boolean'

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,16 @@ from pyspark.sql import functions as F
 from farelake.changes.merge import replace_groups
 from farelake.functions import variants
 from farelake.nested.names import LEVEL_SEPARATOR, parse_path
-from farelake.nested.normalize import DOCUMENT, DocumentType, normalize
+from farelake.nested.normalize import DOCUMENT, MISFIT_SUFFIX, DocumentType, normalize
 from farelake.operators.frames import spread, stack_tagged
 from farelake.operators.ranking import descending, first_per_key
-from farelake.session import cached, run_together
+from farelake.session import cached, literal_frame, materialized, run_together
 from farelake.tables.loads import (
     APPEND,
     BY_LOAD,
     DISPOSITIONS,
     LOAD_ID,
+    LOAD_PARTITION,
     MERGE,
     REJECTS_SUFFIX,
     REPLACE,
@@ -89,12 +89,11 @@ def load_documents(
     started, load_id = time.monotonic(), load_id or new_load_id()
     stored = _stored_family(warehouse, document_type.name)
 
-    with ExitStack() as caches:
-        judged = caches.enter_context(cached(_judge(deliveries, document_type, disposition)))
+    with cached(_judge(deliveries, document_type, disposition)) as judged:
         documents = judged.where("reason IS NULL").drop("doc_text", "reason")
         if disposition == MERGE:
             latest = first_per_key(documents, [DOCUMENT_KEY], descending(DELIVERY_ID))
-            documents = caches.enter_context(cached(latest))
+            documents = materialized(latest)
         row_id = F.md5(F.concat_ws("/", F.lit(load_id), DELIVERY_ID))
         documents = documents.withColumns({LOAD_ID: F.lit(load_id), ROW_ID: row_id})
         stored_types = {name: dict(rows.dtypes) for name, rows in stored.items()}
@@ -121,6 +120,29 @@ def load_documents(
     return _report(warehouse, list(writes), load_id, time.monotonic() - started)
 
 
+def column_growth(table: DataFrame, batch: str = "_batch_no") -> DataFrame:
+    """Per data column of a normalized table, the batch that first filled it and how full it is."""
+    lines = []
+    for name in table.columns:
+        if name.startswith("_") or name.endswith(MISFIT_SUFFIX) or name == LOAD_PARTITION:
+            continue
+        is_filled = F.col(name).isNotNull()
+        if name + MISFIT_SUFFIX in table.columns:
+            is_filled |= F.col(name + MISFIT_SUFFIX).isNotNull()
+        lines.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.min(F.when(is_filled, F.col(batch))).alias("first_batch"),
+                F.count_if(is_filled).alias("filled_rows"),
+                (F.count("*") - F.count_if(is_filled)).alias("null_rows"),
+            )
+        )
+    if not lines:
+        schema = "column_name string, first_batch int, filled_rows bigint, null_rows bigint"
+        return literal_frame(table.sparkSession, [], schema)
+    return table.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def _judge(deliveries: DataFrame, document_type: DocumentType, disposition: str) -> DataFrame:
     """Parse each delivery and give those that cannot be loaded a `reason`."""
     marked = {name: f"_{name}" for name in deliveries.columns if name != "doc_text"}

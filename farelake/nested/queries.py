@@ -9,7 +9,7 @@ from farelake.changes.merge import insert_unique
 from farelake.feeds import GREEN, ZONE_LOOKUP
 from farelake.nested import rides
 from farelake.nested.denormalize import monthly_borough_takings, trips_by_zone_and_day
-from farelake.nested.loader import DELIVERY_ID, load_documents, valid_documents
+from farelake.nested.loader import DELIVERY_ID, column_growth, load_documents, valid_documents
 from farelake.nested.names import EACH, flat_name, parse_path
 from farelake.nested.normalize import DOCUMENT, LIST_INDEX, PARENT_ID, DocumentType
 from farelake.nested.profile import field_types
@@ -88,7 +88,7 @@ def merge_nested_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_ride_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the batches with nothing declared, and show how the table gained its columns."""
     warehouse = _load_each_batch(spark, data_dir, DocumentType(RIDES.name), APPEND)
-    return rides.column_growth(warehouse.read(RIDES.name))
+    return column_growth(warehouse.read(RIDES.name))
 
 
 def detect_json_types(spark: SparkSession, data_dir: str) -> DataFrame:

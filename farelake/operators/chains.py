@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import stack, with_keys_in, without_keys_in
+from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized
 
 # A group with at most this many nodes is walked inside one row.
@@ -26,7 +27,8 @@ def walk_chains(
     """
     groups = list(groups)
     links = materialized(links)
-    large = links.groupBy(*groups).count().where(F.col("count") > short_chain)
+    sizes = links.groupBy(*groups).count()
+    large = broadcast_if_small(materialized(sizes.where(F.col("count") > short_chain)))
     steps = [_walk_in_row(without_keys_in(links, large, groups), groups)]
     if not large.isEmpty():
         steps += _walk_by_doubling(with_keys_in(links, large, groups), groups)
@@ -57,7 +59,7 @@ def _walk_by_doubling(links: DataFrame, groups: list[str]) -> Iterator[DataFrame
         *groups, "node", "next_node AS jump", "if(is_first, 1, NULL) AS step_no"
     )
     span = 1
-    while not nodes.isEmpty():
+    while True:
         arrivals = (
             nodes.dropna(subset=["step_no", "jump"])
             .groupBy(F.col("jump").alias("node"))
@@ -71,9 +73,11 @@ def _walk_by_doubling(links: DataFrame, groups: list[str]) -> Iterator[DataFrame
             )
         )
         span *= 2
-        lengths = nodes.groupBy(*groups).agg(F.max("step_no").alias("length"))
-        finished = nodes.join(lengths.where(F.col("length") < span), groups)
-        yield finished.where("step_no IS NOT NULL").selectExpr(
-            "node", "step_no", "step_no = length AS is_last"
-        )
-        nodes = with_keys_in(nodes, lengths.where(F.col("length") == span), groups)
+        lengths = materialized(nodes.groupBy(*groups).agg(F.max("step_no").alias("length")))
+        measured = nodes.join(broadcast_if_small(lengths), groups)
+        has_ended = F.col("length") < span
+        reached = measured.where(has_ended).dropna(subset="step_no")
+        yield reached.selectExpr("node", "step_no", "step_no = length AS is_last")
+        if lengths.where(~has_ended).isEmpty():
+            return
+        nodes = measured.where(~has_ended).drop("length")

@@ -15,9 +15,6 @@ from farelake.session import materialized
 # A list must fit in one task's memory, and a row in 2 GB.
 MAX_ITEMS_PER_ROW = 5_000_000
 
-# An oversized group is numbered in this many blocks.
-_BLOCKS = 4096
-
 
 def nest(
     rows: DataFrame, keys: Sequence[str], name: str, max_items: int = MAX_ITEMS_PER_ROW
@@ -51,10 +48,7 @@ def nest(
 
 
 def _cut(items: DataFrame, fields: Sequence[str], max_items: int) -> DataFrame:
-    """Add `_part`. Blocks also depend on the input partition, which splits exact copies."""
-    block = F.pmod(F.hash(F.spark_partition_id(), *fields), F.lit(_BLOCKS))
-    blocked = materialized(items.withColumn("_spread", block))
-    numbered = number_rows(
-        blocked, "_part", groups=["_group"], blocks=[F.col("_spread")], order=ascending(*fields)
-    )
-    return numbered.withColumn("_part", F.expr(f"(_part - 1) DIV {max_items}")).drop("_spread")
+    """Add `_part`, in list order. Exact copies are told apart by the partition they came in."""
+    traced = items.withColumn("_origin", F.spark_partition_id())
+    numbered = number_rows(traced, "_part", groups=["_group"], order=ascending(*fields, "_origin"))
+    return numbered.withColumn("_part", F.expr(f"(_part - 1) DIV {max_items}")).drop("_origin")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.session import materialized
+
 
 def ascending(*columns: str) -> list[Column]:
     """Sort keys for `columns`, least first and nulls last."""
@@ -35,6 +37,21 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def number_rows(
+    rows: DataFrame, name: str, *, order: Sequence[Column], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1, without gaps, however their values are spread.
+
+    The blocks are even ranges that Spark finds by sampling. They are stored before they are
+    counted, because a second sample would cut them elsewhere.
+    """
+    ranges = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    numbered = number_in_blocks(
+        materialized(ranges), name, blocks=[F.col("_range")], order=order, groups=groups
+    )
+    return numbered.drop("_range")
+
+
+def number_in_blocks(
     rows: DataFrame,
     name: str,
     *,

@@ -58,6 +58,18 @@ class Listings:
         records = F.posexplode("records").alias("item_no", "record")
         return self._data_pages().select(*self.keys, "page_no", records)
 
+    def deliveries(self) -> DataFrame:
+        """The records as documents to normalize, for an API whose fields are not declared.
+
+        Their ids sort by place, so in a merge the later record of a listing wins.
+        """
+        place = [F.lpad(F.col(name).cast("string"), 10, "0") for name in ("page_no", "item_no")]
+        return self.records().select(
+            F.concat_ws("/", *self.keys, *place).alias("delivery_id"),
+            *self.keys,
+            F.to_json("record").alias("doc_text"),
+        )
+
     def status(self) -> DataFrame:
         """The stops, each with the `record_count` before it."""
         record_count = F.sum(F.size("records")).alias("record_count")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelake.session import materialized
+
 Record = Mapping[str, Any]
 Generator = Callable[[Record], Iterable[Record | Iterable[Record]]]
 
@@ -20,34 +23,53 @@ RECORDS_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class Resource:
-    """A generator that takes one parameter row and yields records, or whole pages of them."""
+    """A generator that takes one parameter row and yields records, or whole pages of them.
+
+    Records are handed on in batches, so a generator may yield more than fits in memory.
+    """
 
     name: str
-    schema: str
     generate: Generator
+    schema: str | None = None
 
     def run(self, parameters: DataFrame) -> DataFrame:
-        """Run the generator once per row of `parameters`; SQL sees the result under `name`.
+        """The declared columns of all records; SQL sees them under the resource's name."""
+        if self.schema is None:
+            raise ValueError(f"{self.name} declares no schema; normalize its deliveries instead")
+        _flat_map(parameters, self._records, self.schema).createOrReplaceTempView(self.name)
+        return parameters.sparkSession.table(self.name)
 
-        Records are handed on in batches, so a generator may yield more than fits in memory.
-        """
-        schema = StructType.fromDDL(self.schema)
-        arrow_schema = to_arrow_schema(schema)
+    def deliveries(self, parameters: DataFrame, key: str) -> DataFrame:
+        """All records, however nested, as documents to normalize. `key` identifies a parameter."""
 
-        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for records in batched(self._records(rows), RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(records, arrow_schema)
+        def documents(parameter: Record) -> Iterator[Record]:
+            for item_no, record in enumerate(self._records(parameter)):
+                text = json.dumps(dict(record), default=str)
+                yield {"delivery_id": f"{parameter[key]}/{item_no:019d}", "doc_text": text}
 
-        parameters.mapInArrow(run_task, schema).createOrReplaceTempView(self.name)
-        return parameters.sparkSession.table(self.name)
+        # Stored at once, because a generator that is run again may yield something else.
+        return materialized(_flat_map(parameters, documents, "delivery_id string, doc_text string"))
 
-    def _records(self, rows: Iterable[Record]) -> Iterator[Record]:
-        for row in rows:
-            for yielded in self.generate(row):
-                yield from [yielded] if isinstance(yielded, Mapping) else yielded
+    def _records(self, parameter: Record) -> Iterator[Record]:
+        for yielded in self.generate(parameter):
+            yield from [yielded] if isinstance(yielded, Mapping) else yielded
 
 
-def resource(schema: str, name: str | None = None) -> Callable[[Generator], Resource]:
+def resource(schema: str | None = None, name: str | None = None) -> Callable[[Generator], Resource]:
     """Declare a generator function as a resource, named after the function by default."""
-    return lambda generate: Resource(name or generate.__name__, schema, generate)
+    return lambda generate: Resource(name or generate.__name__, generate, schema)
+
+
+def _flat_map(
+    rows: DataFrame, expand: Callable[[Record], Iterable[Record]], schema: str
+) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (
+            record for batch in batches for row in batch.to_pylist() for record in expand(row)
+        )
+        for chunk in batched(records, RECORDS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    return rows.mapInArrow(run_task, schema)

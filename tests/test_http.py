@@ -7,9 +7,11 @@ from urllib.error import HTTPError
 
 import pytest
 
+from farelake.nested.loader import load_documents
+from farelake.nested.normalize import DocumentType
 from farelake.sources import http
 from farelake.sources.http import Client, Endpoint, Response
-from farelake.sources.resources import Resource
+from farelake.sources.resources import Resource, resource
 from farelake.sources.tokens import follow_tokens, token_in_field
 from tests.support import rows_of
 
@@ -135,9 +137,22 @@ def test_a_resource_may_yield_records_or_pages(spark):
         yield list(records(parameter))
 
     for generate in (records, pages):
-        Resource("counted", "of bigint, n int, absent string", generate).run(spark.range(3))
+        Resource("counted", generate, "of bigint, n int, absent string").run(spark.range(3))
         assert rows_of(spark.sql("SELECT * FROM counted")) == [
             (1, 0, None),
             (2, 0, None),
             (2, 1, None),
         ]
+
+
+def test_a_resource_without_a_schema_is_normalized(spark, warehouse):
+    @resource()
+    def shifts(parameter):
+        yield {"Cab": {"ID": parameter["id"]}, "startedAt": datetime(2020, 1, 1), "stops": [1, 2]}
+
+    load_documents(warehouse, shifts.deliveries(spark.range(2), "id"), DocumentType(shifts.name))
+    assert warehouse.read("shifts").dtypes[:2] == [
+        ("cab__id", "bigint"),
+        ("started_at", "timestamp"),
+    ]
+    assert warehouse.read("shifts__stops").count() == 4

@@ -3,11 +3,11 @@ import json
 import pytest
 
 from farelake.nested import normalize, queries
-from farelake.nested.loader import load_documents, valid_documents
+from farelake.nested.loader import column_growth, load_documents, valid_documents
 from farelake.nested.names import snake_case
 from farelake.nested.normalize import DOCUMENT, DocumentType
 from farelake.nested.profile import field_types
-from farelake.nested.rides import BAGS, PASSENGERS, RIDES, booking_times, column_growth
+from farelake.nested.rides import BAGS, PASSENGERS, RIDES, booking_times
 from farelake.tables.table import Table
 from tests.support import rows_of, run_sql
 
@@ -36,7 +36,7 @@ def orphans(warehouse, child, parent):
     [
         ("Trip_Dropoff_DateTime", "trip_dropoff_date_time"),
         ("cabID", "cab_id"),
-        ("Driver Note (free)", "driver_note_free"),
+        ("Dispatch Note (free)", "dispatch_note_free"),
         ("__a__b2C", "a_b2_c"),
         ("éA", "a"),
         ("名", "field"),

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,14 @@ from farelake.operators.chains import walk_chains
 from farelake.operators.frames import spread, stack_tagged
 from farelake.operators.joins import any_not_in, broadcast_if_small
 from farelake.operators.nesting import nest
-from farelake.operators.ranking import ascending, descending, first_per_key, number_rows, top_k
+from farelake.operators.ranking import (
+    ascending,
+    descending,
+    first_per_key,
+    number_in_blocks,
+    number_rows,
+    top_k,
+)
 from tests.support import plan_of, rows_of
 
 
@@ -25,12 +33,13 @@ def test_top_k_cuts_ties_by_the_full_order(frame):
     assert [tuple(row) for row in ranked.collect()] == [(1, 3, "z"), (2, 2, "a"), (3, 2, "b")]
 
 
-def test_number_rows_counts_on_across_blocks(frame):
+@pytest.mark.parametrize("given_blocks", [False, True])
+def test_numbering_counts_on_across_blocks(frame, setting, given_blocks):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     groups = {"a": [*range(0, 500, 7), None], None: [5, 400]}
     rows = frame("g string, v int", *[(g, v) for g, values in groups.items() for v in values])
-    numbered = number_rows(
-        rows.repartition(5), "n", groups=["g"], blocks=[F.expr("v DIV 50")], order=ascending("v")
-    )
+    number = partial(number_in_blocks, blocks=[F.expr("v DIV 50")]) if given_blocks else number_rows
+    numbered = number(rows.repartition(5), "n", groups=["g"], order=ascending("v"))
     expected = {(g, v, n) for g, values in groups.items() for n, v in enumerate(values, 1)}
     assert set(rows_of(numbered)) == expected
 
