@@ -20,11 +20,9 @@ from farelake.session import run_together
 from farelake.sources.paging import EMPTY_PAGE, Pager
 from farelake.tables.loads import (
     APPEND,
-    BY_LOAD,
     LOAD_ID,
     REPLACE,
     ROW_ID,
-    as_load,
     new_load_id,
     read_load,
     write_load,
@@ -51,8 +49,7 @@ def load_poll(table: Table, poll: DataFrame, pager: Pager, disposition: str = RE
 
     def write_rides() -> None:
         if disposition == REPLACE:
-            feeds = complete.stops.select("feed_id")
-            replace_groups(table, as_load(rides, load_id), feeds, BY_LOAD)
+            replace_groups(table, rides, complete.stops.select("feed_id"), load_id)
         else:
             write_load(table, rides, load_id)
 

@@ -105,8 +105,11 @@ def ride_payments(response: Record) -> Iterator[Record]:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def field(ride: Record, key: str, kind: type) -> object:
-        return ride.get(key) if isinstance(ride.get(key), kind) else None
+    def text(value: object) -> str | None:
+        return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+    def number(value: object) -> float | None:
+        return value if isinstance(value, float) else None
 
     try:
         page = json.loads(response["body_text"] or "", parse_int=float, parse_constant=refuse)
@@ -117,9 +120,9 @@ def ride_payments(response: Record) -> Iterator[Record]:
             yield {
                 "response_id": response["response_id"],
                 "item_no": item_no,
-                "vendor_name": field(ride, "vendor_name", str),
-                "payment_type": field(ride, "Payment_Type", str),
-                "total_amt": field(ride, "Total_Amt", float),
+                "vendor_name": text(ride.get("vendor_name")),
+                "payment_type": text(ride.get("Payment_Type")),
+                "total_amt": number(ride.get("Total_Amt")),
             }
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from farelake.operators.frames import stack, with_keys_in
 from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized, run_together
-from farelake.tables.loads import BY_LOAD, as_load, read_load, stored_loads, write_load
+from farelake.tables.loads import (
+    BY_LOAD,
+    LOAD_PARTITION,
+    as_load,
+    read_load,
+    stored_loads,
+    write_load,
+)
 from farelake.tables.table import Table
 
 STATE_SUFFIX = "_state"
@@ -44,7 +51,7 @@ class CursorTable:
 
     def with_marks(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the current mark of each row's scope."""
-        marks = self.state.read().groupBy(*self.scope).agg(F.max("mark").alias(name))
+        marks = self._stored_state().groupBy(*self.scope).agg(F.max("mark").alias(name))
         joined = rows.join(broadcast_if_small(marks), list(self.scope), "left")
         return joined.withColumn(name, F.coalesce(name, self.initial))
 
@@ -80,7 +87,9 @@ class CursorTable:
         by_cursor = (
             F.when(cursor > mark, "loaded").when(cursor < mark, "old").otherwise("no_cursor")
         )
-        seen = self.state.read().select(*self.scope, "fingerprint", F.lit("seen").alias("_verdict"))
+        seen = self._stored_state().select(
+            *self.scope, "fingerprint", F.lit("seen").alias("_verdict")
+        )
         ties = (
             marked.where(cursor == mark)
             .withColumn("fingerprint", self._fingerprint())
@@ -90,6 +99,10 @@ class CursorTable:
         others = marked.where(~cursor.eqNullSafe(mark)).withColumn("_verdict", by_cursor)
         return stack([others, ties])
 
+    def _stored_state(self) -> DataFrame:
+        """Spark learns the size of a partitioned table only under a partition filter."""
+        return self.state.read().where(F.col(LOAD_PARTITION).isNotNull())
+
     def _record_state(self, load_id: str) -> None:
         """Store, per scope, a load's greatest cursor and the fingerprints of the rows at it."""
         loaded = read_load(self.table, load_id)

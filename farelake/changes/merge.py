@@ -13,9 +13,11 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranking import first_per_key
 from farelake.session import run_together
 from farelake.tables.layout import PLAIN, Layout
-from farelake.tables.loads import set_aside
+from farelake.tables.loads import BY_LOAD, as_load, set_aside
 from farelake.tables.table import Table
 
+EARLIER_LOADS = "earlier"
+
 
 def upsert(
     table: Table,
@@ -78,19 +80,18 @@ def merge_batch(
     )
 
 
-def replace_groups(
-    table: Table, rows: DataFrame, groups: DataFrame, layout: Layout = PLAIN
-) -> None:
-    """Put `rows` in place of all stored rows of the given groups, in one step.
+def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, load_id: str) -> None:
+    """Put the load `rows` in place of all stored rows of the given groups, in one step.
 
     `groups` has the key columns and lists each group once; it may name groups without new
     rows, which empties them. The old content stays readable until the new one is complete.
+    What remains of it shares one partition, so that files do not multiply from load to load.
     """
-    if not table.recover().exists():
-        table.replace(rows, layout)
-        return
-    others = without_keys_in(table.read(), broadcast_if_small(groups), groups.columns)
-    table.replace(stack([others, rows]), table.layout())
+    content = [as_load(rows, load_id)]
+    if table.recover().exists():
+        others = without_keys_in(table.read(), broadcast_if_small(groups), groups.columns)
+        content.insert(0, as_load(others, EARLIER_LOADS))
+    table.replace(stack(content), BY_LOAD)
 
 
 class InsertReport(NamedTuple):

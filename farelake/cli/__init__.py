@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from farelake.cli import documents, files, warehouse
+from farelake.cli import documents, files, reports, warehouse
 from farelake.cli.commands import Command, JobFailed, assignment
 from farelake.quality.checks import ChecksFailed
 from farelake.session import open_session
@@ -17,7 +17,7 @@ from farelake.tables.warehouse import Warehouse
 
 COMMANDS = [
     value
-    for module in (files, documents, warehouse)
+    for module in (files, documents, warehouse, reports)
     for value in vars(module).values()
     if isinstance(value, Command)
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from argparse import Namespace
 from datetime import UTC, datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.changes.edits import delete_where
+from farelake.changes.merge import merge_batch
 from farelake.cli.commands import MODEL_NAMESPACE, command, option, show
 from farelake.feeds import FEEDS
 from farelake.functions.macros import register_sql_functions
@@ -16,12 +18,14 @@ from farelake.functions.money import EXACT
 from farelake.ingest import landing
 from farelake.layout import recluster as reclustering
 from farelake.layout.days import partition_sizes, store_by_day
+from farelake.operators.ranking import descending
 from farelake.plans import build as models
 from farelake.plans.staging import TEST_RUN_ROWS
 from farelake.quality import sources
 from farelake.quality.checks import raise_on_errors
 from farelake.sources.seeds import read_seed
 from farelake.tables.lake import SPARK_FORMATS, LakeFolder
+from farelake.tables.layout import Layout
 from farelake.tables.warehouse import Warehouse
 from farelake.tips import jobs as tips
 
@@ -106,6 +110,22 @@ def recluster(warehouse: Warehouse, args: Namespace) -> None:
     show(reclustering.recluster(warehouse.table(args.table)).where("rewritten"))
 
 
+@command(
+    TABLE,
+    option("--batch", required=True, help="Parquet files with the new state of some rows"),
+    option("--keys", nargs="+", required=True),
+    option("--latest-by", nargs="+", default=[], help="columns that pick among rows of one key"),
+    option("--partition-by", nargs="+", default=[], help="for a table that has to be created"),
+)
+def merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the rows of a table that share a key with a batch, and insert the rest."""
+    batch = warehouse.spark.read.parquet(args.batch)
+    order = descending(*args.latest_by, *batch.columns)
+    layout = Layout(tuple(args.partition_by))
+    load_id = uuid.uuid5(uuid.NAMESPACE_URL, args.batch).hex
+    merge_batch(warehouse.table(args.table), batch, load_id, args.keys, order, layout=layout)
+
+
 @command(TABLE, option("--where", required=True, help="a SQL condition"))
 def delete(warehouse: Warehouse, args: Namespace) -> None:
     """Delete the rows of a table for which a condition is true."""

@@ -6,7 +6,9 @@ times that fall in a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from calendar import monthrange
+from collections.abc import Iterable
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,5 +47,16 @@ def within_days(column: str, first: date, last: date) -> Column:
 
     It is written as a range on the bare column so that it reaches the file scan.
     """
-    time = F.col(column)
-    return (time >= wall_clock(first)) & (time < wall_clock(last + timedelta(days=1)))
+    return F.col(column).between(wall_clock(first), wall_clock(datetime.combine(last, time.max)))
+
+
+def within_months(column: str, months: Iterable[date | None]) -> Column:
+    """Whether a time falls in one of the months, given by first day; None stands for null times."""
+    selected = F.lit(False)
+    for month in months:
+        if month is None:
+            selected |= F.isnull(column)
+        else:
+            last_day = month.replace(day=monthrange(month.year, month.month)[1])
+            selected |= within_days(column, month, last_day)
+    return selected

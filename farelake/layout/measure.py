@@ -9,12 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import scratch_folder, temporary_settings
+from farelake.session import scratch_folder, temporary_setting
 
 _QUERY_NO = "farelake_query_no"
 
 # Vectored reads happen on other threads than the task's, where its metrics miss them.
-_COUNTED_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
+_COUNTED_READS = ("parquet.hadoop.vectored.io.enabled", "false")
 
 _EVENT_SCHEMA = f"""
     `Stage Info` struct<`Stage ID`: int>,
@@ -37,7 +37,7 @@ class Measurement(NamedTuple):
 def run_measured(queries: Sequence[DataFrame]) -> list[Measurement]:
     """Run queries with small results one by one. Other jobs of the session are not counted."""
     spark, results = queries[0].sparkSession, []
-    with temporary_settings(spark, _COUNTED_READS), _event_log(spark) as log:
+    with temporary_setting(spark, *_COUNTED_READS), _event_log(spark) as log:
         try:
             for query_no, query in enumerate(queries):
                 spark.sparkContext.setLocalProperty(_QUERY_NO, str(query_no))

@@ -29,8 +29,8 @@ from farelake.tables.loads import (
     as_load,
     new_load_id,
     read_load,
+    write_load,
 )
-from farelake.tables.table import Table
 from farelake.tables.warehouse import Warehouse
 
 DELIVERY_ID = "_delivery_id"
@@ -46,9 +46,8 @@ def read_json_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id(),
     )
     lines = spark.read.text(list(patterns))
-    return lines.select(place.alias("delivery_id"), F.col("value").alias("doc_text")).where(
-        F.trim("doc_text") != ""
-    )
+    deliveries = lines.select(place.alias("delivery_id"), F.col("value").alias("doc_text"))
+    return deliveries.where(F.trim("doc_text") != "")
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -88,35 +87,33 @@ def load_documents(
         raise ValueError(f"documents of type {document_type.name!r} have no key to merge by")
     started, load_id = time.monotonic(), load_id or new_load_id()
     stored = _stored_family(warehouse, document_type.name)
+    # A replace starts afresh; the other dispositions must fit the columns that are there.
+    kept_types = {
+        name: dict(rows.dtypes) for name, rows in stored.items() if disposition != REPLACE
+    }
 
     with cached(_judge(deliveries, document_type, disposition)) as judged:
-        documents = judged.where("reason IS NULL").drop("doc_text", "reason")
-        if disposition == MERGE:
-            latest = first_per_key(documents, [DOCUMENT_KEY], descending(DELIVERY_ID))
-            documents = materialized(latest)
-        row_id = F.md5(F.concat_ws("/", F.lit(load_id), DELIVERY_ID))
-        documents = documents.withColumns({LOAD_ID: F.lit(load_id), ROW_ID: row_id})
-        stored_types = {name: dict(rows.dtypes) for name, rows in stored.items()}
+        documents = _accepted(judged, disposition, load_id)
+        # A child table for which this load has no rows may still have to lose old ones.
         frames = {name: rows.limit(0) for name, rows in stored.items()}
-        frames.update(normalize(documents, document_type, stored_types))
+        frames.update(normalize(documents, document_type, kept_types))
 
-        def write(table: Table, rows: DataFrame, how: str) -> None:
-            rows = as_load(rows, load_id)
+        def write(name: str, rows: DataFrame, how: str) -> None:
+            table = warehouse.table(name)
             if how == REPLACE:
-                table.replace(rows, BY_LOAD)
+                table.replace(as_load(rows, load_id), BY_LOAD)
             elif how == APPEND:
-                table.overwrite_partitions(rows, BY_LOAD)
+                write_load(table, rows, load_id)
             else:
-                replace_groups(table, rows, documents.select(DOCUMENT_KEY), BY_LOAD)
-
-        writes = {name: (rows, disposition) for name, rows in frames.items()}
-        rejects = judged.where("reason IS NOT NULL").drop(DOCUMENT, DOCUMENT_KEY)
-        reject_disposition = REPLACE if disposition == REPLACE else APPEND
-        writes[document_type.name + REJECTS_SUFFIX] = (rejects, reject_disposition)
-        run_together(
-            warehouse.spark,
-            [partial(write, warehouse.table(name), *job) for name, job in writes.items()],
+                replace_groups(table, rows, documents.select(DOCUMENT_KEY), load_id)
+
+        writes = {name: partial(write, name, rows, disposition) for name, rows in frames.items()}
+        rejects = document_type.name + REJECTS_SUFFIX
+        refused = judged.where("reason IS NOT NULL").drop(DOCUMENT, DOCUMENT_KEY)
+        writes[rejects] = partial(
+            write, rejects, refused, APPEND if disposition == MERGE else disposition
         )
+        run_together(warehouse.spark, writes.values())
     return _report(warehouse, list(writes), load_id, time.monotonic() - started)
 
 
@@ -157,6 +154,15 @@ def _judge(deliveries: DataFrame, document_type: DocumentType, disposition: str)
     return judged.withColumn("doc_text", F.when(F.col("reason").isNotNull(), F.col("doc_text")))
 
 
+def _accepted(judged: DataFrame, disposition: str, load_id: str) -> DataFrame:
+    """The documents that become rows, with their ids."""
+    documents = judged.where("reason IS NULL").drop("doc_text", "reason")
+    if disposition == MERGE:
+        documents = materialized(first_per_key(documents, [DOCUMENT_KEY], descending(DELIVERY_ID)))
+    row_id = F.md5(F.concat_ws("/", F.lit(load_id), DELIVERY_ID))
+    return documents.withColumns({LOAD_ID: F.lit(load_id), ROW_ID: row_id})
+
+
 def _stored_family(warehouse: Warehouse, root: str) -> dict[str, DataFrame]:
     """The root table and its child tables, as far as they exist."""
     family = [n for n in warehouse.names() if n == root or n.startswith(root + LEVEL_SEPARATOR)]

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, GREEN, YELLOW, ZONE_LOOKUP, Feed
 from farelake.functions.macros import PAYMENT_LABELS
-from farelake.functions.times import month_of, wall_clock
+from farelake.functions.times import month_of, wall_clock, within_months
 from farelake.operators.frames import stack, stack_tagged
 from farelake.plans.staging import TEST_RUN_ROWS, create_staging_view, stage_trips
 from farelake.plans.star import MART_COLUMNS, revenue_mart, trip_facts, zone_dimension
@@ -149,19 +149,19 @@ def refresh_models(
     A refresh that stopped is completed by running it again.
     """
     sources = Warehouse(target.spark, source_namespace)
-    raw = {feed: _with_month(feed, sources.read(feed.table)) for feed in FEEDS}
+    raw = {feed: sources.read(feed.table) for feed in FEEDS}
     arrivals = {
         feed.label: trips.where(load_time(trips) >= wall_clock(loaded_since))
         .where("vendorid IS NOT NULL")
-        .select(MONTH)
+        .select(month_of(feed.pickup_time).alias(MONTH))
         for feed, trips in raw.items()
     }
     touched = BY_SERVICE_AND_MONTH.partitions_of(stack_tagged(arrivals, "service_type"))
 
     staged = {}
     for feed, trips in raw.items():
-        months = [(month,) for service, month in touched if service == feed.label]
-        staged[feed] = stage_trips(feed, trips.where(BY_MONTH.selects(months)))
+        months = [month for service, month in touched if service == feed.label]
+        staged[feed] = stage_trips(feed, _in_months(feed, trips, months))
     facts = target.table(FACTS)
     facts.rewrite(_monthly_facts(staged, target.read(ZONES)), touched)
     revised = facts.read().where(BY_SERVICE_AND_MONTH.selects(touched))
@@ -169,8 +169,12 @@ def refresh_models(
     return touched
 
 
-def _with_month(feed: Feed, raw: DataFrame) -> DataFrame:
-    return raw if MONTH in raw.columns else raw.withColumn(MONTH, month_of(feed.pickup_time))
+def _in_months(feed: Feed, raw: DataFrame, months: Sequence[str | None]) -> DataFrame:
+    """Prune by partition where the table is kept by month, and else by file statistics."""
+    if MONTH in raw.columns:
+        return raw.where(BY_MONTH.selects((month,) for month in months))
+    first_days = [date.fromisoformat(month) if month else None for month in months]
+    return raw.where(within_months(feed.pickup_time, first_days))
 
 
 def _monthly_facts(staged: dict[Feed, DataFrame], zones: DataFrame) -> DataFrame:

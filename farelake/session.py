@@ -34,8 +34,8 @@ SESSION_SETTINGS = {
 }
 
 _claims_lock = threading.Lock()
-_claims: Counter[tuple] = Counter()
-_values_before: dict[tuple, dict[str, str | None]] = {}
+_claims: Counter[tuple[SparkSession, str]] = Counter()
+_values_before: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def open_session(
@@ -63,6 +63,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, resolved as Spark's readers would resolve it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     path = spark._jvm.org.apache.hadoop.fs.Path(
@@ -96,17 +103,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a `with` block.
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a `with` block.
 
-    Threads may hold the same settings at once; the last one to leave restores the old values.
+    Threads may hold the same change at once; the last one to leave restores the old value.
     """
-    claim = (spark, frozenset(settings.items()))
+    claim = (spark, key)
     with _claims_lock:
         if not _claims[claim]:
-            _values_before[claim] = {key: spark.conf.get(key, None) for key in settings}
-            _apply(spark, settings)
+            _values_before[claim] = spark.conf.get(key, None)
         _claims[claim] += 1
+        spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -114,7 +121,10 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             _claims[claim] -= 1
             if not _claims[claim]:
                 del _claims[claim]
-                _apply(spark, _values_before.pop(claim))
+                if (before := _values_before.pop(claim)) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -132,11 +142,3 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)

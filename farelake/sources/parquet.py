@@ -24,7 +24,7 @@ def read_drifting(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     Names match ignoring case and come out in lower case, and a column that a file lacks reads
     null. Spark's own schema merging stops at a type conflict; here integers widen to the
     largest, mixed numbers to double and anything else to text. Executors read the footers,
-    and files with the same schema share a scan.
+    and files with the same schema share a scan. Folder names do not become columns.
     """
     listing = literal_frame(spark, [(path,) for path in list_files(spark, patterns)], "path string")
     alike = defaultdict(list)

@@ -20,7 +20,7 @@ from farelake.functions.times import day_of
 from farelake.nested.loader import load_documents
 from farelake.nested.normalize import DocumentType
 from farelake.operators.joins import broadcast_if_small
-from farelake.session import cached, temporary_settings
+from farelake.session import cached, temporary_setting
 from farelake.streaming.batches import Progress, load_batches
 from farelake.tables.layout import Layout
 from farelake.tables.loads import APPEND
@@ -35,7 +35,7 @@ DELIVERY_SCHEMA = "delivery_id bigint, doc_text string"
 DAILY_TAKINGS = "daily_zone_takings"
 
 # Every batch commits every state partition, so a small state should not get a cluster's thousands.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+_SMALL_STATE = ("spark.sql.shuffle.partitions", "8")
 
 
 def events_to_lake(events: DataFrame, lake: str, progress: Progress) -> StreamingQuery:
@@ -85,7 +85,7 @@ def keep_takings_current(
         .groupBy(day_of(feed.pickup_time).alias("pickup_day"), "pickup_loc")
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("sum_total_amount"))
     )
-    with temporary_settings(warehouse.spark, _SMALL_STATE):
+    with temporary_setting(warehouse.spark, *_SMALL_STATE):
         return load_batches(totals, warehouse, progress, _store_takings, output_mode="update")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.functions.macros import column_list, literal, quoted
-from farelake.session import temporary_settings
+from farelake.session import temporary_setting
 from farelake.tables.layout import PLAIN, Layout, Partition
 
 NEXT_SUFFIX = "___next"
@@ -26,12 +27,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT = "farelake.layout"
 _REPLACES = "farelake.replaces"
 
-_PARTITIONED_WRITE_SETTINGS = {
-    # An overwrite replaces the partitions that it writes to, and no others.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # A write to many small partitions costs by the file, so it must not be folded into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
+# An overwrite replaces the partitions that it writes to, and no others.
+_DYNAMIC_OVERWRITE = ("spark.sql.sources.partitionOverwriteMode", "dynamic")
+# A write to many small partitions costs by the file, so it must not be folded into one task.
+_SMALL_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
 
 
 @dataclass(frozen=True)
@@ -204,8 +203,11 @@ class Table:
                 for column in self._widen(rows.schema)
             ]
         )
-        settings = _PARTITIONED_WRITE_SETTINGS if layout.partition_by else {}
-        with temporary_settings(rows.sparkSession, settings):
+        with ExitStack() as settings:
+            if overwrite:
+                settings.enter_context(temporary_setting(rows.sparkSession, *_DYNAMIC_OVERWRITE))
+            if layout.partition_by and not layout.grouped_input:
+                settings.enter_context(temporary_setting(rows.sparkSession, *_SMALL_TASKS))
             layout.arrange(aligned).write.insertInto(self.sql_name, overwrite)
 
     def _widen(self, schema: StructType) -> StructType:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.functions.macros import column_list, literal, quoted
-from farelake.session import scratch_folder
+from farelake.session import qualified, scratch_folder
 from farelake.tables.table import NEXT_SUFFIX, Table
 
 _DEFINITION_SUFFIX = "___definition"
@@ -27,7 +27,7 @@ class Warehouse:
     @classmethod
     def create(cls, spark: SparkSession, namespace: str, location: str | None = None) -> Warehouse:
         """Open a namespace, creating it if absent, at `location` or where Spark keeps them."""
-        place = f" LOCATION {literal(location)}" if location else ""
+        place = f" LOCATION {literal(qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)}{place}")
         return cls(spark, namespace)
 
@@ -77,7 +77,8 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) "
         self.spark.sql(
             f"CREATE TABLE {table} {columns}USING parquet "
-            f"{partitioning if partition_by else ''}LOCATION {literal(path)}"
+            f"{partitioning if partition_by else ''}"
+            f"LOCATION {literal(qualified(self.spark, path))}"
         )
         if partition_by:
             catalog.recoverPartitions(table)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.session import literal_frame, open_session
+from farelake.session import literal_frame, open_session, temporary_setting
 from farelake.tables.warehouse import Warehouse
 from tests.support import Stop, data_folder
 
@@ -60,16 +60,9 @@ def zones(frame: Callable[..., DataFrame]) -> DataFrame:
 
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Sets a Spark setting for the length of one test."""
-    changed = []
-
-    def change(key: str, value: object) -> None:
-        changed.append(key)
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+    """Changes a Spark setting for the length of one test."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_setting(spark, key, str(value)))
 
 
 @pytest.fixture

@@ -12,7 +12,7 @@ from farelake.operators.ranking import descending
 from farelake.tables.layout import PLAIN, Layout
 from farelake.tables.loads import rejects_of
 from farelake.tables.table import Table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 BY_PART = Layout(partition_by=("part",))
 KEYED = "k int, v int, part string"
@@ -152,3 +152,10 @@ def test_a_stop_between_rows_and_state_neither_loses_nor_doubles(cursor_table, f
         cursor_table.append_new(frame(schema, *records), "a")
     cursor_table.append_new(frame(schema, *records, (1, 12, "z")), "b")
     assert rows_of(cursor_table.table.read(), "note") == [("x",), ("y",), ("z",)]
+
+
+def test_small_marks_reach_the_records_without_shuffling_them(cursor_table, frame, setting):
+    records = frame("feed int, at int, note string", (1, 11, "x"))
+    cursor_table.append_new(records, "a")
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin" in plan_of(cursor_table.with_marks(records, "mark"))

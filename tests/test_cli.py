@@ -163,6 +163,21 @@ def test_of_two_lines_with_one_key_the_later_is_merged(run, warehouse, tmp_path)
     assert warehouse.read("cars_rejects").isEmpty()
 
 
+def test_batches_are_merged_by_key(run, warehouse, frame, tmp_path):
+    for name, rows in [("a", [(1, 1), (1, 2), (2, 1), (None, 1)]), ("b", [(2, 0)])]:
+        frame("k int, v int", *rows).write.parquet(str(tmp_path / name))
+        assert run("merge", "t", "--batch", tmp_path / name, "--keys", "k", "--latest-by", "v") == 0
+    assert rows_of(warehouse.read("t")) == [(1, 2), (2, 0)]
+
+
+def test_ready_made_queries_are_listed_and_run(run, warehouse, data_dir, capsys):
+    assert run("report") == 0
+    assert "monthly_zone_revenue: The revenue mart" in capsys.readouterr().out
+    relative = os.path.relpath(data_dir)
+    assert run("report", "staging_test_run", "--data", relative, "--into", "sizes") == 0
+    assert warehouse.read("sizes").where("row_count > 0").count() == 4
+
+
 def test_a_new_process_resumes_from_the_stored_marks(tmp_path):
     """Each run starts its own session, with the metastore embedded in its working directory."""
     for page_no, records in enumerate([[{"Trip_Dropoff_DateTime": "2009-06-20 10:00:00"}], []], 1):

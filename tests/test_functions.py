@@ -77,6 +77,12 @@ def test_a_range_of_days_includes_all_of_the_last(frame):
     assert frame("t timestamp_ntz", *[(t,) for t in moments]).where(inside).count() == 1
 
 
+def test_months_are_whole_and_may_include_null_times(frame):
+    moments = [datetime(2020, 2, 29, 23, 59), datetime(2020, 3, 1), datetime.max, None]
+    chosen = times.within_months("t", [date(2020, 2, 1), date(9999, 12, 1), None])
+    assert frame("t timestamp_ntz", *[(t,) for t in moments]).where(chosen).count() == 3
+
+
 def test_only_strict_text_has_a_type(applied):
     expected = {
         "-007": "bigint",

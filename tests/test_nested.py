@@ -138,7 +138,7 @@ def test_appends_widen_the_table_and_keep_values_that_change_type(warehouse, del
 
 
 def test_replace_empties_child_tables_that_the_new_load_lacks(warehouse, deliveries):
-    load_documents(warehouse, deliveries({"tags": ["a"]}), THINGS)
+    load_documents(warehouse, deliveries({"tags": ["a"], "n": "text at first"}), THINGS)
     load_documents(warehouse, deliveries({"n": 1}), THINGS)
     assert warehouse.read("things__tags").isEmpty()
     assert rows_of(warehouse.read("things"), "n") == [(1,)]
