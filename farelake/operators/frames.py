@@ -28,6 +28,12 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def source_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each table or literal behind a frame; vast if unknown. It runs no job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [sources.apply(index).stats().sizeInBytes() for index in range(sources.size())]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly work, if they come in fewer partitions than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

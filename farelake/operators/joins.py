@@ -13,19 +13,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.frames import source_sizes
+
 MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup for broadcast if all that it is read from takes at most `max_bytes`.
 
-    The sizes are those of its files or literal rows, so the check runs no job. It is a bound
-    as long as the lookup only filters or aggregates them. Unlike Spark's automatic choice, it
-    also holds on clusters that turn that off, where a hot key would otherwise be shuffled.
+    That bounds the lookup as long as it only filters or aggregates its sources. Unlike Spark's
+    automatic choice, it also works on clusters that turn that off.
     """
-    sources = lookup._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if sum(source_sizes(lookup)) <= max_bytes else lookup
 
 
 def join_role(

@@ -99,21 +99,24 @@ class Pager:
         keys, waves = listings.columns, []
         start, width = self.first_page, self.first_window
         while not waves or not listings.isEmpty():
-            waves.append(self.read_windows(_windows(listings, start, start + width - 1), keys))
+            span = (start, min(start + width - 1, _MAX_PAGE_NO))
+            waves.append(self.read_windows(_windows(listings, *span), keys, span))
             listings = waves[-1].stops.where("stop_page IS NULL").select(*keys)
             start, width = start + width, width * self.growth
         stops = stack(wave.stops for wave in waves).where("stop_page IS NOT NULL")
         return Listings(keys, stack(wave.pages for wave in waves), stops)
 
-    def read_windows(self, windows: DataFrame, keys: Sequence[str]) -> Listings:
-        """Read each listing from its `first_page` to its `last_page`.
+    def read_windows(
+        self, windows: DataFrame, keys: Sequence[str], span: tuple[int, int]
+    ) -> Listings:
+        """Read each listing from its `first_page` to its `last_page`, which lie within `span`.
 
         The pages are stored before anything is made of them, so losing an executor later on
         never leads to a second, possibly different answer from the API.
         """
         requests = windows.withColumn("page_no", F.explode(F.sequence("first_page", "last_page")))
-        # The filter removes nothing, but a fetcher that reads a table can push its bounds down.
-        requests = requests.where("page_no >= first_page AND page_no <= last_page")
+        # The filter removes nothing, but a fetcher that reads a table can push it down.
+        requests = requests.where(F.col("page_no").between(*span))
         answers = self.fetch(requests.select(*keys, "page_no"))
         pages = materialized(_judge(answers).select(*keys, "page_no", "stop_reason", "records"))
 
@@ -126,7 +129,6 @@ class Pager:
 
 def _windows(listings: DataFrame, first: int, last: int) -> DataFrame:
     """The pages `first` to `last` of each listing; a wide range is cut up and dealt out."""
-    last = min(last, _MAX_PAGE_NO)
     if last - first < _PAGES_PER_WINDOW:
         return listings.withColumns({"first_page": F.lit(first), "last_page": F.lit(last)})
     windows = listings.selectExpr(

@@ -72,7 +72,8 @@ class PageStream:
 
     def _read_windows(self, warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
         windows = materialized(batch)
-        read = self.pager.read_windows(windows, LISTING_KEYS)
+        span = windows.agg(F.min("first_page"), F.max("last_page")).first()
+        read = self.pager.read_windows(windows, LISTING_KEYS, span)
         still_open = with_keys_in(windows, read.stops.where("stop_page IS NULL"), LISTING_KEYS)
         width = f"least((last_page - first_page + 1) * {self.pager.growth}, {self.max_window})"
         following = still_open.selectExpr(

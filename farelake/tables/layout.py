@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from farelake.functions.macros import quoted
+from farelake.operators.frames import source_sizes
 
 MAX_CLUSTER_COLUMNS = 4
 
 # The most partitions that one change may touch; their names are held in memory.
 MAX_TOUCHED_PARTITIONS = 100_000
 
+_MIN_TASK_BYTES = 8 << 10
+_MAX_TASK_BYTES = 64 << 20
+
 Partition = tuple[str | None, ...]
 
 
@@ -53,12 +57,17 @@ class Layout:
         return json.dumps(asdict(self))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing: few files per partition, yet no task with a hot key."""
-        if self.cluster_by:
-            return _sorted_into_ranges(rows, [*self.partition_by, *self.cluster_by])
-        if self.partition_by and not self.grouped_input:
-            return rows.hint("rebalance", *self.partition_by)
-        return rows
+        """Distribute rows for writing: few files per partition, yet no task with a hot key.
+
+        Key ranges hold equally many rows, but finding them takes a sampling pass. Where that
+        would be costly and no order is needed, adaptive execution splits hot partitions by size.
+        """
+        if not self.cluster_by and (self.grouped_input or not self.partition_by):
+            return rows
+        tasks = _tasks_for_modest_input(rows)
+        if self.cluster_by or tasks:
+            return _sorted_into_ranges(rows, [*self.partition_by, *self.cluster_by], tasks)
+        return rows.hint("rebalance", *self.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall into, with their values as text."""
@@ -92,7 +101,19 @@ class Layout:
 PLAIN = Layout()
 
 
-def _sorted_into_ranges(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _tasks_for_modest_input(rows: DataFrame) -> int | None:
+    """A task per core if the rows come from one table that they can write in one wave.
+
+    Adaptive execution goes by bytes. It would give a single task all of a small table's
+    thousand partitions, or the whole of a hot one that compresses well.
+    """
+    sizes, cores = source_sizes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if len(sizes) != 1 or sizes[0] > cores * _MAX_TASK_BYTES:
+        return None
+    return min(cores, sizes[0] // _MIN_TASK_BYTES + 1)
+
+
+def _sorted_into_ranges(rows: DataFrame, keys: list[str], tasks: int | None) -> DataFrame:
     """Sort rows into key ranges that meet only at their ends.
 
     A row hash and the number of the input partition follow the keys, so a range may end
@@ -104,9 +125,6 @@ def _sorted_into_ranges(rows: DataFrame, keys: list[str]) -> DataFrame:
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return (
-        rows.withColumn("_spread", F.hash(F.spark_partition_id(), *hashable))
-        .repartitionByRange(*keys, "_spread")
-        .drop("_spread")
-        .sortWithinPartitions(*keys)
-    )
+    spread = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *hashable))
+    ranges = spread.repartitionByRange(*([tasks] if tasks else []), *keys, "_spread")
+    return ranges.drop("_spread").sortWithinPartitions(*keys)

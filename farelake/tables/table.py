@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
@@ -29,8 +28,6 @@ _REPLACES = "farelake.replaces"
 
 # An overwrite replaces the partitions that it writes to, and no others.
 _DYNAMIC_OVERWRITE = ("spark.sql.sources.partitionOverwriteMode", "dynamic")
-# A write to many small partitions costs by the file, so it must not be folded into one task.
-_SMALL_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
 
 
 @dataclass(frozen=True)
@@ -203,11 +200,7 @@ class Table:
                 for column in self._widen(rows.schema)
             ]
         )
-        with ExitStack() as settings:
-            if overwrite:
-                settings.enter_context(temporary_setting(rows.sparkSession, *_DYNAMIC_OVERWRITE))
-            if layout.partition_by and not layout.grouped_input:
-                settings.enter_context(temporary_setting(rows.sparkSession, *_SMALL_TASKS))
+        with temporary_setting(rows.sparkSession, *_DYNAMIC_OVERWRITE):
             layout.arrange(aligned).write.insertInto(self.sql_name, overwrite)
 
     def _widen(self, schema: StructType) -> StructType:

@@ -16,14 +16,16 @@ from farelake.layout.footprint import footprint
 from farelake.layout.measure import run_measured
 from farelake.layout.recluster import recluster
 from farelake.layout.schemes import range_id, store_by_schemes
+from farelake.operators.frames import stack
 from farelake.tables.layout import Layout
 from farelake.tables.table import Table
 from tests.support import raw_trips, rows_of
 
 
 @pytest.fixture
-def many_files(setting):
-    """Makes even a small write produce a file per task."""
+def many_files(setting, monkeypatch):
+    """Makes even a small write behave like a large one, with a file per shuffle partition."""
+    monkeypatch.setattr("farelake.tables.layout._MAX_TASK_BYTES", 0)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
@@ -50,12 +52,28 @@ def test_clustered_files_are_sorted_and_do_not_overlap(spark, warehouse, many_fi
     assert_clustered(table, "k")
 
 
+def test_a_modest_clustered_write_uses_every_core(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(spark.range(500_000).selectExpr("hash(id) % 3 AS k"), Layout(cluster_by=("k",)))
+    assert len(table.read().inputFiles()) == spark.sparkContext.defaultParallelism
+    assert_clustered(table, "k")
+
+
 def test_a_run_of_exact_copies_is_spread_over_files(spark, warehouse, many_files):
     rows = spark.range(0, 9000, 1, 16).selectExpr("if(id % 3 = 0, 7, id) AS k")
     stored = warehouse.table("t").replace(rows, Layout(cluster_by=("k",)))
     assert stored.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < 2000
 
 
+@pytest.mark.parametrize("sources", [1, 2])
+def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse, setting, sources):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    ids = stack(spark.range(500_000, numPartitions=8) for _ in range(sources))
+    rows = ids.selectExpr("xxhash64(id) AS v", "if(id % 100 = 0, 'cold', 'hot') AS part")
+    stored = warehouse.table("t").replace(rows, Layout(("part",)))
+    assert sum("part=hot" in path for path in stored.inputFiles()) > 1
+
+
 def test_five_clustering_columns_are_refused():
     with pytest.raises(ValueError, match="at most 4"):
         Layout(cluster_by=tuple("abcde"))
