@@ -61,6 +61,28 @@ def test_pairing_zones_with_trips_does_not_shuffle_the_trips(spark, data_dir):
     assert all("total_amount" not in node for node in exchanges)
 
 
+@pytest.mark.parametrize(
+    ("tables", "keep_unplaced_pickups"),
+    [
+        ("{t}, {z} p, {z} d WHERE pulocationid = p.locationid AND", False),
+        ("{t} RIGHT JOIN {z} p ON pulocationid = p.locationid JOIN {z} d ON", False),
+        ("{t} LEFT JOIN {z} p ON pulocationid = p.locationid JOIN {z} d ON", True),
+        ("{t} FULL JOIN {z} p ON pulocationid = p.locationid JOIN {z} d ON", True),
+    ],
+)
+def test_labelling_covers_each_way_of_joining_in_sql(spark, zones, tables, keep_unplaced_pickups):
+    ends = [(1, 2), (99, 2), (None, 5), (1, 99)]
+    rows = raw_trips(spark, YELLOW, *[{"pulocationid": a, "dolocationid": b} for a, b in ends])
+    labels = ", ".join(f"concat_ws('', {end}.borough, ' | ', {end}.zone)" for end in "pd")
+    by_hand = spark.sql(
+        f"SELECT {labels} FROM {tables} dolocationid = d.locationid", t=rows, z=zones
+    )
+    labelled = zone_reports.labelled_trips(
+        YELLOW, rows, zones, keep_unplaced_pickups=keep_unplaced_pickups
+    )
+    assert rows_of(labelled, "pickup_loc", "dropoff_loc") == rows_of(by_hand)
+
+
 def test_a_day_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(queries.top_pickup_zones(spark, data_dir))
     assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-10-18T00:00)" in plan

@@ -1,6 +1,8 @@
 import gzip
+import io
 from functools import partial
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -128,3 +130,25 @@ def test_a_copy_that_comes_out_cut_is_tried_again(tmp_path, faults, status, atte
     outcome = Copier(pause_seconds=0, read=read_badly).copy([source], str(tmp_path / "lake"))
     assert (outcome["copy_status"], outcome["attempts"]) == (status, attempts)
     assert len(list((tmp_path / "lake").iterdir())) == (status == "copied")
+
+
+def test_a_download_tries_each_name_and_retries_a_short_answer(tmp_path, monkeypatch):
+    bytes_short = [3, 0]
+
+    def urlopen(url, timeout):
+        if url.endswith(".gz"):
+            raise HTTPError(url, 404, "not found", {}, None)
+        response = io.BytesIO(b"id\n1\n")
+        response.length = bytes_short.pop(0)
+        return response
+
+    monkeypatch.setattr("farelake.sources.transfer.urlopen", urlopen)
+    # The addresses are made up for the test.
+    sources = ["https://files.example/a.csv.gz", "https://files.example/a.csv"]
+    outcome = Copier(pause_seconds=0).copy(sources, str(tmp_path))
+    assert outcome == {
+        "file_name": "a.csv",
+        "copy_status": "copied",
+        "text_bytes": 5,
+        "attempts": 2,
+    }

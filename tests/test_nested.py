@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 
@@ -8,6 +9,7 @@ from farelake.nested.names import snake_case
 from farelake.nested.normalize import DOCUMENT, DocumentType
 from farelake.nested.profile import field_types
 from farelake.nested.rides import BAGS, PASSENGERS, RIDES, booking_times
+from farelake.tables.loads import LOAD_PARTITION
 from farelake.tables.table import Table
 from tests.support import rows_of, run_sql
 
@@ -137,6 +139,39 @@ def test_appends_widen_the_table_and_keep_values_that_change_type(warehouse, del
     assert rows_of(column_growth(things)) == [("batch_no", 2, 1, 2), ("cab_id", 1, 3, 0)]
 
 
+def random_json(chance, depth):
+    """A value made of few keys, some of which normalize alike, and of scalars of every kind."""
+    shape = chance.random() if depth else 1
+    if shape < 0.3:
+        keys = chance.sample(["aB", "a b", "value", ""], chance.randrange(4))
+        return {key: random_json(chance, depth - 1) for key in keys}
+    if shape < 0.45:
+        return [random_json(chance, depth - 1) for _ in range(chance.randrange(3))]
+    return chance.choice([None, True, 7, 2.5, "7", "", "x,y", "false", "2009-06-01 00:00:00"])
+
+
+def scalar_count(value):
+    if isinstance(value, dict | list):
+        return sum(map(scalar_count, value.values() if isinstance(value, dict) else value))
+    return value is not None
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_every_scalar_of_random_documents_is_stored_once(warehouse, deliveries, seed):
+    chance = random.Random(seed)
+    batches = [[{"k": random_json(chance, 2)} for _ in range(size)] for size in (6, 60)]
+    for batch_no, documents in enumerate(batches, 1):
+        load_documents(warehouse, deliveries(*documents, batch_no=batch_no), THINGS, "append")
+
+    stored = 0
+    for name in warehouse.names():
+        for row in warehouse.read(name).drop(LOAD_PARTITION).collect():
+            for column, value in row.asDict().items():
+                if value is not None and not column.startswith("_"):
+                    stored += len(json.loads(f"[{value}]")) if column.endswith("___json") else 1
+    assert stored == scalar_count(batches)
+
+
 def test_replace_empties_child_tables_that_the_new_load_lacks(warehouse, deliveries):
     load_documents(warehouse, deliveries({"tags": ["a"], "n": "text at first"}), THINGS)
     load_documents(warehouse, deliveries({"n": 1}), THINGS)

@@ -1,5 +1,6 @@
 import json
 import os
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -53,6 +54,19 @@ def test_each_monthly_file_is_loaded_once_across_stops(warehouse, tmp_path, prog
     assert set(warehouse.read(GREEN.table).inputFiles()) == set(files)
 
 
+def test_a_running_watcher_picks_up_files_as_they_come(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = watch_monthly_files(str(landing), warehouse, Progress(str(tmp_path / "p"), "1 second"))
+    try:
+        for rows, month in enumerate(["2020-01", "2020-02"], 1):
+            shutil.move(write_month(tmp_path, GREEN, month, 1), landing)
+            query.processAllAvailable()
+            assert warehouse.read(GREEN.table).count() == rows
+    finally:
+        query.stop()
+
+
 def test_the_page_stream_resumes_in_the_middle_of_a_listing(spark, warehouse, tmp_path, stopped_at):
     pages = [[{"Total_Amt": n}] for n in range(1, 7)]
     archive = recorded(spark, {(1, 1): [*pages, []], (2, 1): [pages[0], 500, pages[2]]})
