@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.tables.warehouse import Warehouse
@@ -34,6 +34,12 @@ class Progress:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes a bounded number of new files at a time, and skips none."""
+    # By default a file much older than the newest one seen is ignored; late ones must count.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_queue(
     spark: SparkSession,
     folder: str,
@@ -42,9 +48,7 @@ def read_queue(
     file_format: str = "parquet",
 ) -> DataFrame:
     """The files that appear in a folder, oldest first, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default a file much older than the newest one seen is skipped; late ones must count.
-    return reader.option("maxFileAge", "36500d").load(folder, file_format)
+    return file_stream(spark, files_per_batch).load(folder, file_format, schema)
 
 
 def load_batches(

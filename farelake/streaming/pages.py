@@ -19,9 +19,9 @@ from farelake.functions.macros import schema_text
 from farelake.operators.frames import with_keys_in, without_keys_in
 from farelake.session import materialized, run_together
 from farelake.sources.paging import Pager
-from farelake.streaming.batches import Progress, load_batches
+from farelake.streaming.batches import Progress, file_stream, load_batches
 from farelake.tables.layout import Layout
-from farelake.tables.loads import BY_LOAD, LOAD_PARTITION, as_load, new_load_id, write_load
+from farelake.tables.loads import BY_LOAD, LOAD_PARTITION, new_load_id, write_load
 from farelake.tables.warehouse import Warehouse
 
 QUEUE_SUFFIX = "_page_queue"
@@ -61,7 +61,7 @@ class PageStream:
     def drain(self) -> None:
         """Run the stream from where it stopped until every queued listing has ended."""
         self.warehouse.table(self.name).create(StructType.fromDDL(_RECORD_SCHEMA), BY_LOAD)
-        reader = self.warehouse.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = file_stream(self.warehouse.spark, self.files_per_batch)
         windows = reader.table(self.warehouse.sql_name(self.name + QUEUE_SUFFIX))
         progress = Progress(self.checkpoint, interval="0 seconds")
         query = load_batches(windows, self.warehouse, progress, self._read_windows)
@@ -89,5 +89,4 @@ class PageStream:
 
     def _queue_windows(self, warehouse: Warehouse, windows: DataFrame, load_id: str) -> None:
         layout = Layout(partition_by=(LOAD_PARTITION,), rows_per_file=self.windows_per_file)
-        queue = warehouse.table(self.name + QUEUE_SUFFIX)
-        queue.overwrite_partitions(as_load(windows, load_id), layout)
+        write_load(warehouse.table(self.name + QUEUE_SUFFIX), windows, load_id, layout)

@@ -47,9 +47,9 @@ def as_load(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.withColumn(LOAD_PARTITION, F.lit(load_id))
 
 
-def write_load(table: Table, rows: DataFrame, load_id: str) -> None:
-    """Store `rows` as the load `load_id`, leaving other loads alone."""
-    table.overwrite_partitions(as_load(rows, load_id), BY_LOAD)
+def write_load(table: Table, rows: DataFrame, load_id: str, layout: Layout = BY_LOAD) -> None:
+    """Store `rows` as the load `load_id`, in place of any earlier attempt at it."""
+    table.overwrite_partitions(as_load(rows, load_id), layout, cleared=[(load_id,)])
 
 
 def read_load(table: Table, load_id: str) -> DataFrame:

@@ -100,14 +100,19 @@ class Table:
         """Add rows by column name. The table is created with `layout`, or widened, as needed."""
         self._insert(rows, self._prepare(rows, layout), overwrite=False)
 
-    def overwrite_partitions(self, rows: DataFrame, layout: Layout) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, layout: Layout, *, cleared: Collection[Partition] = ()
+    ) -> None:
         """Replace the partitions that `rows` fall into, which makes a load repeatable.
 
-        `rows` must not be read from this table; use `rewrite` for that.
+        Those in `cleared` lose their old rows even if they get no new ones. `rows` must not be
+        read from the partitions that they replace; use `rewrite` for that.
         """
         stored_layout = self._prepare(rows, layout)
         if not layout.partition_by or stored_layout.partition_by != layout.partition_by:
             raise ValueError(f"{self.sql_name} is not partitioned by {layout.partition_by}")
+        if cleared:
+            self.drop_partitions(self.partitions() & set(cleared))
         self._insert(rows, stored_layout, overwrite=True)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:

@@ -74,6 +74,8 @@ def test_a_repeated_load_replaces_only_itself(warehouse, frame):
         write_load(table, frame("v int", (value,)), load_id)
     assert rows_of(table.read()) == [(1, "01"), (3, "2")]
     assert stored_loads(table) == {"01", "2"}
+    write_load(table, frame("v int"), "2")
+    assert rows_of(table.read()) == [(1, "01")]
 
 
 def test_partitions_of_a_table_laid_out_otherwise_are_not_overwritten(warehouse, frame):
