@@ -9,9 +9,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,6 +36,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folders: ContextVar[list | None] = ContextVar("scope_folders", default=None)
 _claims_lock = threading.Lock()
 _claims: Counter[tuple[SparkSession, str]] = Counter()
 _values_before: dict[tuple[SparkSession, str], str | None] = {}
@@ -63,33 +69,64 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system behind a path, and the path in full as a Hadoop object."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(given)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, resolved as Spark's readers would resolve it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system.makeQualified(hadoop_path).toString()
+    return hadoop_path(spark, path)[1].toString()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(
-        f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    )
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = hadoop_path(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return path.toString()
 
 
 def materialized(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor.
 
-    This cuts lineage as a checkpoint does. Being Parquet, the result can also be read column
-    by column, and its true size decides whether a later join may broadcast it.
+    This cuts lineage as a checkpoint does, so the shuffle files behind it are freed at once.
+    Being Parquet, the result can also be read column by column, and its true size decides
+    whether a later join may broadcast it. It lasts until the enclosing `scratch_scope` ends,
+    or else as long as the application.
+    """
+    return _materialized_in(_scope_folders.get(), frame)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is `materialized` inside a `with` block as soon as the block ends.
+
+    The block is handed a function that materializes a frame so that it outlasts the block.
     """
-    path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    keep = partial(_materialized_in, _scope_folders.get())
+    folders: list[tuple[SparkSession, str]] = []
+    token = _scope_folders.set(folders)
+    try:
+        yield keep
+    finally:
+        _scope_folders.reset(token)
+        for spark, folder in folders:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
+def _materialized_in(scope: list | None, frame: DataFrame) -> DataFrame:
+    spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    if scope is not None:
+        scope.append((spark, folder))
+    with temporary_setting(spark, FREE_SHUFFLE_FILES, "true"):
+        frame.write.parquet(f"{folder}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
@@ -133,7 +170,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     Results come back in order. If a job fails, the others still finish before it is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
