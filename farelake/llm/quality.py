@@ -37,18 +37,18 @@ class QualityRules:
     """The limits that a document must keep.
 
     The base rules ask for `min_words`, of which at most `max_repeat_percent` lie in a repeated
-    3-word window. The distances are Jensen-Shannon distances, from 0 to 1. A text is not held to
-    them below `min_chars_compared` and `min_words_compared`, and above that it is granted
-    `noise_allowance` times the divergence that chance alone gives a sample of its size.
+    3-word window. Of each Jensen-Shannon distance, only the part counts that chance does not
+    explain in a text of that size, and none below `min_chars_compared` or `min_words_compared`.
+    The two parts, added in squares, must not exceed `max_distance`. A text with more than
+    `max_reference_marks` symbols, `!` and `?` per word shapes no reference.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.22
-    max_word_distance: float = 0.25
+    max_distance: float = 0.26
     min_chars_compared: int = 100
     min_words_compared: int = 50
-    noise_allowance: float = 3.0
+    max_reference_marks: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,19 @@ class Reference:
     common_words: tuple[str, ...]
     word_counts: tuple[int, ...]
 
+    def distance_of_strangers(self) -> float:
+        """The word distance of a text without any of the common words."""
+        only_others = np.eye(len(self.word_counts))[-1:]
+        return jensen_shannon_distance(only_others, self.word_counts)[0]
+
 
 def fit_references(
     documents: DataFrame,
     rules: QualityRules = QualityRules(),
-    min_share: float = 0.01,
+    min_share: float = 0.005,
     min_reference_words: int = 1000,
 ) -> dict[str, Reference]:
-    """A reference for each `lang`, counted over every `text` that passes the base rules.
+    """A reference for each `lang`, counted over every `text` that `rules` admit to it.
 
     Common words are those of letters only that make up `min_share` of a language's words, so
     a reference has at most `1 / min_share` of them. Rows with a null language are left out, and
@@ -93,8 +98,8 @@ def judge_quality(
     """The counts and the verdict (`VERDICTS`) for each row of `doc_id`, `text` and `lang`.
 
     A document is compared with the reference nearest to it, so a wrong or null language does it
-    no harm; a reference without common words serves only its own language. Where no reference
-    serves, the distances are null and the base rules decide alone.
+    no harm; but one with too few common words to miss them serves only its own language. Where
+    no reference serves, the distances are null and the base rules decide alone.
 
     A null text has no words and fails. Each row is judged on its own, whole, whether its id is
     null or repeated. Other columns are ignored, and an empty table gives an empty result.
@@ -181,9 +186,11 @@ class _Measures:
         return np.bincount(cells, minlength=len(self.chunk) * bins).reshape(-1, bins)
 
     def sound_rows(self) -> Iterator[tuple[str, np.ndarray]]:
-        """Each language of the chunk, with a mask of its rows that pass the base rules."""
-        for language in set(self.languages[~self.base_failed]):
-            yield language, (self.languages == language) & ~self.base_failed
+        """Each language of the chunk, with a mask of its rows that may shape its reference."""
+        marks = self.class_counts[:, [SYMBOL, EMPHASIS]].sum(axis=1)
+        sound = ~self.base_failed & (marks <= self.rules.max_reference_marks * self.words.counts)
+        for language in set(self.languages[sound]):
+            yield language, (self.languages == language) & sound
 
 
 def _frequent_words(
@@ -239,19 +246,18 @@ def _exact_counts(
     return counts
 
 
-def _too_far(
-    distance: np.ndarray, counts: np.ndarray, limit: float, min_size: int, allowance: float
-) -> np.ndarray:
+def _beyond_chance(distance: np.ndarray, counts: np.ndarray, min_size: int) -> np.ndarray:
+    """A squared distance less what a true sample of the same size is expected to have."""
     sizes = counts.sum(axis=1)
     by_chance = (counts.shape[1] - 1) / (8 * math.log(2) * np.maximum(sizes, 1))
-    return (sizes >= min_size) & (distance**2 > limit**2 + allowance * by_chance)
+    return np.where(sizes >= min_size, np.maximum(distance**2 - by_chance, 0), 0)
 
 
 def _judge(
     chunk: pa.RecordBatch, references: Mapping[str, Reference], rules: QualityRules
 ) -> Columns:
     measures = _Measures(chunk, rules)
-    classes, allowance = measures.class_counts, rules.noise_allowance
+    classes = measures.class_counts
     nearest = np.full(len(chunk), None)
     distances = np.full((2, len(chunk)), np.inf)
     diverges = np.zeros(len(chunk), bool)
@@ -259,12 +265,12 @@ def _judge(
         words = measures.word_counts(reference.common_words)
         by_class = jensen_shannon_distance(classes, reference.class_counts)
         by_word = jensen_shannon_distance(words, reference.word_counts)
-        far = _too_far(
-            by_class, classes, rules.max_char_distance, rules.min_chars_compared, allowance
-        ) | _too_far(by_word, words, rules.max_word_distance, rules.min_words_compared, allowance)
-        serves = bool(reference.common_words) | (measures.languages == language)
+        excess = _beyond_chance(by_class, classes, rules.min_chars_compared)
+        excess += _beyond_chance(by_word, words, rules.min_words_compared)
+        is_telling = reference.distance_of_strangers() > rules.max_distance
+        serves = is_telling | (measures.languages == language)
         nearer = serves & (measures.words.counts > 0) & (by_class + by_word < distances.sum(axis=0))
-        nearest[nearer], diverges[nearer] = language, far[nearer]
+        nearest[nearer], diverges[nearer] = language, excess[nearer] > rules.max_distance**2
         distances[:, nearer] = by_class[nearer], by_word[nearer]
     return {
         "doc_id": chunk["doc_id"],
