@@ -40,7 +40,8 @@ class RelativeParse:
         across each boundary finds all the rest.
         """
         factors = list(self.factors())
-        spans = [(start, end) for start, end in factors if end - start >= min_words]
+        long_factors = ((start, end) for start, end in factors if end - start >= min_words)
+        spans = [factor for factor in long_factors if self._seen_before(factor[0], min_words)]
         for (start, boundary), (_, end) in pairwise(factors):
             if min(boundary - start, end - boundary) < min_words <= end - start:
                 first, last = max(start, boundary - min_words) + 1, end - min_words
