@@ -97,7 +97,8 @@ class _Slot:
         tag, *names = self.ancestors[depth].label.split(" ")
         words = {word for name in names for word in name.split("-")}
         is_header = "header" in (tag, *words) and "h1" not in self.tags
-        return tag == "form" or tag in BOILERPLATE_TAGS or is_header or words & BOILERPLATE_WORDS
+        is_named = not BOILERPLATE_WORDS.isdisjoint(words)
+        return tag == "form" or tag in BOILERPLATE_TAGS or is_header or is_named
 
 
 def article_slots(wrapper: Pattern) -> dict[int, list[int]]:
@@ -141,14 +142,16 @@ def _article(slots: list[_Slot]) -> list[_Slot]:
 
 
 def _framing_elements(slots: list[_Slot]) -> set[Pattern]:
-    """The elements around the headline or `main`, whose names (`has-sidebar`) mark nothing."""
-    return {
-        pattern
-        for slot in slots
-        for landmark in ("h1", "main")
-        if landmark in slot.tags and not slot.is_template and BOILERPLATE_TAGS.isdisjoint(slot.tags)
-        for pattern in slot.ancestors[: slot.tags.index(landmark) + 1]
-    }
+    """The elements around the headline, `main` or the whole page.
+
+    Their names, such as `has-sidebar`, mark nothing, and neither does being a form.
+    """
+    framing = set.intersection(*(set(slot.ancestors) for slot in slots)) if slots[1:] else set()
+    for slot in slots:
+        if not slot.is_template and BOILERPLATE_TAGS.isdisjoint(slot.tags):
+            for landmark in {"h1", "main"}.intersection(slot.tags):
+                framing.update(slot.ancestors[: slot.tags.index(landmark) + 1])
+    return framing
 
 
 def _body(content: Iterable[_Slot]) -> tuple[Pattern, ...]:
