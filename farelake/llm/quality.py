@@ -24,6 +24,8 @@ from farelake.llm.text import Words, mapped_characters, mix, window_hashes
 
 CLASSES = LETTER, CAPITAL, DIGIT, SPACE, PUNCTUATION, EMPHASIS, SYMBOL, OTHER = range(8)
 SYMBOLS = "#*$%&|<>"
+# How often a common word must occur, on average, in the texts that have it.
+MIN_RECURRENCE = 1.25
 
 VERDICTS = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -74,18 +76,24 @@ def fit_references(
     """A reference for each `lang`, counted over every `text` that `rules` admit to it.
 
     Common words are those of letters only that make up `min_share` of a language's words, so
-    a reference has at most `1 / min_share` of them. Rows with a null language are left out, and
-    so are languages with fewer than `min_reference_words`; an empty table gives no reference.
+    a reference has at most `1 / min_share` of them. They must also recur within texts, which
+    keeps out the words of one much-copied text. Rows with a null language are left out, and so
+    are languages with fewer than `min_reference_words`; an empty table gives no reference.
     """
     texts = documents.select(whole_text(), F.col("lang").cast("string").alias("lang"))
     texts = texts.where(F.col("lang").isNotNull())
     candidates = _frequent_words(texts, rules, min_share, min_reference_words)
     references = {}
     for language, counts in _exact_counts(texts, rules, candidates).items():
-        class_counts, word_counts = counts[: len(CLASSES)], counts[len(CLASSES) :]
+        words = candidates[language]
+        class_counts, of_words = counts[: len(CLASSES)], counts[len(CLASSES) :]
+        word_counts, text_counts = of_words[: len(words) + 1], of_words[len(words) + 1 :]
         total = sum(word_counts)
-        found = zip(candidates[language], word_counts[:-1], strict=True)
-        common = {word: count for word, count in found if count >= min_share * total}
+        common = {
+            word: count
+            for word, count, in_texts in zip(words, word_counts, text_counts, strict=False)
+            if count >= max(min_share * total, MIN_RECURRENCE * in_texts)
+        }
         references[language] = Reference(
             tuple(class_counts), tuple(common), (*common.values(), total - sum(common.values()))
         )
@@ -228,14 +236,15 @@ def _frequent_words(
 def _exact_counts(
     texts: DataFrame, rules: QualityRules, words: Mapping[str, list[str]]
 ) -> dict[str, list[int]]:
-    """Per language, the counts of the character classes, of its `words` and of all other words."""
+    """Per language: the class counts, those of its `words` and the rest, and their text counts."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         measures, sums = _Measures(chunk, rules), {}
         for language, rows in measures.sound_rows():
             if language in words:
-                both = np.hstack([measures.class_counts, measures.word_counts(words[language])])
-                sums[language] = both[rows].sum(axis=0)
+                by_word = measures.word_counts(words[language])
+                by_text = np.hstack([measures.class_counts, by_word, by_word > 0])
+                sums[language] = by_text[rows].sum(axis=0)
         return {"lang": list(sums), "counts": list(sums.values())}
 
     partial = map_chunks(texts, count, "lang string, counts array<long>")
