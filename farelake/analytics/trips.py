@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from farelake.feeds import Feed
 from farelake.functions import macros
 from farelake.functions.money import exact_sum
-from farelake.functions.times import day_of, wall_clock
+from farelake.functions.times import day_of
+from farelake.layout.days import in_days
 from farelake.operators.ranking import ascending, descending, first_per_key, number_in_blocks, top_k
 from farelake.session import materialized
 
@@ -21,9 +22,12 @@ DISTANCE_EDGES = (1, 3, 7, 10)
 
 
 def completed_between(feed: Feed, trips: DataFrame, start: date, end: date) -> DataFrame:
-    """The trips picked up on or after `start` and dropped off before `end`."""
-    started = trips.where(F.col(feed.pickup_time) >= wall_clock(start))
-    return started.where(F.col(feed.dropoff_time) < wall_clock(end))
+    """The trips picked up on or after `start` and dropped off before `end`.
+
+    A table kept by the day or month of either time is pruned on that side.
+    """
+    started = in_days(trips, feed.pickup_time, start)
+    return in_days(started, feed.dropoff_time, date.min, end - timedelta(days=1))
 
 
 def distance_bands(trips: DataFrame, edges: Sequence[float] = DISTANCE_EDGES) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions.money import exact_sum
-from farelake.functions.times import within_days
+from farelake.layout.days import in_days
 from farelake.operators.joins import any_not_in, broadcast_if_small, join_role
 from farelake.operators.ranking import ascending, descending, top_k
 
@@ -47,7 +47,7 @@ def top_takings(
     feed: Feed, trips: DataFrame, zones: DataFrame, day: date, above: float, k: int = 10
 ) -> DataFrame:
     """Up to `k` pickup zone labels whose takings on `day` are more than `above`."""
-    takings = _pickups(trips.where(within_days(feed.pickup_time, day, day)))
+    takings = _pickups(in_days(trips, feed.pickup_time, day, day))
     per_label = (
         takings.join(zone_labels(zones, "pickup_loc"), "locationid")
         .groupBy("pickup_loc")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,16 +27,22 @@ def delete_where(table: Table, condition: Column) -> None:
 
 
 def rename_columns(table: Table, new_names: Mapping[str, str]) -> None:
-    """Rename stored columns, keeping the layout. Names that the table lacks are ignored.
+    """Rename stored columns, keeping their order and the layout, also for later appends.
 
-    Parquet binds columns by name, so the table is rewritten; a stop leaves the old one whole.
+    A derived column that is named after its source, such as the day of a time, follows it. An
+    unknown column or a name clash is refused. Parquet binds columns by name, so the table is
+    rewritten; a stop leaves the old one whole.
     """
-    layout = table.recover().layout()
-    if new_names.keys().isdisjoint(table.read().columns):
-        return
-    renamed = replace(
-        layout,
-        partition_by=tuple(new_names.get(name, name) for name in layout.partition_by),
-        cluster_by=tuple(new_names.get(name, name) for name in layout.cluster_by),
-    )
-    table.replace(table.read().withColumnsRenamed(dict(new_names)), renamed)
+    layout, rows = table.recover().layout(), table.read()
+    if unknown := new_names.keys() - rows.columns:
+        raise ValueError(f"{table.sql_name} has no columns named {sorted(unknown)}")
+    followers = {
+        name: new_names[source] + name.removeprefix(source)
+        for name, _, (source, *_) in layout.derived
+        if source in new_names and name.startswith(f"{source}_")
+    }
+    new_names = {**followers, **new_names}
+    names = [new_names.get(name, name) for name in rows.columns]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the new names would clash: {names}")
+    table.replace(rows.toDF(*names), layout.renamed(new_names))

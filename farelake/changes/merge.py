@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from farelake.operators.frames import stack, with_keys_in, without_keys_in
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranking import first_per_key
-from farelake.session import run_together
-from farelake.tables.layout import PLAIN, Layout
-from farelake.tables.loads import BY_LOAD, as_load, set_aside
+from farelake.session import materialized, run_together, scratch_scope
+from farelake.tables.layout import PLAIN, Derived, Layout
+from farelake.tables.loads import LOAD_PARTITION, as_load, set_aside
 from farelake.tables.table import Table
 
 EARLIER_LOADS = "earlier"
+KEY_BUCKET = "key___bucket"
+BUCKETS = 16
 
 
 def upsert(
@@ -33,29 +35,37 @@ def upsert(
     Keys must not be null. Of several rows with one key, the first in `order` wins. With
     `batch_wins` off the stored row competes too, so a late update cannot undo a newer one.
     Only the partitions that gain or lose a row are rewritten, including the one that a key
-    moves out of. Merging a batch again changes nothing. `layout` is for a new table.
+    moves out of, and only the stored rows that the batch matches are ranked. Merging a batch
+    again changes nothing. `layout` is for a new table.
     """
     source = F.desc("_in_batch")
     preference = [source, *order] if batch_wins else [*order, source]
-    offered = batch.withColumn("_in_batch", F.lit(True))
-
-    def winners(*stored: DataFrame) -> DataFrame:
-        rivals = [rows.withColumn("_in_batch", F.lit(False)) for rows in stored]
-        return first_per_key(stack([offered, *rivals]), keys, preference).drop("_in_batch")
-
     if not table.recover().exists():
-        table.replace(winners(), layout)
-        return
-    layout, stored = table.layout(), table.read()
-    if not layout.partition_by:
-        table.replace(winners(stored), layout)
+        firsts = first_per_key(batch.withColumn("_in_batch", F.lit(True)), keys, preference)
+        table.replace(firsts.drop("_in_batch"), layout)
         return
 
-    reached = [batch]
-    if not set(layout.partition_by) <= set(keys):
-        reached.append(with_keys_in(stored, batch.select(*keys).distinct(), keys))
-    touched = layout.partitions_of(stack(reached))
-    table.rewrite(winners(stored.where(layout.selects(touched))), touched)
+    layout, stored = table.layout(), table.read()
+    with scratch_scope():
+        offered = layout.completed(batch).withColumn("_in_batch", F.lit(True))
+        offered = materialized(first_per_key(offered, keys, preference))
+        lookup = broadcast_if_small(offered)
+
+        def merged(rows: DataFrame) -> DataFrame:
+            winners = offered
+            if not batch_wins:
+                rivals = with_keys_in(rows, lookup, keys).withColumn("_in_batch", F.lit(False))
+                winners = first_per_key(stack([offered, rivals]), keys, preference)
+            return stack([without_keys_in(rows, lookup, keys), winners.drop("_in_batch")])
+
+        if not layout.partition_by:
+            table.replace(merged(stored), layout)
+            return
+        reached = [offered]
+        if not set(layout.partition_by) <= set(keys):
+            reached.append(with_keys_in(stored, lookup, keys))
+        touched = layout.partitions_of(stack(reached))
+        table.exchange(merged(stored.where(layout.selects(touched))), touched)
 
 
 def merge_batch(
@@ -80,18 +90,33 @@ def merge_batch(
     )
 
 
-def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, load_id: str) -> None:
+def replace_groups(
+    table: Table, rows: DataFrame, groups: DataFrame, load_id: str, buckets: int = BUCKETS
+) -> None:
     """Put the load `rows` in place of all stored rows of the given groups, in one step.
 
-    `groups` has the key columns and lists each group once; it may name groups without new
-    rows, which empties them. The old content stays readable until the new one is complete.
-    What remains of it shares one partition, so that files do not multiply from load to load.
+    `groups` has the key columns; it may name groups without new rows, which empties them. The
+    table is kept by load and by a hash bucket of the key, of which a new table gets `buckets`.
+    Only the keys of the groups' buckets are read, and only partitions that hold one of the groups
+    are rewritten. What remains of those is pooled, so that files do not multiply.
     """
-    content = [as_load(rows, load_id)]
-    if table.recover().exists():
-        others = without_keys_in(table.read(), broadcast_if_small(groups), groups.columns)
-        content.insert(0, as_load(others, EARLIER_LOADS))
-    table.replace(stack(content), BY_LOAD)
+    keys = groups.columns
+    groups = broadcast_if_small(groups)
+    layout = table.layout() if table.recover().exists() else None
+
+    def content(*stored: DataFrame) -> DataFrame:
+        others = [as_load(without_keys_in(part, groups, keys), EARLIER_LOADS) for part in stored]
+        return stack([*others, as_load(rows, load_id)])
+
+    if not layout or KEY_BUCKET not in layout.partition_by:
+        bucket = Derived(KEY_BUCKET, f"pmod(hash({{}}), {buckets})", tuple(keys))
+        by_bucket = Layout((LOAD_PARTITION, KEY_BUCKET), derived=(bucket,))
+        table.replace(content(table.read()) if layout else content(), by_bucket)
+        return
+    reached = [bucket for _, bucket in layout.partitions_of(as_load(groups, load_id))]
+    nearby = table.read().where(F.col(KEY_BUCKET).isin(reached))
+    touched = layout.partitions_of(with_keys_in(nearby, groups, keys))
+    table.exchange(content(nearby.where(layout.selects(touched))), touched)
 
 
 class InsertReport(NamedTuple):

@@ -50,6 +50,11 @@ def literal(value: str | int | None) -> str:
     return str(value)
 
 
+def assignments(values: Mapping[str, str]) -> str:
+    """Options or properties as a table definition lists them."""
+    return ", ".join(f"{literal(key)} = {literal(value)}" for key, value in values.items())
+
+
 def schema_text(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema in SQL."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

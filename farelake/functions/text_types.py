@@ -7,6 +7,7 @@ must tell good input from bad needs the strict forms below.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ BOOLEAN_TEXT = r"\A(?i:true|false)\z"
 TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "timestamp": 8}
 WHOLE_NUMBER_BITS = TYPE_BITS["bigint"] | TYPE_BITS["double"]
 
-_PATTERNS = {
+TEXT_FORMS = {
     "boolean": BOOLEAN_TEXT,
     "bigint": INTEGER_TEXT,
     "double": NUMBER_TEXT,
@@ -34,7 +35,16 @@ def parse_text(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return text
     spelled = F.concat(text, F.lit("Z")) if data_type == "timestamp" else text
-    return F.when(text.rlike(_PATTERNS[data_type]), spelled.try_cast(data_type))
+    return F.when(text.rlike(TEXT_FORMS[data_type]), spelled.try_cast(data_type))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A setting, or its text, as a literal of `data_type`. A time without a zone is in UTC."""
+    text = str(value)
+    if data_type == "timestamp":
+        moment = datetime.fromisoformat(text)
+        text = (moment if moment.tzinfo else moment.replace(tzinfo=UTC)).isoformat()
+    return F.lit(text).cast(data_type)
 
 
 def types_fitting_text(text: Column) -> Column:

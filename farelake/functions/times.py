@@ -6,8 +6,6 @@ times that fall in a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from calendar import monthrange
-from collections.abc import Iterable
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -42,21 +40,8 @@ def period_id(column: str, unit: str) -> Column:
     return F.translate(period_text(column, unit), "- ", "")
 
 
-def within_days(column: str, first: date, last: date) -> Column:
-    """Whether a time falls on a day from `first` to `last`, both whole.
-
-    It is written as a range on the bare column so that it reaches the file scan.
-    """
+def within_days(column: str, first: date, last: date | None = None) -> Column:
+    """Whether a time falls on a day from `first` to `last`, both whole, or on from `first`."""
+    if last is None:
+        return F.col(column) >= wall_clock(first)
     return F.col(column).between(wall_clock(first), wall_clock(datetime.combine(last, time.max)))
-
-
-def within_months(column: str, months: Iterable[date | None]) -> Column:
-    """Whether a time falls in one of the months, given by first day; None stands for null times."""
-    selected = F.lit(False)
-    for month in months:
-        if month is None:
-            selected |= F.isnull(column)
-        else:
-            last_day = month.replace(day=monthrange(month.year, month.month)[1])
-            selected |= within_days(column, month, last_day)
-    return selected

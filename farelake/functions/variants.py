@@ -91,6 +91,16 @@ class JsonValue:
         """Whether it is an object or a list that is not empty."""
         return ~self.is_scalar & ~self.text.isin("[]", "{}")
 
+    @property
+    def is_rounded_as_double(self) -> Column:
+        """Whether it spells a number with digits that a double would lose; up to 15 never are."""
+
+        def digits(text: Column) -> Column:
+            return F.regexp_replace(F.regexp_replace(text, "[-.]|[eE].*", ""), "^0+|0+$", "")
+
+        as_double = self.text.try_cast("double").cast("string")
+        return F.when(F.length(self.text) > 15, digits(self.text) != digits(as_double))
+
     def typed(self, data_type: str) -> Column:
         """The value as `data_type` if its JSON kind matches, else null.
 

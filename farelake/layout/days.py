@@ -1,15 +1,15 @@
-"""Tables partitioned by the calendar day of a time column."""
+"""Tables partitioned by the calendar day or month of a time column."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import day_of, period_id, within_days
-from farelake.tables.layout import Layout
+from farelake.functions.times import period_id, within_days
+from farelake.tables.layout import Derived, Layout
 from farelake.tables.table import Table
 
 
@@ -18,24 +18,44 @@ def day_column(time_column: str) -> str:
     return f"{time_column}_day"
 
 
+def month_column(time_column: str) -> str:
+    """The partition column that holds the first day of the month of `time_column`."""
+    return f"{time_column}_month"
+
+
+def by_day(time_column: str, cluster_by: Sequence[str] = ()) -> Layout:
+    """One partition per day, and one for null times."""
+    day = Derived(day_column(time_column), "date({})", (time_column,))
+    return Layout((day.name,), tuple(cluster_by), derived=(day,))
+
+
+def by_month(time_column: str, cluster_by: Sequence[str] = ()) -> Layout:
+    """One partition per month, and one for null times."""
+    month = Derived(month_column(time_column), "trunc(date({}), 'month')", (time_column,))
+    return Layout((month.name,), tuple(cluster_by), derived=(month,))
+
+
 def store_by_day(
     table: Table, rows: DataFrame, time_column: str, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace a table with one partition per day, and one for null times, and return it."""
-    day = day_column(time_column)
-    layout = Layout(partition_by=(day,), cluster_by=tuple(cluster_by))
-    return table.replace(rows.withColumn(day, day_of(time_column)), layout)
+    """Replace a table with one that is laid out `by_day`, and return it."""
+    return table.replace(rows, by_day(time_column, cluster_by))
 
 
-def in_days(rows: DataFrame, time_column: str, first: date, last: date) -> DataFrame:
-    """The rows whose time falls on the days `first` to `last`, whatever the table's layout.
+def in_days(rows: DataFrame, time_column: str, first: date, last: date | None = None) -> DataFrame:
+    """The rows whose time falls on the days from `first` to any `last`, whatever the layout.
 
-    Spark prunes partitions only by a filter on the partition column itself, so that is used
-    where the table has one. The time column then need not be read at all.
+    Spark skips nothing by a filter on a wall-clock time, so the filter is put on the day or month
+    column where the table has one. With a day column the time need not be read at all.
     """
-    day = day_column(time_column)
-    if day in rows.columns:
-        return rows.where(F.col(day).between(first, last))
+
+    def in_range(column: str, lowest: date) -> Column:
+        return F.col(column).between(lowest, last) if last else F.col(column) >= lowest
+
+    if day_column(time_column) in rows.columns:
+        return rows.where(in_range(day_column(time_column), first))
+    if month_column(time_column) in rows.columns:
+        rows = rows.where(in_range(month_column(time_column), first.replace(day=1)))
     return rows.where(within_days(time_column, first, last))
 
 

@@ -1,80 +1,50 @@
-"""Measuring what queries really read, from the task metrics in Spark's event log."""
+"""What a query has to take from storage, by the footers of the Parquet files that it opens."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Collection, Iterator, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.session import scratch_folder, temporary_setting
+from farelake.sources.files import locate
 
-_QUERY_NO = "farelake_query_no"
+_MEASURES = ("files_read", "rows_read", "bytes_read")
 
-# Vectored reads happen on other threads than the task's, where its metrics miss them.
-_COUNTED_READS = ("parquet.hadoop.vectored.io.enabled", "false")
 
-_EVENT_SCHEMA = f"""
-    `Stage Info` struct<`Stage ID`: int>,
-    Properties struct<{_QUERY_NO}: string>,
-    `Stage ID` int,
-    `Task Metrics` struct<`Input Metrics`: struct<`Bytes Read`: bigint, `Records Read`: bigint>>"""
+def needed_reads(
+    scan: DataFrame, columns: Collection[str], equal_to: Mapping[str, int] | None = None
+) -> DataFrame:
+    """One row with the `files_read`, `rows_read` and `bytes_read` for `columns` of a table scan.
 
-
-class Measurement(NamedTuple):
-    """A query's result, with what its tasks took from storage to get it.
-
-    Skipped partitions, columns, row groups and pages do not count; file footers do.
+    `scan` may be filtered on partition columns. A row group is skipped if its statistics rule out
+    a value in `equal_to`; of the others, the compressed column chunks count, as does each footer.
     """
 
-    result: list[Row]
-    bytes_read: int = 0
-    rows_read: int = 0
-
-
-def run_measured(queries: Sequence[DataFrame]) -> list[Measurement]:
-    """Run queries with small results one by one. Other jobs of the session are not counted."""
-    spark, results = queries[0].sparkSession, []
-    with temporary_setting(spark, *_COUNTED_READS), _event_log(spark) as log:
-        try:
-            for query_no, query in enumerate(queries):
-                spark.sparkContext.setLocalProperty(_QUERY_NO, str(query_no))
-                results.append(query.collect())
-        finally:
-            spark.sparkContext.setLocalProperty(_QUERY_NO, None)
-
-    events = spark.read.json(log, _EVENT_SCHEMA)
-    stages = events.selectExpr(
-        "`Stage Info`.`Stage ID`", f"int(Properties.{_QUERY_NO}) AS query_no"
-    )
-    tasks = events.select("Stage ID", "`Task Metrics`.`Input Metrics`.*")
-    totals = tasks.join(stages.dropna(), "Stage ID").groupBy("query_no")
-    reads = dict(totals.agg(F.struct(F.sum("Bytes Read"), F.sum("Records Read"))).collect())
-    return [Measurement(rows, *reads.get(query_no, ())) for query_no, rows in enumerate(results)]
-
-
-@contextmanager
-def _event_log(spark: SparkSession) -> Iterator[str]:
-    """Have Spark log the events of a `with` block to a scratch folder.
-
-    The usual setting for this only takes effect when a session starts, so the logger is
-    attached by hand.
-    """
-    folder, jvm, context = scratch_folder(spark), spark._jvm, spark._jsc.sc()
-    settings = context.getConf()
-    for feature in ("compress", "rolling.enabled"):
-        settings.set(f"spark.eventLog.{feature}", "false")
-    uri = jvm.org.apache.hadoop.fs.Path(folder).toUri()
-    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), uri, settings, context.hadoopConfiguration()
-    )
-    logger.start()
-    context.addSparkListener(logger)
-    try:
-        yield folder
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(logger)
-        logger.stop()
+    def may_match(chunk: pq.ColumnChunkMetaData) -> bool:
+        value, known = (equal_to or {}).get(chunk.path_in_schema), chunk.statistics
+        if value is None or known is None:
+            return True
+        return known.min <= value <= known.max if known.has_min_max else known.num_values > 0
+
+    def measure(path: str) -> dict[str, int]:
+        file_system, inner_path = locate(unquote(path))
+        footer = pq.read_metadata(inner_path, filesystem=file_system)
+        rows, size = 0, footer.serialized_size
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            chunks = list(map(group.column, range(group.num_columns)))
+            if all(map(may_match, chunks)):
+                rows += group.num_rows
+                size += sum(c.total_compressed_size for c in chunks if c.path_in_schema in columns)
+        return dict(zip(_MEASURES, (1, rows, size), strict=True))
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(measure, batch["file_path"].to_pylist())))
+
+    files = scan.select("_metadata.file_path").distinct()
+    measured = files.mapInArrow(measure_all, ", ".join(f"{name} bigint" for name in _MEASURES))
+    return measured.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MEASURES])

@@ -15,11 +15,11 @@ from farelake.functions.times import day_of, period_id, period_text
 from farelake.layout.advice import advise_layout
 from farelake.layout.days import day_column, in_days, partition_sizes, store_by_day
 from farelake.layout.footprint import VALUE_BYTES, footprint
-from farelake.layout.measure import run_measured
+from farelake.layout.measure import needed_reads
 from farelake.layout.recluster import recluster
 from farelake.layout.schemes import range_id, store_by_schemes
 from farelake.operators.frames import stack_tagged
-from farelake.session import literal_frame, run_together
+from farelake.session import run_together
 from farelake.sources.datasets import read_table, successive_loads
 from farelake.tables.layout import PLAIN, Layout
 from farelake.tables.warehouse import Warehouse
@@ -27,6 +27,7 @@ from farelake.tables.warehouse import Warehouse
 PICKUP, DROPOFF = YELLOW.pickup_time, YELLOW.dropoff_time
 
 JUNE_2019 = (date(2019, 6, 1), date(2019, 6, 30))
+JUNE_2020 = (date(2020, 6, 1), date(2020, 6, 30))
 JUNE_2019_TO_2020 = (date(2019, 6, 1), date(2020, 12, 31))
 JANUARY_2024 = (date(2024, 1, 1), date(2024, 1, 31))
 EARLY_MARCH_2024 = (date(2024, 3, 1), date(2024, 3, 15))
@@ -141,7 +142,7 @@ def layout_advice(spark: SparkSession, data_dir: str, planned_growth: int = 10_0
 
 
 def compare_layout_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a date query and a vendor query on four layouts, and report what each really read.
+    """Run two date queries and a vendor query on four layouts, and report what each must read.
 
     `logical_bytes` prices the rows read at the two columns that the queries name.
     """
@@ -152,23 +153,27 @@ def compare_layout_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         "partitioned_clustered": Layout((day,), ("vendorid",)),
         "clustered": Layout(cluster_by=("vendorid", PICKUP)),
     }
-    counts = {}
-    for name, copy in _store_copies(_yellow(spark, data_dir), PICKUP, layouts).items():
-        requests = {
-            "vendors_in_month": in_days(copy, PICKUP, *JUNE_2019),
-            "one_vendor_in_range": in_days(copy, PICKUP, *JUNE_2019_TO_2020).where("vendorid = 1"),
-        }
-        for request, trips in requests.items():
-            counts[name, request] = trips.agg(F.count("*"), F.count_distinct("vendorid"))
-    measured = [
-        (*case, *run.result[0], run.bytes_read, run.rows_read, run.rows_read * 2 * VALUE_BYTES)
-        for case, run in zip(counts, run_measured(list(counts.values())), strict=True)
-    ]
-    schema = (
-        "layout string, request string, trips bigint, vendors bigint, "
-        "bytes_read bigint, rows_read bigint, logical_bytes bigint"
-    )
-    return literal_frame(spark, measured, schema)
+    requests = {
+        "vendors_in_month": (JUNE_2019, {}),
+        "vendors_in_quiet_month": (JUNE_2020, {}),
+        "one_vendor_in_range": (JUNE_2019_TO_2020, {"vendorid": 1}),
+    }
+
+    def measure(copy: DataFrame, days: tuple[date, date], equal_to: dict[str, int]) -> DataFrame:
+        trips = in_days(copy, PICKUP, *days)
+        scan, times = (trips, []) if day in copy.columns else (copy, [PICKUP])
+        for name, value in equal_to.items():
+            trips = trips.where(F.col(name) == value)
+        answer = trips.selectExpr("struct(count(*) AS trips, count(DISTINCT vendorid) AS vendors)")
+        reads = needed_reads(scan, ["vendorid", *times], equal_to)
+        return reads.withColumn("answer", answer.scalar()).select("answer.*", *reads.columns)
+
+    reports = {
+        name: stack_tagged({key: measure(copy, *how) for key, how in requests.items()}, "request")
+        for name, copy in _store_copies(_yellow(spark, data_dir), PICKUP, layouts).items()
+    }
+    logical_bytes = F.col("rows_read") * 2 * VALUE_BYTES
+    return stack_tagged(reports, "layout").withColumn("logical_bytes", logical_bytes)
 
 
 def _yellow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,35 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.session import materialized
+from farelake.functions.macros import quoted, schema_text
+from farelake.session import literal_frame
 from farelake.tables.table import Table
 
-# Spark names a file 'part-<task>-<id of the write>', followed by a counter and the format.
-_WRITE_ID = r"^part-[0-9]+-([0-9a-f-]{36})"
-
 
 def recluster(table: Table) -> DataFrame:
     """Sort anew exactly those partitions that more than one write has reached.
 
     Every write is sorted in itself, so such partitions are the ones whose files may overlap.
-    They are found from file names, without reading a column. Returns each partition with its
+    The catalog knows them, so nothing else is read. Returns each partition with its
     `load_count` beforehand and whether it was `rewritten`. A second run finds nothing to do.
     """
     layout = table.recover().layout()
     if not layout.cluster_by:
         raise ValueError(f"{table.sql_name} is not clustered")
     rows = table.read()
-    files = rows.select(*layout.partition_by, "_metadata.file_name").distinct()
-    writes = F.count_distinct(F.regexp_extract("file_name", _WRITE_ID, 1)).cast("int")
-    report = materialized(
-        files.groupBy(*layout.partition_by).agg(
-            writes.alias("load_count"), (writes > 1).alias("rewritten")
-        )
-    )
-    disturbed = report.where("rewritten")
+    loads = {partition: len(writes) for partition, writes in table.writes_by_partition().items()}
+    disturbed = [partition for partition, count in loads.items() if count > 1]
     if layout.partition_by:
-        partitions = layout.partitions_of(disturbed)
-        table.rewrite(rows.where(layout.selects(partitions)), partitions)
-    elif not disturbed.isEmpty():
+        table.rewrite(rows.where(layout.selects(disturbed)), disturbed)
+    elif disturbed:
         table.replace(rows, layout)
-    return report
+
+    schema = schema_text(dict.fromkeys(layout.partition_by, "string") | {"load_count": "int"})
+    report = literal_frame(table.spark, [(*values, n) for values, n in loads.items()], schema)
+    typed = [F.col(quoted(name)).cast(rows.schema[name].dataType) for name in layout.partition_by]
+    return report.select(*typed, "load_count", (F.col("load_count") > 1).alias("rewritten"))

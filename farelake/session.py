@@ -38,10 +38,22 @@ SESSION_SETTINGS = {
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_scope_folders: ContextVar[list | None] = ContextVar("scope_folders", default=None)
-_claims_lock = threading.Lock()
-_claims: Counter[tuple[SparkSession, str]] = Counter()
-_values_before: dict[tuple[SparkSession, str], str | None] = {}
+
+class _Bookkeeping:
+    """The open scratch scopes and changed settings of this process."""
+
+    def __init__(self) -> None:
+        self.scope_folders: ContextVar[list | None] = ContextVar("scope_folders", default=None)
+        self.lock = threading.Lock()
+        self.claims: Counter[tuple[SparkSession, str]] = Counter()
+        self.values_before: dict[tuple[SparkSession, str], str | None] = {}
+
+    def __reduce__(self) -> tuple:
+        """Code that travels to an executor takes none of it along."""
+        return _Bookkeeping, ()
+
+
+_books = _Bookkeeping()
 
 
 def open_session(
@@ -97,7 +109,7 @@ def materialized(frame: DataFrame) -> DataFrame:
     whether a later join may broadcast it. It lasts until the enclosing `scratch_scope` ends,
     or else as long as the application.
     """
-    return _materialized_in(_scope_folders.get(), frame)
+    return _materialized_in(_books.scope_folders.get(), frame)
 
 
 @contextmanager
@@ -106,13 +118,13 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The block is handed a function that materializes a frame so that it outlasts the block.
     """
-    keep = partial(_materialized_in, _scope_folders.get())
+    keep = partial(_materialized_in, _books.scope_folders.get())
     folders: list[tuple[SparkSession, str]] = []
-    token = _scope_folders.set(folders)
+    token = _books.scope_folders.set(folders)
     try:
         yield keep
     finally:
-        _scope_folders.reset(token)
+        _books.scope_folders.reset(token)
         for spark, folder in folders:
             file_system, path = hadoop_path(spark, folder)
             file_system.cancelDeleteOnExit(path)
@@ -146,19 +158,19 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
     Threads may hold the same change at once; the last one to leave restores the old value.
     """
     claim = (spark, key)
-    with _claims_lock:
-        if not _claims[claim]:
-            _values_before[claim] = spark.conf.get(key, None)
-        _claims[claim] += 1
+    with _books.lock:
+        if not _books.claims[claim]:
+            _books.values_before[claim] = spark.conf.get(key, None)
+        _books.claims[claim] += 1
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        with _claims_lock:
-            _claims[claim] -= 1
-            if not _claims[claim]:
-                del _claims[claim]
-                if (before := _values_before.pop(claim)) is None:
+        with _books.lock:
+            _books.claims[claim] -= 1
+            if not _books.claims[claim]:
+                del _books.claims[claim]
+                if (before := _books.values_before.pop(claim)) is None:
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, before)

@@ -4,40 +4,51 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from farelake.functions.macros import quoted
+from farelake.functions.macros import literal, quoted
 from farelake.operators.frames import source_sizes
 
 MAX_CLUSTER_COLUMNS = 4
 
-# The most partitions that one change may touch; their names are held in memory.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 _MIN_TASK_BYTES = 8 << 10
 _MAX_TASK_BYTES = 64 << 20
 
 Partition = tuple[str | None, ...]
 
 
+class Derived(NamedTuple):
+    """A column that every write computes: `formula` is SQL with `{}` for the `sources`."""
+
+    name: str
+    formula: str
+    sources: tuple[str, ...]
+
+    def value(self) -> Column:
+        return F.expr(self.formula.format(", ".join(map(quoted, self.sources))))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Partition columns, which make folders, and clustering columns, which order the files.
 
     `grouped_input` says that rows already arrive grouped by partition, as when each source
     file or load is its own partition, so that writing them needs no shuffle. `rows_per_file`
-    bounds the size of a file; 0 leaves it to the size of the task.
+    bounds the size of a file; 0 leaves it to the size of the task. Columns in `derived`, such
+    as the day of a time, need not be supplied by those who write to the table.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     grouped_input: bool = False
     rows_per_file: int = 0
+    derived: tuple[Derived, ...] = ()
 
     def __post_init__(self) -> None:
         if len(self.cluster_by) > MAX_CLUSTER_COLUMNS:
@@ -50,12 +61,30 @@ class Layout:
     def from_json(cls, text: str) -> Layout:
         """Read back what `to_json` gave."""
         values = json.loads(text)
+        values["derived"] = [Derived(n, f, tuple(s)) for n, f, s in values.get("derived", ())]
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
 
     def to_json(self) -> str:
         """The layout as text, to be kept among a table's properties."""
         return json.dumps(asdict(self))
 
+    def renamed(self, new_names: Mapping[str, str]) -> Layout:
+        """The same layout for a table in which some columns have new names."""
+
+        def rename(*names: str) -> tuple[str, ...]:
+            return tuple(new_names.get(name, name) for name in names)
+
+        return replace(
+            self,
+            partition_by=rename(*self.partition_by),
+            cluster_by=rename(*self.cluster_by),
+            derived=tuple(Derived(*rename(n), f, rename(*s)) for n, f, s in self.derived),
+        )
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the derived columns."""
+        return rows.withColumns({d.name: d.value() for d in self.derived}) if self.derived else rows
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows for writing: few files per partition, yet no task with a hot key.
 
@@ -71,31 +100,31 @@ class Layout:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall into, with their values as text."""
-        values = rows.select(*[F.col(name).cast("string") for name in self.partition_by])
-        found = values.distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-        if len(found) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError(
-                f"over {MAX_TOUCHED_PARTITIONS} partitions by {self.partition_by}; "
-                "cluster by these columns instead"
-            )
-        return {tuple(row) for row in found}
+        values = [F.col(quoted(name)).cast("string") for name in self.partition_by]
+        found = self.completed(rows).select(*values).distinct().collect()
+        return {tuple(value or None for value in row) for row in found}
 
-    def selects(self, partitions: Iterable[Partition]) -> Column:
-        """A filter that prunes a scan to the given partitions."""
-        *outer_columns, inner_column = map(F.col, self.partition_by)
+    def selection(self, partitions: Iterable[Partition]) -> str:
+        """A SQL condition, never null, that prunes a scan to the given partitions."""
         inner_values = defaultdict(list)
         for *outer, inner in partitions:
             inner_values[tuple(outer)].append(inner)
 
-        selected = F.lit(False)
-        for outer, values in inner_values.items():
-            match = inner_column.isin([value for value in values if value is not None])
-            if None in values:
-                match |= inner_column.isNull()
-            for column, value in zip(outer_columns, outer, strict=True):
-                match &= column.eqNullSafe(value)
-            selected |= match
-        return selected
+        def one_of(name: str, values: list[str | None]) -> str:
+            filled = ", ".join(literal(value) for value in values if value is not None)
+            tests = [f"{name} IS NOT NULL AND {name} IN ({filled})"] if filled else []
+            return f"({' OR '.join(tests + [f'{name} IS NULL'] * (None in values))})"
+
+        names = list(map(quoted, self.partition_by))
+        matches = [
+            " AND ".join(map(one_of, names, [*([value] for value in outer), values]))
+            for outer, values in inner_values.items()
+        ]
+        return " OR ".join(matches) or "false"
+
+    def selects(self, partitions: Iterable[Partition]) -> Column:
+        """`selection` as a column."""
+        return F.expr(self.selection(partitions))
 
 
 PLAIN = Layout()

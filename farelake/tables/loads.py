@@ -1,7 +1,6 @@
 """Tables that keep each load in its own partition.
 
-The catalog learns of a partition only after all of its files are written, so a load appears
-whole or not at all. Writing a load again replaces it, so a retry never doubles rows.
+Writing a load again replaces it, so a retry never doubles rows.
 """
 
 from __future__ import annotations
@@ -47,9 +46,9 @@ def as_load(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.withColumn(LOAD_PARTITION, F.lit(load_id))
 
 
-def write_load(table: Table, rows: DataFrame, load_id: str, layout: Layout = BY_LOAD) -> None:
+def write_load(table: Table, rows: DataFrame, load_id: str) -> None:
     """Store `rows` as the load `load_id`, in place of any earlier attempt at it."""
-    table.overwrite_partitions(as_load(rows, load_id), layout, cleared=[(load_id,)])
+    table.replace_where(as_load(rows, load_id), BY_LOAD, [load_id])
 
 
 def read_load(table: Table, load_id: str) -> DataFrame:
@@ -59,7 +58,7 @@ def read_load(table: Table, load_id: str) -> DataFrame:
 
 def stored_loads(table: Table) -> set[str]:
     """The ids of the loads that left rows in a table."""
-    return {load_id for (load_id,) in table.partitions()} if table.exists() else set()
+    return {partition[0] for partition in table.partitions()}
 
 
 def rejects_of(table: Table) -> Table:

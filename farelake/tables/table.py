@@ -1,238 +1,208 @@
-"""Writing catalog tables so that a job can stop at any point and be run again.
+"""Tables in which every change shows whole or not at all, wherever its job may stop.
 
-File-based tables have no transactions. Any change that would overwrite its own input is
-therefore written in full to a side table first, marked complete, and only then published.
-A stop before the mark leaves the table as it was; after it, the next writer finishes the
-job. Every step is an ordinary Spark SQL command, and a table has one writer at a time.
+The table's name is a view. Its rows lie in an ordinary table `<name>___v<n>`, under one partition
+per write. A change writes its rows once, in their final layout, where the view does not look yet;
+a single `ALTER VIEW` then shows them and hides what they replace; and only after that is the
+hidden part dropped. Every step is a Spark SQL command, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
-from urllib.parse import quote, unquote
+import re
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from farelake.functions.macros import column_list, literal, quoted
-from farelake.session import temporary_setting
+from farelake.functions.macros import quoted
+from farelake.tables.files import FileTable, Named
 from farelake.tables.layout import PLAIN, Layout, Partition
 
-NEXT_SUFFIX = "___next"
+WRITE_NO = "write___no"
+STORE_NAME = re.compile(r".*___v[0-9]+")
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LAYOUT = "farelake.layout"
-_REPLACES = "farelake.replaces"
+_VIEW = re.compile(rf"___v([0-9]+)` WHERE ({WRITE_NO} <= ([0-9]+).*)", re.DOTALL)
 
-# An overwrite replaces the partitions that it writes to, and no others.
-_DYNAMIC_OVERWRITE = ("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
+class _Shown(NamedTuple):
+    """What the name stands for now. Version 0 is a table that someone made by hand."""
 
-@dataclass(frozen=True)
-class Table:
-    """A managed table in Spark's catalog, which need not exist yet."""
-
-    spark: SparkSession
-    namespace: str
-    name: str
-    file_format: str = "parquet"
-
-    @property
-    def sql_name(self) -> str:
-        """The name under which SQL finds the table."""
-        return f"{quoted(self.namespace)}.{quoted(self.name)}"
+    store: FileTable
+    version: int
+    write_no: int = 0
+    condition: str = "true"
 
-    def beside(self, suffix: str) -> Table:
-        """A companion table, such as the one for this table's rejected rows."""
-        return replace(self, name=self.name + suffix)
 
-    def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.sql_name)
+@dataclass(frozen=True)
+class Table(Named):
+    """A table that is read under its name like any other, and written through this class."""
 
     def read(self) -> DataFrame:
-        """The stored rows. Partition columns come last."""
-        return self.spark.table(self.sql_name)
+        """The rows as they are now. Partition columns come last."""
+        shown = self._shown()
+        return shown.store.read().where(shown.condition).drop(WRITE_NO)
 
-    def location(self) -> str:
-        """The folder that holds the table's files."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").first()[0]
-        return json.loads(described)["location"]
+    def refresh(self) -> Table:
+        """Forget what this session has cached of the table, to see what others have written."""
+        self.spark.catalog.refreshTable(self._shown().store.sql_name)
+        return self
 
     def layout(self) -> Layout:
-        """The layout that the table was created with; for a foreign table, its partitioning."""
-        if stored := self._properties().get(_LAYOUT):
-            return Layout.from_json(stored)
-        columns = self.spark.catalog.listColumns(self.sql_name)
-        return Layout(tuple(column.name for column in columns if column.isPartition))
-
-    def partitions(self) -> set[Partition]:
-        """The partitions that the catalog lists, with their values as text. Reads no data."""
-        folders = self._partition_folders()
-        return {tuple(map(_partition_value, folder.split("/"))) for folder in folders}
+        """The layout that the table was created with; for a hand-made one, its partitioning."""
+        return self._shown().store.layout()
+
+    def partitions(self, fixed: Mapping[str, object] | None = None) -> set[Partition]:
+        """The partitions, as text, that have the `fixed` values. Reads no data."""
+        return set(self.writes_by_partition(fixed))
+
+    def writes_by_partition(
+        self, fixed: Mapping[str, object] | None = None
+    ) -> dict[Partition, set[int]]:
+        """The numbers of the writes whose rows each partition holds."""
+        if not (shown := self._settled()):
+            return {}
+        writes: dict[Partition, set[int]] = {}
+        for values in shown.store.partitions(fixed):
+            write_no, *partition = values if shown.version else (0, *values)
+            if int(write_no) <= shown.write_no:
+                writes.setdefault(tuple(partition), set()).add(int(write_no))
+        return writes
+
+    def last_written(self) -> set[Partition]:
+        """The partitions that the latest change put rows into."""
+        shown = self._settled()
+        return _filled_by(shown) if shown and shown.version else set()
 
     def create(self, schema: StructType, layout: Layout = PLAIN) -> None:
         """Create the table, empty, unless it exists."""
-        options = {"partitionOverwriteMode": "dynamic"}
-        if layout.rows_per_file:
-            options["maxRecordsPerFile"] = str(layout.rows_per_file)
-        properties = {_LAYOUT: layout.to_json()}
-        partitioning = ", ".join(map(quoted, layout.partition_by))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({column_list(schema.fields)}) "
-            f"USING {self.file_format} OPTIONS ({_assignments(options)}) "
-            + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
-            + f"TBLPROPERTIES ({_assignments(properties)})"
-        )
+        if not self._settled():
+            nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) {quoted(c.name)}" for c in schema]
+            self._publish(self._new_store(self.spark.range(0).selectExpr(*nulls), layout, 1))
 
     def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
-        """Create or replace the table and return it. `rows` may be read from the old table.
-
-        The old table stays readable until the new one is complete.
-        """
-        self._stage(rows, layout)._mark_complete(replaces="table")
-        self._publish_table()
-        return self.read()
+        """Create or replace the table and return it. `rows` may be read from the old table."""
+        old = self._settled()
+        new = self._new_store(rows, layout, old.version + 1 if old else 1)
+        new.store.insert(rows, layout, {WRITE_NO: new.write_no})
+        if old and not old.version:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {self._store(0).sql_name}")
+        self._publish(new)
+        if old:
+            # The version before the old one is still there if a job stopped just here.
+            for version in range(max(old.version - 1, 0), new.version):
+                self._store(version).drop()
+        return new.store.read().where(new.condition).drop(WRITE_NO)
 
     def append(self, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Add rows by column name. The table is created with `layout`, or widened, as needed."""
-        self._insert(rows, self._prepare(rows, layout), overwrite=False)
+        self._change(rows, layout, lambda filled: ())
 
-    def overwrite_partitions(
-        self, rows: DataFrame, layout: Layout, *, cleared: Collection[Partition] = ()
+    def exchange(
+        self, rows: DataFrame, partitions: Collection[Partition], layout: Layout = PLAIN
     ) -> None:
-        """Replace the partitions that `rows` fall into, which makes a load repeatable.
-
-        Those in `cleared` lose their old rows even if they get no new ones. `rows` must not be
-        read from the partitions that they replace; use `rewrite` for that.
-        """
-        stored_layout = self._prepare(rows, layout)
-        if not layout.partition_by or stored_layout.partition_by != layout.partition_by:
-            raise ValueError(f"{self.sql_name} is not partitioned by {layout.partition_by}")
-        if cleared:
-            self.drop_partitions(self.partitions() & set(cleared))
-        self._insert(rows, stored_layout, overwrite=True)
+        """Take out `partitions` and add `rows`, which may be read from them, in one step."""
+        self._change(rows, layout, lambda filled: partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make `rows` the whole new content of `partitions`, leaving the others untouched.
+        """Make `rows` the whole new content of `partitions`, leaving the others untouched."""
 
-        `rows` may be read from this table. A partition left without rows is dropped.
-        """
-        if not partitions:
-            return
-        staged = self._stage(rows, PLAIN)
-        filled = self.layout().partitions_of(staged.read())
-        if strays := filled - set(partitions):
-            raise ValueError(f"some rows lie outside the partitions to rewrite: {strays}")
-        staged._mark_complete(replaces="partitions")
-        self.drop_partitions(set(partitions) - filled)
-        self._publish_partitions()
-
-    def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Take whole partitions out of the table."""
-        if not partitions:
-            return
-        columns = self.layout().partition_by
-        specs = [
-            ", ".join(f"{quoted(c)} = {literal(v)}" for c, v in zip(columns, values, strict=True))
-            for values in partitions
-        ]
-        clauses = ", ".join(f"PARTITION ({spec})" for spec in specs)
-        self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {clauses}")
+        def checked(filled: Callable[[], set[Partition]]) -> Collection[Partition]:
+            if strays := filled() - set(partitions):
+                raise ValueError(f"some rows lie outside the partitions to rewrite: {strays}")
+            return partitions
+
+        if partitions:
+            self._change(rows, PLAIN, checked)
+
+    def replace_where(
+        self, rows: DataFrame, layout: Layout, values: Collection[str | None]
+    ) -> None:
+        """Put `rows` in place of all whose first partition column has one of `values`."""
+        column = layout.partition_by[0]
+        if self.exists() and self.layout().partition_by[:1] != (column,):
+            raise ValueError(f"{self.sql_name} is not partitioned by {column} first")
+        listed = self.partitions({column: next(iter(values))} if len(values) == 1 else None)
+        self.exchange(rows, [partition for partition in listed if partition[0] in values], layout)
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
-        self.recover()
-        self.spark.sql(f"TRUNCATE TABLE {self.sql_name}")
+        self.replace(self.read().limit(0), self.layout())
 
     def recover(self) -> Table:
-        """Finish a change that was complete, but not yet published, when its job stopped.
-
-        A job calls this before it reads a table in order to change it.
-        """
-        staged = self.beside(NEXT_SUFFIX)
-        replaces = staged._properties().get(_REPLACES) if staged.exists() else None
-        if replaces == "table":
-            self._publish_table()
-        elif replaces == "partitions":
-            self._publish_partitions()
+        """Tidy up after a writer that stopped. Every change does this first."""
+        self._settled()
         return self
 
-    def _stage(self, rows: DataFrame, layout: Layout) -> Table:
-        self.recover()
-        staged = self.beside(NEXT_SUFFIX)
-        staged._drop()
-        staged.create(rows.schema, layout)
-        staged._insert(rows, layout, overwrite=False)
-        return staged
-
-    def _mark_complete(self, replaces: str) -> None:
-        mark = _assignments({_REPLACES: replaces})
-        self.spark.sql(f"ALTER TABLE {self.sql_name} SET TBLPROPERTIES ({mark})")
-
-    def _publish_table(self) -> None:
-        staged = self.beside(NEXT_SUFFIX)
-        self._drop()
-        self.spark.sql(f"ALTER TABLE {staged.sql_name} RENAME TO {self.sql_name}")
-        if self.layout().partition_by:
-            # Spark's in-memory catalog loses renamed partitions whose paths need escaping.
-            paths = [self.location(), *self._partition_folders()]
-            if any(quote(path, safe="/:=") != path for path in paths):
-                self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
-
-    def _publish_partitions(self) -> None:
-        staged = self.beside(NEXT_SUFFIX)
-        self._insert(staged.read(), self.layout(), overwrite=True)
-        staged._drop()
-
-    def _prepare(self, rows: DataFrame, layout: Layout) -> Layout:
-        """Make the table ready to take `rows`, and return the layout it has."""
-        self.recover()
-        if self.exists():
-            return self.layout()
-        self.create(rows.schema, layout)
-        return layout
-
-    def _insert(self, rows: DataFrame, layout: Layout, overwrite: bool) -> None:
-        offered = {name.lower() for name in rows.columns}
-        aligned = rows.selectExpr(
-            *[
-                quoted(column.name)
-                if column.name.lower() in offered
-                else f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-                for column in self._widen(rows.schema)
-            ]
+    def _change(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        replaced: Callable[[Callable[[], set[Partition]]], Collection[Partition]],
+    ) -> None:
+        """Write `rows`, and show them in place of the partitions that `replaced` then names."""
+        if not (old := self._settled()):
+            self.replace(rows, layout)
+            return
+        layout = old.store.layout()
+        if not old.version:
+            gone = layout.selects(replaced(lambda: layout.partitions_of(rows)))
+            self.replace(self.read().where(~gone).unionByName(rows, True), layout)
+            return
+        new = _showing_all(old._replace(write_no=old.write_no + 1))
+        new.store.drop_partitions(new.store.partitions({WRITE_NO: new.write_no}))
+        new.store.insert(rows, layout, {WRITE_NO: new.write_no})
+        if not (partitions := set(replaced(lambda: _filled_by(new)))):
+            self._publish(new)
+            return
+        hidden = f"{WRITE_NO} < {new.write_no} AND ({layout.selection(partitions)})"
+        self._publish(new._replace(condition=f"{new.condition} AND NOT ({hidden})"))
+        older = (p for p in new.store.partitions() if int(p[0]) < new.write_no)
+        self._drop_hidden(new, [p for p in older if p[1:] in partitions])
+
+    def _settled(self) -> _Shown | None:
+        """What is shown, once a change that was published has dropped what it replaced."""
+        if not self.exists():
+            if not self._store(0).exists():
+                return None
+            self._publish(_showing_all(_Shown(self._store(1), 1)))
+        shown = self._shown()
+        if shown.version and shown != _showing_all(shown):
+            stored = Layout((WRITE_NO, *shown.store.layout().partition_by))
+            hidden = shown.store.read().where(f"NOT ({shown.condition})")
+            self._drop_hidden(shown, stored.partitions_of(hidden))
+            return _showing_all(shown)
+        return shown
+
+    def _shown(self) -> _Shown:
+        if match := _VIEW.search(self.describe().get("view_text", "")):
+            return _Shown(self._store(int(match[1])), int(match[1]), int(match[3]), match[2])
+        return _Shown(FileTable(self.spark, self.namespace, self.name), 0)
+
+    def _store(self, version: int) -> FileTable:
+        return FileTable(self.spark, self.namespace, f"{self.name}___v{version}", self.file_format)
+
+    def _new_store(self, rows: DataFrame, layout: Layout, version: int) -> _Shown:
+        store = self._store(version)
+        store.drop()
+        store.create(layout.completed(rows).schema, layout, outer=WRITE_NO)
+        return _showing_all(_Shown(store, version))
+
+    def _publish(self, shown: _Shown) -> None:
+        self.spark.sql(
+            f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.sql_name} AS "
+            f"SELECT * EXCEPT ({WRITE_NO}) FROM {shown.store.sql_name} WHERE {shown.condition}"
         )
-        with temporary_setting(rows.sparkSession, *_DYNAMIC_OVERWRITE):
-            layout.arrange(aligned).write.insertInto(self.sql_name, overwrite)
-
-    def _widen(self, schema: StructType) -> StructType:
-        """Add the columns of `schema` that the table lacks, and return its schema."""
-        stored = self.read().schema
-        known = {name.lower() for name in stored.names}
-        added = [column for column in schema if column.name.lower() not in known]
-        if not added:
-            return stored
-        self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({column_list(added)})")
-        return self.read().schema
-
-    def _drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
-
-    def _partition_folders(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        return [row.partition for row in listed]
 
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+    def _drop_hidden(self, shown: _Shown, partitions: Collection[Partition]) -> None:
+        shown.store.drop_partitions(partitions)
+        self._publish(_showing_all(shown))
 
 
-def _assignments(values: Mapping[str, str]) -> str:
-    return ", ".join(f"{literal(key)} = {literal(value)}" for key, value in values.items())
+def _showing_all(shown: _Shown) -> _Shown:
+    return shown._replace(condition=f"{WRITE_NO} <= {shown.write_no}")
 
 
-def _partition_value(folder: str) -> str | None:
-    value = unquote(folder.partition("=")[2])
-    return None if value == _NULL_PARTITION else value
+def _filled_by(shown: _Shown) -> set[Partition]:
+    return {values[1:] for values in shown.store.partitions({WRITE_NO: shown.write_no})}

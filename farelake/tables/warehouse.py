@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import atexit
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelake.functions.macros import column_list, literal, quoted
+from farelake.functions.macros import assignments, column_list, literal, quoted
 from farelake.session import qualified, scratch_folder
-from farelake.tables.table import NEXT_SUFFIX, Table
+from farelake.tables.files import FileTable
+from farelake.tables.table import STORE_NAME, Table
 
 _DEFINITION_SUFFIX = "___definition"
 
@@ -44,18 +45,22 @@ class Warehouse:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
     def names(self) -> list[str]:
-        """The names of the namespace's tables and views, including those still being written."""
+        """The names of the namespace's tables and views, without the stores behind them."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").collect()
-        return sorted({r.tableName.removesuffix(NEXT_SUFFIX) for r in listed if not r.isTemporary})
+        lasting = [row.tableName for row in listed if not row.isTemporary]
+        return sorted(name for name in lasting if not STORE_NAME.fullmatch(name))
 
     def table(self, name: str) -> Table:
-        """Open a table for writing, first finishing what a stopped writer left behind."""
-        return Table(self.spark, self.namespace, name).recover()
+        """A table to write to, in which every change shows whole or not at all."""
+        return Table(self.spark, self.namespace, name)
+
+    def file_table(self, name: str) -> FileTable:
+        """A table to write to in place, for readers of its folder."""
+        return FileTable(self.spark, self.namespace, name)
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view as it is now, including what other sessions have written."""
-        self.spark.catalog.refreshTable(self.sql_name(name))
-        return self.spark.table(self.sql_name(name))
+        return self.table(name).refresh().read()
 
     def register_external(
         self,
@@ -63,8 +68,10 @@ class Warehouse:
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Name a Parquet file or folder as a table whose data stays where it is.
+        """Name a file or folder as a table whose data stays where it is.
 
         Without `schema`, the files give it. Registering again picks up new columns and
         partitions. A name that is taken by a table with data of its own is refused.
@@ -76,7 +83,8 @@ class Warehouse:
         columns = f"({column_list(schema.fields)}) " if schema else ""
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) "
         self.spark.sql(
-            f"CREATE TABLE {table} {columns}USING parquet "
+            f"CREATE TABLE {table} {columns}USING {file_format} "
+            f"{f'OPTIONS ({assignments(options)}) ' if options else ''}"
             f"{partitioning if partition_by else ''}"
             f"LOCATION {literal(qualified(self.spark, path))}"
         )

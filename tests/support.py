@@ -27,6 +27,8 @@ class Stop(Exception):
 
 def data_folder(scale: str) -> str:
     """The folder of the test tables of one size, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -65,6 +67,13 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query without joins or shuffles, and say how many rows its file scan gave out."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def raw_trips(spark: SparkSession, feed: Feed, *trips: dict) -> DataFrame:
     """Raw trips that are ordinary except as given. `pickup` and `dropoff` take time text."""
     ordinary = {

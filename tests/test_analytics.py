@@ -1,11 +1,14 @@
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from farelake.analytics import distinct, queries, trips
 from farelake.analytics import zones as zone_reports
 from farelake.feeds import GREEN, YELLOW
-from tests.support import plan_of, raw_trips, rows_of, run_sql
+from farelake.layout.days import store_by_day
+from tests.support import plan_of, raw_trips, rows_of, rows_scanned, run_sql
 
 
 def is_near(estimate, exact):
@@ -83,10 +86,18 @@ def test_labelling_covers_each_way_of_joining_in_sql(spark, zones, tables, keep_
     assert rows_of(labelled, "pickup_loc", "dropoff_loc") == rows_of(by_hand)
 
 
-def test_a_day_filter_reaches_the_scan(spark, data_dir):
-    plan = plan_of(queries.top_pickup_zones(spark, data_dir))
-    assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-10-18T00:00)" in plan
-    assert "fare_amount" not in plan
+def test_the_date_reports_read_only_their_days(spark, warehouse, zones):
+    times = [f"2020-01-0{day} 10:00:00" for day in range(1, 6)]
+    raw = raw_trips(spark, GREEN, *[{"pickup": time, "dropoff": time} for time in times])
+    stored = store_by_day(warehouse.table("t"), raw, GREEN.pickup_time)
+    period = trips.completed_between(GREEN, stored, date(2020, 1, 4), date(2020, 2, 1))
+    assert rows_scanned(period) == 2
+
+    # With the other days' files emptied, the report can only work if it never opens them.
+    for uri in stored.inputFiles():
+        if "2020-01-02" not in uri:
+            Path(urlparse(uri).path).write_bytes(b"")
+    assert zone_reports.top_takings(GREEN, stored, zones, date(2020, 1, 2), 0).count() == 1
 
 
 def test_estimates_stay_near_and_ignore_order_and_repeats(spark):

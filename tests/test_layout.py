@@ -13,13 +13,13 @@ from farelake.layout import queries
 from farelake.layout.advice import advise_layout
 from farelake.layout.days import in_days, store_by_day
 from farelake.layout.footprint import footprint
-from farelake.layout.measure import run_measured
+from farelake.layout.measure import needed_reads
 from farelake.layout.recluster import recluster
 from farelake.layout.schemes import range_id, store_by_schemes
 from farelake.operators.frames import stack
 from farelake.tables.layout import Layout
 from farelake.tables.table import Table
-from tests.support import raw_trips, rows_of
+from tests.support import raw_trips, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -90,8 +90,7 @@ def test_a_range_of_days_reads_only_its_partitions(spark, warehouse):
     trips = raw_trips(spark, YELLOW, *[{"pickup": pickup} for pickup in pickups])
     stored = store_by_day(warehouse.table("t"), trips, YELLOW.pickup_time)
     june = (YELLOW.pickup_time, date(2019, 6, 1), date(2019, 6, 30))
-    (run,) = run_measured([in_days(stored, *june).select("vendorid")])
-    assert len(run.result) == in_days(trips, *june).count() == run.rows_read == 2
+    assert rows_scanned(in_days(stored, *june)) == in_days(trips, *june).count() == 2
     sizes = [
         os.path.getsize(urlparse(uri).path) for uri in stored.inputFiles() if "=2019-06" in uri
     ]
@@ -99,20 +98,14 @@ def test_a_range_of_days_reads_only_its_partitions(spark, warehouse):
 
 
 def test_fewer_columns_and_clustering_both_save_bytes(spark, warehouse):
-    # One input partition makes one file, so that read-ahead per file does not blur the sizes.
-    ids = spark.range(400_000, numPartitions=1)
+    ids = spark.range(400_000)
     rows = ids.selectExpr("id % 4 AS k", "xxhash64(id) AS a", "xxhash64(-id) AS b")
     plain = warehouse.table("plain").replace(rows)
-    clustered = warehouse.table("clustered").replace(rows, Layout(cluster_by=("k",)))
+    by_key = Layout(cluster_by=("k",), rows_per_file=20_000)
+    clustered = warehouse.table("clustered").replace(rows, by_key)
     one_column, two_columns, one_key = (
-        run.bytes_read
-        for run in run_measured(
-            [
-                plain.where("k = 1").agg(F.max("a")),
-                plain.where("k = 1").agg(F.max("a"), F.max("b")),
-                clustered.where("k = 1").agg(F.max("a")),
-            ]
-        )
+        needed_reads(table, columns, {"k": 1}).first().bytes_read
+        for table, columns in [(plain, "ka"), (plain, "kab"), (clustered, "ka")]
     )
     assert two_columns / one_column == pytest.approx(2, rel=0.1)
     assert one_key < one_column / 2
@@ -138,7 +131,7 @@ def test_reclustering_rewrites_only_disturbed_partitions(spark, warehouse, many_
         table.append(load, Layout(("part",), ("k",)))
     rows, files = rows_of(table.read()), set(table.read().inputFiles())
 
-    with stopped_at(Table, "_insert"):
+    with stopped_at(Table, "_publish"):
         recluster(table)
     assert rows_of(recluster(table)) == [(None, 2, True), (1, 2, True), (2, 1, False)]
     assert rows_of(table.read()) == rows
@@ -162,6 +155,6 @@ def test_layouts_change_what_is_read_but_not_the_answer(spark, data_dir):
         (row.layout, row.request): row
         for row in queries.compare_layout_reads(spark, data_dir).collect()
     }
-    assert len({(row.request, row.trips, row.vendors) for row in measured.values()}) == 2
+    assert len({(row.request, row.trips, row.vendors) for row in measured.values()}) == 3
     plain, pruned = (measured[layout, "vendors_in_month"] for layout in ("plain", "partitioned"))
     assert pruned.rows_read == pruned.trips < plain.rows_read / 15

@@ -1,9 +1,10 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from farelake.session import materialized, run_together, shared_folder
+from farelake.session import materialized, run_together, scratch_scope, shared_folder
 from tests.support import Stop, rows_of
 
 
@@ -32,6 +33,14 @@ def test_a_single_machine_gets_a_temporary_folder():
     assert Path(shared_folder(session_without_checkpoint_dir("local[2]"))).is_dir()
 
 
+def test_a_scope_removes_what_its_jobs_stored_but_not_what_it_keeps(spark):
+    with scratch_scope() as keep:
+        (passing,) = run_together(spark, [lambda: materialized(spark.range(3))])
+        kept = keep(passing)
+    assert kept.count() == 3
+    assert not any(Path(urlparse(uri).path).exists() for uri in passing.inputFiles())
+
+
 def test_a_failing_job_lets_the_others_finish(spark):
     finished = []
 

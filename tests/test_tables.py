@@ -1,26 +1,34 @@
 from datetime import UTC, datetime
+from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from farelake.tables.lake import SPARK_FORMATS, LakeFolder, replace_in_format
 from farelake.tables.layout import Layout
 from farelake.tables.loads import stored_loads, write_load
-from farelake.tables.table import Table
-from tests.support import rows_of
+from tests.support import Stop, rows_of
 
 BY_PART = Layout(partition_by=("part",))
 SCHEMA = "v int, part string"
 
 
+def stored_files(warehouse):
+    folder = warehouse.spark.catalog.getDatabase(warehouse.namespace).locationUri
+    return list(Path(urlparse(folder).path).rglob("*.parquet"))
+
+
 def test_replace_leaves_nothing_of_the_old_table(warehouse, frame):
     table = warehouse.table("t")
     table.replace(frame(SCHEMA, (1, "old")), BY_PART)
     table.replace(frame(SCHEMA, (2, "a/b=c%"), (3, None)), BY_PART)
     assert rows_of(table.read()) == [(2, "a/b=c%"), (3, None)]
     assert table.partitions() == {("a/b=c%",), (None,)}
-    assert rows_of(warehouse.spark.read.parquet(table.location()), "v") == [(2,), (3,)]
+    assert len(stored_files(warehouse)) == 2
     assert warehouse.names() == ["t"]
 
 
@@ -41,24 +49,47 @@ def test_a_failed_replace_leaves_the_old_table_readable(warehouse, frame):
     assert rows_of(table.replace(frame("v bigint", (2,)))) == [(2,)]
 
 
-def test_a_replace_that_stopped_before_publishing_is_finished_later(warehouse, frame, stopped_at):
+@pytest.mark.parametrize(
+    ("change", "after"),
+    [
+        (lambda table, rows: table.replace(rows, BY_PART), [(4, "b")]),
+        (lambda table, rows: table.append(rows), [(1, "a"), (2, None), (3, "c"), (4, "b")]),
+        (lambda table, rows: table.rewrite(rows, [("a",), (None,), ("b",)]), [(3, "c"), (4, "b")]),
+    ],
+    ids=["replace", "append", "rewrite"],
+)
+def test_a_stop_at_any_statement_shows_the_old_rows_or_the_new(warehouse, frame, change, after):
+    spark, run_sql, before = warehouse.spark, SparkSession.sql, [(1, "a"), (2, None), (3, "c")]
     table = warehouse.table("t")
-    table.replace(frame("v int", (1,)))
-    with stopped_at(Table, "_publish_table"):
-        table.replace(frame("v int", (2,)))
-    warehouse.spark.sql(f"DROP TABLE {table.sql_name}")
-    assert rows_of(warehouse.table("t").read()) == [(2,)]
-
-
-def test_a_rewrite_survives_the_loss_of_the_partition_it_was_replacing(
-    warehouse, frame, stopped_at
-):
+    for allowed in count():
+        table.replace(frame(SCHEMA, *before), BY_PART)
+        statements = count(-allowed)
+
+        def stopping(session, text, statements=statements, **frames):
+            if text.startswith(("CREATE", "INSERT", "ALTER", "DROP")) and not next(statements):
+                raise Stop
+            return run_sql(session, text, **frames)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(SparkSession, "sql", stopping)
+            try:
+                change(table, frame(SCHEMA, (4, "b")))
+                break
+            except Stop:
+                shown = rows_of(spark.table(table.sql_name))
+        assert shown in (before, after)
+        table.append(frame(SCHEMA, (5, "a")))
+        assert rows_of(spark.table(table.sql_name)) == [*shown, (5, "a")]
+    assert allowed >= 2 and rows_of(spark.table(table.sql_name)) == after
+    assert len(stored_files(warehouse)) == len(after)
+
+
+def test_a_hand_made_table_survives_a_stop_while_it_is_taken_over(warehouse, frame, stopped_at):
+    frame("v int", (1,)).write.saveAsTable(warehouse.sql_name("t"))
     table = warehouse.table("t")
-    table.replace(frame(SCHEMA, (1, "a"), (2, "a"), (3, "b")), BY_PART)
-    with stopped_at(Table, "_publish_partitions"):
-        table.rewrite(table.read().where("v = 2"), [("a",)])
-    table.drop_partitions([("a",)])
-    assert rows_of(warehouse.table("t").read()) == [(2, "a"), (3, "b")]
+    with stopped_at(SparkSession, "sql", when=lambda _, text: text.startswith("CREATE VIEW")):
+        table.append(frame("v int", (2,)))
+    assert rows_of(table.recover().read()) == [(1,), (2,)]
 
 
 def test_append_matches_by_name_and_widens_the_table(warehouse, frame):
@@ -82,13 +113,13 @@ def test_partitions_of_a_table_laid_out_otherwise_are_not_overwritten(warehouse,
     table = warehouse.table("t")
     table.replace(frame(SCHEMA, (1, "a")))
     with pytest.raises(ValueError, match="not partitioned by"):
-        table.overwrite_partitions(frame(SCHEMA, (2, "b")), BY_PART)
+        table.replace_where(frame(SCHEMA, (2, "b")), BY_PART, ["b"])
     assert rows_of(table.read()) == [(1, "a")]
 
 
 def test_overwriting_partitions_spares_the_rest_of_a_hand_made_table(warehouse, frame):
     frame(SCHEMA, (1, "a"), (2, "b")).write.partitionBy("part").saveAsTable(warehouse.sql_name("t"))
-    warehouse.table("t").overwrite_partitions(frame(SCHEMA, (3, "b")), BY_PART)
+    warehouse.table("t").replace_where(frame(SCHEMA, (3, "b")), BY_PART, ["b"])
     assert rows_of(warehouse.read("t")) == [(1, "a"), (3, "b")]
 
 
@@ -146,6 +177,16 @@ def test_every_lake_format_gives_back_what_was_written(spark, frame, tmp_path, f
     assert rows_of(folder.read(spark, rows.schema)) == rows_of(rows)
 
 
+def test_a_failed_lake_write_keeps_the_earlier_load_and_an_empty_one_does_not(spark, tmp_path):
+    folder, ids = LakeFolder(str(tmp_path), "dataset", "table"), spark.range(5)
+    folder.write(ids)
+    with pytest.raises(Exception, match="bad row"):
+        folder.write(spark.range(99).selectExpr("if(id = 98, raise_error('bad row'), id) AS id"))
+    assert rows_of(folder.read(spark, ids.schema)) == rows_of(ids)
+    folder.write(ids.where("id > 9"))
+    assert folder.read(spark, ids.schema).isEmpty()
+
+
 @pytest.mark.parametrize("table", ["", "..", "a/b"])
 def test_a_lake_table_cannot_name_another_folder(table):
     with pytest.raises(ValueError, match="plain names"):
