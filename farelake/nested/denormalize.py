@@ -2,39 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions.money import exact_sum
 from farelake.functions.times import day_of, month_of
 from farelake.operators.joins import broadcast_if_small
-from farelake.operators.nesting import MAX_ITEMS_PER_ROW, nest
+from farelake.operators.nesting import nest
 
 
-def trips_by_zone_and_day(
-    feed: Feed, trips: DataFrame, zones: DataFrame, max_trips: int = MAX_ITEMS_PER_ROW
-) -> DataFrame:
-    """One row per pickup location and day, with its zone and the sorted list of its trips.
+def trips_by_zone_and_day(feed: Feed, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per pickup location and day, with its zone and the sorted list of its trips."""
+    return _nested_trips(feed, trips, zones)
 
-    A day with more than `max_trips` trips at one location continues on further rows.
-    """
-    keys = ["pulocationid", "pickup_day"]
-    flat = trips.select(
-        "pulocationid",
-        day_of(feed.pickup_time).alias("pickup_day"),
-        F.col(feed.pickup_time).alias("pickup_datetime"),
-        "dolocationid",
-        "total_amount",
-    )
-    names = zones.select(F.col("locationid").alias("pulocationid"), "borough", "zone")
-    return (
-        nest(flat, keys, "trips", max_trips)
-        .join(broadcast_if_small(names), "pulocationid", "left")
-        .select(
-            *keys, "borough", "zone", F.size("trips").cast("bigint").alias("trip_count"), "trips"
-        )
-    )
+
+def trips_by_zone_and_minute(feed: Feed, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The same with the minute of the day in the key, for days too busy to fit in one row."""
+    minute = F.hour(feed.pickup_time) * 60 + F.minute(feed.pickup_time)
+    return _nested_trips(feed, trips, zones, pickup_minute=minute)
 
 
 def monthly_borough_takings(nested: DataFrame) -> DataFrame:
@@ -47,3 +33,17 @@ def monthly_borough_takings(nested: DataFrame) -> DataFrame:
     return amounts.groupBy("borough", "pickup_month").agg(
         F.count("*").alias("trips"), exact_sum("total_amount").alias("takings")
     )
+
+
+def _nested_trips(feed: Feed, trips: DataFrame, zones: DataFrame, **finer: Column) -> DataFrame:
+    keys = {"pulocationid": F.col("pulocationid"), "pickup_day": day_of(feed.pickup_time), **finer}
+    flat = trips.select(
+        *[value.alias(name) for name, value in keys.items()],
+        F.col(feed.pickup_time).alias("pickup_datetime"),
+        "dolocationid",
+        "total_amount",
+    )
+    names = zones.select(F.col("locationid").alias("pulocationid"), "borough", "zone")
+    named = nest(flat, list(keys), "trips").join(broadcast_if_small(names), "pulocationid", "left")
+    trip_count = F.size("trips").cast("bigint").alias("trip_count")
+    return named.select(*keys, "borough", "zone", trip_count, "trips")

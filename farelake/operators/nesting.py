@@ -1,4 +1,4 @@
-"""Gathering rows into lists whose length is bounded, however large a group is."""
+"""Gathering rows into lists."""
 
 from __future__ import annotations
 
@@ -7,48 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import stack, with_keys_in, without_keys_in
-from farelake.operators.joins import broadcast_if_small
-from farelake.operators.ranking import ascending, number_rows
-from farelake.session import materialized
 
-# A list must fit in one task's memory, and a row in 2 GB.
-MAX_ITEMS_PER_ROW = 5_000_000
-
-
-def nest(
-    rows: DataFrame, keys: Sequence[str], name: str, max_items: int = MAX_ITEMS_PER_ROW
-) -> DataFrame:
+def nest(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per key, the other columns of its rows as the list `name`, ascending with nulls last.
 
-    Groups are counted first. One with more than `max_items` rows is cut into several lists
-    of at most that length, each on a row of its own, so no row is ever left out.
+    A list is built by one task and must fit in a row, so the keys must keep groups modest.
     """
     fields = [column for column in rows.columns if column not in keys]
-    items = rows.select(F.struct(*keys).alias("_group"), *fields)
-    sizes = items.groupBy("_group").count()
-    oversized = materialized(sizes.where(F.col("count") > max_items).select("_group"))
-
-    parts = items.withColumn("_part", F.lit(0))
-    if not oversized.isEmpty():
-        oversized = broadcast_if_small(oversized)
-        large = _cut(with_keys_in(items, oversized, ["_group"]), fields, max_items)
-        parts = stack([without_keys_in(parts, oversized, ["_group"]), large])
-
     # Arrays sort nulls first, so each field is preceded by a flag that says it is null.
     flagged = [part for f in fields for part in (F.isnull(f).alias(f"_no_{f}"), F.col(f))]
     in_order = F.sort_array(F.collect_list(F.struct(*flagged)))
-    return (
-        parts.groupBy("_group", "_part")
-        .agg(in_order.alias("_items"))
-        .select(
-            "_group.*", F.arrays_zip(*[F.col("_items")[f].alias(f) for f in fields]).alias(name)
-        )
-    )
-
-
-def _cut(items: DataFrame, fields: Sequence[str], max_items: int) -> DataFrame:
-    """Add `_part`, in list order. Exact copies are told apart by the partition they came in."""
-    traced = items.withColumn("_origin", F.spark_partition_id())
-    numbered = number_rows(traced, "_part", groups=["_group"], order=ascending(*fields, "_origin"))
-    return numbered.withColumn("_part", F.expr(f"(_part - 1) DIV {max_items}")).drop("_origin")
+    items = F.arrays_zip(*[F.col("_items")[f].alias(f) for f in fields])
+    return rows.groupBy(*keys).agg(in_order.alias("_items")).select(*keys, items.alias(name))

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, Feed
 
-# Each load is a handful of Spark jobs, so more than this is a wrong choice of column.
-MAX_LOADS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -35,8 +32,5 @@ def successive_loads(rows: DataFrame, load: Column) -> Iterator[tuple[str, DataF
     """
     loads = rows.select(load.alias("load")).distinct()
     load_type = loads.schema["load"].dataType
-    found = loads.orderBy("load").limit(MAX_LOADS + 1).selectExpr("string(load)").collect()
-    if len(found) > MAX_LOADS:
-        raise ValueError(f"the backlog holds over {MAX_LOADS} loads")
-    for (name,) in found:
+    for (name,) in loads.orderBy("load").selectExpr("string(load)").collect():
         yield name, rows.where(load == F.lit(name).cast(load_type))

@@ -16,9 +16,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Cells are gathered in one place, so categories must be few, like boroughs and unlike ids.
-MAX_CELLS = 100_000
-
 
 @dataclass(frozen=True)
 class Features:
@@ -44,7 +41,7 @@ class Cell:
 
 
 def summarize(rows: DataFrame, features: Features, fold: Column | None = None) -> list[Cell]:
-    """The cells of `rows`."""
+    """The cells of `rows`. Their number follows the categories, however many rows there are."""
     names = [*features.numeric, features.label]
     pairs = list(combinations_with_replacement(names, 2))
     values = rows.select(
@@ -59,9 +56,6 @@ def summarize(rows: DataFrame, features: Features, fold: Column | None = None) -
         F.array(*means).alias("_means"),
         F.array(*[F.covar_pop(*pair) for pair in pairs]).alias("_covariances"),
     )
-    found = cells.limit(MAX_CELLS + 1).collect()
-    if len(found) > MAX_CELLS:
-        raise ValueError(f"{features.categorical} have too many combinations for a linear model")
     return [
         Cell(
             fold=row["_fold"],
@@ -70,7 +64,7 @@ def summarize(rows: DataFrame, features: Features, fold: Column | None = None) -
             means=np.array(row["_means"], dtype=float),
             covariance=_symmetric(row["_covariances"], len(names)),
         )
-        for row in found
+        for row in cells.collect()
     ]
 
 

@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from functools import partial
 
 import pytest
@@ -82,12 +81,9 @@ def test_nested_lists_are_sorted_with_nulls_last(frame):
     assert (key, [tuple(item) for item in items]) == (None, [(2, 5), (2, 5), (2, None), (None, 1)])
 
 
-def test_an_oversized_group_continues_on_further_rows(frame):
-    flat = [(1, 7)] * 25 + [(None, v) for v in range(12)] + [(2, v) for v in range(10)]
-    nested = nest(frame("k int, v int", *flat), ["k"], "items", max_items=10).collect()
-    assert Counter(row.k for row in nested) == {1: 3, None: 2, 2: 1}
-    assert max(len(row.items) for row in nested) == 10
-    assert Counter((row.k, item.v) for row in nested for item in row.items) == Counter(flat)
+def test_a_group_of_any_size_is_one_row(spark):
+    nested = nest(spark.range(300_000).selectExpr("id > 9 AS k", "id AS v"), ["k"], "items")
+    assert rows_of(nested.selectExpr("k", "size(items)")) == [(False, 10), (True, 299_990)]
 
 
 @pytest.mark.parametrize("short_chain", [0, 8, 100])
