@@ -13,6 +13,8 @@ from farelake.operators.ranking import number_rows
 from farelake.sources.csv_lines import REJECT_COLUMNS, bind_headers, check_lines, require_clean
 from farelake.tables.table import Table
 
+ALLOWED_DELAY_DAYS = 62
+
 
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line that misfits its file's header or its service's declared types.
@@ -51,11 +53,13 @@ def quarantine(
     return quarantined
 
 
-def publication_calendar(files: DataFrame, lines: DataFrame) -> DataFrame:
+def publication_calendar(
+    files: DataFrame, lines: DataFrame, allowed_days: int = ALLOWED_DELAY_DAYS
+) -> DataFrame:
     """Every month from a service's first file to its last, with what was published for it.
 
-    `file_status` is 'missing', 'empty' or 'published', and `days_after_month` is how long
-    after the end of the month the file appeared. It shows what a backfill can expect.
+    `days_after_month` is how long after the end of the month the file appeared. `file_status` is
+    'missing', 'empty', 'late' if that is over `allowed_days`, or else 'published'.
     """
     sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_text") != "").alias("line_count"))
     month = F.concat(period_of_file("file_name"), F.lit("-01")).try_cast("date")
@@ -64,10 +68,12 @@ def publication_calendar(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
     calendar = published.groupBy("service").agg(F.explode(span).alias("month"))
+    delay = F.datediff(day_of("published_at"), F.last_day("month"))
     status = (
         F.when(F.isnull("file_name"), "missing")
-        .when(F.col("line_count") > 0, "published")
-        .otherwise("empty")
+        .when(F.coalesce("line_count", F.lit(0)) == 0, "empty")
+        .when(delay > allowed_days, "late")
+        .otherwise("published")
     )
     return calendar.join(published, ["service", "month"], "left").select(
         "service",
@@ -75,5 +81,5 @@ def publication_calendar(files: DataFrame, lines: DataFrame) -> DataFrame:
         "file_name",
         status.alias("file_status"),
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
-        F.datediff(day_of("published_at"), F.last_day("month")).alias("days_after_month"),
+        delay.alias("days_after_month"),
     )

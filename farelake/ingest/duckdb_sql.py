@@ -39,8 +39,8 @@ declared AS (
 
 QUARANTINE_CSV_LINES_SQL = f"WITH {JUDGED_LINES} SELECT * FROM judged WHERE reason IS NOT NULL"
 
-CONFORM_ARCHIVE_FEEDS_SQL = """
-SELECT service, data_file_year, vendor_id AS vendorid,
+_CANONICAL_COLUMNS = """
+       vendor_id AS vendorid,
        if(service = 'green', pickup_datetime, NULL) AS lpep_pickup_datetime,
        if(service = 'green', dropoff_datetime, NULL) AS lpep_dropoff_datetime,
        if(service = 'yellow', pickup_datetime, NULL) AS tpep_pickup_datetime,
@@ -48,9 +48,17 @@ SELECT service, data_file_year, vendor_id AS vendorid,
        store_and_fwd_flag, rate_code AS ratecodeid, pickup_location_id AS pulocationid,
        dropoff_location_id AS dolocationid, passenger_count, trip_distance, fare_amount, extra,
        mta_tax, tip_amount, tolls_amount, ehail_fee, imp_surcharge AS improvement_surcharge,
-       total_amount, payment_type, trip_type
+       total_amount, payment_type, trip_type"""
+
+CONFORM_ARCHIVE_FEEDS_SQL = f"""
+SELECT service, data_file_year, {_CANONICAL_COLUMNS}
 FROM archive_trips WHERE service IN ('green', 'yellow') AND data_file_year IN (2019, 2020)"""
 
+RENAME_STORED_COLUMNS_SQL = f"""
+SELECT service, data_file_year, strftime(pickup_datetime, '%Y%m') AS partition_id,
+       {_CANONICAL_COLUMNS}
+FROM archive_trips WHERE service IN ('green', 'yellow')"""
+
 
 def _integer(text: str) -> str:
     digits = f"regexp_extract({text}, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1)"
@@ -80,6 +88,7 @@ WITH {JUDGED_LINES}, calendar AS (
 )
 SELECT service, period, file_name,
        CASE WHEN file_name IS NULL THEN 'missing' WHEN count(line_id) = 0 THEN 'empty'
+            WHEN CAST(published_at AS DATE) - last_day(first_day) > 62 THEN 'late'
             ELSE 'published' END AS file_status,
        count(line_id) AS line_count,
        CAST(CAST(published_at AS DATE) - last_day(first_day) AS INT) AS days_after_month

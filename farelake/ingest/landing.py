@@ -11,8 +11,8 @@ from farelake.feeds import FEEDS, Feed
 from farelake.ingest.monthly import load_months
 from farelake.ingest.months import CSV_EXTENSIONS, file_stem, find_monthly_files
 from farelake.plans.build import build_models
-from farelake.session import literal_frame, run_together
-from farelake.sources.transfer import Copier
+from farelake.session import literal_frame, qualified, run_together
+from farelake.sources.transfer import Copier, reachable
 from farelake.tables.warehouse import Warehouse
 
 PUBLISHED_EXTENSIONS = (*CSV_EXTENSIONS, ".parquet")
@@ -30,7 +30,7 @@ def copy_months(
 
     Returns one status row per service and month, whether or not it was published.
     """
-    source, lake = source.rstrip("/"), lake.rstrip("/")
+    source, lake = reachable(spark, source).rstrip("/"), qualified(spark, lake)
     wanted = [
         (
             service,

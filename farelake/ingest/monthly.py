@@ -6,13 +6,15 @@ overlapping ranges, without losing or doubling a row.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.changes.merge import upsert
 from farelake.feeds import FEED_OF_SERVICE, Feed, raw_table_name
 from farelake.functions.money import EXACT, exact_sum
 from farelake.ingest.months import (
@@ -23,9 +25,11 @@ from farelake.ingest.months import (
     periods_of_years,
 )
 from farelake.operators.frames import stack_tagged
-from farelake.session import literal_frame, run_together
-from farelake.sources.csv_files import CsvFiles
+from farelake.plans.raw import raw_layout, replace_files
+from farelake.session import literal_frame, materialized, run_together
+from farelake.sources.csv_files import CsvFiles, ParsedFiles
 from farelake.sources.files import base_name
+from farelake.tables.files import FileTable
 from farelake.tables.layout import Layout
 from farelake.tables.loads import rejects_of
 from farelake.tables.table import Table
@@ -39,7 +43,7 @@ BACKFILL_STATUS = "backfill_status"
 def create_raw_table(warehouse: Warehouse, feed: Feed) -> None:
     """Create the table for a feed's monthly files, empty, unless it exists."""
     schema = StructType.fromDDL(f"filename string, {feed.schema}, period string")
-    warehouse.table(feed.table).create(schema, BY_PERIOD)
+    warehouse.table(feed.table).create(schema, _by_period_and_month(feed))
 
 
 def load_months(
@@ -50,19 +54,20 @@ def load_months(
     A service without declared columns gets the narrowest types that fit all of its lines;
     columns that the table already has keep their type.
     """
-    if len({file.period for file in files}) < len(files):
-        raise ValueError(f"{service} has more than one file for some period")
-    csv = CsvFiles.at(table.spark, [file.path for file in files])
     feed = FEED_OF_SERVICE.get(service)
-    with csv.parse(feed.columns if feed else _infer_columns(csv, table), strict=strict) as parsed:
-        outputs = [
-            (table, parsed.records(), parsed.files_with_records),
-            (rejects_of(table), parsed.rejects(), parsed.files_with_rejects),
-        ]
-        run_together(table.spark, [partial(_replace_months, files, *output) for output in outputs])
-
-
-def describe_months(table: Table, files: Sequence[MonthlyFile], months: Sequence[str]) -> DataFrame:
+    with _parse(table, service, files, strict) as parsed:
+        run_together(
+            table.spark,
+            [
+                lambda: _replace_months(table, parsed.records(), files, feed),
+                lambda: _replace_months(rejects_of(table), parsed.rejects(), files),
+            ],
+        )
+
+
+def describe_months(
+    table: Table | FileTable, files: Sequence[MonthlyFile], months: Sequence[str]
+) -> DataFrame:
     """For each of `months`, its file, if any, and what the table and its rejects hold for it."""
     names = {file.period: base_name(file.path) for file in files}
     manifest = literal_frame(
@@ -91,7 +96,7 @@ def backfill(
 ) -> DataFrame:
     """Load a range of months for several services. A month without a file is only reported.
 
-    Returns a status per service and month, which is also stored as `backfill_status`.
+    Returns a status per service and month, which is also merged into `backfill_status`.
     """
 
     def load(service: str) -> DataFrame:
@@ -101,8 +106,9 @@ def backfill(
         return describe_months(table, files, months)
 
     reports = run_together(warehouse.spark, [partial(load, service) for service in services])
-    status = stack_tagged(dict(zip(services, reports, strict=True)), "service")
-    return warehouse.table(BACKFILL_STATUS).replace(status)
+    status = materialized(stack_tagged(dict(zip(services, reports, strict=True)), "service"))
+    upsert(warehouse.table(BACKFILL_STATUS), status, ["service", "period"])
+    return status
 
 
 def convert_years(
@@ -112,9 +118,17 @@ def convert_years(
 
     The folder is registered in `catalog` as an external table. Returns one row per file.
     """
-    table = lake.table(service)
+    table = lake.file_table(service)
     files = find_monthly_files(lake.spark, source, service, periods_of_years(years))
-    load_months(table, service, files)
+
+    def write(folder: FileTable, rows: DataFrame) -> None:
+        rows = rows.withColumn("period", period_of_file())
+        emptied = {(file.period,) for file in files} - BY_PERIOD.partitions_of(rows)
+        folder.overwrite_partitions(rows, BY_PERIOD, emptied=emptied)
+
+    with _parse(table, service, files) as parsed:
+        outputs = {table: parsed.records(), rejects_of(table): parsed.rejects()}
+        run_together(lake.spark, [partial(write, *output) for output in outputs.items()])
     catalog.register_external(
         raw_table_name(service), table.location(), table.read().schema, BY_PERIOD.partition_by
     )
@@ -133,12 +147,12 @@ def load_month_via_staging(
     target = warehouse.table(feed.table)
     staging = warehouse.table(feed.table + STAGING_SUFFIX)
     files = find_monthly_files(warehouse.spark, source, feed.service, [period(year, month)])
-    with CsvFiles.at(warehouse.spark, [file.path for file in files]).parse(feed.columns) as parsed:
+    with _parse(target, feed.service, files) as parsed:
         staging.create(parsed.records().schema)
         staging.truncate()
         staging.append(parsed.records())
-        _replace_months(files, rejects_of(target), parsed.rejects(), parsed.files_with_rejects)
-    _replace_months(files, target, staging.read(), parsed.files_with_records)
+        _replace_months(rejects_of(target), parsed.rejects(), files)
+    _replace_months(target, staging.read(), files, feed)
 
 
 def totals_per_file(feed: Feed, trips: DataFrame) -> DataFrame:
@@ -153,13 +167,29 @@ def totals_per_file(feed: Feed, trips: DataFrame) -> DataFrame:
     )
 
 
-def _replace_months(
-    files: Sequence[MonthlyFile], table: Table, rows: DataFrame, files_with_rows: Collection[str]
-) -> None:
-    table.overwrite_partitions(rows.withColumn("period", period_of_file()), BY_PERIOD)
-    table.drop_partitions([(f.period,) for f in files if base_name(f.path) not in files_with_rows])
+def _by_period_and_month(feed: Feed) -> Layout:
+    return raw_layout(feed, "period", grouped_input=True)
 
 
-def _infer_columns(csv: CsvFiles, table: Table) -> Mapping[str, str]:
+def _parse(
+    table: Table | FileTable, service: str, files: Sequence[MonthlyFile], strict: bool = False
+) -> AbstractContextManager[ParsedFiles]:
+    if len({file.period for file in files}) < len(files):
+        raise ValueError(f"{service} has more than one file for some period")
+    csv = CsvFiles.at(table.spark, [file.path for file in files])
+    if feed := FEED_OF_SERVICE.get(service):
+        return csv.parse(feed.columns, strict=strict)
     stored = dict(table.read().dtypes) if table.exists() else {}
-    return {name: stored.get(name, inferred) for name, inferred in csv.infer_columns().items()}
+    columns = {name: stored.get(name, inferred) for name, inferred in csv.infer_columns().items()}
+    return csv.parse(columns, strict=strict)
+
+
+def _replace_months(
+    table: Table, rows: DataFrame, files: Sequence[MonthlyFile], feed: Feed | None = None
+) -> None:
+    """Put `rows` in place of the periods of `files`. With a `feed` they are its trips."""
+    rows, months = rows.withColumn("period", period_of_file()), [file.period for file in files]
+    if feed:
+        replace_files(table, feed, rows, months, _by_period_and_month(feed))
+    else:
+        table.replace_where(rows, BY_PERIOD, months)

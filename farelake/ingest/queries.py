@@ -6,15 +6,22 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.feeds import FEEDS, GREEN
-from farelake.ingest.archives import conform_archive, integer_codes
+from farelake.changes.edits import rename_columns
+from farelake.feeds import FEEDS, GREEN, Feed
+from farelake.functions.times import period_id
+from farelake.ingest.archives import canonical_names, conform_archive, integer_codes
 from farelake.ingest.captured import publication_calendar, quarantine
+from farelake.layout.days import by_month, month_column
 from farelake.operators.frames import stack
 from farelake.session import run_together
 from farelake.sources.datasets import read_table
 from farelake.tables.warehouse import Warehouse
 
+_TIMES = [name for feed in FEEDS for name in (feed.pickup_time, feed.dropoff_time)]
+_TRIP_COLUMNS = list(dict.fromkeys(["vendorid", *_TIMES, *GREEN.columns]))
+
 
 def conform_archive_feeds(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2019, 2020)
@@ -23,9 +30,27 @@ def conform_archive_feeds(
     archive = read_table(spark, data_dir, "archive_trips")
     conform = partial(conform_archive, Warehouse.scratch(spark), archive=archive, years=years)
     tables = run_together(spark, [partial(conform, feed) for feed in FEEDS])
-    times = [name for feed in FEEDS for name in (feed.pickup_time, feed.dropoff_time)]
-    order = dict.fromkeys(["service", "data_file_year", "vendorid", *times, *GREEN.columns])
-    return stack(tables).select(*order)
+    return stack(tables).select("service", "data_file_year", *_TRIP_COLUMNS)
+
+
+def rename_stored_columns(spark: SparkSession, data_dir: str, later_year: int = 2021) -> DataFrame:
+    """Store each service's archive by month, give it the feed's column names, and append to it.
+
+    Returns both tables, stacked by column name, with the partition that holds each row.
+    """
+    archive, warehouse = read_table(spark, data_dir, "archive_trips"), Warehouse.scratch(spark)
+    is_later = F.col("data_file_year") >= later_year
+
+    def store_rename_and_append(feed: Feed) -> DataFrame:
+        trips, table = archive.where(F.col("service") == feed.service), warehouse.table(feed.table)
+        table.replace(trips.where(~is_later), by_month("pickup_datetime", ["vendor_id"]))
+        rename_columns(table, canonical_names(feed))
+        table.append(trips.where(is_later).withColumnsRenamed(canonical_names(feed)))
+        partition_id = period_id(month_column(feed.pickup_time), "month")
+        return table.read().withColumn("partition_id", partition_id)
+
+    tables = run_together(spark, [partial(store_rename_and_append, feed) for feed in FEEDS])
+    return stack(tables).select("service", "data_file_year", "partition_id", *_TRIP_COLUMNS)
 
 
 def safe_cast_archive_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, GREEN, YELLOW, ZONE_LOOKUP, Feed
 from farelake.functions.macros import PAYMENT_LABELS
-from farelake.functions.times import month_of, wall_clock, within_months
-from farelake.operators.frames import stack, stack_tagged
+from farelake.functions.times import month_of, wall_clock
+from farelake.layout.days import by_month
+from farelake.operators.frames import stack
+from farelake.plans.raw import changed_months, logged_changes
 from farelake.plans.staging import TEST_RUN_ROWS, create_staging_view, stage_trips
 from farelake.plans.star import MART_COLUMNS, revenue_mart, trip_facts, zone_dimension
 from farelake.quality.checks import (
@@ -25,6 +27,7 @@ from farelake.quality.checks import (
     Unique,
     run_checks,
 )
+from farelake.session import literal_frame
 from farelake.tables.layout import Layout, Partition
 from farelake.tables.loads import load_time
 from farelake.tables.warehouse import Warehouse
@@ -35,6 +38,7 @@ ZONES = "dim_zones"
 FACTS = "fact_trips"
 MART = "monthly_zone_revenue"
 CHECK_RESULTS = "check_results"
+APPLIED_CHANGES = "applied_changes"
 
 MATERIALIZATIONS = {
     ZONE_LOOKUP: "table",
@@ -46,7 +50,6 @@ MATERIALIZATIONS = {
 }
 
 MONTH = "pickup_month"
-BY_MONTH = Layout(partition_by=(MONTH,))
 BY_SERVICE_AND_MONTH = Layout(partition_by=("service_type", MONTH))
 
 ACCEPTED_PAYMENT_TYPES = tuple(PAYMENT_LABELS)
@@ -86,6 +89,7 @@ def build_models(
     again.
     """
     sources = Warehouse(target.spark, source_namespace)
+    changes = {feed: logged_changes(sources.table(feed.table)) for feed in FEEDS}
     staged = {
         feed: create_staging_view(
             feed, sources, target, is_test_run=is_test_run, test_rows=test_rows
@@ -96,6 +100,7 @@ def build_models(
     zones = target.table(ZONES).replace(zone_dimension(stored_lookup))
     facts = target.table(FACTS).replace(_monthly_facts(staged, zones), BY_SERVICE_AND_MONTH)
     target.table(MART).replace(_monthly_mart(facts), BY_SERVICE_AND_MONTH)
+    _mark_applied(target, changes)
     return check_models(target, checks)
 
 
@@ -134,47 +139,58 @@ def read_mart(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(MART).select(*MART_COLUMNS)
 
 
-def append_raw_trips(sources: Warehouse, feed: Feed, trips: DataFrame) -> None:
-    """Add a load to a raw table kept by pickup month, so a refresh reads only its months."""
-    sources.table(feed.table).append(trips.withColumn(MONTH, month_of(feed.pickup_time)), BY_MONTH)
-
-
 def refresh_models(
-    target: Warehouse, loaded_since: datetime, *, source_namespace: str = DEFAULT_SOURCE_NAMESPACE
+    target: Warehouse,
+    loaded_since: datetime | None = None,
+    *,
+    source_namespace: str = DEFAULT_SOURCE_NAMESPACE,
 ) -> set[Partition]:
-    """Rebuild the fact and mart months that trips loaded since a given time fall into.
+    """Rebuild the fact and mart months that have gained or lost raw trips since the last time.
+
+    The months come from the raw tables' change logs. Raw tables that other tools write have no
+    such log; for them `loaded_since` has all trips searched for those loaded since that time.
 
     Duplicates share their pickup time, so a month can be staged again from its own raw trips
     alone, old and new together. Returns the (service, month) partitions that were rewritten.
     A refresh that stopped is completed by running it again.
     """
     sources = Warehouse(target.spark, source_namespace)
-    raw = {feed: sources.read(feed.table) for feed in FEEDS}
-    arrivals = {
-        feed.label: trips.where(load_time(trips) >= wall_clock(loaded_since))
-        .where("vendorid IS NOT NULL")
-        .select(month_of(feed.pickup_time).alias(MONTH))
-        for feed, trips in raw.items()
-    }
-    touched = BY_SERVICE_AND_MONTH.partitions_of(stack_tagged(arrivals, "service_type"))
+    changes = {feed: logged_changes(sources.table(feed.table)) for feed in FEEDS}
+    applied = dict(target.read(APPLIED_CHANGES).collect())
+    touched, staged = set(), {}
+    for feed in FEEDS:
+        trips = sources.read(feed.table)
+        news = [change for change, number in changes[feed].items() if number > applied[feed.table]]
+        months = changed_months(sources.table(feed.table), news)
+        if loaded_since:
+            months |= _months_loaded_since(feed, trips, loaded_since)
+        touched |= {(feed.label, month) for month in months}
+        staged[feed] = stage_trips(feed, trips_of_months(feed, trips, months))
 
-    staged = {}
-    for feed, trips in raw.items():
-        months = [month for service, month in touched if service == feed.label]
-        staged[feed] = stage_trips(feed, _in_months(feed, trips, months))
     facts = target.table(FACTS)
     facts.rewrite(_monthly_facts(staged, target.read(ZONES)), touched)
     revised = facts.read().where(BY_SERVICE_AND_MONTH.selects(touched))
     target.table(MART).rewrite(_monthly_mart(revised), touched)
+    _mark_applied(target, changes)
     return touched
 
 
-def _in_months(feed: Feed, raw: DataFrame, months: Sequence[str | None]) -> DataFrame:
-    """Prune by partition where the table is kept by month, and else by file statistics."""
-    if MONTH in raw.columns:
-        return raw.where(BY_MONTH.selects((month,) for month in months))
-    first_days = [date.fromisoformat(month) if month else None for month in months]
-    return raw.where(within_months(feed.pickup_time, first_days))
+def trips_of_months(feed: Feed, raw: DataFrame, months: Collection[str | None]) -> DataFrame:
+    """The raw trips of some pickup months. A table kept by month has only those read."""
+    monthly = by_month(feed.pickup_time)
+    with_month = raw if monthly.partition_by[0] in raw.columns else monthly.completed(raw)
+    return with_month.where(monthly.selects((month,) for month in months))
+
+
+def _months_loaded_since(feed: Feed, raw: DataFrame, moment: datetime) -> set[str | None]:
+    arrivals = raw.where(load_time(raw) >= wall_clock(moment)).where("vendorid IS NOT NULL")
+    return {month for (month,) in by_month(feed.pickup_time).partitions_of(arrivals)}
+
+
+def _mark_applied(target: Warehouse, changes: Mapping[Feed, Mapping[str, int]]) -> None:
+    latest = [(feed.table, max(numbers.values(), default=-1)) for feed, numbers in changes.items()]
+    marks = literal_frame(target.spark, latest, "raw_table string, change_no int")
+    target.table(APPLIED_CHANGES).replace(marks)
 
 
 def _monthly_facts(staged: dict[Feed, DataFrame], zones: DataFrame) -> DataFrame:

@@ -146,6 +146,29 @@ SELECT mart.*, service IS NOT NULL AS refreshed
 FROM mart
 LEFT JOIN touched ON service = service_type AND pickup_month IS NOT DISTINCT FROM revenue_month"""
 
+
+def _reloaded(service: str) -> str:
+    return f"""
+    SELECT * FROM {service}_tripdata ANTI JOIN corrected_files USING (filename)
+    UNION ALL SELECT * FROM corrected_{service}_trips SEMI JOIN corrected_files USING (filename)"""
+
+
+REFRESH_MART_AFTER_CORRECTION_SQL = f"""
+WITH green_rows AS ({_reloaded("green")}), yellow_rows AS ({_reloaded("yellow")}),
+{models("green_rows", "yellow_rows")}, versions AS (
+    SELECT 'Green' AS service, vendorid, lpep_pickup_datetime AS pickup, filename
+    FROM (FROM green_tripdata UNION ALL FROM corrected_green_trips)
+    UNION ALL
+    SELECT 'Yellow', vendorid, tpep_pickup_datetime, filename
+    FROM (FROM yellow_tripdata UNION ALL FROM corrected_yellow_trips)
+), touched AS (
+    SELECT DISTINCT service, date_trunc('month', pickup) AS pickup_month
+    FROM versions SEMI JOIN corrected_files USING (filename) WHERE vendorid IS NOT NULL
+)
+SELECT mart.*, service IS NOT NULL AS refreshed
+FROM mart
+LEFT JOIN touched ON service = service_type AND pickup_month IS NOT DISTINCT FROM revenue_month"""
+
 RECONCILE_RAW_TO_MART_SQL = f"""
 WITH {models()}, reported AS (
     SELECT 'Green' AS service_type, count(*) AS raw_rows, count(vendorid) AS with_vendor

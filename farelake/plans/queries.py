@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, GREEN, LOADED_AT, YELLOW, ZONE_LOOKUP, Feed
 from farelake.functions.times import wall_clock
 from farelake.operators.frames import stack
 from farelake.plans import build, star
+from farelake.plans.raw import append_trips, reload_files
 from farelake.plans.staging import create_staging_view, stage_trips
 from farelake.session import run_together
 from farelake.sources.datasets import read_feeds, read_table, table_path
+from farelake.tables.table import Table
 from farelake.tables.warehouse import Warehouse
 
 
@@ -78,22 +81,32 @@ def refresh_mart_after_load(
 
     Returns the mart, where `refreshed` marks the months that the refresh rewrote.
     """
-    warehouse = Warehouse.scratch(spark)
     raw = read_feeds(spark, data_dir)
+    is_early = F.col(LOADED_AT) < wall_clock(second_load)
+    return _build_change_and_refresh(
+        read_table(spark, data_dir, ZONE_LOOKUP),
+        lambda table, feed: append_trips(table, feed, raw[feed].where(is_early)),
+        lambda table, feed: append_trips(table, feed, raw[feed].where(~is_early)),
+    )
 
-    def load(condition: Column) -> None:
-        append = partial(build.append_raw_trips, warehouse)
-        run_together(spark, [partial(append, feed, raw[feed].where(condition)) for feed in raw])
 
-    is_early = F.col(LOADED_AT) < wall_clock(second_load)
-    load(is_early)
-    lookup = read_table(spark, data_dir, ZONE_LOOKUP)
-    build.build_models(warehouse, lookup, source_namespace=warehouse.namespace, checks=())
-    load(~is_early)
-    touched = build.refresh_models(warehouse, second_load, source_namespace=warehouse.namespace)
+def refresh_mart_after_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from all trips, reload the files that the publisher has corrected, and refresh.
+
+    Returns the mart, where `refreshed` marks the months that the refresh rewrote.
+    """
+    raw = read_feeds(spark, data_dir)
+    filenames = [row.filename for row in read_table(spark, data_dir, "corrected_files").collect()]
+
+    def correct(table: Table, feed: Feed) -> None:
+        new_versions = read_table(spark, data_dir, f"corrected_{feed.service}_trips")
+        reload_files(table, feed, new_versions, filenames)
 
-    refreshed = F.coalesce(build.BY_SERVICE_AND_MONTH.selects(touched), F.lit(False))
-    return warehouse.read(build.MART).select(*star.MART_COLUMNS, refreshed.alias("refreshed"))
+    return _build_change_and_refresh(
+        read_table(spark, data_dir, ZONE_LOOKUP),
+        lambda table, feed: append_trips(table, feed, raw[feed]),
+        correct,
+    )
 
 
 def reconcile_raw_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +117,23 @@ def reconcile_raw_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.reconcile(raw, staged, facts, star.revenue_mart(facts))
 
 
+def _build_change_and_refresh(
+    lookup: DataFrame, fill: Callable[[Table, Feed], None], change: Callable[[Table, Feed], None]
+) -> DataFrame:
+    """Fill each raw table, build the models, change each raw table and refresh the models."""
+    warehouse = Warehouse.scratch(lookup.sparkSession)
+
+    def for_each_feed(job: Callable[[Table, Feed], None]) -> None:
+        run_together(warehouse.spark, [partial(job, warehouse.table(f.table), f) for f in FEEDS])
+
+    for_each_feed(fill)
+    build.build_models(warehouse, lookup, source_namespace=warehouse.namespace, checks=())
+    for_each_feed(change)
+    touched = build.refresh_models(warehouse, source_namespace=warehouse.namespace)
+    refreshed = build.BY_SERVICE_AND_MONTH.selects(touched).alias("refreshed")
+    return warehouse.read(build.MART).select(*star.MART_COLUMNS, refreshed)
+
+
 def _with_sources(spark: SparkSession, data_dir: str, *feeds: Feed) -> Warehouse:
     """A scratch namespace in which the raw tables of `feeds` are registered where they lie."""
     warehouse = Warehouse.scratch(spark)

@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
+from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.session import materialized
+from farelake.session import literal_frame, materialized, qualified, scratch_folder
 from farelake.sources.files import base_name, locate, open_text
 
 COPIED, MISSING, FAILED = "copied", "missing", "failed"
@@ -29,9 +30,19 @@ TIMEOUT_SECONDS = 60
 _OUTCOME = "file_name string, copy_status string, text_bytes bigint, attempts int"
 
 
+def is_url(path: str) -> bool:
+    """Whether a path is fetched over HTTP."""
+    return path.startswith(("http://", "https://"))
+
+
+def reachable(spark: SparkSession, path: str) -> str:
+    """A path or URL spelled so that no executor takes it for one on its own disk."""
+    return path if is_url(path) else qualified(spark, path)
+
+
 def read_chunks(path: str) -> Iterator[bytes]:
     """The stored bytes of a file or URL. Raises `FileNotFoundError` if there is none."""
-    if not path.startswith(("http://", "https://")):
+    if not is_url(path):
         file_system, inner_path = locate(path)
         with file_system.open_input_stream(inner_path, compression=None) as stream:
             yield from iter(lambda: stream.read(CHUNK_BYTES), b"")
@@ -78,13 +89,23 @@ class Copier:
         tasks = wanted.sparkSession.sparkContext.defaultParallelism
         return materialized(wanted.repartition(tasks).mapInArrow(copy_batches, schema))
 
+    def download(self, spark: SparkSession, urls: Sequence[str]) -> list[str]:
+        """Copy files to the shared folder and return their paths. Fails unless all arrive."""
+        folder = scratch_folder(spark)
+        wanted = [(number, [url], f"{folder}/{number}") for number, url in enumerate(urls)]
+        schema = "number int, sources array<string>, folder string"
+        outcomes = self.copy_all(literal_frame(spark, wanted, schema)).collect()
+        if lost := [_file_name(urls[row.number]) for row in outcomes if row.copy_status != COPIED]:
+            raise FileNotFoundError(f"could not download {lost}")
+        return [f"{folder}/{row.number}/{row.file_name}" for row in outcomes]
+
     def copy(self, sources: Sequence[str], folder: str) -> dict:
         """Copy the first of `sources` that exists into `folder`, and say how it went."""
         for source in sources:
-            outcome = {"file_name": base_name(source)}
+            outcome = {"file_name": _file_name(source)}
             for attempt in range(1, self.max_attempts + 1):
                 try:
-                    size = self._copy_once(source, f"{folder}/{base_name(source)}")
+                    size = self._copy_once(source, f"{folder}/{_file_name(source)}")
                 except (OSError, HTTPException, pa.ArrowException) as error:
                     logging.getLogger(__name__).warning("copy of %s failed: %s", source, error)
                     time.sleep(self.pause_seconds if attempt < self.max_attempts else 0)
@@ -121,3 +142,7 @@ class Copier:
         if file_system.get_file_info(path).size != sent:
             raise OSError(f"{target} is absent or does not hold the {sent} bytes that were sent")
         return text_bytes
+
+
+def _file_name(source: str) -> str:
+    return base_name(urlsplit(source).path if is_url(source) else source)

@@ -10,9 +10,11 @@ from farelake.ingest.captured import quarantine
 from farelake.sources import csv_files
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.csv_lines import MalformedLine
+from farelake.sources.external import FORMATS, define_external_table
 from farelake.sources.seeds import read_seed
+from farelake.sources.transfer import Copier, read_chunks
 from farelake.tables.loads import rejects_of
-from tests.support import rows_of, write_lines
+from tests.support import plan_of, rows_of, write_lines
 
 COLUMNS = {"id": "bigint", "at": "timestamp_ntz", "fare": "double", "note": "string"}
 
@@ -57,10 +59,16 @@ def test_malformed_lines_are_set_aside_with_their_reason(warehouse, tmp_path):
     ]
 
 
-def test_windows_line_ends_and_a_byte_order_mark_are_read(spark, tmp_path):
+def test_windows_line_ends_and_a_byte_order_mark_are_read(warehouse, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfid,note\r\n1,x\r\n2,y")
-    files = CsvFiles.matching(spark, [str(tmp_path)])
-    assert rows_of(files.scan(COLUMNS), "id", "note") == [(1, "x"), (2, "y")]
+    in_place = define_external_table(warehouse, "e", [str(tmp_path)], "csv", COLUMNS)
+    for rows in (in_place, ingest(warehouse.table("t"), tmp_path)):
+        assert rows_of(rows, "id", "note") == [(1, "x"), (2, "y")]
+
+
+def test_a_header_of_any_length_binds(warehouse, tmp_path):
+    write_lines(tmp_path / "a.csv", f"{'x' * (2 << 20)},id", "0,7")
+    assert rows_of(ingest(warehouse.table("t"), tmp_path), "id") == [(7,)]
 
 
 @pytest.mark.parametrize("name", ["long.csv", "long.csv.gz"])
@@ -72,7 +80,8 @@ def test_one_long_file_is_numbered_in_order_by_many_tasks(
     lines = ["bad" if n % 4 == 3 else str(n - n // 4) for n in range(200_000)]
     path = write_lines(tmp_path / name, "id", *lines)
     with CsvFiles.at(spark, [path]).parse({"id": "bigint"}) as parsed:
-        assert parsed.lines.rdd.getNumPartitions() > 1
+        assert parsed.pieces.count() > 1
+        assert "hashpartitioning" not in plan_of(parsed.numbered_records())
         assert parsed.numbered_records().where("row_index = id").count() == 150_000
         assert parsed.rejects().where("line_no % 4 = 1").count() == 50_000
 
@@ -92,13 +101,51 @@ def test_files_with_one_name_are_refused(spark, tmp_path):
         CsvFiles.at(spark, paths)
 
 
-def test_sql_can_query_patterns_in_place(spark, tmp_path):
-    for year in (2019, 2020, 2021):
-        write_lines(tmp_path / f"t_{year}-01.csv", "id", str(year), "x")
-    patterns = [str(tmp_path / name) for name in ("t_2019-*", "t_20[12]0-*", "t_2019-01*", "none*")]
-    whole.expose_csv(spark, "in_place", patterns, COLUMNS)
-    assert rows_of(spark.sql("SELECT id FROM in_place")) == [(2019,), (2020,)]
-    assert whole.expose_csv(spark, "in_place", patterns[-1:], COLUMNS).isEmpty()
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_another_session_sees_the_files_that_came_since(frame, warehouse, tmp_path, file_format):
+    folder = tmp_path / "a+b c"
+
+    def arrive(*years):
+        for year in years:
+            if file_format == "csv":
+                write_lines(folder / f"t_{year}-01.csv.gz", "note,ID", f",{year}", ",x", "", "1")
+            else:
+                frame("id bigint", (year,)).write.parquet(str(folder / f"t_{year}-01"))
+
+    arrive(2019, 2021)
+    names = ("t_2019-*", "t_20[12]0-*", "t_2019-01*", "t_{1,2}?22*", "none*")
+    patterns, columns = [str(folder / n) for n in names], COLUMNS if file_format == "csv" else None
+    defined = define_external_table(warehouse, "e", patterns, file_format, columns)
+    assert rows_of(defined, "id") == [(2019,)]
+    arrive(2020, 2022, 2030)
+    later = warehouse.spark.newSession().sql(f"SELECT id FROM {warehouse.sql_name('e')}")
+    assert rows_of(later) == rows_of(warehouse.read("e"), "id") == [(2019,), (2020,), (2022,)]
+
+
+def test_quoted_files_are_loaded_from_urls_unless_one_fails(warehouse, tmp_path):
+    first = ['"ID","Zone","At"', '1,"B, ""C""\nD\\",2020-01-01 00:00:00', '2,"",']
+    second = ["zone,id", ",3", "NA,4"]
+    # The addresses are made up for the test.
+    hosted = {
+        "https://files.example/a.csv": write_lines(tmp_path / "1", *first),
+        "https://files.example/b.csv.gz?v=1": write_lines(tmp_path / "2.gz", *second),
+        "https://files.example/gone.csv": str(tmp_path / "3"),
+    }
+    table, copier = warehouse.table("t"), Copier(read=lambda url: read_chunks(hosted[url]))
+
+    def load(urls):
+        files = whole.open_csv(table.spark, urls, is_quoted=True, copier=copier)
+        whole.ingest_to_table(table, files)
+
+    load(list(hosted)[:2])
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        load(list(hosted)[1:])
+    assert rows_of(table.read()) == [
+        ("a.csv", 0, 1, 'B, "C"\nD\\', datetime(2020, 1, 1)),
+        ("a.csv", 1, 2, "", None),
+        ("b.csv.gz", 0, 3, None, None),
+        ("b.csv.gz", 1, 4, "NA", None),
+    ]
 
 
 def test_types_are_inferred_from_every_line(warehouse, tmp_path):

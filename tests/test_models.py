@@ -5,6 +5,7 @@ import pytest
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.plans import build, star
+from farelake.plans.raw import append_trips, reload_files
 from farelake.plans.staging import stage_trips
 from farelake.tables.table import Table
 from tests.support import plan_of, raw_trips, rows_of
@@ -16,7 +17,7 @@ def build_from(spark, warehouse, zones):
 
     def run(green=(), yellow=(), rebuild=True, **options):
         for feed, trips in ((GREEN, green), (YELLOW, yellow)):
-            build.append_raw_trips(warehouse, feed, raw_trips(spark, feed, *trips))
+            append_trips(warehouse.table(feed.table), feed, raw_trips(spark, feed, *trips))
         if rebuild:
             return build.build_models(
                 warehouse, zones, source_namespace=warehouse.namespace, **options
@@ -117,9 +118,7 @@ def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(
     )
 
     def refresh():
-        return build.refresh_models(
-            warehouse, datetime(2021, 1, 1), source_namespace=warehouse.namespace
-        )
+        return build.refresh_models(warehouse, source_namespace=warehouse.namespace)
 
     with stopped_at(Table, "rewrite", when=lambda table, *_: table.name == build.MART):
         refresh()
@@ -134,6 +133,40 @@ def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(
     assert len(files_before & set(warehouse.read(build.FACTS).inputFiles())) == 2
 
 
+def test_a_correction_empties_months_and_lets_a_duplicate_succeed(
+    spark, build_from, warehouse, stopped_at
+):
+    march = {"pickup": "2020-03-01 00:00:00", "filename": "a.csv"}
+    april = {"pickup": "2020-04-01 00:00:00", "filename": "a.csv", "vendorid": None}
+    duplicate = {"filename": "b.csv", "pulocationid": 2}
+    build_from(green=[{"filename": "a.csv"}, duplicate, march, april], yellow=[march], checks=())
+
+    def correct():
+        reload_files(warehouse.table(GREEN.table), GREEN, raw_trips(spark, GREEN, {}), ["a.csv"])
+
+    with stopped_at(Table, "_drop_hidden"):
+        correct()
+    correct()
+    for expected in ({("Green", "2020-01-01"), ("Green", "2020-03-01")}, set()):
+        assert build.refresh_models(warehouse, source_namespace=warehouse.namespace) == expected
+    assert rows_of(build.read_mart(warehouse), "service_type", "revenue_zone") == [
+        ("Green", "Hill"),
+        ("Yellow", "Harbour"),
+    ]
+    assert len(warehouse.table(build.FACTS).partitions()) == 2
+
+
+def test_a_raw_table_without_a_change_log_is_searched_by_load_time(spark, warehouse, zones):
+    for feed in (GREEN, YELLOW):
+        warehouse.table(feed.table).replace(raw_trips(spark, feed, {}))
+    build.build_models(warehouse, zones, source_namespace=warehouse.namespace, checks=())
+    late = {"pickup": "2020-05-01 00:00:00", "record_loaded_at": "2021-01-01 00:00:00"}
+    warehouse.table(GREEN.table).append(raw_trips(spark, GREEN, late))
+    since, namespace = datetime(2021, 1, 1), warehouse.namespace
+    touched = build.refresh_models(warehouse, since, source_namespace=namespace)
+    assert touched == {("Green", "2020-05-01")} and build.read_mart(warehouse).count() == 3
+
+
 def test_reconciling_counts_zero_for_a_service_without_trips(spark, zones):
     trips = [{}, {}, {"vendorid": None}, {"vendorid": 2, "pulocationid": 4}]
     raw = {GREEN: raw_trips(spark, GREEN, *trips), YELLOW: raw_trips(spark, YELLOW)}

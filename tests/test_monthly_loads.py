@@ -1,20 +1,23 @@
 import gzip
 import io
+from datetime import datetime
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.ingest import landing, monthly
+from farelake.ingest.captured import publication_calendar
 from farelake.ingest.months import find_monthly_files, periods
 from farelake.plans import build
 from farelake.sources.transfer import Copier, read_chunks
 from farelake.tables.loads import rejects_of
 from farelake.tables.table import Table
 from farelake.tables.warehouse import Warehouse
-from tests.support import rows_of, write_lines, write_month
+from tests.support import rows_of, rows_scanned, write_lines, write_month
 
 
 def test_periods_run_across_a_year_end():
@@ -40,6 +43,45 @@ def test_overlapping_backfills_neither_lose_nor_double(warehouse, tmp_path):
         "loaded",
     ]
     assert rows_of(warehouse.read(GREEN.table), "total_amount") == [(1,), (2,), (4,)]
+    statuses = warehouse.read(monthly.BACKFILL_STATUS)
+    assert rows_of(statuses.groupBy("service").count()) == [("green", 4), ("yellow", 2)]
+
+
+def test_a_refresh_of_backfilled_tables_reads_one_month_and_follows_removals(
+    warehouse, zones, tmp_path
+):
+    months = periods("2021-01", "2021-03")
+    for month in months:
+        write_month(tmp_path, GREEN, month, 1, 2)
+    monthly.backfill(warehouse, str(tmp_path), ["green", "yellow"], months)
+    build.build_models(warehouse, zones, source_namespace=warehouse.namespace, checks=())
+    february = build.trips_of_months(GREEN, warehouse.read(GREEN.table), ["2021-02-01"])
+    assert rows_scanned(february) == 2
+
+    write_month(tmp_path, GREEN, "2021-02")
+    monthly.backfill(warehouse, str(tmp_path), ["green"], ["2021-02"])
+    touched = build.refresh_models(warehouse, source_namespace=warehouse.namespace)
+    assert touched == {("Green", "2021-02-01")} and build.read_mart(warehouse).count() == 2
+
+
+def test_the_calendar_tells_missing_empty_and_late_files(frame):
+    published = {1: datetime(2020, 2, 10), 2: datetime(2020, 3, 11), 4: datetime(2021, 1, 1)}
+    names = {f"green_tripdata_2020-0{month}.csv": moment for month, moment in published.items()}
+    files = frame("file_name string, published_at timestamp_ntz", *names.items())
+    lines = frame("file_name string, line_text string", *zip(names, ["1", "1", ""], strict=True))
+    calendar = publication_calendar(files, lines, allowed_days=10)
+    assert rows_of(calendar, "period", "file_status") == [
+        ("2020-01", "published"),
+        ("2020-02", "late"),
+        ("2020-03", "missing"),
+        ("2020-04", "empty"),
+    ]
+
+
+def test_executors_are_given_full_paths_to_copy_between(spark):
+    not_copying = SimpleNamespace(copy_all=lambda wanted: wanted.first())
+    wanted = landing.copy_months(spark, "/source", "/lake", ["green"], ["2020-01"], not_copying)
+    assert wanted.folder == "file:/lake/green" and wanted.sources[0].startswith("file:/source/")
 
 
 def test_a_corrected_file_takes_the_place_of_its_rows_and_its_rejects(warehouse, tmp_path):
@@ -66,9 +108,7 @@ def test_the_staged_load_can_be_repeated_and_survives_a_missing_file(
     write_month(tmp_path, GREEN, "2020-04", 2)
     load = partial(monthly.load_month_via_staging, warehouse, str(tmp_path), GREEN, 2020)
     load(3)
-    with stopped_at(
-        Table, "overwrite_partitions", when=lambda table, *_: table.name == GREEN.table
-    ):
+    with stopped_at(Table, "replace_where", when=lambda table, *_: table.name == GREEN.table):
         load(4)
     for month, staged_rows in [(4, 1), (3, 2), (5, 0)]:
         load(month)
@@ -98,7 +138,7 @@ def test_files_reach_the_mart_also_after_a_stop(spark, warehouse, zones, tmp_pat
     run = partial(
         landing.files_to_warehouse, str(tmp_path), zones, Warehouse.scratch(spark), warehouse
     )
-    with stopped_at(Table, "_publish_table", when=lambda table: table.name == build.FACTS):
+    with stopped_at(Table, "_publish", when=lambda table, _: table.name == build.FACTS):
         run()
     assert rows_of(run(), "check_status") == [("pass",)] * 11
     assert rows_of(build.read_mart(warehouse), "revenue_monthly_total_amount") == [(3,)]
