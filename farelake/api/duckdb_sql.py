@@ -143,6 +143,42 @@ SELECT w.feed_id, w.poll_no, CAST(len(visited) AS INT) AS step_no, w.response_id
 FROM walk w LEFT JOIN answers a
   ON a.feed_id = w.feed_id AND a.poll_no = w.poll_no AND a.page_token = w.next_token"""
 
+API_LOAD_BY_TOKEN_SQL = f"""
+WITH RECURSIVE {_SUCCESSES}, tried AS (
+    SELECT *, coalesce(http_status = 429 OR http_status BETWEEN 500 AND 599, true) AS again,
+           row_number() OVER (PARTITION BY feed_id, poll_no, page_token ORDER BY response_id) AS n
+    FROM api_responses QUALIFY n <= 3
+), answers AS (
+    SELECT DISTINCT ON (feed_id, poll_no, page_token)
+           feed_id, poll_no, page_token, next_token, response_id, n, http_status,
+           items IS NOT NULL AS accepted
+    FROM tried LEFT JOIN (SELECT response_id, items FROM successes) USING (response_id)
+    ORDER BY again, if(again, -n, n)
+), walk AS (
+    SELECT *, [page_token] AS asked FROM answers WHERE page_token IS NULL
+    UNION ALL
+    SELECT a.*, list_append(asked, a.page_token)
+    FROM walk w JOIN answers a
+      ON a.feed_id = w.feed_id AND a.poll_no = w.poll_no AND a.page_token = w.next_token
+    WHERE w.accepted AND NOT list_contains(asked, a.page_token)
+), ends AS (
+    SELECT feed_id, poll_no,
+           coalesce(arg_max(CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
+               WHEN NOT accepted THEN 'bad_body' WHEN next_token IS NULL THEN 'end'
+               WHEN list_contains(asked, next_token) THEN 'loop' ELSE 'failed' END, len(asked)),
+               'failed') AS end_reason,
+           CAST(coalesce(sum(n), 0) AS BIGINT) AS attempts, count(*) FILTER (accepted) AS page_count
+    FROM (SELECT DISTINCT feed_id, poll_no FROM api_responses)
+    LEFT JOIN walk USING (feed_id, poll_no) GROUP BY ALL
+), stored AS (
+    SELECT feed_id, poll_no, unnest(items) AS ride
+    FROM successes SEMI JOIN walk USING (response_id)
+    SEMI JOIN (FROM ends WHERE end_reason = 'end') USING (feed_id, poll_no)
+)
+SELECT ends.*, count(ride) AS stored_rows,
+       sum({exact(json_field("ride", "$.Total_Amt", "double"))}) AS total_amt
+FROM ends LEFT JOIN stored USING (feed_id, poll_no) GROUP BY ALL"""
+
 FETCH_WITH_RETRIES_SQL = """
 WITH tried AS (
     SELECT *, row_number() OVER (PARTITION BY feed_id, poll_no, page_no ORDER BY response_id) AS n,

@@ -7,17 +7,20 @@ is reported and changes nothing, and the other feeds are loaded all the same.
 from __future__ import annotations
 
 import time
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.api.rides import LISTING_KEYS, PLACE_COLUMNS, RIDE_COLUMNS, typed_rides
+from farelake.api.rides import LISTING_KEYS, PLACE_COLUMNS, RIDE_COLUMNS, typed_records, typed_rides
 from farelake.changes.cursor import VERDICTS, CursorTable
 from farelake.changes.merge import replace_groups
+from farelake.functions.money import exact_sum
+from farelake.functions.text_types import constant
 from farelake.nested.names import snake_case
-from farelake.session import run_together
+from farelake.session import run_together, scratch_scope
 from farelake.sources.paging import EMPTY_PAGE, Pager
+from farelake.sources.tokens import TokenWalker, read_by_token
 from farelake.tables.loads import (
     APPEND,
     LOAD_ID,
@@ -36,6 +39,7 @@ LISTINGS_SUFFIX = "_listings"
 LOG_SUFFIX = "_log"
 
 
+@scratch_scope()
 def load_poll(table: Table, poll: DataFrame, pager: Pager, disposition: str = REPLACE) -> DataFrame:
     """Load each complete listing in place of its feed's rows, or with 'append' after them.
 
@@ -58,6 +62,28 @@ def load_poll(table: Table, poll: DataFrame, pager: Pager, disposition: str = RE
     return read_load(report, load_id)
 
 
+@scratch_scope()
+def load_by_token(
+    table: Table, listings: DataFrame, walker: TokenWalker, records_path: Sequence[str] = ()
+) -> DataFrame:
+    """Load listings that are paged by tokens; one that ends properly replaces its earlier rows.
+
+    Returns how each listing ended and what it stored, which is also kept in `<table>_listings`.
+    """
+    load_id, read = new_load_id(), read_by_token(walker, listings, records_path)
+    complete, keys = read.complete(), list(LISTING_KEYS)
+    rides = _with_ids(typed_rides(complete), load_id)
+    replace_groups(table, rides, complete.stops.select(*keys), load_id)
+
+    totals = (F.count("*").alias("stored_rows"), exact_sum("total_amt").alias("total_amt"))
+    stored = read_load(table, load_id).groupBy(*keys).agg(*totals)
+    ends = read.stops.selectExpr(*keys, "stop_reason AS end_reason", "attempts", "page_count")
+    report = table.beside(LISTINGS_SUFFIX)
+    write_load(report, ends.join(stored, keys, "left").fillna(0, "stored_rows"), load_id)
+    return read_load(report, load_id)
+
+
+@scratch_scope()
 def load_poll_incrementally(
     table: Table,
     poll: DataFrame,
@@ -73,11 +99,15 @@ def load_poll_incrementally(
     cursor = snake_case(cursor_field)
     if cursor not in RIDE_COLUMNS:
         raise ValueError(f"rides have no field {cursor_field!r}")
-    initial = _constant(initial_value, RIDE_COLUMNS[cursor])
+    initial = constant(initial_value, RIDE_COLUMNS[cursor])
     target = CursorTable(table, ["feed_id"], cursor, initial, content=list(RIDE_COLUMNS))
 
     listings = pager.read(poll)
-    tallies = target.append_new(_with_ids(typed_rides(listings.complete()), load_id), load_id)
+    tallies = target.append_new(
+        typed_records(listings.complete().records(), [cursor]),
+        load_id,
+        to_rows=lambda due: _with_ids(typed_records(due).drop("record"), load_id),
+    )
 
     counts = [f"{verdict}_rows" for verdict in VERDICTS]
     status = (
@@ -103,11 +133,3 @@ def load_poll_incrementally(
 def _with_ids(rides: DataFrame, load_id: str) -> DataFrame:
     row_id = F.md5(F.concat_ws("/", F.lit(load_id), *PLACE_COLUMNS))
     return rides.withColumns({ROW_ID: row_id, LOAD_ID: F.lit(load_id)})
-
-
-def _constant(text: str, data_type: str) -> Column:
-    """A cursor value given as text. A time without a zone is taken as UTC."""
-    if data_type == "timestamp":
-        moment = datetime.fromisoformat(text)
-        text = (moment if moment.tzinfo else moment.replace(tzinfo=UTC)).isoformat()
-    return F.lit(text).cast(data_type)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.api.loads import LOG_SUFFIX, load_poll, load_poll_incrementally
+from farelake.api.loads import LOG_SUFFIX, load_by_token, load_poll, load_poll_incrementally
 from farelake.api.rides import (
     PLACE_COLUMNS,
     RIDE_COLUMNS,
@@ -90,6 +90,13 @@ def api_follow_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive(spark, data_dir).token_chains()
 
 
+def api_load_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every listing by following its tokens, with retries, and report how each one ended."""
+    archive = _archive(spark, data_dir)
+    walker = partial(archive.follow_tokens, Client(replay_attempt, sleep=lambda seconds: None))
+    return load_by_token(Warehouse.scratch(spark).table("rides"), archive.listings(), walker)
+
+
 def fetch_with_retries(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
     """Put every recorded request through the retrying client, without really waiting."""
     client = Client(replay_attempt, max_attempts, sleep=lambda seconds: None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,17 @@ RIDE_COLUMNS = {snake_case(name): data_type for name, data_type in RIDE_FIELDS.i
 
 def typed_rides(listings: Listings) -> DataFrame:
     """One row per record, under normalized names. A value of the wrong kind is null."""
+    return typed_records(listings.records()).drop("record")
+
+
+def typed_records(records: DataFrame, columns: Collection[str] = tuple(RIDE_COLUMNS)) -> DataFrame:
+    """Each `record` with its place, and beside it those of its fields that make `columns`."""
     fields = {
         snake_case(field): (variants.at_path(F.col("record"), [field]), data_type)
         for field, data_type in RIDE_FIELDS.items()
+        if snake_case(field) in columns
     }
-    return variants.select_typed(listings.records(), list(PLACE_COLUMNS), fields)
+    return variants.select_typed(records, [*PLACE_COLUMNS, "record"], fields)
 
 
 def newest_complete(listings: Listings) -> Listings:

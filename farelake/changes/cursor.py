@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import stack, with_keys_in
+from farelake.operators.frames import stack
 from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized, run_together
-from farelake.tables.loads import (
-    BY_LOAD,
-    LOAD_PARTITION,
-    as_load,
-    read_load,
-    stored_loads,
-    write_load,
-)
+from farelake.tables.loads import BY_LOAD, LOAD_PARTITION, as_load, read_load
 from farelake.tables.table import Table
 
 STATE_SUFFIX = "_state"
@@ -31,8 +24,8 @@ class CursorTable:
 
     A mark starts at `initial` and follows the greatest `cursor` value loaded. Taking only later
     records would lose those that tie with the mark, and taking ties would repeat them. So the
-    table `<name>_state` keeps, beside each mark, a fingerprint of the `content` of every record
-    loaded at it.
+    table `<name>_state` keeps, beside each current mark, a fingerprint of the `content` of every
+    record loaded at it. Its size follows the scopes, not the loads.
 
     Rows are written before state, and state is derived from the stored rows. A load that stops
     in between is noticed by the next one, which makes up for the missing state first.
@@ -46,74 +39,89 @@ class CursorTable:
 
     @property
     def state(self) -> Table:
-        """The table of marks and fingerprints."""
+        """The table of marks and fingerprints, under the id of the last load that it covers."""
         return self.table.beside(STATE_SUFFIX)
 
     def with_marks(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the current mark of each row's scope."""
-        marks = self._stored_state().groupBy(*self.scope).agg(F.max("mark").alias(name))
+        self._catch_up()
+        if not self.state.exists():
+            return rows.withColumn(name, self.initial)
+        marks = self.state.read().groupBy(*self.scope).agg(F.max("mark").alias(name))
         joined = rows.join(broadcast_if_small(marks), list(self.scope), "left")
         return joined.withColumn(name, F.coalesce(name, self.initial))
 
-    def append_new(self, records: DataFrame, load_id: str) -> DataFrame:
+    def append_new(
+        self,
+        records: DataFrame,
+        load_id: str,
+        to_rows: Callable[[DataFrame], DataFrame] = lambda records: records,
+    ) -> DataFrame:
         """Append the new ones of `records` under a load id that has not been used before.
 
+        `records` needs only the scope and the cursor. `to_rows` makes the rows to store, and is
+        given just the records at or past their mark, so the old ones are never parsed further.
         Returns, per scope, the records of each verdict and the least cursor that was loaded.
         """
-        self.state.create(as_load(self._as_state(records), load_id).schema, BY_LOAD)
-        earlier_loads = stored_loads(self.table)
-        if load_id in earlier_loads:
+        if self.table.partitions({LOAD_PARTITION: load_id}):
             raise ValueError(f"{self.table.sql_name} already holds a load {load_id!r}")
-        for unrecorded in earlier_loads - stored_loads(self.state):
-            self._record_state(unrecorded)
-
-        judged = self._judge(materialized(self.with_marks(records, "_mark")))
-        is_loaded = F.col("_verdict") == "loaded"
-        tallies = judged.groupBy(*self.scope).agg(
-            *[F.count_if(F.col("_verdict") == name).alias(f"{name}_rows") for name in VERDICTS],
-            F.min(F.when(is_loaded, F.col(self.cursor))).alias("first_loaded"),
+        cursor, mark = F.col(self.cursor), F.col("_mark")
+        marked = self.with_marks(records, "_mark")
+        fresh = self._unseen(to_rows(marked.where(cursor >= mark).select(*records.columns)))
+        tallies = marked.groupBy(*self.scope).agg(
+            F.count_if(cursor >= mark).alias("due_rows"),
+            F.count_if(cursor < mark).alias("old_rows"),
+            F.count_if(cursor.isNull()).alias("no_cursor_rows"),
         )
-        fresh = judged.where(is_loaded).select(*records.columns)
-        report, _ = run_together(
+        offered, _ = run_together(
             self.table.spark,
-            [lambda: materialized(tallies), lambda: write_load(self.table, fresh, load_id)],
-        )
-        self._record_state(load_id)
-        return report
-
-    def _judge(self, marked: DataFrame) -> DataFrame:
-        """Add `_verdict`. Only the few records that tie with their mark are looked up."""
-        cursor, mark = F.col(self.cursor), F.col("_mark")
-        by_cursor = (
-            F.when(cursor > mark, "loaded").when(cursor < mark, "old").otherwise("no_cursor")
+            [
+                lambda: materialized(tallies),
+                lambda: self.table.append(as_load(fresh, load_id), BY_LOAD),
+            ],
         )
-        seen = self._stored_state().select(
-            *self.scope, "fingerprint", F.lit("seen").alias("_verdict")
+        self._catch_up()
+
+        loaded = read_load(self.table, load_id).groupBy(*self.scope)
+        loaded = loaded.agg(F.count("*").alias("loaded_rows"), F.min(cursor).alias("first_loaded"))
+        return (
+            offered.join(loaded, list(self.scope), "left")
+            .fillna(0, "loaded_rows")
+            .withColumn("seen_rows", F.col("due_rows") - F.col("loaded_rows"))
+            .select(*self.scope, *[f"{verdict}_rows" for verdict in VERDICTS], "first_loaded")
         )
-        ties = (
-            marked.where(cursor == mark)
-            .withColumn("fingerprint", self._fingerprint())
-            .join(broadcast_if_small(seen), [*self.scope, "fingerprint"], "left")
-            .fillna("loaded", "_verdict")
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows that no earlier load has stored. Only ties with a mark get a fingerprint."""
+        if not self.state.exists():
+            return rows
+        seen = broadcast_if_small(self.state.read()).select(
+            F.struct(*self.scope, F.col("mark").alias(self.cursor)).alias("_place"),
+            F.col("fingerprint").alias("_seen"),
         )
-        others = marked.where(~cursor.eqNullSafe(mark)).withColumn("_verdict", by_cursor)
-        return stack([others, ties])
+        is_tie = F.struct(*self.scope, self.cursor) == F.col("_place")
+        # As an equality this would become a join key, and be computed for every row.
+        return rows.join(seen, is_tie & F.startswith("_seen", self._fingerprint()), "left_anti")
 
-    def _stored_state(self) -> DataFrame:
-        """Spark learns the size of a partitioned table only under a partition filter."""
-        return self.state.read().where(F.col(LOAD_PARTITION).isNotNull())
+    def _catch_up(self) -> None:
+        """Bring the state up to the last load that left rows, unless it is there already."""
+        for (load_id,) in self.table.last_written() - self.state.partitions():
+            self._record_state(load_id)
 
     def _record_state(self, load_id: str) -> None:
-        """Store, per scope, a load's greatest cursor and the fingerprints of the rows at it."""
-        loaded = read_load(self.table, load_id)
-        marks = materialized(loaded.groupBy(*self.scope).agg(F.max(self.cursor).alias(self.cursor)))
-        newest = with_keys_in(loaded, broadcast_if_small(marks), marks.columns)
-        write_load(self.state, self._as_state(newest).distinct(), load_id)
-
-    def _as_state(self, rows: DataFrame) -> DataFrame:
-        mark = F.col(self.cursor).alias("mark")
-        return rows.select(*self.scope, mark, self._fingerprint().alias("fingerprint"))
+        """Keep, per scope, the greatest cursor so far and the fingerprints of the rows at it."""
+        mark, fingerprint = F.col(self.cursor).alias("mark"), self._fingerprint()
+        candidates = [read_load(self.table, load_id).select(*self.scope, mark, fingerprint)]
+        if self.state.exists():
+            candidates.append(self.state.read().drop(LOAD_PARTITION))
+        rank = F.rank().over(Window.partitionBy(*self.scope).orderBy(F.desc("mark")))
+        newest = stack(candidates).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        self.state.replace(as_load(newest.distinct(), load_id), BY_LOAD)
 
     def _fingerprint(self) -> Column:
-        exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        return F.sha2(F.to_json(F.struct(*self.content), exact_times), 256)
+        exact_times = {
+            "timeZone": "UTC",
+            "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+            "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+        }
+        return F.sha2(F.to_json(F.struct(*self.content), exact_times), 256).alias("fingerprint")

@@ -6,6 +6,14 @@ SELECT DISTINCT ON (ride_id)
 FROM payment_updates WHERE ride_id IS NOT NULL
 ORDER BY batch_no DESC, updated_at DESC NULLS LAST, update_id DESC"""
 
+LOAD_RESOURCE_INCREMENTAL_SQL = """
+WITH marks AS (
+    SELECT batch_no, greatest(TIMESTAMP '2021-06-03', max(max(updated_at)) OVER (
+        ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS start_mark
+    FROM payment_updates GROUP BY batch_no
+)
+SELECT * FROM payment_updates JOIN marks USING (batch_no) WHERE updated_at >= start_mark"""
+
 VEHICLE_HISTORY_SQL = """
 WITH listed AS (
     SELECT DISTINCT *, to_json([plate, garage, licence_status, CAST(seats AS VARCHAR)]) AS state

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from farelake.changes.edits import delete_where
 from farelake.changes.history import History
-from farelake.changes.payments import merge_payments, read_payments
+from farelake.changes.payments import PAYMENT_SCHEMA, merge_payments, read_payments
+from farelake.changes.resources import START_MARK, load_resource
 from farelake.feeds import GREEN, LOADED_AT, YELLOW
 from farelake.functions.times import month_of, wall_clock
 from farelake.operators.frames import stack
 from farelake.session import materialized
 from farelake.sources.datasets import read_table, successive_loads
+from farelake.sources.resources import MARK, Record, resource
 from farelake.tables.layout import Layout
 from farelake.tables.warehouse import Warehouse
 
@@ -32,6 +35,22 @@ def merge_payment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_payments(warehouse)
 
 
+@resource(PAYMENT_SCHEMA, cursor="updated_at", initial_value=datetime(2021, 6, 3))
+def payment_log(update: Record) -> Iterator[Record]:
+    """A payment update, unless it is older than the mark that the load has reached."""
+    if update["updated_at"] and update["updated_at"] >= update[MARK]:
+        yield update
+
+
+def load_resource_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the payment log after each batch, by its cursor; it lists all earlier batches again."""
+    warehouse, updates = Warehouse.scratch(spark), read_table(spark, data_dir, "payment_updates")
+    for batch_no in dict(successive_loads(updates, F.col("batch_no"))) or [None]:
+        load_resource(warehouse, payment_log, updates.where(F.col("batch_no") <= batch_no))
+    stored = warehouse.read(payment_log.name)
+    return stored.select(*updates.columns, F.col(START_MARK).alias("start_mark"))
+
+
 def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each list of licensed vehicles in turn, and return every version of every vehicle."""
     snapshots = read_table(spark, data_dir, "vehicle_snapshots")

@@ -4,34 +4,47 @@ from __future__ import annotations
 
 import math
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.api import loads
 from farelake.cli.commands import command, fail_if_any, option, show
+from farelake.nested import destinations
 from farelake.nested.loader import load_documents, read_json_lines
 from farelake.nested.normalize import DocumentType
 from farelake.nested.rides import RIDES
 from farelake.session import literal_frame
+from farelake.sources import http, tokens
 from farelake.sources.archive import ResponseArchive
-from farelake.sources.http import Client, Endpoint
-from farelake.sources.paging import EMPTY_PAGE, Pager
+from farelake.sources.database import Database
+from farelake.sources.paging import EMPTY_PAGE, END, Pager
 from farelake.tables.loads import APPEND, DISPOSITIONS, REPLACE
 from farelake.tables.warehouse import Warehouse
 
+POLL = (
+    option("--table", default="rides"),
+    option("--poll", type=int, default=1, help="the number of this poll"),
+    option("--feeds", type=int, nargs="+", default=[1], help="the feeds to ask a URL for"),
+    option("--rate", type=float, default=math.inf, help="most requests per second"),
+    option("--token-variable", help="environment variable that holds the secret"),
+    option("--key-header", help="send the secret in this header, not as a bearer token"),
+    option("--key-parameter", help="send the secret in this URL parameter"),
+    option("--user", help="send the secret as this user's password"),
+)
 API = (
     option(
         "--source",
         required=True,
         help="a URL that holds {page_no} and may hold {feed_id}, or a Parquet archive of responses",
     ),
-    option("--table", default="rides"),
-    option("--poll", type=int, default=1, help="the number of this poll"),
-    option("--feeds", type=int, nargs="+", default=[1], help="the feeds to ask a URL for"),
     option("--first-page", type=int, default=1),
-    option("--rate", type=float, default=math.inf, help="most requests per second"),
-    option("--token-variable", help="environment variable that holds the access token"),
+    *POLL,
+)
+DOCUMENTS = (
+    option("files", nargs="+", help="files with one JSON document per line"),
+    option("--table", default=RIDES.name, help="the root table; 'rides' has a declared core"),
 )
 
 
@@ -59,32 +72,81 @@ def load_api_incremental(warehouse: Warehouse, args: Namespace) -> None:
 
 
 @command(
-    option("files", nargs="+", help="files with one JSON document per line"),
-    option("--table", default=RIDES.name, help="the root table; 'rides' has a declared core"),
+    option("--source", required=True, help="a URL that holds {page_token} and may hold {feed_id}"),
+    option("--next-header", default="Next-Token", help="the header that has the next token"),
+    option("--next-field", help="the field of the body that has the next token instead"),
+    option("--records-path", nargs="+", default=[], help="the keys above a body's records"),
+    *POLL,
+)
+def load_api_by_token(warehouse: Warehouse, args: Namespace) -> None:
+    """Load one poll of a ride API that pages by tokens."""
+    in_field = args.next_field and tokens.token_in_field(args.next_field)
+    next_token = in_field or tokens.token_in_header(args.next_header)
+    walker = partial(tokens.follow_tokens, _client(args), next_token)
+    listings = _listings(warehouse.spark, args)
+    ends = loads.load_by_token(warehouse.table(args.table), listings, walker, args.records_path)
+    show(ends.orderBy("feed_id"))
+    fail_if_any(ends.where(F.col("end_reason") != END), "listings broke off")
+
+
+@command(
+    *DOCUMENTS,
     option("--disposition", choices=DISPOSITIONS, default=REPLACE),
     option("--key", help="path of the string that identifies a document"),
     option("--load-id", help="give the same id again to repeat an append without doubling it"),
 )
 def load_json(warehouse: Warehouse, args: Namespace) -> None:
     """Normalize nested JSON documents into a root table and child tables."""
-    known = RIDES if args.table == RIDES.name else DocumentType(args.table)
+    known = _document_type(args)
     document_type = DocumentType(known.name, known.fields, args.key or known.key)
     deliveries = read_json_lines(warehouse.spark, args.files)
     show(load_documents(warehouse, deliveries, document_type, args.disposition, args.load_id))
 
 
+@command(
+    *DOCUMENTS,
+    option("--destination", help="a JDBC URL or a lake folder; default: the warehouse"),
+    option("--user"),
+    option("--password-variable", help="environment variable that holds the database password"),
+)
+def send_json(warehouse: Warehouse, args: Namespace) -> None:
+    """Normalize nested JSON documents into any destination, with the namespace as the dataset."""
+    spark = warehouse.spark
+    if args.destination is None:
+        destination = destinations.WarehouseDestination(spark)
+    elif args.destination.startswith("jdbc:"):
+        database = Database(args.destination, args.user, args.password_variable)
+        destination = destinations.DatabaseDestination(spark, database)
+    else:
+        destination = destinations.LakeDestination(spark, args.destination)
+    deliveries = read_json_lines(spark, args.files)
+    destinations.load_to(destination, warehouse.namespace, _document_type(args), deliveries)
+
+
+def _document_type(args: Namespace) -> DocumentType:
+    return RIDES if args.table == RIDES.name else DocumentType(args.table)
+
+
 def _poll(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Pager]:
     if "{page_no}" not in args.source:
         archive = ResponseArchive(
             spark.read.parquet(args.source).where(F.col("poll_no") == args.poll)
         )
         return archive.listings(), archive.pager(args.first_page)
-    client = Client(
-        Endpoint(args.source),
-        requests_per_second=args.rate,
-        concurrency=spark.sparkContext.defaultParallelism,
-        token_variable=args.token_variable,
-    )
+    return _listings(spark, args), Pager(_client(args).fetch, args.first_page)
+
+
+def _listings(spark: SparkSession, args: Namespace) -> DataFrame:
     listings = [(feed, args.poll) for feed in set(args.feeds)]
-    poll = literal_frame(spark, listings, "feed_id bigint, poll_no int")
-    return poll, Pager(client.fetch, args.first_page)
+    return literal_frame(spark, listings, "feed_id bigint, poll_no int")
+
+
+def _client(args: Namespace) -> http.Client:
+    ways = {
+        http.key_in_header: args.key_header,
+        http.key_in_url: args.key_parameter,
+        http.basic_authentication: args.user,
+    }
+    authenticate = next((way(name) for way, name in ways.items() if name), http.BEARER_TOKEN)
+    endpoint = http.Endpoint(args.source, authenticate=authenticate)
+    return http.Client(endpoint, requests_per_second=args.rate, token_variable=args.token_variable)

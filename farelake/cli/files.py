@@ -11,7 +11,7 @@ from farelake.cli.commands import assignment, command, fail_if_any, option, show
 from farelake.feeds import FEED_OF_SERVICE, ZONE_LOOKUP
 from farelake.ingest import landing, monthly, whole
 from farelake.ingest.months import periods
-from farelake.sources import seeds
+from farelake.sources import external, seeds
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.database import BATCH_SIZE, Database
 from farelake.sources.transfer import FAILED
@@ -26,6 +26,8 @@ FEED = option("--service", required=True, choices=list(FEED_OF_SERVICE))
 DECLARED = option(
     "--service", choices=list(FEED_OF_SERVICE), help="whose columns to use; default: inferred"
 )
+SOURCES = option("files", nargs="+", help="files, folders, patterns or URLs")
+QUOTED = option("--quoted", action="store_true", help="fields may be in double quotes")
 STRICT = option("--strict", action="store_true", help="fail on a malformed line")
 SOURCE = option("--source", required=True, help="where the publisher's monthly files are")
 MONTH_RANGE = (
@@ -41,7 +43,7 @@ CONNECTION = (
 )
 
 
-@command(FILES, TABLE, DECLARED, STRICT)
+@command(SOURCES, TABLE, DECLARED, QUOTED, STRICT)
 def ingest_csv(warehouse: Warehouse, args: Namespace) -> None:
     """Replace a table with the typed, numbered rows of CSV files."""
     table = warehouse.table(args.table)
@@ -50,9 +52,10 @@ def ingest_csv(warehouse: Warehouse, args: Namespace) -> None:
 
 
 @command(
-    FILES,
+    SOURCES,
     TABLE,
     DECLARED,
+    QUOTED,
     STRICT,
     *CONNECTION,
     option("--batch-size", type=int, default=BATCH_SIZE),
@@ -95,6 +98,13 @@ def load_seed(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{rows.count()} rows loaded")
 
 
+@command(FILES, TABLE, DECLARED, option("--format", choices=external.FORMATS, default="csv"))
+def define_external(warehouse: Warehouse, args: Namespace) -> None:
+    """Name the files that match some patterns, now or later, as a table, without copying them."""
+    columns = FEED_OF_SERVICE[args.service].columns if args.service else None
+    external.define_external_table(warehouse, args.table, args.files, args.format, columns)
+
+
 @command(FILES)
 def infer_schema(warehouse: Warehouse, args: Namespace) -> None:
     """Infer the column types of CSV files and print a table definition for each."""
@@ -157,10 +167,7 @@ def watch(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _files_and_columns(warehouse: Warehouse, args: Namespace) -> tuple[CsvFiles, Mapping[str, str]]:
-    """A mistyped pattern must not replace a table with an empty one, so it is an error."""
-    files = CsvFiles.matching(warehouse.spark, args.files)
-    if not files.files:
-        raise FileNotFoundError(f"no file matches {args.files}")
+    files = whole.open_csv(warehouse.spark, args.files, is_quoted=args.quoted)
     return files, FEED_OF_SERVICE[args.service].columns if args.service else files.infer_columns()
 
 

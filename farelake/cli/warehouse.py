@@ -9,9 +9,9 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.changes.edits import delete_where
+from farelake.changes.edits import delete_where, rename_columns
 from farelake.changes.merge import merge_batch
-from farelake.cli.commands import MODEL_NAMESPACE, command, option, show
+from farelake.cli.commands import MODEL_NAMESPACE, assignment, command, option, show
 from farelake.feeds import FEEDS
 from farelake.functions.macros import register_sql_functions
 from farelake.functions.money import EXACT
@@ -64,12 +64,12 @@ def build_from_files(warehouse: Warehouse, args: Namespace) -> None:
 
 
 @command(
-    option("--since", type=datetime.fromisoformat, required=True, help="time of the last refresh"),
+    option("--since", type=datetime.fromisoformat, help="also search for trips loaded since then"),
     SOURCES,
     namespace=MODEL_NAMESPACE,
 )
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
-    """Rebuild only the fact and mart months that newer loads have touched."""
+    """Rebuild only the fact and mart months that loads and corrections have touched."""
     touched = models.refresh_models(warehouse, args.since, source_namespace=args.source_namespace)
     print(f"{len(touched)} months rewritten")
 
@@ -132,6 +132,12 @@ def delete(warehouse: Warehouse, args: Namespace) -> None:
     delete_where(warehouse.table(args.table), F.expr(args.where))
 
 
+@command(TABLE, option("names", type=assignment, nargs="+", metavar="OLD=NEW"))
+def rename(warehouse: Warehouse, args: Namespace) -> None:
+    """Rename columns of a table and keep its layout."""
+    rename_columns(warehouse.table(args.table), dict(args.names))
+
+
 @command(
     TABLE,
     option("--destination", required=True),

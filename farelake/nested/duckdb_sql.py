@@ -48,6 +48,17 @@ FROM (
     FROM carried
 )"""
 
+LOAD_RIDES_TO_DESTINATIONS_SQL = f"""
+WITH {RIDE_TABLES}
+SELECT unnest(['warehouse', 'lake', 'database']) AS destination, *
+FROM (
+    SELECT delivery_id, record_hash, time__pickup, coordinates__start__lon,
+           count(_list_idx) AS passenger_rows,
+           CAST(coalesce(sum(len(json_extract(person, '$.bags[*]'))), 0) AS BIGINT) AS bag_rows,
+           max(name) FILTER (_list_idx = 0) AS first_passenger
+    FROM rides LEFT JOIN passengers USING (delivery_id) GROUP BY ALL
+)"""
+
 FLATTEN_RIDE_PATHS_SQL = f"""
 WITH {RIDE_TABLES}
 SELECT record_hash, vendor_name, time__pickup AS pickup_time, time__dropoff AS dropoff_time,
@@ -155,14 +166,21 @@ FROM (
     FROM documents
 )"""
 
-NEST_TRIPS_BY_ZONE_DAY_SQL = """
-SELECT pulocationid, CAST(lpep_pickup_datetime AS DATE) AS pickup_day, borough, zone,
-       count(*) AS trip_count,
+_NESTED_TRIPS = """
+       borough, zone, count(*) AS trip_count,
        list({pickup_datetime: lpep_pickup_datetime, dolocationid: dolocationid,
              total_amount: total_amount}
             ORDER BY lpep_pickup_datetime, dolocationid, total_amount) AS trips
 FROM green_tripdata LEFT JOIN zone_lookup ON locationid = pulocationid GROUP BY ALL"""
 
+NEST_TRIPS_BY_ZONE_DAY_SQL = f"""
+SELECT pulocationid, CAST(lpep_pickup_datetime AS DATE) AS pickup_day, {_NESTED_TRIPS}"""
+
+NEST_TRIPS_BY_ZONE_MINUTE_SQL = f"""
+SELECT pulocationid, CAST(lpep_pickup_datetime AS DATE) AS pickup_day,
+       CAST(date_diff('minute', pickup_day, lpep_pickup_datetime) AS INT) AS pickup_minute,
+       {_NESTED_TRIPS}"""
+
 TAKINGS_FROM_NESTED_TRIPS_SQL = f"""
 SELECT borough, CAST(date_trunc('month', lpep_pickup_datetime) AS DATE) AS pickup_month,
        count(*) AS trips, sum({exact("total_amount")}) AS takings

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from farelake.nested.names import LEVEL_SEPARATOR, parse_path
 from farelake.nested.normalize import DOCUMENT, MISFIT_SUFFIX, DocumentType, normalize
 from farelake.operators.frames import spread, stack_tagged
 from farelake.operators.ranking import descending, first_per_key
-from farelake.session import cached, literal_frame, materialized, run_together
+from farelake.session import cached, literal_frame, materialized, run_together, scratch_scope
 from farelake.tables.loads import (
     APPEND,
     BY_LOAD,
@@ -62,6 +63,17 @@ def valid_documents(deliveries: DataFrame) -> DataFrame:
     return parse_deliveries(deliveries).where(F.col(DOCUMENT).isNotNull()).drop("doc_text")
 
 
+@contextmanager
+def normalized_tables(
+    deliveries: DataFrame, document_type: DocumentType
+) -> Iterator[dict[str, DataFrame]]:
+    """The root, child and reject tables of one load by name, parsed once for a `with` block."""
+    with scratch_scope(), cached(_judge(deliveries, document_type, REPLACE)) as judged:
+        tables = normalize(_accepted(judged, REPLACE, new_load_id()), document_type)
+        yield tables | {document_type.name + REJECTS_SUFFIX: _refused(judged)}
+
+
+@scratch_scope()
 def load_documents(
     warehouse: Warehouse,
     deliveries: DataFrame,
@@ -109,9 +121,8 @@ def load_documents(
 
         writes = {name: partial(write, name, rows, disposition) for name, rows in frames.items()}
         rejects = document_type.name + REJECTS_SUFFIX
-        refused = judged.where("reason IS NOT NULL").drop(DOCUMENT, DOCUMENT_KEY)
         writes[rejects] = partial(
-            write, rejects, refused, APPEND if disposition == MERGE else disposition
+            write, rejects, _refused(judged), APPEND if disposition == MERGE else disposition
         )
         run_together(warehouse.spark, writes.values())
     return _report(warehouse, list(writes), load_id, time.monotonic() - started)
@@ -163,10 +174,14 @@ def _accepted(judged: DataFrame, disposition: str, load_id: str) -> DataFrame:
     return documents.withColumns({LOAD_ID: F.lit(load_id), ROW_ID: row_id})
 
 
+def _refused(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NOT NULL").drop(DOCUMENT, DOCUMENT_KEY)
+
+
 def _stored_family(warehouse: Warehouse, root: str) -> dict[str, DataFrame]:
     """The root table and its child tables, as far as they exist."""
     family = [n for n in warehouse.names() if n == root or n.startswith(root + LEVEL_SEPARATOR)]
-    return {table.name: table.read() for table in map(warehouse.table, family) if table.exists()}
+    return {name: warehouse.table(name).read() for name in family}
 
 
 def _report(warehouse: Warehouse, tables: Sequence[str], load_id: str, seconds: float) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.changes.merge import insert_unique
 from farelake.feeds import GREEN, ZONE_LOOKUP
-from farelake.nested import rides
-from farelake.nested.denormalize import monthly_borough_takings, trips_by_zone_and_day
+from farelake.nested import denormalize, destinations, rides
 from farelake.nested.loader import DELIVERY_ID, column_growth, load_documents, valid_documents
 from farelake.nested.names import EACH, flat_name, parse_path
 from farelake.nested.normalize import DOCUMENT, LIST_INDEX, PARENT_ID, DocumentType
 from farelake.nested.profile import field_types
 from farelake.nested.rides import BAGS, PASSENGERS, RIDES
-from farelake.session import cached, literal_frame
+from farelake.operators.frames import stack_tagged
+from farelake.session import cached, literal_frame, run_together, scratch_folder
+from farelake.sources.database import Database
 from farelake.sources.datasets import read_table, successive_loads
 from farelake.tables.loads import APPEND, LOAD_ID, MERGE, ROW_ID
 from farelake.tables.warehouse import Warehouse
@@ -51,6 +54,28 @@ def report_ride_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_all(spark, data_dir).read(LOAD_REPORTS)
 
 
+def load_rides_to_destinations(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the rides into tables, a lake and a database alike, and sum up what each gives back.
+
+    Without a `database`, an embedded one is used, which only a single-machine session can reach.
+    """
+    dataset = Warehouse.scratch(spark).namespace
+    places = {
+        "warehouse": destinations.WarehouseDestination(spark),
+        "lake": destinations.LakeDestination(spark, scratch_folder(spark)),
+        "database": destinations.DatabaseDestination(spark, database or Database.embedded(spark)),
+    }
+
+    def load_and_read(place: destinations.Destination) -> DataFrame:
+        destinations.load_to(place, dataset, RIDES, _deliveries(spark, data_dir))
+        return rides.ride_summaries(destinations.read_from(place, dataset, RIDES.name))
+
+    summaries = run_together(spark, [partial(load_and_read, place) for place in places.values()])
+    return stack_tagged(dict(zip(places, summaries, strict=True)), "destination")
+
+
 def flatten_ride_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight named paths of each ride document as one flat, typed row."""
     return rides.pick_paths(valid_documents(_deliveries(spark, data_dir)))
@@ -110,12 +135,19 @@ def nest_trips_by_zone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the green trips as one nested row per pickup location and day, and read them back."""
     trips, zones = (read_table(spark, data_dir, name) for name in (GREEN.table, ZONE_LOOKUP))
     table = Warehouse.scratch(spark).table("trips_by_zone_day")
-    return table.replace(trips_by_zone_and_day(GREEN, trips, zones))
+    return table.replace(denormalize.trips_by_zone_and_day(GREEN, trips, zones))
+
+
+def nest_trips_by_zone_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the green trips nested by pickup location and minute, which keeps every list short."""
+    trips, zones = (read_table(spark, data_dir, name) for name in (GREEN.table, ZONE_LOOKUP))
+    table = Warehouse.scratch(spark).table("trips_by_zone_minute")
+    return table.replace(denormalize.trips_by_zone_and_minute(GREEN, trips, zones))
 
 
 def takings_from_nested_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings per borough and month, read from the nested table with no join."""
-    return monthly_borough_takings(nest_trips_by_zone_day(spark, data_dir))
+    return denormalize.monthly_borough_takings(nest_trips_by_zone_minute(spark, data_dir))
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,30 +6,44 @@ The archive answers the same requests as the live client, but by a join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from http import HTTPStatus
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.operators.chains import walk_chains
+from farelake.operators.frames import source_sizes, stack
 from farelake.operators.ranking import first_per_key
-from farelake.sources.http import GAVE_UP, OK, Client, Response
-from farelake.sources.paging import Pager
+from farelake.session import materialized
+from farelake.sources.http import GAVE_UP, OK, OUTCOME_SCHEMA, Client, Response
+from farelake.sources.paging import END, Pager
+from farelake.sources.tokens import LOOP, token_in_header
+from farelake.tables.layout import Derived, Layout
+from farelake.tables.table import Table
 
 # Asking an archive for a page that it lacks costs next to nothing, so windows start wide.
 REPLAY_WINDOW = 32
 REPLAY_GROWTH = 8
 
+# A feed's place in an order that is random, but the same everywhere; it lies from 0 up to 1.
+FEED_LOT = Derived("feed_lot", "hash({}) / 4294967296D + 0.5D", ("feed_id",))
+
+_TOKEN_HEADER = "next-token"
+_UNANSWERED = {"attempts": 0, "outcome": GAVE_UP}
+
 
 def replay_attempt(request: Mapping[str, Any], attempt: int, token: str | None) -> Response | None:
     """A sender that gives a request the next of its `recorded` responses."""
     if attempt > len(request["recorded"]):
         return None
     recorded = request["recorded"][attempt - 1]
-    return Response(recorded["http_status"], recorded["retry_after"], recorded["body_text"])
+    answer = (recorded[name] for name in ("http_status", "retry_after", "body_text"))
+    return Response(*answer, headers={_TOKEN_HEADER: recorded.get("next_token")})
 
 
 @dataclass(frozen=True)
@@ -55,33 +69,55 @@ class ResponseArchive:
         """A pager that reads from this archive."""
         return Pager(self.fetch, first_page, REPLAY_WINDOW, REPLAY_GROWTH)
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Answer each page request with its first recorded success, if it has one."""
+    def answers(self) -> DataFrame:
+        """Each recorded page request, answered with its first success if it has one."""
         page = [*self.keys, "page_no"]
         is_ok = F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
-        answers = first_per_key(self.responses, page, [is_ok.desc(), F.col("response_id")]).select(
+        return first_per_key(self.responses, page, [is_ok.desc(), F.col("response_id")]).select(
             *page,
             F.lit(1).alias("attempts"),
             F.when(is_ok, OK).alias("outcome"),
             F.when(is_ok, F.col("body_text")).alias("body_text"),
         )
-        return requests.join(answers, page, "left").fillna({"attempts": 0, "outcome": GAVE_UP})
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Answer page requests. This reads the whole archive, unlike `StoredAnswers`."""
+        return requests.join(self.answers(), requests.columns, "left").fillna(_UNANSWERED)
 
     def replay_retries(self, client: Client) -> DataFrame:
-        """What `client` makes of each recorded request if its attempts get the recorded answers.
+        """What `client` makes of each recorded request if its attempts get the recorded answers."""
+        requests = self._recorded_attempts(client, "page_no").drop("response_id")
+        return replace(client, send=replay_attempt).fetch(requests, unreturned=["recorded"])
 
-        A request carries only as many responses as the client may make attempts.
+    def follow_tokens(self, client: Client, listings: DataFrame) -> DataFrame:
+        """The requests that `client` would make for `listings`, going from token to token.
+
+        Every token's attempts are replayed at once, and the chain is then followed by joins, so
+        even one long listing is spread over the cluster.
         """
-        page = [*self.keys, "page_no"]
-        attempt = F.row_number().over(Window.partitionBy(*page).orderBy("response_id"))
-        recorded = F.struct("attempt", "http_status", "retry_after", "body_text")
-        requests = (
-            self.responses.withColumn("attempt", attempt)
-            .where(F.col("attempt") <= client.max_attempts)
-            .groupBy(*page)
-            .agg(F.sort_array(F.collect_list(recorded)).alias("recorded"))
+        next_token = token_in_header(_TOKEN_HEADER)
+
+        def replay(request: dict, send: Callable[[dict], dict]) -> list[dict]:
+            result = request | send(request)
+            is_ok = result["outcome"] == OK
+            return [result | {"next_token": next_token(result["response"]) if is_ok else None}]
+
+        keys = list(self.keys)
+        own = replace(self, responses=self.responses.join(listings, keys, "left_semi"))
+        requests = own._recorded_attempts(client, "page_token", "next_token")
+        results = StructType.fromDDL(f"{OUTCOME_SCHEMA}, next_token string")
+        schema = StructType(requests.drop("recorded").schema.fields + results.fields)
+        answers = materialized(replace(client, send=replay_attempt).run(requests, replay, schema))
+        steps = self._walk(answers).join(answers.drop(*keys), "response_id")
+        # A token without any response, the first one included, is asked for in vain.
+        asked_in_vain = steps.where("end_reason = 'dangling'").select(*keys, "step_no")
+        unstarted = listings.join(answers.where("page_token IS NULL"), keys, "left_anti")
+        in_vain = stack([asked_in_vain, unstarted.withColumn("step_no", F.lit(0))])
+        return (
+            stack([steps, in_vain.withColumn("step_no", F.col("step_no") + 1)])
+            .withColumn("ending", F.nullif("end_reason", F.lit("dangling")))
+            .fillna(_UNANSWERED)
         )
-        return replace(client, send=replay_attempt).fetch(requests, unreturned=["recorded"])
 
     def token_chains(self) -> DataFrame:
         """The responses that a reader reaches by following `next_token` from the first page.
@@ -90,7 +126,25 @@ class ResponseArchive:
         """
         address = [*self.keys, "page_token"]
         candidates = self.successes().select(*address, "response_id", "next_token")
-        answers = first_per_key(candidates, address, [F.col("response_id")])
+        return self._walk(first_per_key(candidates, address, [F.col("response_id")]))
+
+    def _recorded_attempts(self, client: Client, address: str, *more: str) -> DataFrame:
+        """Per listing and `address`, as many of its responses as `client` may make attempts."""
+        request = [*self.keys, address]
+        attempt = F.row_number().over(Window.partitionBy(*request).orderBy("response_id"))
+        recorded = F.struct("attempt", "http_status", "retry_after", "body_text", *more)
+        return (
+            self.responses.withColumn("attempt", attempt)
+            .where(F.col("attempt") <= client.max_attempts)
+            .groupBy(*request)
+            .agg(
+                F.min("response_id").alias("response_id"),
+                F.sort_array(F.collect_list(recorded)).alias("recorded"),
+            )
+        )
+
+    def _walk(self, answers: DataFrame) -> DataFrame:
+        """Follow each listing through `answers`, which has one row per token."""
         targets = answers.selectExpr(
             *self.keys, "page_token AS next_token", "response_id AS next_node"
         )
@@ -99,11 +153,34 @@ class ResponseArchive:
             F.col("response_id").alias("node"),
             "next_node",
             F.isnull("page_token").alias("is_first"),
-            F.when(F.isnull("next_token"), "end")
+            F.when(F.isnull("next_token"), END)
             .when(F.isnull("next_node"), "dangling")
-            .otherwise("loop")
+            .otherwise(LOOP)
             .alias("ending"),
         )
         return walk_chains(links, self.keys).selectExpr(
             *self.keys, "step_no", "node AS response_id", "if(is_last, ending, NULL) AS end_reason"
         )
+
+
+@dataclass(frozen=True)
+class StoredAnswers:
+    """An archive's answers, resolved once and kept in buckets of feeds with neighbouring lots."""
+
+    table: Table
+
+    @classmethod
+    def of(cls, archive: ResponseArchive, table: Table, bucket_bytes: int = 256 << 20) -> Self:
+        """Replace `table` with the answers, in buckets of about `bucket_bytes`."""
+        buckets = min(math.ceil(sum(source_sizes(archive.responses)) / bucket_bytes), 1 << 20)
+        formula = f"int(({FEED_LOT.formula}) * {buckets})"
+        bucket = Derived("feed_bucket", formula, FEED_LOT.sources)
+        table.replace(archive.answers(), Layout((bucket.name,), derived=(bucket,)))
+        return cls(table)
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Answer page requests, reading only the buckets of their feeds."""
+        layout = self.table.layout()
+        nearby = self.table.read().where(layout.selects(layout.partitions_of(requests)))
+        answers = nearby.drop(*layout.partition_by)
+        return requests.join(answers, requests.columns, "left").fillna(_UNANSWERED)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from farelake.tables.table import Table
@@ -18,6 +21,9 @@ WRITE_ATTEMPTS = 3
 # A key range with too many rows is counted again in this many equal parts.
 _FAN_OUT = 32
 
+# How the SQL states begin that databases give for an unknown table.
+_NO_SUCH_TABLE = ("42", "S0002")
+
 
 class _Stretch(NamedTuple):
     """The rows whose key lies from `low` to `high`; both are None for the null key."""
@@ -37,6 +43,22 @@ class Database:
     max_connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new in-memory database for trials. It opens no port, so only this process sees it."""
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether a table exists, by the class of the standard error state if it does not."""
+        try:
+            self._ask(spark, f"SELECT 1 AS n FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if not _sql_state(error.java_exception).startswith(_NO_SUCH_TABLE):
+                raise
+            return False
+        return True
+
     def replace_table(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> None:
         """Recreate a table and fill it in batches, over several connections.
 
@@ -142,3 +164,11 @@ class Database:
         if self.password_variable:
             properties["password"] = os.environ[self.password_variable]
         return properties
+
+
+def _sql_state(error: JavaObject | None) -> str:
+    """The SQL state of a Java exception or of any of its causes; empty if there is none."""
+    if error is None:
+        return ""
+    own = error.getSQLState() if "getSQLState" in dir(error) else None
+    return own or _sql_state(error.getCause())

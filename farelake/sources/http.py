@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import time
+from base64 import b64encode
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,7 +15,7 @@ from http.client import HTTPException
 from itertools import batched
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import quote
+from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -33,17 +34,44 @@ _RESPONSES_PER_BATCH = 64
 
 
 class Response(NamedTuple):
-    """What one attempt got. A status of None is a timeout or a broken connection."""
+    """What one attempt got. A status of None is a timeout; header names are in lower case."""
 
     status: int | None
     retry_after: int | None = None
     body: str | None = None
+    headers: Mapping[str, str] | None = None
 
 
 # Called with the request's row, the attempt number from 1 and the access token, if any.
 # It returns None if the request cannot be attempted (again).
 Sender = Callable[[Mapping[str, Any], int, str | None], Response | None]
 
+# Puts a secret into a request. Headers are set so that they do not follow a redirect.
+Authentication = Callable[[Request, str], None]
+
+
+def key_in_header(name: str, prefix: str = "") -> Authentication:
+    """An API key in the header `name`."""
+    return lambda message, secret: message.add_unredirected_header(name, prefix + secret)
+
+
+def key_in_url(name: str) -> Authentication:
+    """An API key in the query parameter `name`."""
+
+    def add(message: Request, secret: str) -> None:
+        message.full_url += ("&" if "?" in message.full_url else "?") + urlencode({name: secret})
+
+    return add
+
+
+def basic_authentication(user: str) -> Authentication:
+    """A user name, with the secret as its password."""
+    add = key_in_header("Authorization", "Basic ")
+    return lambda message, secret: add(message, b64encode(f"{user}:{secret}".encode()).decode())
+
+
+BEARER_TOKEN = key_in_header("Authorization", "Bearer ")
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -51,16 +79,18 @@ class Endpoint:
 
     url: str
     timeout_seconds: float = 60
+    authenticate: Authentication = BEARER_TOKEN
 
     def __call__(self, request: Mapping[str, Any], attempt: int, token: str | None) -> Response:
         values = {name: quote("" if v is None else str(v), safe="") for name, v in request.items()}
         message = Request(self.url.format_map(values), headers={"Accept": "application/json"})
         if token:
-            message.add_unredirected_header("Authorization", f"Bearer {token}")
+            self.authenticate(message, token)
         try:
             with urlopen(message, timeout=self.timeout_seconds) as reply:
                 body = reply.read().decode(errors="replace")
-                return Response(reply.status or HTTPStatus.OK.value, None, body)
+                headers = {name.lower(): value for name, value in reply.headers.items()}
+                return Response(reply.status or HTTPStatus.OK.value, None, body, headers)
         except HTTPError as error:
             return Response(error.code, _seconds_from_now(error.headers.get("Retry-After")))
         except (OSError, HTTPException):
@@ -71,9 +101,9 @@ class Endpoint:
 class Client:
     """Sends requests from `concurrency` tasks, which share `requests_per_second` equally.
 
-    A timeout, a 429 or a 5xx is tried again after the wait that it asks for. The token is read
-    from the executor's environment variable `token_variable` and goes only to the sender, so
-    it appears in no plan, log or table.
+    By default there is a task per core. A timeout, a 429 or a 5xx is tried again after the wait
+    that it asks for. The secret is read from the executor's environment variable `token_variable`
+    and goes only to the sender, so it appears in no plan, log or table.
     """
 
     send: Sender
@@ -100,10 +130,8 @@ class Client:
         schema: StructType,
     ) -> DataFrame:
         """The rows that `handle(row, send)` gives for each row; `send` is paced and retried."""
-        tasks = self.concurrency
-        if tasks is None and math.isfinite(self.requests_per_second):
-            tasks = rows.sparkSession.sparkContext.defaultParallelism
-        interval = (tasks or 1) / self.requests_per_second
+        tasks = self.concurrency or rows.sparkSession.sparkContext.defaultParallelism
+        interval = tasks / self.requests_per_second
         arrow_schema = to_arrow_schema(schema)
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +141,7 @@ class Client:
             for chunk in batched(outputs, _RESPONSES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-        return (rows.repartition(tasks) if tasks else rows).mapInArrow(run_task, schema)
+        return rows.repartition(tasks).mapInArrow(run_task, schema)
 
 
 class _Connection:
@@ -142,6 +170,7 @@ class _Connection:
             "outcome": OK if is_ok else GAVE_UP if _calls_for_retry(last.status) else REFUSED,
             "wait_seconds": waited,
             "body_text": last.body if is_ok else None,
+            "response": last,
         }
 
     def _wait(self, at_least: float) -> None:

@@ -18,8 +18,9 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized
 from farelake.sources.http import OK
 
-# Why a listing stops.
+# Why a listing stops. The first two are its proper ends, when paged by number and by token.
 EMPTY_PAGE = "empty_page"
+END = "end"
 NO_ANSWER = "no_answer"
 ERROR_STATUS = "error_status"
 BAD_BODY = "bad_body"
@@ -37,8 +38,8 @@ class Listings:
     """What was read of some listings.
 
     `stops` has one row per listing, with the `stop_page` and `stop_reason` at which it ended,
-    both null while it is still open. Only 'empty_page' is a proper end; the other reasons mean
-    that the listing is broken.
+    both null while it is still open. Any reason but 'empty_page' and 'end' means that the
+    listing is broken.
     """
 
     keys: Sequence[str]
@@ -47,7 +48,7 @@ class Listings:
 
     def complete(self) -> Listings:
         """The listings that ended properly."""
-        return self.only(self.stops.where(F.col("stop_reason") == EMPTY_PAGE))
+        return self.only(self.stops.where(F.col("stop_reason").isin(EMPTY_PAGE, END)))
 
     def only(self, stops: DataFrame) -> Listings:
         """The listings in a subset of `stops`."""

@@ -14,29 +14,49 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.session import materialized
+from farelake.tables.loads import APPEND, DISPOSITIONS, MERGE
 
 Record = Mapping[str, Any]
 Generator = Callable[[Record], Iterable[Record | Iterable[Record]]]
 
 RECORDS_PER_BATCH = 10_000
+MARK = "mark"
 
 
 @dataclass(frozen=True)
 class Resource:
     """A generator that takes one parameter row and yields records, or whole pages of them.
 
-    Records are handed on in batches, so a generator may yield more than fits in memory.
+    Records are handed on in batches, so a generator may yield more than fits in memory. The other
+    settings say how a load stores them: by which `disposition`, and for a merge by which `key`.
+    With a `cursor` field, the parameter row also holds the stored mark, at first `initial_value`,
+    under 'mark'.
     """
 
     name: str
     generate: Generator
     schema: str | None = None
-
-    def run(self, parameters: DataFrame) -> DataFrame:
-        """The declared columns of all records; SQL sees them under the resource's name."""
+    disposition: str = APPEND
+    key: str | None = None
+    cursor: str | None = None
+    initial_value: object = None
+
+    def __post_init__(self) -> None:
+        if self.disposition not in DISPOSITIONS or (self.disposition == MERGE and not self.key):
+            raise ValueError(f"disposition must be one of {DISPOSITIONS}, and a merge needs a key")
+        is_complete = self.schema and self.initial_value is not None and self.disposition == APPEND
+        if self.cursor and not is_complete:
+            raise ValueError("a cursor needs a schema and an initial value, and only appends")
+
+    def records(self, parameters: DataFrame) -> DataFrame:
+        """The declared columns of all records."""
         if self.schema is None:
             raise ValueError(f"{self.name} declares no schema; normalize its deliveries instead")
-        _flat_map(parameters, self._records, self.schema).createOrReplaceTempView(self.name)
+        return _flat_map(parameters, self._records, self.schema)
+
+    def run(self, parameters: DataFrame) -> DataFrame:
+        """The records, which this session's SQL then sees under the resource's name."""
+        self.records(parameters).createOrReplaceTempView(self.name)
         return parameters.sparkSession.table(self.name)
 
     def deliveries(self, parameters: DataFrame, key: str) -> DataFrame:
@@ -55,9 +75,11 @@ class Resource:
             yield from [yielded] if isinstance(yielded, Mapping) else yielded
 
 
-def resource(schema: str | None = None, name: str | None = None) -> Callable[[Generator], Resource]:
+def resource(
+    schema: str | None = None, name: str | None = None, **settings: Any
+) -> Callable[[Generator], Resource]:
     """Declare a generator function as a resource, named after the function by default."""
-    return lambda generate: Resource(name or generate.__name__, generate, schema)
+    return lambda generate: Resource(name or generate.__name__, generate, schema, **settings)
 
 
 def _flat_map(

@@ -1,52 +1,107 @@
-"""Reading live listings that are paged by tokens."""
+"""Reading listings that are paged by tokens."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.functions import variants
+from farelake.operators.frames import with_computed
+from farelake.operators.joins import broadcast_if_small
 from farelake.session import materialized
-from farelake.sources.http import OK, Client
+from farelake.sources.http import OK, Client, Response
+from farelake.sources.paging import BAD_BODY, END, Listings
 
-_PAGE_SCHEMA = "step_no int, page_token string, body_text string, end_reason string"
+FAILED, LOOP = "failed", "loop"
 
+_STEP_SCHEMA = "step_no int, attempts int, outcome string, body_text string, ending string"
 
-def token_in_field(name: str) -> Callable[[str], str | None]:
-    """A token reader for bodies that are JSON objects with the next token in field `name`."""
-    return lambda body: json.loads(body).get(name)
+TokenFinder = Callable[[Response], str | None]
 
+# Takes listings, and returns the requests that follow their tokens with the listing's keys and
+# `_STEP_SCHEMA`. `follow_tokens` with a client is such a function, and so is an archive's.
+TokenWalker = Callable[[DataFrame], DataFrame]
 
-def follow_tokens(
-    client: Client, listings: DataFrame, next_token: Callable[[str], str | None]
-) -> DataFrame:
-    """Fetch each listing page by page, asking each body for the token of the next.
+
+def token_in_field(name: str) -> TokenFinder:
+    """For bodies that are JSON objects with the next token in the field `name`."""
+
+    def find(response: Response) -> str | None:
+        try:
+            token = json.loads(response.body)[name]
+        except (ValueError, TypeError, KeyError, RecursionError):
+            return None
+        return None if token is None else str(token)
+
+    return find
+
+
+def token_in_header(name: str) -> TokenFinder:
+    """For responses that carry the next token in the header `name`."""
+    return lambda response: (response.headers or {}).get(name.lower())
+
+
+def follow_tokens(client: Client, next_token: TokenFinder, listings: DataFrame) -> DataFrame:
+    """Fetch each listing page by page, asking each response for the token of the next.
 
     The sender finds the token in the request's `page_token`, which is null at first. A token
     is known only once the page before it has come, so one listing is read serially and only
-    different listings in parallel; pages stream out as they come. A listing's last row has an
-    `end_reason`: 'end', 'loop', or 'dangling' if the page of the next token could not be had.
+    different listings in parallel; pages stream out as they come. A listing ends at a request
+    that fails, or with the `ending` 'end' or 'loop'.
     """
 
     def walk(listing: dict, send: Callable[[dict], dict]) -> Iterator[dict]:
-        page, visited = listing | {"page_token": None}, set()
-        page |= send(page)
-        for step_no in count(1) if page["outcome"] == OK else ():
-            token = next_token(page["body_text"])
-            following = listing | {"page_token": token}
-            if token is None or token in visited:
-                end_reason = "loop" if token in visited else "end"
-            else:
-                following |= send(following)
-                end_reason = None if following["outcome"] == OK else "dangling"
-            yield page | {"step_no": step_no, "end_reason": end_reason}
-            if end_reason:
+        token, asked = None, set()
+        for step_no in count(1):
+            step = listing | send(listing | {"page_token": token}) | {"step_no": step_no}
+            token = next_token(step["response"]) if step["outcome"] == OK else None
+            ending = END if token is None else LOOP if token in asked else None
+            yield step | {"ending": ending}
+            if ending:
                 return
-            visited.add(token)
-            page = following
+            asked.add(token)
+
+    schema = StructType(listings.schema.fields + StructType.fromDDL(_STEP_SCHEMA).fields)
+    return client.run(listings, walk, schema)
+
 
-    schema = StructType(listings.schema.fields + StructType.fromDDL(_PAGE_SCHEMA).fields)
-    return materialized(client.run(listings, walk, schema))
+def read_by_token(
+    walker: TokenWalker, listings: DataFrame, records_path: Sequence[str] = ()
+) -> Listings:
+    """Read listings whose bodies hold a list of objects, possibly empty, under `records_path`.
+
+    A listing stops properly at 'end', or else for a request that 'failed', a 'bad_body' or a
+    'loop'. Its stop also has the `attempts` made up to there and its `page_count`.
+    """
+    keys = listings.columns
+    parsed = variants.with_json(walker(listings), "body", "body_text")
+    records = variants.elements(variants.at_path(F.col("body"), records_path))
+    fault = F.when(F.col("outcome") != OK, FAILED).when(
+        ~F.forall("records", variants.is_object).eqNullSafe(True), BAD_BODY
+    )
+    # The pages are stored at once, so that a lost executor never makes the API be asked again.
+    pages = materialized(
+        with_computed(parsed, "records", records).select(
+            *keys,
+            F.col("step_no").alias("page_no"),
+            "attempts",
+            "records",
+            fault.isNull().alias("is_accepted"),
+            F.coalesce(fault, "ending").alias("stop_reason"),
+        )
+    )
+    last = F.when(F.col("stop_reason").isNotNull(), F.struct("page_no", "stop_reason"))
+    ends = materialized(pages.groupBy(*keys).agg(F.min(last).alias("last")))
+    stops = (
+        pages.join(broadcast_if_small(ends), keys)
+        .where("page_no <= last.page_no")
+        .groupBy(*keys, F.col("last.stop_reason").alias("stop_reason"))
+        .agg(F.sum("attempts").alias("attempts"), F.count_if("is_accepted").alias("page_count"))
+        .withColumn("stop_page", F.col("page_count") + 1)
+    )
+    return Listings(keys, pages.select(*keys, "page_no", "records"), materialized(stops))

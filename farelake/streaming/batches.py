@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from farelake.session import scratch_scope
 from farelake.tables.warehouse import Warehouse
 
 FILES_PER_BATCH = 64
@@ -68,7 +69,8 @@ def load_batches(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(Warehouse(session, warehouse.namespace), batch, f"{stream_id}-{batch_id:08d}")
+        with scratch_scope():
+            load(Warehouse(session, warehouse.namespace), batch, f"{stream_id}-{batch_id:08d}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)
     return progress.apply(writer).start()

@@ -18,10 +18,11 @@ from farelake.api.rides import LISTING_KEYS, PLACE_COLUMNS, RIDE_COLUMNS, typed_
 from farelake.functions.macros import schema_text
 from farelake.operators.frames import with_keys_in, without_keys_in
 from farelake.session import materialized, run_together
+from farelake.sources.archive import FEED_LOT
 from farelake.sources.paging import Pager
 from farelake.streaming.batches import Progress, file_stream, load_batches
 from farelake.tables.layout import Layout
-from farelake.tables.loads import BY_LOAD, LOAD_PARTITION, new_load_id, write_load
+from farelake.tables.loads import BY_LOAD, LOAD_PARTITION, as_load, new_load_id, write_load
 from farelake.tables.warehouse import Warehouse
 
 QUEUE_SUFFIX = "_page_queue"
@@ -48,7 +49,7 @@ class PageStream:
 
     def enqueue(self, listings: DataFrame) -> None:
         """Ask for listings to be read. Those that were asked for before are ignored."""
-        queue = self.warehouse.table(self.name + QUEUE_SUFFIX)
+        queue = self.warehouse.file_table(self.name + QUEUE_SUFFIX)
         if queue.exists():
             listings = without_keys_in(listings, self.warehouse.read(queue.name), LISTING_KEYS)
         first = self.pager.first_page
@@ -88,5 +89,12 @@ class PageStream:
         )
 
     def _queue_windows(self, warehouse: Warehouse, windows: DataFrame, load_id: str) -> None:
-        layout = Layout(partition_by=(LOAD_PARTITION,), rows_per_file=self.windows_per_file)
-        write_load(warehouse.table(self.name + QUEUE_SUFFIX), windows, load_id, layout)
+        """Feeds with neighbouring lots share a file, so a batch needs few buckets of answers."""
+        layout = Layout(
+            partition_by=(LOAD_PARTITION,),
+            cluster_by=(FEED_LOT.name,),
+            rows_per_file=self.windows_per_file,
+            derived=(FEED_LOT,),
+        )
+        queue = warehouse.file_table(self.name + QUEUE_SUFFIX)
+        queue.overwrite_partitions(as_load(windows, load_id), layout)

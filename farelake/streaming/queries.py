@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.api.rides import takings_per_page
 from farelake.session import scratch_folder
-from farelake.sources.archive import ResponseArchive
+from farelake.sources.archive import ResponseArchive, StoredAnswers
 from farelake.sources.datasets import read_table
 from farelake.sources.paging import Pager
 from farelake.streaming.pages import PageStream
@@ -17,7 +17,7 @@ def stream_api_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the first poll's listings, stop, stream the rest, and total the lake by page."""
     archive = ResponseArchive(read_table(spark, data_dir, "api_responses"))
     lake = Warehouse.scratch(spark)
-    pager = Pager(archive.fetch, first_window=8, growth=8)
+    pager = Pager(StoredAnswers.of(archive, lake.table("answers")).fetch, first_window=8, growth=8)
     stream = PageStream(lake, "rides", pager, scratch_folder(spark))
     for listings in (archive.listings().where("poll_no <= 1"), archive.listings()):
         stream.enqueue(listings)

@@ -34,18 +34,19 @@ DELIVERY_SCHEMA = "delivery_id bigint, doc_text string"
 
 DAILY_TAKINGS = "daily_zone_takings"
 
-# Every batch commits every state partition, so a small state should not get a cluster's thousands.
-_SMALL_STATE = ("spark.sql.shuffle.partitions", "8")
 
-
-def events_to_lake(events: DataFrame, lake: str, progress: Progress) -> StreamingQuery:
+def events_to_lake(
+    events: DataFrame, lake: str, progress: Progress, files_per_day: int = 2
+) -> StreamingQuery:
     """Append each event to the lake folder of its day.
 
-    Spark's file sink logs the files of each finished batch, and readers see only those, which
-    makes it exactly-once without a shuffle.
+    A batch writes at most `files_per_day` files for a day, each by a task of its own; raise it
+    where one day fills a batch. Spark's file sink logs the files of each finished batch, and
+    readers see only those, which makes it exactly-once.
     """
-    writer = events.withColumn("event_day", day_of("ts")).writeStream.partitionBy("event_day")
-    return progress.apply(writer).start(lake, "parquet")
+    part = F.pmod(F.xxhash64(*events.columns), F.lit(files_per_day))
+    dealt = events.withColumn("event_day", day_of("ts")).repartition("event_day", part)
+    return progress.apply(dealt.writeStream.partitionBy("event_day")).start(lake, "parquet")
 
 
 def normalize_documents(
@@ -71,12 +72,18 @@ def keep_payments_current(
 
 
 def keep_takings_current(
-    feed: Feed, trips: DataFrame, zones: DataFrame, warehouse: Warehouse, progress: Progress
+    feed: Feed,
+    trips: DataFrame,
+    zones: DataFrame,
+    warehouse: Warehouse,
+    progress: Progress,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Keep running totals per pickup day and zone label in the table `daily_zone_takings`.
 
     The stream's state has one entry per day and zone, however many trips there are. A batch
     emits the new totals of the entries that it changed, so writing them twice does no harm.
+    Every batch commits all `state_partitions`, which are fixed when the stream first starts.
     """
     labels = zone_labels(zones, "pickup_loc").withColumnRenamed("locationid", "pulocationid")
     totals = (
@@ -85,7 +92,7 @@ def keep_takings_current(
         .groupBy(day_of(feed.pickup_time).alias("pickup_day"), "pickup_loc")
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("sum_total_amount"))
     )
-    with temporary_setting(warehouse.spark, *_SMALL_STATE):
+    with temporary_setting(warehouse.spark, "spark.sql.shuffle.partitions", str(state_partitions)):
         return load_batches(totals, warehouse, progress, _store_takings, output_mode="update")
 
 

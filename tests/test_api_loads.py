@@ -1,13 +1,16 @@
 import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
-from farelake.api.loads import load_poll, load_poll_incrementally
+from farelake.api.loads import load_by_token, load_poll, load_poll_incrementally
 from farelake.api.queries import ride_payments
 from farelake.api.rides import typed_rides
-from farelake.sources.http import Client, Endpoint
+from farelake.sources.archive import ResponseArchive
+from farelake.sources.http import Client, Endpoint, Response
 from farelake.sources.paging import Pager
+from farelake.sources.tokens import follow_tokens, token_in_header
 from farelake.tables.table import Table
 from tests.support import recorded, rows_of, write_lines
 
@@ -78,7 +81,7 @@ def test_replace_follows_each_feed_on_its_own(spark, warehouse, stopped_at):
 
     load({(feed, 1): [[ride(feed)], []] for feed in (1, 2, 3, 4)})
     second = {(1, 2): [[ride(10)], []], (2, 2): [[]], (3, 2): [[ride(30)], 500]}
-    with stopped_at(Table, "_publish_table"):
+    with stopped_at(Table, "_publish"):
         load(second)
     assert warehouse.read("rides").count() == 4
 
@@ -109,6 +112,46 @@ def test_an_incremental_poll_appends_nothing_the_second_time(spark, warehouse):
     assert table.read().count() == 2
 
 
+@pytest.mark.parametrize("is_live", [False, True])
+def test_token_listings_end_alike_live_and_recorded(frame, warehouse, is_live):
+    page = json.dumps([ride(1.5), ride("x")])
+    # Per feed, its responses as token, status, body and next token. All are made up for the test.
+    feeds = [
+        [(None, 503, None, "x"), (None, 200, "[]", ""), ("", 200, page, None)],
+        [(None, 200, page, "a"), ("a", 200, page, "a")],
+        [(None, 200, page, "lost")],
+        [(None, 200, "[1]", "a"), ("a", 200, page, None)],
+        [(None, 429, None, None)] * 3 + [(None, 200, page, None)],
+        [("a", 200, page, None)],
+    ]
+
+    def send(request, attempt, secret):
+        answers = [row for row in feeds[request["feed_id"]] if row[0] == request["page_token"]]
+        if attempt > len(answers):
+            return None
+        _, status, body, following = answers[attempt - 1]
+        return Response(status, None, body, {"next": following})
+
+    rows = [(feed_id, 1, *row, None) for feed_id, feed in enumerate(feeds) for row in feed]
+    schema = (
+        "response_id bigint, feed_id bigint, poll_no int, page_token string, http_status int, "
+        "body_text string, next_token string, retry_after int"
+    )
+    archive = ResponseArchive(frame(schema, *[(n, *row) for n, row in enumerate(rows)]))
+    live = partial(follow_tokens, Client(send), token_in_header("Next"))
+    walker = live if is_live else partial(archive.follow_tokens, Client(send))
+    for _ in range(2):
+        assert rows_of(load_by_token(warehouse.table("rides"), archive.listings(), walker)) == [
+            (0, 1, "end", 3, 2, 2, 1.5),
+            (1, 1, "loop", 2, 2, 0, None),
+            (2, 1, "failed", 1, 1, 0, None),
+            (3, 1, "bad_body", 1, 0, 0, None),
+            (4, 1, "failed", 3, 0, 0, None),
+            (5, 1, "failed", 0, 0, 0, None),
+        ]
+    assert warehouse.read("rides").count() == 2
+
+
 def test_any_field_can_be_the_cursor(spark, warehouse):
     archive = recorded(spark, {(1, 1): [[ride(1), ride(5)], []]})
     load = (warehouse.table("rides"), archive.listings(), archive.pager())

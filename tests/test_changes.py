@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from farelake.changes.cursor import CursorTable
 from farelake.changes.edits import delete_where, rename_columns
 from farelake.changes.history import History
-from farelake.changes.merge import InsertReport, insert_unique, upsert
+from farelake.changes.merge import InsertReport, insert_unique, replace_groups, upsert
 from farelake.changes.payments import PAYMENT_SCHEMA, PAYMENTS, merge_payments, read_payments
+from farelake.changes.resources import load_resource
+from farelake.layout.days import by_month, in_days
 from farelake.operators.ranking import descending
+from farelake.sources.resources import Resource, resource
+from farelake.tables.files import FileTable
 from farelake.tables.layout import PLAIN, Layout
 from farelake.tables.loads import rejects_of
 from farelake.tables.table import Table
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, rows_scanned
 
 BY_PART = Layout(partition_by=("part",))
 KEYED = "k int, v int, part string"
@@ -44,7 +48,7 @@ def test_a_stopped_rename_loses_no_rows(warehouse, frame, stopped_at):
     table = warehouse.table("t")
     table.replace(frame(KEYED, (1, 2, "a")), Layout(("part",), ("k",)))
     new_names = {"k": "id", "part": "area"}
-    with stopped_at(Table, "_publish_table"):
+    with stopped_at(Table, "_publish"):
         rename_columns(table, new_names)
     assert rows_of(warehouse.read("t"), "k") == [(1,)]
     rename_columns(table, new_names)
@@ -52,6 +56,25 @@ def test_a_stopped_rename_loses_no_rows(warehouse, frame, stopped_at):
     assert table.layout() == Layout(("area",), ("id",))
 
 
+def test_a_renamed_time_still_partitions_appends_and_prunes(warehouse, frame):
+    table, months = warehouse.table("t"), [(datetime(2020, month, 9),) for month in (1, 2, 3)]
+    table.replace(frame("at timestamp_ntz", *months), by_month("at"))
+    rename_columns(table, {"at": "pickup"})
+    table.append(frame("pickup timestamp_ntz", *months))
+    named = warehouse.spark.table(table.sql_name)
+    assert named.columns == ["pickup", "pickup_month"]
+    assert rows_scanned(in_days(named, "pickup", date(2020, 2, 3), date(2020, 2, 20))) == 2
+
+
+@pytest.mark.parametrize("new_names", [{"typo": "x"}, {"k": "V"}, {"k": "x", "v": "x"}])
+def test_a_rename_refuses_unknown_and_clashing_names(warehouse, frame, new_names):
+    table = warehouse.table("t")
+    table.replace(frame(KEYED, (1, 2, "a")))
+    with pytest.raises(ValueError, match="no columns named|clash"):
+        rename_columns(table, new_names)
+    assert table.read().columns == ["k", "v", "part"]
+
+
 @pytest.mark.parametrize("layout", [PLAIN, BY_PART])
 @pytest.mark.parametrize(("batch_wins", "winner"), [(True, (1, 4, "b")), (False, (1, 9, "a"))])
 def test_upsert_prefers_the_batch_or_the_order(warehouse, frame, layout, batch_wins, winner):
@@ -68,12 +91,14 @@ def test_upsert_prefers_the_batch_or_the_order(warehouse, frame, layout, batch_w
     assert rows_of(table.read()) == [winner, (2, 1, "a"), (3, None, None)]
 
 
-@pytest.mark.parametrize("step", ["_insert", "drop_partitions", "_publish_partitions"])
+@pytest.mark.parametrize(
+    "step", [(FileTable, "insert"), (Table, "_publish"), (FileTable, "drop_partitions")]
+)
 def test_a_stopped_upsert_can_be_run_again(warehouse, frame, stopped_at, step):
     table = warehouse.table("t")
     table.replace(frame(KEYED, (1, 0, "left"), (2, 0, "joined"), (3, 0, "other")), BY_PART)
     untouched, batch = files_in(table, "other"), frame(KEYED, (1, 1, "joined"))
-    with stopped_at(Table, step):
+    with stopped_at(*step):
         upsert(table, batch, ["k"])
     upsert(table, batch, ["k"])
     assert rows_of(table.read()) == [(1, 1, "joined"), (2, 0, "joined"), (3, 0, "other")]
@@ -81,6 +106,40 @@ def test_a_stopped_upsert_can_be_run_again(warehouse, frame, stopped_at, step):
     assert files_in(table, "other") == untouched
 
 
+def test_a_stopped_move_and_another_batch_leave_one_row_per_key(warehouse, frame, stopped_at):
+    table = warehouse.table("t")
+    table.replace(frame(KEYED, (1, 0, "a")), BY_PART)
+    with stopped_at(FileTable, "drop_partitions", when=lambda _, partitions: partitions):
+        upsert(table, frame(KEYED, (1, 1, "b")), ["k"])
+    upsert(table, frame(KEYED, (2, 1, "a")), ["k"])
+    assert rows_of(table.read()) == [(1, 1, "b"), (2, 1, "a")]
+
+
+def test_an_upsert_writes_once_and_ranks_no_stored_row(warehouse, frame, monkeypatch):
+    table, plans, insert = warehouse.table("t"), [], FileTable.insert
+    table.replace(frame(KEYED, (1, 0, "a"), (2, 0, "a")), BY_PART)
+
+    def watched(store, rows, *settings):
+        plans.append(plan_of(rows))
+        insert(store, rows, *settings)
+
+    monkeypatch.setattr(FileTable, "insert", watched)
+    upsert(table, frame(KEYED, (1, 1, "a")), ["k"])
+    assert len(plans) == 1 and "Window" not in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_replacing_one_group_leaves_the_other_buckets_alone(spark, warehouse):
+    table, rows = warehouse.table("t"), spark.range(1000).selectExpr("id % 200 AS k", "0 AS v")
+    replace_groups(table, rows, rows.select("k"), "first")
+    before = set(table.read().inputFiles())
+    new = spark.sql("SELECT 7L AS k, 1 AS v")
+    for _ in range(2):
+        replace_groups(table, new, new.select("k"), "second")
+    assert rows_of(table.read().where("k = 7"), "v") == [(1,)] and table.read().count() == 996
+    rewritten = {path.rpartition("/")[0] for path in before - set(table.read().inputFiles())}
+    assert len(rewritten) == 1 < len(before) / 10
+
+
 def test_payment_updates_without_a_ride_are_set_aside_once(warehouse, frame):
     day, noon = date(2021, 6, 1), datetime(2021, 6, 1, 12)
     updates = frame(
@@ -142,6 +201,7 @@ def test_records_that_tie_with_the_mark_are_loaded_exactly_once(cursor_table, fr
     assert cursor_table.table.read().count() == 5
     marks = cursor_table.with_marks(frame("feed int", (1,), (2,), (3,)), "mark")
     assert rows_of(marks) == [(1, 20), (2, 15), (3, 10)]
+    assert rows_of(cursor_table.state.read(), "feed", "mark") == [(1, 20), (1, 20), (2, 15)]
     with pytest.raises(ValueError, match="already holds"):
         cursor_table.append_new(frame(schema), "a")
 
@@ -159,3 +219,40 @@ def test_small_marks_reach_the_records_without_shuffling_them(cursor_table, fram
     cursor_table.append_new(records, "a")
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert "BroadcastHashJoin" in plan_of(cursor_table.with_marks(records, "mark"))
+
+
+def test_only_records_that_reach_the_mark_are_made_into_rows(cursor_table, frame):
+    def to_rows(records):
+        return records.withColumn("note", F.expr("if(at < 10, raise_error('too old'), 'typed')"))
+
+    cursor_table.append_new(frame("feed int, at int", (1, 9), (1, 10)), "a", to_rows)
+    assert rows_of(cursor_table.table.read(), "at", "note") == [(10, "typed")]
+
+
+def test_a_resource_is_handed_its_stored_mark(warehouse, frame, stopped_at):
+    @resource("n int, note string", cursor="n", initial_value=2)
+    def counts(parameter):
+        yield [{"n": n} for n in range(parameter["mark"], parameter["last"] + 1)]
+        yield {"n": parameter["mark"], "note": f"up to {parameter['last']}"}
+
+    with stopped_at(CursorTable, "_record_state"):
+        load_resource(warehouse, counts, frame("last int", (3,)))
+    load_resource(warehouse, counts, frame("last int", (4,)))
+    assert rows_of(warehouse.read("counts"), "n", "note", "_start_mark") == [
+        (2, None, 2),
+        (2, "up to 3", 2),
+        (3, None, 2),
+        (3, "up to 4", 3),
+        (4, None, 3),
+    ]
+
+
+@pytest.mark.parametrize("schema", ["k string, v bigint", None])
+@pytest.mark.parametrize(
+    ("disposition", "values"), [("replace", [3]), ("append", [1, 2, 3]), ("merge", [2, 3])]
+)
+def test_a_resource_is_loaded_by_its_disposition(warehouse, frame, schema, disposition, values):
+    echo = Resource("echo", lambda parameter: [parameter], schema, disposition, key="k")
+    for rows in ([("a", 1), ("b", 2)], [("a", 3)]):
+        load_resource(warehouse, echo, frame("k string, v bigint", *rows))
+    assert rows_of(warehouse.read("echo"), "v") == [(value,) for value in values]

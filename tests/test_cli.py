@@ -65,6 +65,27 @@ def test_any_csv_file_can_be_ingested_but_a_typo_replaces_nothing(run, warehouse
     assert rows_of(warehouse.read("t")) == [("stops.csv", 0, 7, "x", datetime(2020, 1, 1), None)]
 
 
+def test_quoted_files_external_tables_and_renames(run, warehouse, source, tmp_path):
+    assert run("ingest-csv", write_zones(tmp_path, 7), "--quoted", "--table", "t") == 0
+    assert run("rename", "t", "zone=name") == 0
+    assert rows_of(warehouse.read("t"), "locationid", "name") == [(7, "Zone 7")]
+    assert run("define-external", source / "yellow_*", "--table", "e") == 0
+    assert rows_of(warehouse.read("e"), "total_amount") == [(4,)]
+
+
+def test_token_pages_and_other_destinations(run, warehouse, tmp_path):
+    for token, following in [("", "b"), ("b", None)]:
+        write_lines(tmp_path / f"page{token}.json", json.dumps({"next": following, "rides": [{}]}))
+    paging = ("--next-field", "next", "--records-path", "rides")
+    url = f"file://{tmp_path}/page{{page_token}}.json"
+    assert run("load-api-by-token", "--source", url, *paging) == 0
+    assert warehouse.read("rides").count() == 2
+
+    lake = tmp_path / "lake"
+    assert run("send-json", tmp_path / "page*", "--table", "pages", "--destination", lake) == 0
+    assert warehouse.spark.read.parquet(f"{lake}/{warehouse.namespace}/pages__rides").count() == 2
+
+
 def test_a_database_is_filled_and_extracted(run, warehouse, source):
     url = ("--url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     assert run(
@@ -119,7 +140,7 @@ def test_from_a_landing_folder_to_a_refreshed_mart(run, warehouse, source, tmp_p
     assert run("freshness", "--now", "2999-01-01") == 1
 
     write_month(source, GREEN, "2020-02", 8)
-    assert run(*watch) == run("refresh", "--since", "2020-01-01", *sources) == run("check") == 0
+    assert run(*watch) == run("refresh", *sources) == run("check") == 0
     assert run("train-tips") == run("score-tips") == 0
     capsys.readouterr()
     assert run(

@@ -3,16 +3,18 @@ import json
 import time
 from datetime import UTC, datetime, timedelta
 from email.utils import format_datetime
+from functools import partial
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from farelake.nested.loader import load_documents
 from farelake.nested.normalize import DocumentType
 from farelake.sources import http
 from farelake.sources.http import Client, Endpoint, Response
 from farelake.sources.resources import Resource, resource
-from farelake.sources.tokens import follow_tokens, token_in_field
+from farelake.sources.tokens import follow_tokens, read_by_token, token_in_field
 from tests.support import rows_of
 
 
@@ -66,21 +68,38 @@ def test_the_token_comes_from_the_executor_environment(frame):
     assert Client(send).fetch(requests).first().outcome == "refused"
 
 
-def test_an_endpoint_escapes_values_and_sends_the_token_to_its_own_host_only(monkeypatch):
+def test_a_default_client_spreads_one_partition_of_requests_over_tasks(spark):
+    client = Client(lambda *_: Response(200, body=str(TaskContext.get().partitionId())))
+    tasks = client.fetch(spark.range(200, numPartitions=1)).select("body_text").distinct()
+    assert tasks.count() > 1
+
+
+# The address, the user and the secret are made up for the test.
+@pytest.mark.parametrize(
+    ("authenticate", "query", "headers"),
+    [
+        (http.BEARER_TOKEN, "", {"Authorization": "Bearer made/up"}),
+        (http.key_in_header("Key"), "", {"Key": "made/up"}),
+        (http.key_in_url("key"), "&key=made%2Fup", {}),
+        (http.basic_authentication("me"), "", {"Authorization": "Basic bWU6bWFkZS91cA=="}),
+    ],
+)
+def test_an_endpoint_escapes_values_and_sends_the_secret_to_its_own_host_only(
+    monkeypatch, authenticate, query, headers
+):
     sent = []
 
     def urlopen(message, timeout):
         sent.append(message)
         reply = io.BytesIO(b"[]")
-        reply.status = 200
+        reply.status, reply.headers = 200, {"Next": "b"}
         return reply
 
     monkeypatch.setattr(http, "urlopen", urlopen)
-    # The address and the token are made up for the test.
-    endpoint = Endpoint("https://rides.example/list?after={page_token}")
-    assert endpoint({"page_token": "a&b"}, 1, "made-up-token") == Response(200, None, "[]")
-    assert sent[0].full_url == "https://rides.example/list?after=a%26b"
-    assert sent[0].unredirected_hdrs == {"Authorization": "Bearer made-up-token"}
+    endpoint = Endpoint("https://rides.example/list?after={page_token}", authenticate=authenticate)
+    assert endpoint({"page_token": "a&b"}, 1, "made/up") == Response(200, None, "[]", {"next": "b"})
+    assert sent[0].full_url == f"https://rides.example/list?after=a%26b{query}"
+    assert sent[0].unredirected_hdrs == headers
 
 
 @pytest.mark.parametrize("as_date", [False, True])
@@ -101,7 +120,7 @@ def test_an_unreachable_endpoint_counts_as_a_timeout(tmp_path):
     assert Endpoint(f"file://{tmp_path}/absent")({}, 1, None) == Response(None)
 
 
-def test_live_token_paging_ends_dangles_or_loops(frame):
+def test_tokens_and_records_may_both_lie_inside_the_body(frame):
     chains = {
         "end": {None: "a", "a": None},
         "dangling": {None: "a"},
@@ -113,17 +132,15 @@ def test_live_token_paging_ends_dangles_or_loops(frame):
         chain, page_token = chains[request["name"]], request["page_token"]
         if page_token not in chain:
             return Response(404)
-        return Response(200, body=json.dumps({"next": chain[page_token]}))
-
-    pages = follow_tokens(
-        Client(send), frame("name string", *[(n,) for n in chains]), token_in_field("next")
-    )
-    assert rows_of(pages, "name", "step_no", "end_reason") == [
-        ("dangling", 1, "dangling"),
-        ("end", 1, None),
-        ("end", 2, "end"),
-        ("loop", 1, None),
-        ("loop", 2, "loop"),
+        return Response(200, body=json.dumps({"next": chain[page_token], "rides": [{}]}))
+
+    walker = partial(follow_tokens, Client(send), token_in_field("next"))
+    read = read_by_token(walker, frame("name string", *[(name,) for name in chains]), ["rides"])
+    assert rows_of(read.status(), "name", "stop_reason", "record_count") == [
+        ("dangling", "failed", 1),
+        ("dead", "failed", 0),
+        ("end", "end", 2),
+        ("loop", "loop", 2),
     ]
 
 

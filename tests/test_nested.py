@@ -3,15 +3,16 @@ import random
 
 import pytest
 
-from farelake.nested import normalize, queries
+from farelake.nested import destinations, queries
 from farelake.nested.loader import column_growth, load_documents, valid_documents
 from farelake.nested.names import snake_case
 from farelake.nested.normalize import DOCUMENT, DocumentType
 from farelake.nested.profile import field_types
 from farelake.nested.rides import BAGS, PASSENGERS, RIDES, booking_times
+from farelake.sources.database import Database
 from farelake.tables.loads import LOAD_PARTITION
 from farelake.tables.table import Table
-from tests.support import rows_of, run_sql
+from tests.support import recorded, rows_of, run_sql
 
 THINGS = DocumentType("things")
 
@@ -89,10 +90,51 @@ def test_fields_are_found_at_any_depth(warehouse, deliveries):
     assert rows_of(types) == [("in." * 12 + "grid[][]", "bigint", 2)]
 
 
-def test_keys_that_are_data_do_not_become_columns(warehouse, deliveries, monkeypatch):
-    monkeypatch.setattr(normalize, "MAX_PATHS", 5)
-    with pytest.raises(ValueError, match="distinct fields"):
-        load_documents(warehouse, deliveries({f"id{n}": n for n in range(6)}), THINGS)
+def test_any_number_of_keys_that_make_no_column_can_be_loaded(warehouse, deliveries):
+    wide = {f"key{n}": None for n in range(5001)} | {"list": [{"empty": {}}]}
+    load_documents(warehouse, deliveries(wide, {"kept": 1}), THINGS)
+    assert rows_of(column_growth(warehouse.read("things"))) == [("kept", 1, 1, 1)]
+    assert warehouse.read("things__list").count() == 1
+
+
+def test_keys_that_are_data_can_stay_in_one_column(warehouse, deliveries):
+    by_id = {f"id{n}": [n] for n in range(5001)}
+    things = DocumentType("things", {"parts[].byId": "variant"})
+    load_documents(warehouse, deliveries({"parts": [{"byId": by_id}]}), things)
+    assert warehouse.names() == ["things", "things__parts", "things_rejects"]
+    assert warehouse.read("things__parts").first().by_id.toPython() == by_id
+
+
+def test_digits_that_a_double_column_loses_are_kept_beside_it(warehouse, deliveries):
+    for batch_no, values in enumerate([[1.5], [123456789012345679, 10**17, 0.1 + 0.2]], 1):
+        batch = deliveries(*[{"x": x} for x in values], batch_no=batch_no)
+        load_documents(warehouse, batch, THINGS, "append")
+    misfits = warehouse.read("things").select("x___json").dropna()
+    assert rows_of(misfits) == [("123456789012345679",)]
+
+
+@pytest.mark.parametrize("place", ["warehouse", "lake", "database"])
+def test_every_destination_gives_back_one_full_copy(warehouse, tmp_path, stopped_at, place):
+    spark, dataset, long_key = warehouse.spark, warehouse.namespace, "k" * 200
+    destination = {
+        "warehouse": lambda: destinations.WarehouseDestination(spark),
+        "lake": lambda: destinations.LakeDestination(spark, str(tmp_path), "jsonl"),
+        "database": lambda: destinations.DatabaseDestination(spark, Database.embedded(spark)),
+    }[place]()
+
+    def load(record):
+        archive = recorded(spark, {(1, 1): [[record], []]})
+        from_api = archive.pager().read(archive.listings()).deliveries()
+        destinations.load_to(destination, dataset, THINGS, from_api)
+
+    with stopped_at(type(destination), "replace", when=lambda *call: call[2] == "things"):
+        load({"old": [1]})
+    load({long_key: " É" * 30_000, "at": "2021-03-14 02:30:00"})
+    tables = destinations.read_from(destination, dataset, "things")
+    assert rows_of(tables["things"].selectExpr(long_key, "unix_seconds(at)")) == [
+        (" É" * 30_000, 1615689000)
+    ]
+    assert tables["things__old"].isEmpty() and tables["things_rejects"].isEmpty()
 
 
 def test_one_misfit_decides_a_detected_type(deliveries):
@@ -190,7 +232,7 @@ def test_a_merge_replaces_a_ride_whole_even_after_a_stop(warehouse, deliveries,
         {"record_hash": 5},
         batch_no=2,
     )
-    with stopped_at(Table, "replace", when=lambda table, *_: table.name == PASSENGERS):
+    with stopped_at(Table, "_publish", when=lambda table, *_: table.name == PASSENGERS):
         load_documents(warehouse, second, RIDES, "merge", "second")
     load_documents(warehouse, second, RIDES, "merge", "second")
     assert rows_of(warehouse.read("rides"), "record_hash", "vendor_name") == [

@@ -3,12 +3,16 @@ import os
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
+from urllib.parse import urlparse
 
 import pytest
 
 from farelake.changes.payments import PAYMENT_SCHEMA, read_payments
 from farelake.feeds import GREEN, YELLOW
 from farelake.nested.rides import PASSENGERS, RIDES, delivery_outcomes
+from farelake.session import shared_folder
+from farelake.sources.archive import StoredAnswers
+from farelake.sources.paging import Pager
 from farelake.streaming import queues
 from farelake.streaming.batches import Progress, read_queue
 from farelake.streaming.files import watch_monthly_files
@@ -42,7 +46,7 @@ def test_each_monthly_file_is_loaded_once_across_stops(warehouse, tmp_path, prog
 
     write_month(landing, GREEN, "2020-02", 1, "bad")
     write_month(landing, YELLOW, "2020-02", 2, ending=".csv.gz")
-    with stopped_at(Table, "drop_partitions"):
+    with stopped_at(Table, "replace_where", when=lambda table, *_: table.name == GREEN.table):
         watch()
     os.utime(write_month(landing, GREEN, "2019-01", 3), (0, 0))
     write_lines(landing / "notes.txt", "not a monthly file")
@@ -74,10 +78,10 @@ def test_the_page_stream_resumes_in_the_middle_of_a_listing(spark, warehouse, tm
     stream = PageStream(warehouse, "rides", pager, str(tmp_path), max_window=2)
     stream.enqueue(archive.listings())
 
-    def is_third_batch(table, rows, layout):
+    def is_third_batch(table, *_):
         return table.name == "rides" and len(stored_loads(table)) == 2
 
-    with stopped_at(Table, "overwrite_partitions", when=is_third_batch):
+    with stopped_at(Table, "replace_where", when=is_third_batch):
         stream.drain()
     assert warehouse.read("rides").count() == 4
     stream.enqueue(archive.listings())
@@ -89,6 +93,32 @@ def test_the_page_stream_resumes_in_the_middle_of_a_listing(spark, warehouse, tm
     assert not any(load_id.startswith("None") for load_id in stored_loads(warehouse.table("rides")))
 
 
+def test_a_batch_of_pages_needs_few_buckets_and_leaves_no_scratch(spark, warehouse, tmp_path):
+    archive = recorded(spark, {(feed_id, 1): [[{}], []] for feed_id in range(90)})
+    answers, buckets = StoredAnswers.of(archive, warehouse.table("answers"), bucket_bytes=1000), []
+
+    def fetch(requests):
+        buckets.append(answers.table.layout().partitions_of(requests))
+        return answers.fetch(requests)
+
+    stream = PageStream(warehouse, "rides", Pager(fetch), str(tmp_path), 1, windows_per_file=30)
+    stream.enqueue(archive.listings())
+    scratch = set(os.listdir(urlparse(shared_folder(spark)).path))
+    stream.drain()
+    assert warehouse.read("rides").count() == 90
+    assert len(buckets) == 3 and sum(map(len, buckets)) <= len(answers.table.partitions()) + 2
+    assert set(os.listdir(urlparse(shared_folder(spark)).path)) == scratch
+
+
+def test_a_batch_of_events_writes_a_bounded_number_of_files_per_day(spark, tmp_path, progress):
+    queue, lake = str(tmp_path / "queue"), str(tmp_path / "lake")
+    moment = "timestampadd(DAY, id % 3, TIMESTAMP_NTZ '2024-01-01') AS ts"
+    spark.range(600, numPartitions=6).selectExpr("id AS event_id", moment).write.parquet(queue)
+    events = read_queue(spark, queue, queues.EVENT_SCHEMA)
+    queues.events_to_lake(events, lake, progress, files_per_day=2).awaitTermination()
+    assert len(spark.read.parquet(lake).inputFiles()) <= 3 * 2
+
+
 def test_late_repeated_and_undated_events_all_reach_the_lake(
     spark, frame, tmp_path, progress, queued
 ):
@@ -108,7 +138,7 @@ def test_a_stop_between_tables_leaves_no_orphan_or_double(
     documents = queued(
         frame(queues.DELIVERY_SCHEMA, (3, json.dumps({"record_hash": "a", "new": 1})))
     )
-    with stopped_at(Table, "overwrite_partitions", when=lambda table, *_: table.name == PASSENGERS):
+    with stopped_at(Table, "replace_where", when=lambda table, *_: table.name == PASSENGERS):
         queues.normalize_documents(documents, RIDES, warehouse, progress).awaitTermination()
     queues.normalize_documents(documents, RIDES, warehouse, progress).awaitTermination()
     assert rows_of(delivery_outcomes(warehouse)) == [
@@ -138,7 +168,7 @@ def test_a_replayed_batch_does_not_count_its_trips_twice(
 
     run(queued(raw_trips(spark, GREEN, {}, {"pickup": None}, {"pulocationid": 99})))
     trips = queued(raw_trips(spark, GREEN, {"pickup": "2021-01-01 00:00:00"}, {"pulocationid": 3}))
-    with stopped_at(Table, "_publish_partitions"):
+    with stopped_at(Table, "_drop_hidden"):
         run(trips)
     run(trips)
     assert rows_of(queues.read_takings(warehouse)) == [
