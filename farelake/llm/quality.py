@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -75,28 +76,28 @@ def fit_references(
 ) -> dict[str, Reference]:
     """A reference for each `lang`, counted over every `text` that `rules` admit to it.
 
-    Common words are those of letters only that make up `min_share` of a language's words, so
-    a reference has at most `1 / min_share` of them. They must also recur within texts, which
-    keeps out the words of one much-copied text. Rows with a null language are left out, and so
-    are languages with fewer than `min_reference_words`; an empty table gives no reference.
+    Exact copies count once. Common words are those of letters only that make up `min_share` of
+    a language's words, with and without the copies, so a reference has at most `1 / min_share`
+    of them. They must also recur within texts, which keeps out the words of one text with many
+    near copies. Rows with a null language are left out, and so are languages with fewer than
+    `min_reference_words`; an empty table gives no reference.
     """
     texts = documents.select(whole_text(), F.col("lang").cast("string").alias("lang"))
     texts = texts.where(F.col("lang").isNotNull())
     candidates = _frequent_words(texts, rules, min_share, min_reference_words)
     references = {}
-    for language, counts in _exact_counts(texts, rules, candidates).items():
+    for language, (counts, with_copies) in _exact_counts(texts, rules, candidates).items():
         words = candidates[language]
-        class_counts, of_words = counts[: len(CLASSES)], counts[len(CLASSES) :]
-        word_counts, text_counts = of_words[: len(words) + 1], of_words[len(words) + 1 :]
-        total = sum(word_counts)
-        common = {
-            word: count
-            for word, count, in_texts in zip(words, word_counts, text_counts, strict=False)
-            if count >= max(min_share * total, MIN_RECURRENCE * in_texts)
-        }
-        references[language] = Reference(
-            tuple(class_counts), tuple(common), (*common.values(), total - sum(common.values()))
-        )
+        of_words = slice(len(CLASSES), len(CLASSES) + len(words) + 1)
+        times, in_texts = counts[of_words], counts[of_words.stop :]
+        shares = np.minimum(*(part / part.sum() for part in (times, with_copies[of_words])))
+        common = np.flatnonzero(((shares >= min_share) & (times >= MIN_RECURRENCE * in_texts))[:-1])
+        if times.sum() >= min_reference_words:
+            references[language] = Reference(
+                tuple(counts[: len(CLASSES)].tolist()),
+                tuple(words[place] for place in common),
+                (*times[common].tolist(), int(times.sum() - times[common].sum())),
+            )
     return references
 
 
@@ -235,24 +236,37 @@ def _frequent_words(
 
 def _exact_counts(
     texts: DataFrame, rules: QualityRules, words: Mapping[str, list[str]]
-) -> dict[str, list[int]]:
-    """Per language: the class counts, those of its `words` and the rest, and their text counts."""
+) -> dict[str, np.ndarray]:
+    """Per language, one row of counts without copies and one with them.
+
+    A row counts the character classes, the language's `words` and all others, and then the texts
+    that have each of those.
+    """
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        measures, sums = _Measures(chunk, rules), {}
+        measures, found = _Measures(chunk, rules), {"lang": [], "digest": [], "counts": []}
         for language, rows in measures.sound_rows():
             if language in words:
                 by_word = measures.word_counts(words[language])
                 by_text = np.hstack([measures.class_counts, by_word, by_word > 0])
-                sums[language] = by_text[rows].sum(axis=0)
-        return {"lang": list(sums), "counts": list(sums.values())}
-
-    partial = map_chunks(texts, count, "lang string, counts array<long>")
-    cells = partial.select("lang", F.posexplode("counts")).groupBy("lang", "pos").sum("col")
-    counts: dict[str, list[int]] = {}
-    for language, _, total in sorted(cells.collect()):
-        counts.setdefault(language, []).append(total)
-    return counts
+                found["lang"] += [language] * rows.sum()
+                found["digest"] += chunk["digest"].filter(rows).to_pylist()
+                found["counts"] += list(by_text[rows])
+        return found
+
+    digested = texts.withColumn("digest", F.xxhash64("text"))
+    cells = (
+        map_chunks(digested, count, "lang string, digest long, counts array<long>")
+        .groupBy("lang", "digest", "counts")
+        .agg(F.count("*").alias("copies"))
+        .select("lang", "copies", F.posexplode("counts"))
+        .groupBy("lang", "pos")
+        .agg(F.sum("col"), F.sum(F.col("col") * F.col("copies")))
+    )
+    sums = defaultdict(list)
+    for language, _, *totals in sorted(cells.collect()):
+        sums[language].append(totals)
+    return {language: np.transpose(totals) for language, totals in sums.items()}
 
 
 def _beyond_chance(distance: np.ndarray, counts: np.ndarray, min_size: int) -> np.ndarray:
