@@ -10,6 +10,8 @@ can give it a long factor:
 3. Each block is factored, word by word, against every block that the index names for it.
 
 Fingerprints only choose the references. What is removed is decided on the words themselves.
+Every table here grows with the corpus, so none is broadcast, and each is stored before the next
+is made, so that the shuffle files of only one step exist at a time.
 """
 
 from __future__ import annotations
@@ -22,16 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import (
-    Columns,
-    as_lists,
-    as_lookup,
-    map_batches,
-    map_chunks,
-    runs,
-    stored_lookup,
-    texts_of,
-)
+from farelake.llm.frames import Columns, as_lists, map_batches, map_chunks, runs, texts_of
 from farelake.llm.lempel_ziv import RelativeParse, merge_spans
 from farelake.llm.text import Words, window_hashes
 from farelake.session import materialized, scratch_scope
@@ -63,7 +56,7 @@ def remove_repeated_passages(
             found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
         )
     return map_chunks(
-        texts.join(as_lookup(spans), "doc_id", "left"),
+        texts.join(spans, "doc_id", "left"),
         _cut_spans,
         f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string",
     )
@@ -116,14 +109,14 @@ def _suspect_blocks(texts: DataFrame, min_words: int, block_words: int) -> DataF
         }
 
     anchors = map_chunks(texts, list_anchors, "anchor long, doc_id long")
-    recurring = stored_lookup(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    by_document = (
+    recurring = materialized(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    by_document = materialized(
         anchors.join(recurring, "anchor", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("recurring"))
     )
     schema = "doc_id long, start long, words binary, windows array<long>"
-    blocks = map_chunks(texts.join(stored_lookup(by_document), "doc_id"), cut_blocks, schema)
+    blocks = map_chunks(texts.join(by_document, "doc_id"), cut_blocks, schema)
     return blocks.select(F.struct("doc_id", "start").alias("block"), "words", "windows")
 
 
@@ -131,8 +124,8 @@ def _references(blocks: DataFrame) -> DataFrame:
     """For each block, the text of the earlier blocks in which its windows first occur."""
     windows = blocks.select("block", F.explode(F.array_distinct("windows")).alias("window"))
     index = windows.groupBy("window").agg(F.min("block").alias("source"), F.count("*").alias("n"))
-    sources = (
-        windows.join(stored_lookup(index.where("n > 1").drop("n")), "window")
+    sources = materialized(
+        windows.join(materialized(index.where("n > 1").drop("n")), "window")
         .where(F.col("source") != F.col("block"))
         .select("block", "source")
         .distinct()
