@@ -7,13 +7,15 @@ site's pages, even if this page's article is one word.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import attrgetter
 from typing import NamedTuple
 
-from farelake.llm.wrappers import GROUP, SLOT, Pattern
+from farelake.llm.html_blocks import HEADINGS, TEXT_TAGS
+from farelake.llm.wrappers import GROUP, LINKS, Pattern
 
 # Tags, and words in class names, ids and roles, that mark what surrounds an article.
 BOILERPLATE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
@@ -23,12 +25,13 @@ BOILERPLATE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# Tags that hold text as part of a larger body.
-TEXT_TAGS = frozenset(
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-)
+# Words that make a name describe the page's layout, as in `has-sidebar`, and not the element.
+LAYOUT_WORDS = frozenset("and has no with without".split())
+
 # A text is part of the template once it has stayed the same on this many pages.
 MIN_TEMPLATE_PAGES = 3
+# The first body wins if it has this share of the text of the largest: after a headline, and else.
+LEAD_SHARE, PLAIN_SHARE = 0.125, 0.6
 
 
 class Evidence(NamedTuple):
@@ -41,27 +44,28 @@ class Evidence(NamedTuple):
     slot: int
     pages: int
     chars: int
-    link_chars: int
     text_hashes: tuple[int, int]
     page_hashes: tuple[int, int]
 
 
 @dataclass(eq=False)
 class _Slot:
-    """A slot of the wrapper with the patterns around it, outermost first."""
+    """A slot of the wrapper with its place in it and the patterns around it, outermost first."""
 
+    place: int
     ancestors: tuple[Pattern, ...]
+    is_links: bool
     evidence: list[Evidence]
 
     @cached_property
     def tags(self) -> list[str]:
-        return [pattern.label.partition(" ")[0] for pattern in self.ancestors]
+        return [pattern.tag for pattern in self.ancestors]
 
     @cached_property
     def weight(self) -> float:
-        """The characters outside links on an average page."""
-        plain = sum(seen.chars - seen.link_chars for seen in self.evidence)
-        return plain / sum(seen.pages for seen in self.evidence)
+        """The characters on an average page; links and the records of a list count for less."""
+        chars = sum(seen.chars for seen in self.evidence) / sum(s.pages for s in self.evidence)
+        return 0 if self.is_links else chars / 4 if self.is_in_record else chars
 
     @cached_property
     def is_template(self) -> bool:
@@ -70,17 +74,19 @@ class _Slot:
             sum(seen.pages for seen in self.evidence) >= MIN_TEMPLATE_PAGES
             and len({value for seen in self.evidence for value in seen.text_hashes}) == 1
             and len({value for seen in self.evidence for value in seen.page_hashes}) > 1
+            and not {"article", "h1"} <= set(self.tags)
         )
 
     @cached_property
-    def is_links(self) -> bool:
-        in_links = sum(seen.link_chars for seen in self.evidence)
-        return "h1" not in self.tags and 3 * in_links > 2 * sum(s.chars for s in self.evidence)
+    def is_in_record(self) -> bool:
+        """Whether a container around it repeats, as comments and teasers do."""
+        lists = ("section", "table", "tr", "td", "th")
+        return any(pattern.repeated and pattern.tag not in lists for pattern in self.container)
 
     @cached_property
-    def marks(self) -> list[int]:
-        """The depths of the ancestors that are marked as boilerplate."""
-        return [depth for depth in range(len(self.ancestors)) if self._is_marked(depth)]
+    def marks(self) -> set[Pattern]:
+        """The ancestors that are marked as boilerplate."""
+        return set(filter(self._is_marked, self.ancestors))
 
     @cached_property
     def container(self) -> tuple[Pattern, ...]:
@@ -90,93 +96,113 @@ class _Slot:
             depth -= 1
         return self.ancestors[:depth]
 
-    def lies_in(self, path: tuple[Pattern, ...]) -> bool:
-        return self.ancestors[: len(path)] == path
-
-    def _is_marked(self, depth: int) -> bool:
-        tag, *names = self.ancestors[depth].label.split(" ")
-        words = {word for name in names for word in name.split("-")}
-        is_header = "header" in (tag, *words) and "h1" not in self.tags
+    @cached_property
+    def body(self) -> tuple:
+        """What names its body of text: its container, or all siblings with the same class."""
+        *outer, own = (pattern for pattern in self.container if pattern.tag != GROUP)
+        return (*outer, own.label if own.names else own)
+
+    def _is_marked(self, element: Pattern) -> bool:
+        names = (name.split("-") for name in element.names)
+        words = {word for name in names if LAYOUT_WORDS.isdisjoint(name) for word in name}
+        is_header = "header" in (element.tag, *words) and "h1" not in self.tags
         is_named = not BOILERPLATE_WORDS.isdisjoint(words)
-        return tag == "form" or tag in BOILERPLATE_TAGS or is_header or is_named
+        return element.tag in BOILERPLATE_TAGS or element.tag == "form" or is_header or is_named
 
 
 def article_slots(wrapper: Pattern) -> dict[int, list[int]]:
     """For each page shape that went into `wrapper`, the numbers of its article's slots."""
-    by_shape: dict[int, dict[_Slot, list[int]]] = {}
-    for slot in _walk(wrapper, ()):
+    by_shape: dict[int, dict[_Slot, list[int]]] = defaultdict(lambda: defaultdict(list))
+    for place, (ancestors, pattern) in enumerate(_walk(wrapper, ())):
+        slot = _Slot(place, ancestors, pattern.label == LINKS, pattern.members)
         for seen in slot.evidence:
-            by_shape.setdefault(seen.shape, {}).setdefault(slot, []).append(seen.slot)
+            by_shape[seen.shape][slot].append(seen.slot)
     return {
         shape: sorted(number for slot in _article(list(slots)) for number in slots[slot])
         for shape, slots in by_shape.items()
     }
 
 
-def _walk(pattern: Pattern, ancestors: tuple[Pattern, ...]) -> Iterator[_Slot]:
-    if pattern.label == SLOT:
-        yield _Slot(ancestors, pattern.members)
+def _walk(pattern: Pattern, ancestors: tuple) -> Iterator[tuple[tuple, Pattern]]:
+    if pattern.is_slot:
+        yield ancestors, pattern
     for part in pattern.parts:
         yield from _walk(part, (*ancestors, pattern))
 
 
 def _article(slots: list[_Slot]) -> list[_Slot]:
-    """The article among the slots of one shape: its body, and what leads up to that."""
-    framing = _framing_elements(slots)
-    content = [
-        slot
-        for slot in slots
-        if all(slot.ancestors[depth] in framing for depth in slot.marks)
-        and not slot.is_links
-        and not (slot.is_template and not {"article", "h1"} <= set(slot.tags))
-    ]
-    for tag in ("main", "article"):
-        content = [slot for slot in content if tag in slot.tags] or content
+    """The article among the slots of one shape: from its headline to the end of its body."""
+    content = _content(slots)
     if not content:
         return []
     body = _body(content)
-    inside = [place for place, slot in enumerate(content) if slot.lies_in(body)]
-    headlines = [place for place, slot in enumerate(content[: inside[-1] + 1]) if "h1" in slot.tags]
-    first = min(inside[0], *headlines[-1:], len(content))
-    return content[first : inside[-1] + 1]
+    if "article" in body[0].tags:
+        element = body[0].ancestors[body[0].tags.index("article")]
+        body += [slot for slot in content if element in slot.ancestors and not slot.is_in_record]
+    start, end = min(body, key=attrgetter("place")), max(slot.place for slot in body)
+    if not any("h1" in slot.tags for slot in body):
+        start = _heading_of(start, content, slots) or start
+    return [slot for slot in content if start.place <= slot.place <= end]
 
 
-def _framing_elements(slots: list[_Slot]) -> set[Pattern]:
-    """The elements around the headline, `main` or the whole page.
+def _content(slots: list[_Slot]) -> list[_Slot]:
+    """The slots that are neither marked as boilerplate, nor template text, nor lists of links.
 
-    Their names, such as `has-sidebar`, mark nothing, and neither does being a form.
+    Marks do not count on the elements around the headline, `main` or the whole page.
     """
-    framing = set.intersection(*(set(slot.ancestors) for slot in slots)) if slots[1:] else set()
+    framing = _shared_ancestors(slots) if slots[1:] else set()
     for slot in slots:
         if not slot.is_template and BOILERPLATE_TAGS.isdisjoint(slot.tags):
             for landmark in {"h1", "main"}.intersection(slot.tags):
                 framing.update(slot.ancestors[: slot.tags.index(landmark) + 1])
-    return framing
+    content = [
+        slot
+        for slot in slots
+        if slot.marks <= framing
+        and not slot.is_template
+        and (not slot.is_links or slot.tags[-1] == "p" or slot.tags[-1] in HEADINGS)
+    ]
+    return [slot for slot in content if "main" in slot.tags] or content
+
+
+def _body(content: list[_Slot]) -> list[_Slot]:
+    """The slots of the first sizeable body of text. Comments may be longer, but come later."""
+    bodies: dict[tuple, list[_Slot]] = defaultdict(list)
+    headlines = [slot.place for slot in content if _is_headline(slot)]
+    declared = [slot for slot in content if "article" in slot.tags and not slot.is_in_record]
+    is_declared = any(map(_is_headline, declared))
+    for slot in declared if is_declared else content:
+        bodies[slot.body].append(slot)
+    start = headlines[-1] if headlines and not is_declared else 0
+    led = [body for body in bodies.values() if body[-1].place >= start]
+    sizes = [sum(slot.weight for slot in body if slot.tags[-1] not in HEADINGS) for body in led]
+    enough = max(sizes) * (LEAD_SHARE if headlines else PLAIN_SHARE)
+    return next(body for body, size in zip(led, sizes, strict=True) if size >= enough)
+
 
+def _is_headline(slot: _Slot) -> bool:
+    """Whether it is a first-level heading, and not the site's name in the page's header."""
+    names = {word for pattern in slot.ancestors for word in (pattern.tag, *pattern.names)}
+    is_site_name = "header" in names and names.isdisjoint({"article", "main"})
+    return "h1" in slot.tags and not (is_site_name or slot.is_in_record)
 
-def _body(content: Iterable[_Slot]) -> tuple[Pattern, ...]:
-    """The path to the container with the most text.
 
-    Repeated containers of plain text are sections of their parent. One with further containers
-    inside is a record, such as a comment with its author, and counts only if nothing else does.
+def _heading_of(start: _Slot, content: list[_Slot], slots: list[_Slot]) -> _Slot | None:
+    """The heading above a body's start.
+
+    A headline must be right above it or share a part of the page with it; a lesser heading both.
     """
-    weights: Counter[tuple[Pattern, ...]] = Counter()
-    for slot in content:
-        path = slot.container
-        if "article" in slot.tags:
-            path = slot.ancestors[: slot.tags.index("article") + 1]
-        while slot.tags[len(path) - 1] in ("section", GROUP) or _is_section(path[-1]):
-            path = path[:-1]
-        weights[path] += slot.weight
-    heaviest = max(weights.values())
-
-    def rank(path: tuple[Pattern, ...]) -> tuple[bool, float]:
-        is_single = not any(pattern.repeated for pattern in path)
-        return is_single and 4 * weights[path] >= heaviest, weights[path]
-
-    return max(weights, key=rank)
-
-
-def _is_section(container: Pattern) -> bool:
-    tags = {part.label.partition(" ")[0] for part in container.parts}
-    return container.repeated and tags <= TEXT_TAGS | {SLOT, GROUP}
+    above = [slot for slot in slots if slot.place < start.place]
+    whole_page = _shared_ancestors(slots)
+
+    def is_grouped(slot: _Slot) -> bool:
+        return _shared_ancestors([slot, start]) > whole_page
+
+    headings = [s for s in reversed(content) if s.place < start.place and s.tags[-1] in HEADINGS]
+    found = [s for s in headings if _is_headline(s) and (s is above[-1] or is_grouped(s))]
+    found += [slot for slot in headings if slot is above[-1] and is_grouped(slot)]
+    return found[0] if found else None
+
+
+def _shared_ancestors(slots: list[_Slot]) -> set[Pattern]:
+    return set.intersection(*(set(slot.ancestors) for slot in slots))

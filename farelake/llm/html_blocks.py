@@ -28,6 +28,9 @@ ENDED_BY = {
 # Form controls, which may stand inside a paragraph without ending it.
 CONTROLS = frozenset({"button", "label", "select", "option"})
 FRAME = frozenset({"html", "head", "body"})
+# Elements that hold text as part of a larger body.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 # As in browsers, elements nested deeper than this are laid side by side.
 _MAX_DEPTH = 100
@@ -41,7 +44,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<=[a-zA-Z])[0-9]+|\b[0-9]{1,2}\b")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -56,7 +59,7 @@ class Block(NamedTuple):
 class Element:
     """A block element. A child is an element, or the number of a block of the page.
 
-    The label is the tag and then the names in its class, id and role, without digits.
+    The label is the tag and then the names in its class, id and role, without serial numbers.
     """
 
     label: str

@@ -19,12 +19,12 @@ from farelake.llm.article_slots import Evidence, article_slots
 from farelake.llm.frames import Columns, as_lookup, map_chunks, stored_lookup, whole_text
 from farelake.llm.html_blocks import Page
 from farelake.llm.url_filter import host_of
-from farelake.llm.wrappers import from_element, from_outline, generalize
+from farelake.llm.wrappers import from_outline, from_page, generalize
 from farelake.session import materialized, scratch_scope
 
 PARSED = (
     "page_id long, url string, host string, shape long, outline string, page_hash long, "
-    "slots array<struct<chars: long, link_chars: long, text_hash: long>>, "
+    "slots array<struct<chars: long, text_hash: long>>, "
     "blocks array<struct<slot: int, text: string>>"
 )
 WRAPPERS = "host string, wrapper string, shapes array<struct<shape: long, article: array<long>>>"
@@ -39,14 +39,12 @@ def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFrame
     slots = _parsed(pages).select(
         "host", "shape", "page_hash", "outline", F.posexplode("slots").alias("slot", "seen")
     )
+    outline_once = F.when(F.col("slot") == 0, F.col("outline")).alias("outline")
     with scratch_scope() as keep:
         evidence = materialized(
-            slots.groupBy(
-                "host", "shape", "slot", F.when(F.col("slot") == 0, F.col("outline")).alias("outline")
-            ).agg(
+            slots.groupBy("host", "shape", "slot", outline_once).agg(
                 F.count("*").alias("pages"),
                 F.sum("seen.chars").alias("chars"),
-                F.sum("seen.link_chars").alias("link_chars"),
                 F.array(F.min("seen.text_hash"), F.max("seen.text_hash")).alias("text_hashes"),
                 F.array(F.min("page_hash"), F.max("page_hash")).alias("page_hashes"),
             )
@@ -101,13 +99,12 @@ def _hash(text: str) -> int:
 
 
 def _describe(page: Page) -> dict[str, object]:
-    pattern = from_element(page.root)
+    pattern = from_page(page)
     outline = json.dumps(pattern.outline(), separators=(",", ":"))
     slots, slot_of = [], {}
     for number, slot in enumerate(pattern.slots()):
         text = "".join(page.blocks[member].text for member in slot.members)
-        link_chars = sum(page.blocks[member].link_chars for member in slot.members)
-        slots.append((len(text), link_chars, _hash(text)))
+        slots.append((len(text), _hash(text)))
         slot_of |= dict.fromkeys(slot.members, number)
     return {
         "shape": _hash(outline),
@@ -120,7 +117,8 @@ def _describe(page: Page) -> dict[str, object]:
 
 def _infer_wrapper(evidence: pa.Table) -> pa.Table:
     """Align the shapes of one host, the most common first, and choose each one's article."""
-    rows = evidence.sort_by([("pages", "descending"), ("shape", "ascending"), ("slot", "ascending")])
+    order = [("pages", "descending"), ("shape", "ascending"), ("slot", "ascending")]
+    rows = evidence.sort_by(order)
     seen = (Evidence(**row) for row in rows.select(Evidence._fields).to_pylist())
     outlines = map(json.loads, rows["outline"].drop_null().to_pylist())
     wrapper = reduce(generalize, (from_outline(outline, seen.__next__) for outline in outlines))

@@ -7,20 +7,21 @@ a repeated group, and what only one side has becomes optional.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from operator import attrgetter
 
-from farelake.llm.html_blocks import Element
+from farelake.llm.html_blocks import TEXT_TAGS, Element, Page
 
-SLOT, GROUP = "#text", "#group"
+TEXT, LINKS, GROUP = "#text", "#links", "#group"
 # The most siblings that make up one turn of a repeated group.
 _MAX_PERIOD = 4
 
 
 @dataclass(eq=False)
 class Pattern:
-    """An element, a group of siblings, or a text slot with the `members` that fell into it."""
+    """An element, a group of siblings, or a slot with the `members` that fell into it."""
 
     label: str
     parts: list[Pattern] = field(default_factory=list)
@@ -28,14 +29,38 @@ class Pattern:
     repeated: bool = False
     members: list = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(" ")[0]
+
+    @property
+    def names(self) -> list[str]:
+        return self.label.split(" ")[1:]
+
+    @property
+    def is_slot(self) -> bool:
+        return self.label in (TEXT, LINKS)
+
     @property
     def key(self) -> str | tuple:
-        """What two patterns must have in common to be aligned."""
+        """What two patterns must have in common to be aligned at all."""
         return tuple(part.key for part in self.parts) if self.label == GROUP else self.label
 
+    @property
+    def form(self) -> str | tuple:
+        """What siblings must have in common to be turns of one repetition.
+
+        Where no name tells one container from another, as with a bare `div`, its content must.
+        """
+        if self.label == GROUP:
+            return _forms(self.parts)
+        if self.is_slot or self.label in TEXT_TAGS or " " in self.label:
+            return self.label
+        return (self.label, *((part.form, part.repeated) for part in self.parts))
+
     def slots(self) -> Iterator[Pattern]:
-        """The text slots, in order."""
-        if self.label == SLOT:
+        """The slots, in order."""
+        if self.is_slot:
             yield self
         for part in self.parts:
             yield from part.slots()
@@ -45,9 +70,9 @@ class Pattern:
         return [self.label, self.optional, self.repeated, *(p.outline() for p in self.parts)]
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.parts)) or SLOT
-        if self.label not in (SLOT, GROUP):
-            inner = f"<{self.label}>{inner}</{self.label.partition(' ')[0]}>"
+        inner = "".join(map(str, self.parts)) or self.label
+        if self.label not in (TEXT, LINKS, GROUP):
+            inner = f"<{self.label}>{inner}</{self.tag}>"
         if self.repeated:
             return f"({inner}){'*' if self.optional else '+'}"
         return f"({inner})?" if self.optional else inner
@@ -56,15 +81,21 @@ class Pattern:
 def from_outline(outline: list, new_member: Callable[[], object]) -> Pattern:
     """The pattern of an outline, with a new member in each slot, in order."""
     label, optional, repeated, *parts = outline
-    members = [new_member()] if label == SLOT else []
+    members = [new_member()] if label in (TEXT, LINKS) else []
     return Pattern(label, [from_outline(p, new_member) for p in parts], optional, repeated, members)
 
 
-def from_element(element: Element | int) -> Pattern:
-    """The pattern of one page or element; the members of its slots are block numbers."""
-    if isinstance(element, int):
-        return Pattern(SLOT, members=[element])
-    return Pattern(element.label, _fold_repeats(list(map(from_element, element.children))))
+def from_page(page: Page) -> Pattern:
+    """The pattern of one page; the members of its slots are block numbers."""
+
+    def build(node: Element | int) -> Pattern:
+        if isinstance(node, Element):
+            return Pattern(node.label, _fold_repeats(list(map(build, node.children))))
+        block = page.blocks[node]
+        is_links = 2 * block.link_chars > len(block.text)
+        return Pattern(LINKS if is_links else TEXT, members=[node])
+
+    return build(page.root)
 
 
 def generalize(wrapper: Pattern, sample: Pattern) -> Pattern:
@@ -77,26 +108,33 @@ def generalize(wrapper: Pattern, sample: Pattern) -> Pattern:
     return wrapper
 
 
-def _keys(parts: list[Pattern]) -> tuple:
-    return tuple(part.key for part in parts)
+def _forms(parts: Sequence[Pattern]) -> tuple:
+    return tuple(part.form for part in parts)
 
 
 def _align(left: list[Pattern], right: list[Pattern]) -> list[Pattern]:
     """Merge two runs of siblings. A mismatch is tried as a repeated group, else made optional."""
-    if _keys(left) == _keys(right):
+    if _forms(left) == _forms(right):
         return list(map(generalize, left, right))
-    for body in dict.fromkeys(part.key for part in (*left, *right) if part.label == GROUP):
+    for body in dict.fromkeys(part.form for part in (*left, *right) if part.label == GROUP):
         left, right = _fold_group(left, body), _fold_group(right, body)
+    return _merge(left, right, [attrgetter("form"), attrgetter("key")])
+
+
+def _merge(left: list[Pattern], right: list[Pattern], likenesses: list[Callable]) -> list[Pattern]:
+    """Pair off what is alike in the first way, and what lies between by the next way."""
+    if not (left and right and likenesses):
+        for part in (*left, *right):
+            part.optional = True
+        return left + right
     merged = []
-    alignment = SequenceMatcher(None, _keys(left), _keys(right))
+    alignment = SequenceMatcher(None, *(list(map(likenesses[0], run)) for run in (left, right)))
     for kind, left_from, left_to, right_from, right_to in alignment.get_opcodes():
         ours, theirs = left[left_from:left_to], right[right_from:right_to]
         if kind == "equal":
             merged += map(generalize, ours, theirs)
         else:
-            for part in (*ours, *theirs):
-                part.optional = True
-                merged.append(part)
+            merged += _merge(ours, theirs, likenesses[1:])
     return merged
 
 
@@ -104,8 +142,8 @@ def _fold_repeats(parts: list[Pattern]) -> list[Pattern]:
     """Turn every run of siblings that follows itself into a repeated group, short runs first."""
     parts = _fold_neighbours(parts)
     for period in range(2, min(_MAX_PERIOD, len(parts) // 2) + 1):
-        keys = _keys(parts)
-        turns = [keys[at : at + period] for at in range(len(keys) - period + 1)]
+        forms = _forms(parts)
+        turns = [forms[at : at + period] for at in range(len(forms) - period + 1)]
         squares = (turn for turn, then in zip(turns, turns[period:], strict=False) if turn == then)
         for body in dict.fromkeys(squares):
             parts = _fold_group(parts, body)
@@ -113,10 +151,10 @@ def _fold_repeats(parts: list[Pattern]) -> list[Pattern]:
 
 
 def _fold_group(parts: list[Pattern], body: tuple) -> list[Pattern]:
-    """Make a group of each run of siblings that has the keys in `body`."""
-    keys, grouped, at = _keys(parts), [], 0
+    """Make a group of each run of siblings that has the forms in `body`."""
+    forms, grouped, at = _forms(parts), [], 0
     while at < len(parts):
-        size = len(body) if keys[at : at + len(body)] == body else 1
+        size = len(body) if forms[at : at + len(body)] == body else 1
         grouped.append(Pattern(GROUP, parts[at : at + size]) if size > 1 else parts[at])
         at += size
     return _fold_neighbours(grouped)
@@ -125,7 +163,7 @@ def _fold_group(parts: list[Pattern], body: tuple) -> list[Pattern]:
 def _fold_neighbours(parts: list[Pattern]) -> list[Pattern]:
     folded = parts[:1]
     for part in parts[1:]:
-        if part.key == folded[-1].key:
+        if part.label == folded[-1].label and part.form == folded[-1].form:
             generalize(folded[-1], part).repeated = True
         else:
             folded.append(part)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from farelake.llm.html_blocks import Page
 from farelake.llm.html_extraction import extract_main_text, infer_wrappers
-from farelake.llm.wrappers import from_element, generalize
+from farelake.llm.wrappers import from_page, generalize
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -22,36 +22,43 @@ SITES = {
         <div class="shareBar">{other}</div><section id="comments">{comments}</section></article>
         <form><label>{other}</label></form><footer>{other}</footer>""",
     "named": """<div class="page has-sidebar"><div id="topMenu">{links}</div>
-        <div class="cookie-notice">{other}</div><div class="post post-{number}"><h1>{title}</h1>
+        <div class="cookie-notice">{other}</div><div class="post post-{number:04}"><h1>{title}</h1>
         <div class="text">{body}<div class="ad-slot">{other}</div></div></div>
         <div class="comment-list">{comments}</div><div class="sidebar"><p>{other}</div></div>""",
     "unnamed": """<div class="a">{links}</div><div class="b">We store a crumb on your device.</div>
-        <div class="c"><div class="d"><h1>{title}</h1>{body}<div class="k">Sign up today!</div></div>
-        <div class="e"><h3>Readers say</h3>{comments}</div></div>
+        <div class="c"><div class="d"><h1>{title}</h1>{body}<div class="k">Sign up today!</div>
+        </div><div class="e"><h3>Readers say</h3>{comments}</div></div>
         <div class="f"><p>{other}</p>{links}</div><div class="g">All rights kept {number}</div>""",
     "table": """<form><table><tr><td class="l">{links}<td class="m"><h2>{title}</h2>{body}
         <tr class="z"><td>Made by hand since 1999</table></form>""",
+    "bare": """<div><div><h1>The Site</h1></div><div>{links}</div><div><p>{other}</p></div>
+        <div><h1>{title}</h1>{body}</div><div><h3>Readers say</h3>{comments}</div>
+        <div><p>Ours since {number}</p></div></div>""",
+    "flat": """<div>{links}</div><div>{other}</div><h1>{title}</h1>{body}
+        <div><h3>Readers say</h3>{comments}</div><div>Ours since {number}</div>""",
+    "teasers": """<div id="x1"><h1>{title}</h1><div id="x2">{body}</div></div>
+        <section><article><p>{other}</p></article><article><p>{other}</p></article></section>""",
 }
 
 
 def page_of(site, number):
     paragraphs = [prose((site, number, n), 25) for n in range(1 + number % 4)]
     comment = '<div class="r"><div class="w">reader{}</div><p>{}</p></div>'
+    comments = [comment.format(n, prose((number, n), 30, "cc")) for n in range(number % 6)]
+    links = [f'<li><a href="/{n}">{prose((number, n), 2)}</a>' for n in range(5)]
     markup = SITES[site].format(
         number=number,
         title=prose(number, 4),
         body="".join(f"<p>{text}" + "</p>" * (n % 2) for n, text in enumerate(paragraphs)),
         other=prose((number, "other"), 12, "bb"),
-        links="".join(f'<li><a href="/{n}">{prose((number, n), 2)}</a>' for n in range(5)).join(
-            ["<ul>", "</ul>"]
-        ),
-        comments="".join(comment.format(n, prose((number, n), 30, "cc")) for n in range(number % 6)),
+        links=f"<ul>{''.join(links)}</ul>",
+        comments="".join(comments),
     )
     return markup, " ".join([prose(number, 4), *paragraphs])
 
 
 def wrapper_of(*pages):
-    return reduce(generalize, (from_element(Page(markup).root) for markup in pages))
+    return reduce(generalize, (from_page(Page(markup)) for markup in pages))
 
 
 def stream(element):
@@ -70,6 +77,22 @@ def test_articles_come_out_of_every_kind_of_site(frame):
     assert rows_of(extract_main_text(with_clashing_columns(frame(PAGES, *rows)))) == expected
 
 
+def test_a_host_with_one_page_loses_only_what_a_template_would_have_shown(frame):
+    pages = [page_of(site, number) for site in SITES for number in range(12)]
+    rows = [(n, f"https://{n}.example/", markup) for n, (markup, _) in enumerate(pages)]
+    found = rows_of(extract_main_text(frame(PAGES, *rows)), "page_id", "text")
+    assert [text.removesuffix(" Sign up today!") for _, text in found] == [t for _, t in pages]
+
+
+def test_an_article_keeps_its_lists_tables_and_sections(frame):
+    markup = """<nav>no</nav><article><h1>a</h1><p>b <a href=x>c</a></p><p><a href=x>d</a></p>
+        <section><h2>e</h2><ul><li>f<li>g</ul></section><section><h2>h</h2><p>i<p>j</section>
+        <table><tr><td>k<td>l<tr><td>m<td>n</table><ul><li><a href=x>no</a></ul></article>"""
+    assert extract_main_text(frame(PAGES, (1, None, markup))).first().text == " ".join(
+        "abcdefghijklmn"
+    )
+
+
 def test_odd_pages(frame):
     long_text = prose(1, 100_000)
     cases = {
@@ -77,7 +100,7 @@ def test_odd_pages(frame):
         "": "",
         "<nav>only a menu</nav>": "",
         "1 < 2 &amp;&nbsp;&#x1D518;\n\t&lt;p&gt;": "1 < 2 & 𝔘 <p>",
-        '<P title="a>b">un<B>brok</B>en<br>line<!-- <p>no --><p>next<style>p{}': "unbroken line next",
+        '<P title="a>b">un<B>brok</B>en<br>a<!-- <p>no --><p>b<style>p{}': "unbroken a b",
         f"{'<div>' * 3000}deep": "deep",
         f"<p>{long_text.replace(' na ', ' na<p>')}": long_text,
     }
