@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import Columns, map_chunks, stored_lookup, texts_of, whole_text
+from farelake.llm.frames import (
+    CHUNK_BYTES,
+    Columns,
+    chunks,
+    map_chunks,
+    stored_lookup,
+    texts_of,
+    whole_text,
+)
 from farelake.llm.text import Words, mapped_characters, mix, window_hashes
 
 CLASSES = LETTER, CAPITAL, DIGIT, SPACE, PUNCTUATION, EMPHASIS, SYMBOL, OTHER = range(8)
@@ -114,18 +122,27 @@ def judge_quality(
     null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = texts_of(documents, F.col("lang").cast("string").alias("lang"))
-    return map_chunks(texts, lambda chunk: _judge(chunk, references, rules), VERDICTS)
+
+    def judge(chunk: pa.RecordBatch) -> Columns:
+        return {"doc_id": chunk["doc_id"], **_judge(chunk, references, rules)}
+
+    return map_chunks(texts, judge, VERDICTS)
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that pass, against references counted from `documents` themselves.
 
-    Verdicts are matched to rows by id, so a row without one is dropped.
+    This is a plain filter: no text is shuffled, and ids and other columns play no part.
     """
-    verdicts = judge_quality(documents, fit_references(documents, rules), rules)
-    rejected = stored_lookup(verdicts.where(~F.col("kept")).select("doc_id"))
-    identified = documents.where(F.col("doc_id").isNotNull())
-    return identified.join(rejected, "doc_id", "left_anti").to(documents.schema)
+    references = fit_references(documents, rules)
+
+    @F.arrow_udf("boolean")
+    def passes(text: pa.Array, lang: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": text, "lang": lang})
+        verdicts = [_judge(chunk, references, rules) for chunk in chunks([batch], CHUNK_BYTES)]
+        return pa.array(np.concatenate([verdict["kept"] for verdict in verdicts]))
+
+    return documents.where(passes(whole_text(), F.col("lang").cast("string")))
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: Sequence[int]) -> np.ndarray:
@@ -296,7 +313,6 @@ def _judge(
         nearest[nearer], diverges[nearer] = language, excess[nearer] > rules.max_distance**2
         distances[:, nearer] = by_class[nearer], by_word[nearer]
     return {
-        "doc_id": chunk["doc_id"],
         "n_words": measures.words.counts,
         "word_chars": classes.sum(axis=1) - classes[:, SPACE],
         "n_symbols": classes[:, SYMBOL],

@@ -45,7 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     for (_, stage), others in zip(corpus_pipeline.STAGES[:-1], survivors, strict=True):
         docs = materialized(stage(spark, docs, folder))
         assert docs.dtypes == first.dtypes
-        assert rows_of(docs, "doc_id") == [(doc_id,) for doc_id in sorted([*clean, *others])]
+        assert rows_of(docs, "doc_id") == [(n,) for n in (None, *sorted([*clean, *others]))]
     assert docs.where("n_chars != length(text)").isEmpty()
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("doc_id = 24")

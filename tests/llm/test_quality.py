@@ -43,7 +43,8 @@ def references(spark):
 def test_base_counts_match_plain_python(spark, references):
     numbered = [f"w{n}" for n in range(50)]
     texts = [
-        *(None, "", " \n \n", "a a a a", "a b c", "a b c", "x\n\nx\nx \n\r\n\r\nx", "𝔘\xa0<é>\x1c|"),
+        *(None, "", " \n \n", "a a a a", "a b c", "a b c"),
+        *("x\n\nx\nx \n\r\n\r\nx", "𝔘\xa0<é>\x1c|"),
         " ".join(numbered),
         " ".join(numbered[:45] + numbered[:15]),
         " ".join(numbered[:44] + numbered[:15]),
@@ -102,7 +103,7 @@ def test_without_references_the_base_rules_decide(spark):
         (2, False, None),
     ]
     kept = drop_low_quality(table)
-    assert (kept.columns, rows_of(kept, "doc_id")) == (table.columns, [(1,), (1,)])
+    assert (kept.columns, rows_of(kept, "doc_id")) == (table.columns, [(None,), (1,), (1,)])
     assert drop_low_quality(documents(spark, [])).isEmpty()
 
 
