@@ -84,10 +84,10 @@ def _binned(sample: DataFrame, features: Sequence[str], label: str, bins: int) -
     Edges lie at even steps through a feature's distinct values, so a rare value keeps its bin.
     """
     values = {name: f"double(`{name}`)" for name in features}
-    picks = f"transform(sequence(1, {bins}), i -> get(seen, int(ceil(size(seen) * i / {bins})) - 1))"
-    edges = sample.selectExpr(
-        *[f"transform(array(sort_array(collect_set({v}))), seen -> {picks})[0]" for v in values.values()]
-    ).first()
+    step = f"int(ceil(size(seen) * i / {bins}))"
+    picks = f"seen -> transform(sequence(1, {bins}), i -> get(seen, {step} - 1))"
+    distinct = (f"sort_array(collect_set({value}))" for value in values.values())
+    edges = sample.selectExpr(*[f"transform(array({d}), {picks})[0]" for d in distinct]).first()
     raised = []
     for (name, value), found in zip(values.items(), edges, strict=True):
         ordered = sorted({edge or 0.0 for edge in found})

@@ -7,7 +7,8 @@ def _shingles(table: str, key: str) -> str:
     return rf"""
         SELECT DISTINCT {key}, unnest(
             [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-        FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table})"""
+        FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+              FROM {table})"""
 
 
 BENCHMARK_LEAKS_SQL = f"""

@@ -150,6 +150,7 @@ def redact_secrets(
 
     Every row stays, and a text without secrets, null included, is unchanged.
     """
+    # Being longer than every name in the table, this one clashes with none.
     column = "_" * max(map(len, versions.columns)) + "secrets"
     characters = F.split(whole_text(), "")
 

@@ -86,8 +86,9 @@ def fit_url_model(
     blocked if any of its rows says so. Without labels the model blocks nothing.
     """
     filled = labelled.select("url", F.col("blocked").cast("boolean").alias("blocked")).dropna()
+    distinct = filled.groupBy("url").agg(F.max("blocked").alias("blocked"))
     with scratch_scope() as keep:
-        urls = materialized(_with_parts(filled.groupBy("url").agg(F.max("blocked").alias("blocked"))))
+        urls = materialized(_with_parts(distinct))
         by_host = urls.groupBy("host").agg(
             F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
         )

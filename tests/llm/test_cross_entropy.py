@@ -33,7 +33,8 @@ def by_brute_force(corpus, target, min_share):
         scale, bits = target_size / unigrams.total(), 0
         for context, word in bigrams[doc_id]:
             prior = PRIOR * (scale * unigrams[word] + 1) / (target_size + len(known) + 2)
-            bits -= math.log2((scale * others[context, word] + prior) / (scale * contexts[context] + PRIOR))
+            chance = (scale * others[context, word] + prior) / (scale * contexts[context] + PRIOR)
+            bits -= math.log2(chance)
         return bits / len(bigrams[doc_id])
 
     return [(n, len(bigrams[n]), loss(n, target), loss(n, corpus)) for n in sorted(corpus)]

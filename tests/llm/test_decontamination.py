@@ -21,7 +21,7 @@ def test_items_of_every_size_match_brute_force(spark, frame, monkeypatch, settin
     monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", lookup_bytes)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     chance = random.Random(0)
-    items = dict(enumerate(prose(n, size) for n, size in enumerate([5, 6, 9, 14, 30, 70, 300, 900])))
+    items = {n: prose(n, size) for n, size in enumerate([5, 6, 9, 14, 30, 70, 300, 900])}
     corpus = {}
     for doc_id in range(80):
         item = items[doc_id % len(items)]
@@ -66,5 +66,6 @@ def test_sketches_grow_with_small_items_and_then_level_off():
 def test_the_search_runs_no_python(spark, frame):
     rule, text = Containment(), prose(1, 20)
     items = decontamination._items(frame(ITEMS, (1, text)), rule)
-    plan = plan_of(decontamination._candidates(frames.texts_of(documents(spark, [(1, text)])), items, rule))
+    texts = frames.texts_of(documents(spark, [(1, text)]))
+    plan = plan_of(decontamination._candidates(texts, items, rule))
     assert "BroadcastHashJoin" in plan and not re.search("Python|Pandas|Arrow", plan)

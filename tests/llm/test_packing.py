@@ -88,8 +88,9 @@ def test_every_id_lies_in_exactly_one_place(spark):
 
 @pytest.mark.parametrize(("text", "padding"), [("a b c", 0), ("a b", 1021)])
 def test_a_power_of_two_is_not_padded(spark, text, padding):
-    (sequence,) = assemble_sequences(pack_documents(documents(spark, [(1, text)])), pad_id=9).collect()
-    assert sequence.padding == np.count_nonzero(np.frombuffer(sequence.ids, ID_TYPE) == 9) == padding
+    pieces = pack_documents(documents(spark, [(1, text)]))
+    (sequence,) = assemble_sequences(pieces, pad_id=9).collect()
+    assert sequence.padding == sum(np.frombuffer(sequence.ids, ID_TYPE) == 9) == padding
 
 
 def test_an_empty_table(spark):
