@@ -66,7 +66,8 @@ def _matching(
         files, options = f"{name}___files{number}", {"recursiveFileLookup": "true"}
         warehouse.register_external(files, folder, StructType.fromDDL(schema), (), source, options)
         wanted = literal(rf"^\w+:(?://[^/]*)?(?:{'|'.join(expressions)})(?:/|$)")
-        scans.append(f"SELECT {select} FROM {warehouse.sql_name(files)} WHERE {_PATH} RLIKE {wanted}")
+        table = warehouse.sql_name(files)
+        scans.append(f"SELECT {select} FROM {table} WHERE {_PATH} RLIKE {wanted}")
     return " UNION ALL ".join(scans)
 
 
@@ -83,7 +84,7 @@ def _csv_records(lines: str, columns: Mapping[str, str]) -> str:
     fields = {name: f"field_{index}" for index, name in enumerate(columns)}
     values = {name: field_value(fields[name], data_type) for name, data_type in columns.items()}
     places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in columns)
-    picks = (f"get(parts, places[{index}]) AS {field}" for index, field in enumerate(fields.values()))
+    picks = (f"get(parts, places[{n}]) AS {field}" for n, field in enumerate(fields.values()))
     fits = (f"(nullif({fields[n]}, '') IS NULL OR {values[n]} IS NOT NULL)" for n in columns)
     return f"""
         WITH lines AS ({lines}), headers AS (
