@@ -23,6 +23,7 @@ from farelake.sources.paging import EMPTY_PAGE, Pager
 from farelake.sources.tokens import TokenWalker, read_by_token
 from farelake.tables.loads import (
     APPEND,
+    KEY_BUCKETS,
     LOAD_ID,
     REPLACE,
     ROW_ID,
@@ -40,9 +41,16 @@ LOG_SUFFIX = "_log"
 
 
 @scratch_scope()
-def load_poll(table: Table, poll: DataFrame, pager: Pager, disposition: str = REPLACE) -> DataFrame:
+def load_poll(
+    table: Table,
+    poll: DataFrame,
+    pager: Pager,
+    disposition: str = REPLACE,
+    feed_buckets: int = KEY_BUCKETS,
+) -> DataFrame:
     """Load each complete listing in place of its feed's rows, or with 'append' after them.
 
+    A replace rewrites only the buckets of its feeds, of which a new table gets `feed_buckets`.
     Returns where and why each listing stopped, which is also kept in `<table>_listings`.
     """
     if disposition not in (REPLACE, APPEND):
@@ -53,7 +61,7 @@ def load_poll(table: Table, poll: DataFrame, pager: Pager, disposition: str = RE
 
     def write_rides() -> None:
         if disposition == REPLACE:
-            replace_groups(table, rides, complete.stops.select("feed_id"), load_id)
+            replace_groups(table, rides, complete.stops.select("feed_id"), load_id, feed_buckets)
         else:
             write_load(table, rides, load_id)
 

@@ -13,12 +13,11 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranking import first_per_key
 from farelake.session import materialized, run_together, scratch_scope
 from farelake.tables.layout import PLAIN, Derived, Layout
-from farelake.tables.loads import LOAD_PARTITION, as_load, set_aside
+from farelake.tables.loads import KEY_BUCKETS, LOAD_PARTITION, as_load, set_aside
 from farelake.tables.table import Table
 
 EARLIER_LOADS = "earlier"
 KEY_BUCKET = "key___bucket"
-BUCKETS = 16
 
 
 def upsert(
@@ -91,7 +90,7 @@ def merge_batch(
 
 
 def replace_groups(
-    table: Table, rows: DataFrame, groups: DataFrame, load_id: str, buckets: int = BUCKETS
+    table: Table, rows: DataFrame, groups: DataFrame, load_id: str, buckets: int = KEY_BUCKETS
 ) -> None:
     """Put the load `rows` in place of all stored rows of the given groups, in one step.
 

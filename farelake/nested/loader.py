@@ -117,7 +117,8 @@ def load_documents(
             elif how == APPEND:
                 write_load(table, rows, load_id)
             else:
-                replace_groups(table, rows, documents.select(DOCUMENT_KEY), load_id)
+                keys = documents.select(DOCUMENT_KEY)
+                replace_groups(table, rows, keys, load_id, document_type.key_buckets)
 
         writes = {name: partial(write, name, rows, disposition) for name, rows in frames.items()}
         rejects = document_type.name + REJECTS_SUFFIX

@@ -22,6 +22,9 @@ LOAD_ID = "_load_id"
 ROW_ID = "_row_id"
 REJECTS_SUFFIX = "_rejects"
 
+# A merge rewrites whole buckets of keys, so a large table should be given many more.
+KEY_BUCKETS = 16
+
 # A Hive metastore cannot filter on a name that starts with an underscore, so the partition
 # column has a name of its own. No normalized field name can equal it.
 LOAD_PARTITION = "load___id"

@@ -37,7 +37,10 @@ class _Shown(NamedTuple):
 
 @dataclass(frozen=True)
 class Table(Named):
-    """A table that is read under its name like any other, and written through this class."""
+    """A table that is read under its name like any other, and written through this class.
+
+    An ordinary table of that name can be read as it is; its first change copies it into a store.
+    """
 
     def read(self) -> DataFrame:
         """The rows as they are now. Partition columns come last."""
