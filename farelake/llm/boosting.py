@@ -102,11 +102,11 @@ def _grow(scored: DataFrame, features: Sequence[str], boosting: Boosting) -> Tre
     tree = Tree()
     for level in range(boosting.depth):
         histograms = _histograms(scored, features, tree)
-        leaves = len(tree.splits)
+        splits_before = len(tree.splits)
         for node, by_feature in histograms.items():
             if node >= 2**level:
                 _split(tree, node, by_feature, boosting)
-        if len(tree.splits) == leaves:
+        if len(tree.splits) == splits_before:
             break
     return tree
 
