@@ -23,6 +23,7 @@ CHUNK_BYTES = 1 << 20
 ROW_BYTES = 256
 # Ids and hashes take some ten times their stored size in a hash table.
 MAX_LOOKUP_BYTES = 8 << 20
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def whole_text(column: str = "text") -> Column:
@@ -64,7 +65,13 @@ def map_batches(
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """`mapInArrow` for a function that gives its results as lists or arrays by column name."""
+    """`mapInArrow` for a function that gives its results as lists or arrays by column name.
+
+    Spark's batches are sized for short rows, and each is held several times over outside the heap.
+    So a session that has not chosen a batch size is given `BATCH_BYTES`.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES[0], None) is None:
+        rows.sparkSession.conf.set(*BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
