@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from operator import attrgetter
 from typing import NamedTuple
 
 from farelake.llm.html_blocks import HEADINGS, TEXT_TAGS
@@ -96,10 +95,15 @@ class _Slot:
             depth -= 1
         return self.ancestors[:depth]
 
+    @cached_property
+    def elements(self) -> tuple[Pattern, ...]:
+        """`container` without the groups on the way."""
+        return tuple(pattern for pattern in self.container if pattern.tag != GROUP)
+
     @cached_property
     def body(self) -> tuple:
         """What names its body of text: its container, or all siblings with the same class."""
-        *outer, own = (pattern for pattern in self.container if pattern.tag != GROUP)
+        *outer, own = self.elements
         return (*outer, own.label if own.names else own)
 
     def _is_marked(self, element: Pattern) -> bool:
@@ -136,13 +140,21 @@ def _article(slots: list[_Slot]) -> list[_Slot]:
     if not content:
         return []
     body = _body(content)
+    headlines = (slot for slot in body if "h1" in slot.tags)
+    heading = next(headlines, None) or _heading_of(body[0], content, slots)
     if "article" in body[0].tags:
         element = body[0].ancestors[body[0].tags.index("article")]
         body += [slot for slot in content if element in slot.ancestors and not slot.is_in_record]
-    start, end = min(body, key=attrgetter("place")), max(slot.place for slot in body)
-    if not any("h1" in slot.tags for slot in body):
-        start = _heading_of(start, content, slots) or start
-    return [slot for slot in content if start.place <= slot.place <= end]
+    elif heading and heading.elements[-1] not in _shared_ancestors(slots):
+        body += [slot for slot in content if _is_section_of(slot, heading.elements)]
+    places = [slot.place for slot in (*body, heading or body[0])]
+    start, end = min(places), max(places)
+    return [slot for slot in content if start <= slot.place <= end]
+
+
+def _is_section_of(slot: _Slot, home: tuple[Pattern, ...]) -> bool:
+    """Whether a slot's container is the element `home`, or a nameless child of it."""
+    return slot.elements == home or (slot.elements[:-1] == home and not slot.elements[-1].names)
 
 
 def _content(slots: list[_Slot]) -> list[_Slot]:

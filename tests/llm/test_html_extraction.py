@@ -93,6 +93,12 @@ def test_an_article_keeps_its_lists_tables_and_sections(frame):
     )
 
 
+def test_an_article_may_lie_in_several_nameless_containers(frame):
+    markup = """<div>no</div><div><h1>a</h1><div>b</div><div>c</div><h2>d</h2><div><p>e</div>
+        <div class="ad">no</div><div><p>f<p>g</div></div><div>no</div>"""
+    assert extract_main_text(frame(PAGES, (1, None, markup))).first().text == "a b c d e f g"
+
+
 def test_odd_pages(frame):
     long_text = prose(1, 100_000)
     cases = {
