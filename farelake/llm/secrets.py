@@ -16,13 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import (
-    MAX_LOOKUP_BYTES,
-    Columns,
-    map_chunks,
-    stored_lookup,
-    whole_text,
-)
+from farelake.functions.macros import quoted
+from farelake.llm.frames import MAX_LOOKUP_BYTES, Columns, map_chunks, stored_lookup, whole_text
 from farelake.operators.frames import source_sizes
 from farelake.session import hadoop_path, literal_frame, materialized, scratch_folder, scratch_scope
 
@@ -134,7 +129,7 @@ def find_secrets(
     )
     secrets = F.transform(found["found"], lambda s: F.struct(s["kind"], s["start"], s["end"]))
     joined = versions.join(found, _blob() == found["blob"], "left")
-    others = [versions[f"`{name}`"] for name in versions.columns if name.lower() != column.lower()]
+    others = [versions[quoted(c)] for c in versions.columns if c.lower() != column.lower()]
     return joined.select(
         *others, F.coalesce(secrets.cast(SECRETS), F.array().cast(SECRETS)).alias(column)
     )

@@ -7,6 +7,7 @@ import zlib
 import pytest
 
 from farelake.llm import duckdb_sql, queries
+from farelake.llm.__main__ import main
 from farelake.sources.datasets import read_table
 from tests.support import assert_matches_sql
 
@@ -54,3 +55,10 @@ def test_unruled_urls_are_blocked_only_on_abusive_hosts(spark, data_dir):
     unruled = queries.url_verdicts(spark, data_dir).where("rule IS NULL").collect()
     assert {row.verdict for row in unruled} == {"allow", "block"}
     assert all((row.verdict == "block") == ("-" in row.host) for row in unruled)
+
+
+def test_a_query_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["packed_pieces", data_dir, str(tmp_path / "pieces")])
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert 0.99 * 1024 * sequences < tokens <= 1024 * sequences
