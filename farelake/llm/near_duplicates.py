@@ -110,7 +110,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("node").alias("other"), F.count("*").alias("bucket_size"))
         .where("bucket_size > 1")
     )
-    return members.join(stored_lookup(shared), "bucket")
+    return members.join(shared.hint("shuffle_hash"), "bucket")
 
 
 def _sets_of(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,7 +207,8 @@ def _sides(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     merely share a passage. With half as many it can link only to a node that has fewer, which
     settles pages that fill in one template.
     """
-    in_large = sets.join(crowds.where("large").select("node"), "node", "left_semi")
+    crowded = crowds.where("large").select("node")
+    in_large = sets.join(crowded.hint("shuffle_hash"), "node", "left_semi")
     owners = (
         in_large.select("node", F.size("shingles").alias("size"), F.explode("shingles"))
         .groupBy("col")
@@ -244,6 +245,7 @@ def _links_in_crowds(
 
     tiles = (
         sides.join(as_lookup(grids.where("rows > 0 AND columns > 0")), "crowd")
+        .hint("shuffle_hash")
         .join(sets, "node")
         .withColumn("row", blocks(is_probe, "rows"))
         .withColumn("column", blocks(~is_probe, "columns"))
@@ -255,6 +257,8 @@ def _links_in_crowds(
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough links to join what is linked in one tile; pairs already joined are not tested."""
+    # A retried task must choose the same links, in whatever order its rows arrive.
+    tile = tile.sort_by([("node", "ascending"), ("is_probe", "ascending")])
     signatures = _signature_matrix(tile["signature"].combine_chunks(), similarity)
     sets = [shingles.values.to_numpy() for shingles in tile["shingles"]]
     labels = tile["component"].to_numpy().copy()
