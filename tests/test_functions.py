@@ -4,9 +4,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.feeds import GREEN
 from farelake.functions import macros, times, variants
 from farelake.functions.money import exact_mean, exact_sum
 from farelake.functions.text_types import narrowest_type, parse_text, types_fitting_text
+from farelake.plans.build import trips_of_months
 
 
 @pytest.fixture
@@ -79,8 +81,8 @@ def test_a_range_of_days_includes_all_of_the_last(frame):
 
 def test_months_are_whole_and_may_include_null_times(frame):
     moments = [datetime(2020, 2, 29, 23, 59), datetime(2020, 3, 1), datetime.max, None]
-    chosen = times.within_months("t", [date(2020, 2, 1), date(9999, 12, 1), None])
-    assert frame("t timestamp_ntz", *[(t,) for t in moments]).where(chosen).count() == 3
+    trips = frame(f"{GREEN.pickup_time} timestamp_ntz", *[(t,) for t in moments])
+    assert trips_of_months(GREEN, trips, ["2020-02-01", "9999-12-01", None]).count() == 3
 
 
 def test_only_strict_text_has_a_type(applied):
