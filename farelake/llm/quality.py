@@ -115,8 +115,8 @@ def judge_quality(
     """The counts and the verdict (`VERDICTS`) for each row of `doc_id`, `text` and `lang`.
 
     A document is compared with the reference nearest to it, so a wrong or null language does it
-    no harm; but one with too few common words to miss them serves only its own language. Where
-    no reference serves, the distances are null and the base rules decide alone.
+    no harm. Another language's reference with too few common words to miss them is a last resort.
+    Without references or words, the distances are null and the base rules decide alone.
 
     A null text has no words and fails. Each row is judged on its own, whole, whether its id is
     null or repeated. Other columns are ignored, and an empty table gives an empty result.
@@ -300,6 +300,7 @@ def _judge(
     classes = measures.class_counts
     nearest = np.full(len(chunk), None)
     distances = np.full((2, len(chunk)), np.inf)
+    best_rank = np.full(len(chunk), np.inf)
     diverges = np.zeros(len(chunk), bool)
     for language, reference in sorted(references.items()):
         words = measures.word_counts(reference.common_words)
@@ -308,8 +309,10 @@ def _judge(
         excess = _beyond_chance(by_class, classes, rules.min_chars_compared)
         excess += _beyond_chance(by_word, words, rules.min_words_compared)
         is_telling = reference.distance_of_strangers() > rules.max_distance
-        serves = is_telling | (measures.languages == language)
-        nearer = serves & (measures.words.counts > 0) & (by_class + by_word < distances.sum(axis=0))
+        # Two distances add up to 2 at most, so a last resort ranks behind all others.
+        rank = by_class + by_word + 2 * ~(is_telling | (measures.languages == language))
+        nearer = (measures.words.counts > 0) & (rank < best_rank)
+        best_rank[nearer] = rank[nearer]
         nearest[nearer], diverges[nearer] = language, excess[nearer] > rules.max_distance**2
         distances[:, nearer] = by_class[nearer], by_word[nearer]
     return {
