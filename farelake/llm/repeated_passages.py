@@ -4,10 +4,11 @@ All earlier text is the reference. Parsing every document against all of it woul
 so the text is cut into blocks, and an index leads each block to just those reference blocks that
 can give it a long factor:
 
-1. Each window of words has an anchor, its least short run. Text whose anchors occur once in the
+1. A document that equals an earlier one is a single factor, and takes no further part.
+2. Each window of words has an anchor, its least short run. Text whose anchors occur once in the
    corpus neither repeats nor is repeated; the rest is cut into blocks.
-2. The index names the first block that holds each window of those blocks.
-3. Each block is factored, word by word, against every block that the index names for it.
+3. The index names the first block that holds each window of those blocks.
+4. Each block is factored, word by word, against every block that the index names for it.
 
 Fingerprints only choose the references. What is removed is decided on the words themselves.
 Every table here grows with the corpus, so none is broadcast, and each is stored before the next
@@ -44,17 +45,15 @@ def remove_repeated_passages(
     A block meets at most `block_words` references, however often its text is copied.
 
     A null text has no words. A row without an id has no place in the order: it stays whole and
-    is no reference. Repeated rows are one document and get the same answer each. Texts are read
-    whole, other columns are ignored, and an empty table gives an empty result.
+    is no reference. Rows that share an id are one document, and each is cut at its spans. Texts
+    are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     texts = texts_of(documents)
     with scratch_scope() as keep:
-        ordered = texts.where(F.col("doc_id").isNotNull())
-        blocks = materialized(_suspect_blocks(ordered, min_words, block_words))
-        found = _parse(blocks.join(_references(blocks), "block", "left"), min_words)
-        spans = keep(
-            found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-        )
+        originals, copies = _originals_and_copies(texts.where("doc_id IS NOT NULL"), min_words)
+        blocks = materialized(_suspect_blocks(texts, originals, min_words, block_words))
+        found = copies.union(_parse(blocks.join(_references(blocks), "block", "left"), min_words))
+        spans = keep(found.groupBy("doc_id").agg(F.flatten(F.collect_set("spans")).alias("spans")))
     return map_chunks(
         texts.join(spans, "doc_id", "left"),
         _cut_spans,
@@ -80,14 +79,35 @@ def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     return starts, places, fingerprints[places]
 
 
-def _suspect_blocks(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
-    """The text of the windows whose anchor recurs, in blocks, with those windows' fingerprints."""
+def _originals_and_copies(texts: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """The anchors of the first document with each text, and the one span of each later one."""
 
     def list_anchors(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
         _, places, anchors = _anchors(words, min_words)
-        new = np.diff(places, prepend=-1) != 0
-        return {"anchor": anchors[new], "doc_id": chunk["doc_id"].take(words.text_of[places[new]])}
+        is_new = np.diff(places, prepend=-1) != 0
+        return {
+            "doc_id": chunk["doc_id"],
+            "digest": chunk["digest"],
+            "n_words": words.counts,
+            "anchors": as_lists(anchors[is_new], np.searchsorted(places[is_new], words.offsets)),
+        }
+
+    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    schema = "doc_id long, digest binary, n_words long, anchors array<long>"
+    listed = map_chunks(digested, list_anchors, schema).where(F.col("n_words") >= min_words)
+    whole = F.array(F.struct(F.lit(0), "n_words")).cast(SPANS).alias("spans")
+    with scratch_scope() as keep:
+        listed = materialized(listed)
+        originals = keep(listed.groupBy("digest", "anchors").agg(F.min("doc_id").alias("doc_id")))
+        copies = keep(listed.join(originals, "doc_id", "left_anti").select("doc_id", whole))
+    return originals, copies
+
+
+def _suspect_blocks(
+    texts: DataFrame, originals: DataFrame, min_words: int, block_words: int
+) -> DataFrame:
+    """The text of the windows whose anchor recurs, in blocks, with those windows' fingerprints."""
 
     def cut_blocks(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
@@ -108,7 +128,7 @@ def _suspect_blocks(texts: DataFrame, min_words: int, block_words: int) -> DataF
             ),
         }
 
-    anchors = map_chunks(texts, list_anchors, "anchor long, doc_id long")
+    anchors = originals.select("doc_id", F.explode("anchors").alias("anchor"))
     recurring = materialized(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     by_document = materialized(
         anchors.join(recurring, "anchor", "left_semi")
