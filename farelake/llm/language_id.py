@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 _NGRAM, _POINT_BITS = 3, 21
 _CHUNK_BYTES = 256 << 10
 _NGRAMS_AT_ONCE = 512
+# Texts in a script with many letters share few n-grams, and are then weighed a few at a time.
+_WEIGHTS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,11 @@ def fit_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
         raise ValueError("dimensions must be a positive multiple of 64")
 
     def bundle_by_language(chunk: pa.RecordBatch) -> Columns:
-        ngrams, weights = ngram_weights(chunk["text"].to_pylist())
-        labels = chunk["lang"].to_numpy(zero_copy_only=False)
-        languages = sorted(set(labels[weights.any(axis=1)]))
-        members = np.array([labels == language for language in languages], np.float32)
-        sums = bundle(ngrams, members.reshape(-1, len(chunk)) @ weights, dimensions)
-        return {"lang": languages, "vector": list(sums.astype(np.int64))}
+        labels = chunk["lang"].dictionary_encode()
+        sums = profiles(chunk["text"].to_pylist(), labels.indices.to_numpy(), dimensions)
+        has_letters = sums.any(axis=1)
+        vectors = list(sums[has_letters].astype(np.int64))
+        return {"lang": labels.dictionary.filter(has_letters), "vector": vectors}
 
     texts = labelled.select(whole_text(), F.col("lang").cast("string").alias("lang"))
     partial = map_chunks(
@@ -81,13 +82,12 @@ def identify_language(documents: DataFrame, prototypes: Prototypes) -> DataFrame
     names = np.array([*prototypes.languages, UNDETERMINED])
 
     def identify(chunk: pa.RecordBatch) -> Columns:
-        ngrams, weights = ngram_weights(chunk["text"].to_pylist())
         known = shared.value
-        vectors = bundle(ngrams, weights, known.shape[1])
+        vectors = profiles(chunk["text"].to_pylist(), np.arange(len(chunk)), known.shape[1])
         norms = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(known, axis=1))
         cosines = np.full((len(chunk), len(names)), -np.inf)
         cosines[:, :-1] = vectors @ known.T / np.maximum(norms, 1)
-        nearest = np.where(weights.any(axis=1), cosines.argmax(axis=1), -1)
+        nearest = np.where(vectors.any(axis=1), cosines.argmax(axis=1), -1)
         return {
             "doc_id": chunk["doc_id"],
             "lang_pred": names[nearest],
@@ -98,12 +98,36 @@ def identify_language(documents: DataFrame, prototypes: Prototypes) -> DataFrame
     return map_chunks(texts_of(documents), identify, schema, _CHUNK_BYTES)
 
 
-def ngram_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct letter trigrams of some texts, and each one's weight in each text.
+def profiles(texts: list[str], groups: np.ndarray, dimensions: int) -> np.ndarray:
+    """One vector for each group of texts; `groups` numbers them from 0.
 
-    Letters are taken in lower case, and whatever lies between them as one gap. A weight is the
-    root of the count, rounded up, so that one repeated word cannot drown out a text.
+    An n-gram weighs the root of its count in a text, rounded up, so that one repeated word
+    cannot drown out the rest.
     """
+    rows, ngrams = _ngrams(texts)
+    codes, ngrams = pd.factorize(ngrams, size_hint=1 << 13)
+    sums = np.zeros((groups.max() + 1, dimensions))
+    step = _WEIGHTS_AT_ONCE // (len(ngrams) + 1) + 1
+    for first in range(0, len(texts), step):
+        present, group_of = np.unique(groups[first : first + step], return_inverse=True)
+        own = slice(*np.searchsorted(rows, [first, first + step]))
+        cells = (rows[own] - first) * len(ngrams) + codes[own]
+        counts = np.bincount(cells, minlength=len(group_of) * len(ngrams))
+        weights = np.ceil(np.sqrt(counts, dtype=np.float32)).reshape(len(group_of), len(ngrams))
+        weights = np.eye(len(present), dtype=np.float32)[:, group_of] @ weights
+        used = weights.any(axis=0)
+        sums[present] += _bundle(ngrams[used], weights.compress(used, axis=1), dimensions)
+    return sums
+
+
+def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
+    """The random vector of each code point, as bits in which 1 stands for a minus sign."""
+    seeds = (letters.astype(np.uint64)[:, None] << 32) + np.arange(1, dimensions // 64 + 1, 1, "u8")
+    return np.unpackbits(mix(seeds).astype("<u8").view(np.uint8), axis=1)
+
+
+def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Every trigram with the number of its text. What lies between letters counts as one gap."""
     letters, offsets = mapped_characters(
         [f" {text} " for text in texts], lambda c: ord(c.lower()[0]) if c.isalpha() else 0
     )
@@ -114,19 +138,10 @@ def ngram_weights(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     letters = letters[wanted]
     in_one_text = rows[:-2] == rows[2:]
     trigrams = (letters[:-2] << 2 * _POINT_BITS) | (letters[1:-1] << _POINT_BITS) | letters[2:]
-    codes, ngrams = pd.factorize(trigrams[in_one_text], size_hint=1 << 13)
-    cells = rows[:-2][in_one_text] * len(ngrams) + codes
-    counts = np.bincount(cells, minlength=len(texts) * len(ngrams)).astype(np.float32)
-    return ngrams, np.ceil(np.sqrt(counts)).reshape(len(texts), len(ngrams))
-
-
-def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
-    """The random vector of each code point, as bits in which 1 stands for a minus sign."""
-    seeds = (letters.astype(np.uint64)[:, None] << 32) + np.arange(1, dimensions // 64 + 1, 1, "u8")
-    return np.unpackbits(mix(seeds).astype("<u8").view(np.uint8), axis=1)
+    return rows[:-2][in_one_text], trigrams[in_one_text]
 
 
-def bundle(ngrams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarray:
+def _bundle(ngrams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarray:
     """For each row of `weights`, the weighted sum of the vectors of `ngrams`."""
     bound = np.zeros((len(ngrams), dimensions // 8), np.uint8)
     for turns in range(_NGRAM):

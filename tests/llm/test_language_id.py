@@ -5,13 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from farelake.llm.language_id import (
-    bundle,
-    fit_prototypes,
-    identify_language,
-    letter_vectors,
-    ngram_weights,
-)
+from farelake.llm import language_id
+from farelake.llm.language_id import fit_prototypes, identify_language, letter_vectors, profiles
 from tests.llm.support import SYLLABLES, documents, prose
 from tests.support import rows_of
 
@@ -23,7 +18,10 @@ def prototypes(spark):
     return fit_prototypes(documents(spark, [*TRAINING, (90, "zzz", None), (91, "12 3", "digits")]))
 
 
-def test_a_profile_is_the_bundle_of_bound_and_rotated_letters():
+@pytest.mark.parametrize("at_once", [1, 1000])
+def test_a_profile_is_the_bundle_of_bound_and_rotated_letters(monkeypatch, at_once):
+    monkeypatch.setattr(language_id, "_WEIGHTS_AT_ONCE", at_once)
+
     def profile(text):
         letters = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
         total = np.zeros(128)
@@ -34,7 +32,8 @@ def test_a_profile_is_the_bundle_of_bound_and_rotated_letters():
         return total
 
     texts = ["Abab, abab  ÉA 7x", "", "?!", "名"]
-    assert np.array_equal(bundle(*ngram_weights(texts), 128), list(map(profile, texts)))
+    assert np.array_equal(profiles(texts, np.arange(4), 128), list(map(profile, texts)))
+    assert np.array_equal(profiles(texts, np.zeros(4, int), 128), [sum(map(profile, texts))])
 
 
 def test_unseen_texts_get_their_language_whatever_their_label(spark, prototypes):
