@@ -32,7 +32,7 @@ PIECES = (
     "sequence_id long, offset long, ids binary"
 )
 _POOL_SHIFT = 32
-_ENCODE_BYTES = 12 << 20
+_ENCODE_BYTES = 4 << 20
 # What a document weighs in its pool besides its text.
 _DOCUMENT_BYTES = 16
 
@@ -88,13 +88,17 @@ def pack_documents(
     pools = math.ceil((texts.agg(F.sum(weight)).first()[0] or 1) / pool_bytes)
     context = documents.sparkSession.sparkContext
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = context.broadcast(path.read_text(encoding="utf-8"))
+    shared = context.broadcast({"definition": path.read_text(encoding="utf-8")})
+
+    def encoder() -> TextEncoder:
+        """A worker keeps its copy of a broadcast from task to task, so the encoder lives there."""
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        return shared.value["encoder"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, np.ndarray]]:
-        encoder = None
         for chunk in chunks(batches, _ENCODE_BYTES):
-            encoder = encoder or TextEncoder(definition.value)
-            ids = encoder.encode(chunk["text"])
+            ids = encoder().encode(chunk["text"])
             yield from zip(chunk["pool"].to_pylist(), chunk["doc_id"].to_pylist(), ids, strict=True)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -36,6 +36,7 @@ def encoders(request):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
+@example(texts=["ends in white space\n\n", "", "word"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
