@@ -13,6 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from farelake.llm.text import Words, mix, window_hashes
 
@@ -101,10 +102,14 @@ class Similarity:
         )
         return sum(map(math.exp, logarithms))
 
+    def is_reached(self, shared: int | Column, both_sizes: int | Column) -> bool | Column:
+        """The exact test, from how many shingles two sets share and the sum of their sizes."""
+        return 100 * shared >= self.min_percent * (both_sizes - shared)
+
     def is_link(self, left: np.ndarray, right: np.ndarray) -> bool:
         """The exact test on two full shingle sets."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * shared >= self.min_percent * (len(left) + len(right) - shared)
+        shared = np.intersect1d(left, right, assume_unique=True)
+        return self.is_reached(len(shared), len(left) + len(right))
 
     @cached_property
     def _multipliers(self) -> np.ndarray:

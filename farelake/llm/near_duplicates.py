@@ -32,6 +32,7 @@ from farelake.llm.frames import (
 )
 from farelake.llm.minhash import HASH_TYPE, Similarity
 from farelake.llm.text import utf8_bytes
+from farelake.operators.frames import with_computed
 from farelake.session import materialized, scratch_scope
 
 LINKS = "node long, other long"
@@ -149,14 +150,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
             )
             yield {end: batch[end].take(alive) for end in ("node", "other")}
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            both = zip(batch["left"], batch["right"], strict=True)
-            linked = [similarity.is_link(a.values.to_numpy(), b.values.to_numpy()) for a, b in both]
-            yield {end: batch[end].filter(np.array(linked, bool)) for end in ("node", "other")}
-
-    survivors = map_batches(with_both(pairs, "signature"), prune, LINKS)
-    return map_batches(with_both(survivors, "shingles"), confirm, LINKS)
+    survivors = with_both(map_batches(with_both(pairs, "signature"), prune, LINKS), "shingles")
+    counted = with_computed(survivors, "shared", F.size(F.array_intersect("left", "right")))
+    sizes = F.size("left").cast("long") + F.size("right")
+    return counted.where(similarity.is_reached(F.col("shared").cast("long"), sizes))
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
