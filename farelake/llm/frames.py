@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.frames import source_sizes
 from farelake.session import materialized
 
 Columns = Mapping[str, object]
@@ -36,9 +36,14 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *more)
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files behind a stored frame are small enough for it to be broadcast."""
+    return sum(source_sizes(stored)) <= MAX_LOOKUP_BYTES
+
+
 def as_lookup(stored: DataFrame) -> DataFrame:
-    """Mark a stored frame for broadcast if its files are small; a larger one is shuffled."""
-    return broadcast_if_small(stored, MAX_LOOKUP_BYTES)
+    """Mark a stored frame for broadcast if it is small; a larger one is joined by a shuffle."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.cross_entropy import cross_entropy_difference
 from farelake.llm.decontamination import find_contamination
-from farelake.llm.frames import stored_lookup
+from farelake.llm.frames import is_small, stored_lookup
 from farelake.llm.html_extraction import extract_main_text
 from farelake.llm.language_id import fit_prototypes, identify_language
 from farelake.llm.minhash import Similarity
@@ -18,6 +18,7 @@ from farelake.llm.repeated_passages import remove_repeated_passages
 from farelake.llm.secrets import BASE_RULES, find_secrets
 from farelake.llm.url_filter import ALLOW, BLOCK, fit_url_model, judge_urls, label_by_host_words
 from farelake.operators.frames import spread
+from farelake.session import materialized
 from farelake.sources.datasets import read_table
 
 # The crawl's standing rules, as a host and the start of a path.
@@ -79,9 +80,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those that are labelled as good and not toxic."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    target = good.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    texts = _documents(spark, data_dir).select("doc_id", "text")
-    return cross_entropy_difference(texts.join(stored_lookup(target), "doc_id", "left"))
+    target = stored_lookup(good.select("doc_id", F.lit(True).alias("in_target")).distinct())
+    marked = _documents(spark, data_dir).select("doc_id", "text").join(target, "doc_id", "left")
+    # Scoring reads its input several times, which must not repeat a shuffle of the texts.
+    return cross_entropy_difference(marked if is_small(target) else materialized(marked))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.macros import quoted
-from farelake.llm.frames import MAX_LOOKUP_BYTES, Columns, map_chunks, stored_lookup, whole_text
-from farelake.operators.frames import source_sizes
+from farelake.llm.frames import Columns, is_small, map_chunks, stored_lookup, whole_text
 from farelake.session import hadoop_path, literal_frame, materialized, scratch_folder, scratch_scope
 
 LEDGER = (
@@ -128,11 +127,11 @@ def find_secrets(
         .agg(in_order.alias("found"))
     )
     secrets = F.transform(found["found"], lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    joined = versions.join(found, _blob() == found["blob"], "left")
-    others = [versions[quoted(c)] for c in versions.columns if c.lower() != column.lower()]
-    return joined.select(
-        *others, F.coalesce(secrets.cast(SECRETS), F.array().cast(SECRETS)).alias(column)
-    )
+    # With the blob as a column, the text goes through the join only if the caller asks for it.
+    keyed = versions.withColumn(column, _blob())
+    joined = keyed.join(found, keyed[quoted(column)] == found["blob"], "left")
+    filled = F.coalesce(secrets.cast(SECRETS), F.array().cast(SECRETS))
+    return joined.withColumn(column, filled).drop(found["blob"], found["found"])
 
 
 def redact_secrets(
@@ -195,6 +194,6 @@ def _unseen_pairs(texts: DataFrame, ledger: str, versions: list[str]) -> DataFra
 
 def _with_one_text(pending: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of each pending blob, once. Copies are merged in each task before they travel."""
-    if sum(source_sizes(pending)) <= MAX_LOOKUP_BYTES:
+    if is_small(pending):
         texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
     return texts.dropDuplicates(["blob"]).join(pending, "blob")

@@ -6,10 +6,10 @@ import zlib
 
 import pytest
 
-from farelake.llm import duckdb_sql, queries
+from farelake.llm import duckdb_sql, frames, queries
 from farelake.llm.__main__ import main
 from farelake.sources.datasets import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, data_folder, rows_of
 
 
 @pytest.mark.parametrize("name", ["benchmark_leaks", "near_duplicates", "repeated_passages"])
@@ -18,6 +18,15 @@ def test_query_matches_its_brute_force_sql(spark, data_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize("name", ["cross_entropy_scores", "main_texts", "secret_findings"])
+def test_results_are_the_same_when_nothing_is_small(spark, setting, monkeypatch, name):
+    query, folder = getattr(queries, name), data_folder("sf0.001")
+    expected = rows_of(query(spark, folder))
+    monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert rows_of(query(spark, folder)) == expected
+
+
 def test_held_out_languages_are_predicted(spark, data_dir):
     truth = read_table(spark, data_dir, "documents").select("doc_id", "lang")
     rows = queries.document_languages(spark, data_dir).join(truth, "doc_id").collect()
