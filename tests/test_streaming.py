@@ -3,14 +3,12 @@ import os
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
-from urllib.parse import urlparse
 
 import pytest
 
 from farelake.changes.payments import PAYMENT_SCHEMA, read_payments
 from farelake.feeds import GREEN, YELLOW
 from farelake.nested.rides import PASSENGERS, RIDES, delivery_outcomes
-from farelake.session import shared_folder
 from farelake.sources.archive import StoredAnswers
 from farelake.sources.paging import Pager
 from farelake.streaming import queues
@@ -93,7 +91,9 @@ def test_the_page_stream_resumes_in_the_middle_of_a_listing(spark, warehouse, tm
     assert not any(load_id.startswith("None") for load_id in stored_loads(warehouse.table("rides")))
 
 
-def test_a_batch_of_pages_needs_few_buckets_and_leaves_no_scratch(spark, warehouse, tmp_path):
+def test_a_batch_of_pages_needs_few_buckets_and_leaves_no_scratch(
+    spark, warehouse, tmp_path, progress, monkeypatch
+):
     archive = recorded(spark, {(feed_id, 1): [[{}], []] for feed_id in range(90)})
     answers, buckets = StoredAnswers.of(archive, warehouse.table("answers"), bucket_bytes=1000), []
 
@@ -101,13 +101,14 @@ def test_a_batch_of_pages_needs_few_buckets_and_leaves_no_scratch(spark, warehou
         buckets.append(answers.table.layout().partitions_of(requests))
         return answers.fetch(requests)
 
-    stream = PageStream(warehouse, "rides", Pager(fetch), str(tmp_path), 1, windows_per_file=30)
+    sizes = {"files_per_batch": 1, "windows_per_file": 30}
+    stream = PageStream(warehouse, "rides", Pager(fetch), progress.checkpoint, **sizes)
     stream.enqueue(archive.listings())
-    scratch = set(os.listdir(urlparse(shared_folder(spark)).path))
+    monkeypatch.setattr("farelake.session.shared_folder", lambda _: str(tmp_path / "scratch"))
     stream.drain()
     assert warehouse.read("rides").count() == 90
     assert len(buckets) == 3 and sum(map(len, buckets)) <= len(answers.table.partitions()) + 2
-    assert set(os.listdir(urlparse(shared_folder(spark)).path)) == scratch
+    assert os.listdir(tmp_path / "scratch") == []
 
 
 def test_a_batch_of_events_writes_a_bounded_number_of_files_per_day(spark, tmp_path, progress):
