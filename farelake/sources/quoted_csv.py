@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from farelake.functions.macros import quoted
 from farelake.functions.text_types import types_fitting_text
 from farelake.operators.frames import stack
+from farelake.session import literal_frame
 from farelake.sources.csv_files import CsvFiles, ParsedFiles
+from farelake.sources.csv_lines import MalformedLine
 from farelake.sources.files import as_pattern
 from farelake.sources.seeds import quoted_csv_options
 
+_NAMES = "column_no int, column_name string"
+
 
 class QuotedCsvFiles(CsvFiles):
     """Files in which inner quotes are doubled and only an unquoted empty field is null.
@@ -41,15 +45,17 @@ class QuotedCsvFiles(CsvFiles):
             fields = scan.select(F.posexplode(F.array(*map(quoted, scan.columns))))
             fitting = F.when(F.col("col").isNotNull(), types_fitting_text(F.col("col")))
             tallies = fields.groupBy(F.col("pos").alias("column_no"))
-            return tallies.agg(F.bit_and(fitting).alias("fitting_types")).withColumn(
-                "column_name", F.get(F.lit(scan.columns), "column_no")
-            )
+            names = literal_frame(self.spark, enumerate(scan.columns), _NAMES)
+            types = tallies.agg(F.bit_and(fitting).alias("fitting_types"))
+            return names.join(types, "column_no", "left")
 
         return stack(map(profile, self._scans()))
 
     def _scans(self) -> list[DataFrame]:
         by_header = defaultdict(list)
         for file in self.files:
+            if not file.header_line:
+                raise MalformedLine(f"{file.name} has no header")
             by_header[file.header_line].append(as_pattern(file.path))
         reader = self.spark.read.options(**quoted_csv_options())
-        return [reader.csv(paths) for header, paths in by_header.items() if header]
+        return [reader.csv(paths) for paths in by_header.values()]

@@ -10,6 +10,7 @@ from farelake.ingest.captured import quarantine
 from farelake.sources import csv_files
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.csv_lines import MalformedLine
+from farelake.sources.database import Database
 from farelake.sources.external import FORMATS, define_external_table
 from farelake.sources.seeds import read_seed
 from farelake.sources.transfer import Copier, read_chunks
@@ -148,6 +149,13 @@ def test_quoted_files_are_loaded_from_urls_unless_one_fails(warehouse, tmp_path)
     ]
 
 
+def test_quoted_files_without_records_keep_their_columns_in_a_database(warehouse, tmp_path):
+    spark, path = warehouse.spark, write_lines(tmp_path / "a.csv", '"ID","Zone, name"')
+    files, database = whole.open_csv(spark, [path], is_quoted=True), Database.embedded(spark)
+    whole.ingest_to_database(database, "t", files, files.infer_columns(), warehouse.table("bad"))
+    assert database.read_table(spark, "t", []).columns == ["filename", "id", "zone, name"]
+
+
 def test_types_are_inferred_from_every_line(warehouse, tmp_path):
     write_lines(tmp_path / "a.csv", "N,x,flag,none", *["1,1,TRUE,"] * 500, "2,1.0,,", "cut")
     write_lines(tmp_path / "b-1.csv.gz", "n,at", "1,2020-01-01 00:00:00", "n,at")
