@@ -1,13 +1,14 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Two word bigram models, one of the target documents and one of the whole corpus, share the
-target's vocabulary and the same smoothing, and the corpus counts are scaled to the target's size:
+corpus's vocabulary and the same smoothing, and the corpus counts are scaled to the target's size:
 
     P(word | context) = (count(context, word) + prior * P(word)) / (count(context) + prior)
 
-Every bigram of the corpus is counted. The frequent ones, whose number is bounded and which would
-be the hot keys of a join, are broadcast. The rest stay in hash shards, to which each document
-sends its rare bigrams. N-grams travel as arrays, at a fraction of the cost of a row each.
+Every word and bigram is counted, by its 64-bit hash. The frequent ones, whose number is bounded
+and which would be the hot keys of a join, are broadcast. Each document sends its other bigrams to
+hash shards. A shard gets all occurrences of its bigrams and rare words, so it counts them itself.
+N-grams travel as packed arrays, at a fraction of the cost of a row each.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,31 +27,32 @@ from pyspark.sql import functions as F
 
 from farelake.llm.frames import (
     Columns,
-    as_lists,
+    as_lookup,
     chunks,
+    is_small,
     map_batches,
     map_chunks,
     runs,
-    stored_lookup,
     texts_of,
 )
 from farelake.llm.text import Words, mix
 from farelake.session import materialized, scratch_scope
 
 MODELS = ("target", "background")
-COUNTS = "shard long, keys array<long>, target array<long>, background array<long>"
+PACKED = "shard long, size long, packed binary"
 LOSSES = "doc_id long, n_tokens long, target long, background long"
 
-# A key is a context and a token of 21 bits each; in a chunk, the row's number goes above them.
-_TOKEN_BITS = 21
-_TOKEN_MASK = (1 << _TOKEN_BITS) - 1
-_KEY_MASK = (1 << 2 * _TOKEN_BITS) - 1
-_BOUNDARY, _UNKNOWN, _FIRST_WORD, _NO_CONTEXT = 0, 1, 2, _TOKEN_MASK
+_BOUNDARY, _UNKNOWN = 0, 1
 _CHUNK_BYTES = 4 << 20
 _MIN_SHARDS = 128
 # Losses are summed as whole multiples of this many bits, so their order does not matter.
 _LOSS_UNIT = 2.0**-20
 
+# The rows of an array of bigrams: the document, the two tokens, and how often the text itself has
+# the bigram and the word, for each of `MODELS`.
+_DOC_ID, _CONTEXT, _WORD, _OWN, _OWN_WORD = 0, 1, 2, slice(3, 5), slice(5, 7)
+_BIGRAM_ROWS = 7
+
 
 def cross_entropy_difference(
     documents: DataFrame,
@@ -65,207 +66,253 @@ def cross_entropy_difference(
     `background_loss` and `score`, the first less the second; lower is closer to the target.
     A document's own bigrams are left out of the counts that score it.
 
-    The vocabulary is the words seen twice in the target that make up `min_share` of it; all
-    others are one unknown word. Bigrams with that share of the corpus are the frequent ones, so
-    at most `1 / min_share` of each are broadcast. A shard serves about `shard_bytes` of text.
+    The vocabulary is all words seen twice in the corpus, however large; words seen once are one
+    unknown word. Words and bigrams with `min_share` of the corpus are broadcast, so at most
+    `1 / min_share` of each, and a shard serves about `shard_bytes` of text. Neither setting
+    changes a score.
 
     A null text is the end mark alone, and a null `in_target` is false; without any target every
     score is 0. Rows without an id are left out, and rows that share one are reported as one
     document. Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    if not 1e-6 <= min_share <= 1:
-        raise ValueError("min_share must lie between 1e-6 and 1")
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be above 0 and at most 1")
     in_target = F.coalesce(F.col("in_target").cast("boolean"), F.lit(False)).alias("in_target")
     texts = texts_of(documents, in_target).where(F.col("doc_id").isNotNull())
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(math.ceil(size / shard_bytes), _MIN_SHARDS)
-    broadcast = documents.sparkSession.sparkContext.broadcast
+    texts = texts.withColumn("holder", F.xxhash64("doc_id", "text"))
     with scratch_scope() as keep:
-        vocabulary = broadcast(_vocabulary(texts.where("in_target"), min_share))
-        counts = materialized(_count_ngrams(texts, vocabulary, shards))
-        models = _Models(vocabulary, broadcast(_frequent_ngrams(counts, min_share)), prior)
-        losses = _frequent_losses(texts, models).union(_rare_gains(texts, counts, models, shards))
+        with scratch_scope() as keep_for_scoring:
+            words = materialized(_count_words(texts, shards))
+            models = _word_models(words, prior, min_share)
+            unknown = keep_for_scoring(_unknown_words(words))
+        texts = texts.join(as_lookup(unknown), "holder", "left").drop("holder")
+        texts = texts if is_small(unknown) else materialized(texts)
+        frequent = _frequent_bigrams(texts, models, min_share, shards)
+        losses = _frequent_losses(texts, models, frequent).union(
+            _rare_losses(texts, models, frequent, shards)
+        )
         per_token = [(F.sum(m) * _LOSS_UNIT / F.sum("n_tokens")).alias(f"{m}_loss") for m in MODELS]
         scored = losses.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *per_token)
         return keep(scored.withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
-class _Counts:
-    """The counts of some n-grams in both models; any other n-gram counts zero."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self._keys, self._counts = pd.Index(keys), np.pad(counts, ((0, 0), (0, 1)))
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        return self._counts.take(self._keys.get_indexer(keys), axis=1)
-
-
 @dataclass
 class _Models:
-    """What every task holds of the two models. Arrays have a row for each of `MODELS`."""
-
-    vocabulary: Broadcast
-    frequent_ngrams: Broadcast
-    prior: float
-
-    @cached_property
-    def frequent(self) -> _Counts:
-        return _Counts(*self.frequent_ngrams.value)
+    """What every task holds of the two models. Counts have a row for each of `MODELS`.
 
-    @cached_property
-    def unigrams(self) -> np.ndarray:
-        tokens = np.arange(_FIRST_WORD + len(self.vocabulary.value))
-        return self.frequent.of(_NO_CONTEXT << _TOKEN_BITS | tokens)
+    A frequent word's token is its place in `frequent_words`; any other word's is its hash.
+    """
 
-    @cached_property
-    def scale(self) -> np.ndarray:
-        totals = self.unigrams.sum(axis=1, keepdims=True)
-        return totals[0] / np.maximum(totals, 1)
+    frequent_words: Broadcast
+    word_counts: Broadcast
+    totals: np.ndarray
+    vocabulary_size: int
+    prior: float
 
-    @cached_property
-    def prior_counts(self) -> np.ndarray:
-        smoothed = self.scale * self.unigrams + 1
-        return self.prior * smoothed / smoothed.sum(axis=1, keepdims=True)
+    def is_frequent(self, tokens: np.ndarray) -> np.ndarray:
+        return (tokens >= 0) & (tokens < len(self.frequent_words.value))
 
-    def unseen_loss(self, keys: np.ndarray, own_contexts: np.ndarray) -> np.ndarray:
-        """The loss of each bigram, were it never seen elsewhere."""
-        contexts = self.unigrams.take(keys >> _TOKEN_BITS, axis=1) - own_contexts
-        priors = self.prior_counts.take(keys & _TOKEN_MASK, axis=1)
-        return _in_units(np.log2((self.scale * contexts + self.prior) / priors))
+    def losses(self, bigrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray) -> Columns:
+        """Each document's losses for some bigrams, given their counts and those of their words.
 
-    def gain(self, keys: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-        """What each bigram's count in other documents takes off that loss."""
-        priors = self.prior_counts.take(keys & _TOKEN_MASK, axis=1)
-        return _in_units(np.log2(1 + self.scale * elsewhere.clip(0) / priors))
+        In a text every token is a context as often as it is a word, so each bigram is charged the
+        denominator of its word, and the count of its context is not needed.
+        """
+        scale = self.totals[0] / np.maximum(self.totals, 1)
+        weight = self.prior / (self.totals[0] + self.vocabulary_size)
+        times = bigrams[_OWN][1]
+        sums = [times]
+        for model, factor in enumerate(scale):
+            seen = factor * (counts[model] - bigrams[_OWN][model])
+            seen += weight * (factor * word_counts[model] + 1)
+            out_of = factor * (word_counts[model] - bigrams[_OWN_WORD][model]) + self.prior
+            sums.append(times * np.rint(np.log2(out_of / seen) / _LOSS_UNIT).astype(np.int64))
+        doc_ids, summed = _sum_by(bigrams[_DOC_ID], np.stack(sums))
+        return {"doc_id": doc_ids, **dict(zip(("n_tokens", *MODELS), summed, strict=True))}
 
 
-def _in_units(bits: np.ndarray) -> np.ndarray:
-    return np.rint(bits / _LOSS_UNIT).astype(np.int64)
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sums of each row of `values` for them."""
+    codes, distinct = pd.factorize(keys)
+    return distinct, _sum_at(codes, len(distinct), values)
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the vocabulary's words, the most frequent first."""
+def _sum_over(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each of `keys`, the sums of each row of `values` over all places with that key."""
+    codes, distinct = pd.factorize(keys)
+    return _sum_at(codes, len(distinct), values).take(codes, axis=1)
 
-    def count(chunk: pa.RecordBatch) -> Columns:
-        words, counts = np.unique(Words(chunk["text"]).hashes.view(np.int64), return_counts=True)
-        return {"word": words, "n": counts}
-
-    partial = map_chunks(target, count, "word long, n long", _CHUNK_BYTES)
-    counts = stored_lookup(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("n") >= max(2, min_share * total)).toArrow()
-    return common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
-
-
-def _bigrams(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk: its ids, and each row's distinct bigrams as row, key and count in both models."""
-    known = pd.Index(vocabulary.value)
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        words = Words(chunk["text"])
-        tokens = known.get_indexer(words.hashes.view(np.int64)) + _FIRST_WORD
-        tokens = np.insert(tokens, words.offsets[1:], _BOUNDARY)
-        rows = np.repeat(np.arange(len(chunk)), words.counts + 1)
-        keyed = (rows << _TOKEN_BITS | np.roll(tokens, 1)) << _TOKEN_BITS | tokens
-        keyed, times = np.unique(keyed, return_counts=True)
-        rows = keyed >> 2 * _TOKEN_BITS
-        own = np.stack([times * chunk["in_target"].to_numpy(zero_copy_only=False)[rows], times])
-        yield chunk["doc_id"].to_numpy(), rows, keyed & _KEY_MASK, own
 
+def _sum_at(places: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
+    sums = np.zeros((len(values), size), np.int64)
+    for into, row in zip(sums, values, strict=True):
+        np.add.at(into, places, row)
+    return sums
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sums of each row of `values` for them."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[firsts], np.add.reduceat(values.take(order, axis=1), firsts, axis=1)
 
+def _by_shard(shards: int, keys: np.ndarray, values: np.ndarray) -> Columns:
+    """Deal the columns of `values` out by their keys, into one row for each shard that gets any.
 
-def _by_shard(shards: int, keys: np.ndarray, counts: np.ndarray, **more: np.ndarray) -> Columns:
-    """Deal n-grams out into one row of arrays for each shard that gets any."""
+    Bytes of the same significance are put together, where those of small numbers compress well.
+    """
     shard_of = (mix(keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard_of, kind="stable")
-    present, firsts = np.unique(shard_of[order], return_index=True)
-    columns = {"keys": keys, **dict(zip(MODELS, counts, strict=True)), **more}
-    offsets = np.append(firsts, len(keys))
-    lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
-    return {"shard": present.astype(np.int64), **lists}
-
+    dealt = {"shard": [], "size": [], "packed": []}
+    for start, end in runs(shard_of[order]):
+        planes = values.take(order[start:end], axis=1).reshape(-1, 1).view(np.uint8).T.tobytes()
+        dealt["shard"].append(int(shard_of[order[start]]))
+        dealt["size"].append(len(planes))
+        dealt["packed"].append(pa.compress(planes, "zstd", asbytes=True))
+    return dealt
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table, height: int) -> np.ndarray:
+    """The values that `_by_shard` dealt into `rows`, side by side."""
+    parts = []
+    for size, packed in zip(rows["size"].to_pylist(), rows["packed"].to_pylist(), strict=True):
+        planes = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
+        parts.append(np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(height, -1))
+    return np.hstack(parts)
+
+
+def _summed(dealt: DataFrame, *names: str, min_count: float = 0) -> DataFrame:
+    """Add up dealt-out counts, into a row for each `key` that the corpus has `min_count` times."""
+    columns = ["key", *names]
+
+    def merge(shard: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = np.empty((len(columns), 0), np.int64)
+        for batch in batches:
+            both = np.hstack([merged, _unpacked(batch, len(columns))])
+            merged = np.vstack(_sum_by(both[0], both[1:]))
+        enough = merged[columns.index("background")] >= min_count
+        yield pa.record_batch([values[enough] for values in merged], columns)
 
-def _flat(rows: pa.RecordBatch | pa.Table, *columns: str) -> np.ndarray:
-    return np.stack([pc.list_flatten(rows[name]).to_numpy() for name in columns])
+    return dealt.groupBy("shard").applyInArrow(merge, ", ".join(f"{c} long" for c in columns))
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, shards: int) -> DataFrame:
-    """All unigram and bigram counts, in one row per shard."""
+def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words and end marks of a chunk, and the row of each."""
+    words = Words(chunk["text"])
+    hashes = np.insert(words.hashes.view(np.int64), words.offsets[1:], _BOUNDARY)
+    return hashes, np.repeat(np.arange(len(chunk)), words.counts + 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, _, keys, own in _bigrams(batches, vocabulary):
-            keys, counts = _sum_by(keys, own)
-            tokens, totals = _sum_by(_NO_CONTEXT << _TOKEN_BITS | keys & _TOKEN_MASK, counts)
-            yield _by_shard(shards, np.append(keys, tokens), np.hstack([counts, totals]))
 
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = np.empty((1 + len(MODELS), 0), np.int64)
-        for batch in batches:
-            both = np.hstack([merged, _flat(batch, "keys", *MODELS)])
-            merged = np.vstack(_sum_by(both[0], both[1:]))
-        arrays = [as_lists(values, np.array([0, len(values)])) for values in merged]
-        yield pa.record_batch([pa.array([key[0].as_py()]), *arrays], ["shard", "keys", *MODELS])
+def _count_words(texts: DataFrame, shards: int) -> DataFrame:
+    """All word counts. `holder` is summed with them, so for a word seen once it names the text."""
 
-    return map_batches(texts, count, COUNTS).groupBy("shard").applyInArrow(merge, COUNTS)
+    def count(chunk: pa.RecordBatch) -> Columns:
+        hashes, rows = _word_hashes(chunk)
+        in_target = chunk["in_target"].to_numpy(zero_copy_only=False)
+        by_row = np.stack([in_target, np.ones_like(in_target), chunk["holder"].to_numpy()])
+        keys, sums = _sum_by(hashes, by_row.take(rows, axis=1))
+        return _by_shard(shards, keys, np.vstack([keys, sums]))
+
+    return _summed(map_chunks(texts, count, PACKED, _CHUNK_BYTES), *MODELS, "holder")
+
+
+def _unknown_words(words: DataFrame) -> DataFrame:
+    """The words seen once, listed by the text that holds them."""
+    once = words.where((F.col("background") == 1) & (F.col("key") != _BOUNDARY))
+    return once.groupBy("holder").agg(F.collect_list("key").alias("unknown"))
+
+
+def _word_models(words: DataFrame, prior: float, min_share: float) -> _Models:
+    """The models' sizes, and the counts of the end mark, the unknown and the frequent words."""
+    special = F.when(F.col("key") == _BOUNDARY, _BOUNDARY).when(F.col("background") == 1, _UNKNOWN)
+    kinds = words.groupBy(special).agg(F.count("*"), *map(F.sum, MODELS)).collect()
+    sums = {kind: rest for kind, *rest in kinds}
+    sizes = np.array([sums.get(kind, [0, 0, 0]) for kind in (_BOUNDARY, _UNKNOWN, None)]).T
+    totals = sizes[1:].sum(axis=1)
+    is_frequent = special.isNull() & (F.col("background") >= min_share * int(totals[1]))
+    found = words.where(is_frequent).drop("holder").toArrow()
+    found = found.sort_by([("background", "descending"), ("key", "ascending")])
+    hashes = np.append([_BOUNDARY, _UNKNOWN], found["key"].to_numpy())
+    counts = np.hstack([sizes[1:, :2], np.stack([found[model].to_numpy() for model in MODELS])])
+    broadcast = words.sparkSession.sparkContext.broadcast
+    return _Models(broadcast(hashes), broadcast(counts), totals, int(sizes[0, 2]) + 2, prior)
+
+
+def _bigrams(batches: Iterator[pa.RecordBatch], models: _Models) -> Iterator[np.ndarray]:
+    """Per chunk, an array of the distinct bigrams of each of its texts."""
+    frequent = pd.Index(models.frequent_words.value)
+
+    def of_chunk(chunk: pa.RecordBatch) -> np.ndarray:
+        hashes, rows = _word_hashes(chunk)
+        unknown = pc.is_in(hashes, pc.list_flatten(chunk["unknown"]))
+        hashes[unknown.to_numpy(zero_copy_only=False)] = _UNKNOWN
+        codes, distinct = pd.factorize(hashes)
+        places = frequent.get_indexer(distinct)
+        tokens, size = np.where(places < 0, distinct, places), len(distinct)
+        uses, rows_and_words = pd.factorize(rows * size + codes)
+        pairs, times = np.unique(uses * size + np.roll(codes, 1), return_counts=True)
+        use, contexts = np.divmod(pairs, size)
+        rows, words = np.divmod(rows_and_words[use], size)
+        bigrams = np.empty((_BIGRAM_ROWS, len(pairs)), np.int64)
+        bigrams[_DOC_ID] = chunk["doc_id"].to_numpy()[rows]
+        bigrams[_CONTEXT], bigrams[_WORD] = tokens[contexts], tokens[words]
+        bigrams[_OWN], bigrams[_OWN_WORD] = times, np.bincount(uses)[use]
+        for own in (_OWN, _OWN_WORD):
+            bigrams[own][0] *= chunk["in_target"].to_numpy(zero_copy_only=False)[rows]
+        return bigrams
+
+    return map(of_chunk, chunks(batches, _CHUNK_BYTES))
+
+
+def _keys(bigrams: np.ndarray) -> np.ndarray:
+    contexts, words = bigrams[_CONTEXT].view(np.uint64), bigrams[_WORD].view(np.uint64)
+    return mix(mix(~contexts) + words).view(np.int64)
+
+
+def _frequent_bigrams(
+    texts: DataFrame, models: _Models, min_share: float, shards: int
+) -> Broadcast:
+    """The keys and counts of the bigrams with `min_share` of the corpus; both words have it too."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for bigrams in _bigrams(batches, models):
+            possible = models.is_frequent(bigrams[_CONTEXT]) & models.is_frequent(bigrams[_WORD])
+            keys, sums = _sum_by(_keys(bigrams)[possible], bigrams[_OWN].compress(possible, axis=1))
+            yield _by_shard(shards, keys, np.vstack([keys, sums]))
 
-def _frequent_ngrams(counts: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of all unigrams, and of the bigrams with `min_share` of the corpus."""
-    ngrams = counts.select(F.inline(F.arrays_zip("keys", *MODELS)))
-    is_unigram = F.shiftright("keys", _TOKEN_BITS) == _NO_CONTEXT
-    tokens = ngrams.where(is_unigram).agg(F.sum("background")).first()[0] or 0
-    found = ngrams.where(is_unigram | (F.col("background") >= min_share * tokens)).toArrow()
-    return found["keys"].to_numpy(), np.stack([found[model].to_numpy() for model in MODELS])
+    dealt = map_batches(texts, count, PACKED)
+    found = materialized(_summed(dealt, *MODELS, min_count=min_share * models.totals[1])).toArrow()
+    counts = np.stack([found[model].to_numpy() for model in MODELS])
+    return texts.sparkSession.sparkContext.broadcast((found["key"].to_numpy(), counts))
 
 
-def _frequent_losses(texts: DataFrame, models: _Models) -> DataFrame:
-    """Each document's losses as if its rare bigrams had been seen nowhere else."""
+def _frequent_losses(texts: DataFrame, models: _Models, frequent: Broadcast) -> DataFrame:
+    """Each document's losses for its frequent bigrams."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for doc_ids, rows, keys, own in _bigrams(batches, models.vocabulary):
-            is_first = np.diff(rows << _TOKEN_BITS | keys >> _TOKEN_BITS, prepend=-1) != 0
-            by_context = np.add.reduceat(own, np.flatnonzero(is_first), axis=1)
-            losses = models.unseen_loss(keys, by_context.take(is_first.cumsum() - 1, axis=1))
-            losses -= models.gain(keys, models.frequent.of(keys) - own)
-            firsts = np.searchsorted(rows, np.arange(len(doc_ids)))
-            sums = np.add.reduceat(np.vstack([own[1], own[1] * losses]), firsts, axis=1)
-            yield {"doc_id": doc_ids, **dict(zip(("n_tokens", *MODELS), sums, strict=True))}
+        keys, counts = pd.Index(frequent.value[0]), frequent.value[1]
+        for bigrams in _bigrams(batches, models):
+            places = keys.get_indexer(_keys(bigrams))
+            found = bigrams.compress(places >= 0, axis=1)
+            word_counts = models.word_counts.value.take(found[_WORD], axis=1)
+            yield models.losses(found, counts.take(places[places >= 0], axis=1), word_counts)
 
     return map_batches(texts, score, LOSSES)
 
 
-def _rare_gains(texts: DataFrame, counts: DataFrame, models: _Models, shards: int) -> DataFrame:
-    """What the rare bigrams take off those losses. Requests stream past their shard's counts."""
+def _rare_losses(texts: DataFrame, models: _Models, frequent: Broadcast, shards: int) -> DataFrame:
+    """The losses for all other bigrams. Those that end in the same rare word meet in one shard."""
 
-    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for doc_ids, rows, keys, own in _bigrams(batches, models.vocabulary):
-            rare = models.frequent.of(keys)[1] == 0
-            yield _by_shard(shards, keys[rare], own[:, rare], doc_ids=doc_ids[rows[rare]])
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        known = pd.Index(frequent.value[0])
+        for bigrams in _bigrams(batches, models):
+            keys = _keys(bigrams)
+            rare = known.get_indexer(keys) < 0
+            routes = np.where(models.is_frequent(bigrams[_WORD]), keys, bigrams[_WORD])
+            yield _by_shard(shards, routes[rare], bigrams.compress(rare, axis=1))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            is_request = batch["doc_ids"].is_valid().to_numpy(zero_copy_only=False)
-            for start, end in runs(2 * batch["shard"].to_numpy() + is_request):
-                rows = batch.slice(start, end - start)
-                (keys,), given = _flat(rows, "keys"), _flat(rows, *MODELS)
-                if not is_request[start]:
-                    shard = _Counts(keys, given)
-                    continue
-                gains = given[1] * models.gain(keys, shard.of(keys) - given)
-                gained = gains.any(axis=0)
-                doc_ids, sums = _sum_by(_flat(rows, "doc_ids")[0][gained], gains[:, gained])
-                losses = dict(zip(MODELS, -sums, strict=True))
-                yield {"doc_id": doc_ids, "n_tokens": np.zeros_like(doc_ids), **losses}
-
-    requests = map_batches(texts, request, f"{COUNTS}, doc_ids array<long>")
-    together = requests.unionByName(counts, allowMissingColumns=True).repartition("shard")
-    counts_first = together.sortWithinPartitions("shard", F.col("doc_ids").isNotNull())
-    return map_batches(counts_first, answer, LOSSES)
+    def score(shard: pa.Table) -> pa.Table:
+        bigrams = _unpacked(shard, _BIGRAM_ROWS)
+        words = bigrams[_WORD]
+        word_counts, is_frequent = _sum_over(words, bigrams[_OWN]), models.is_frequent(words)
+        word_counts[:, is_frequent] = models.word_counts.value.take(words[is_frequent], axis=1)
+        counts = _sum_over(_keys(bigrams), bigrams[_OWN])
+        return pa.table(models.losses(bigrams, counts, word_counts))
+
+    return map_batches(texts, send, PACKED).groupBy("shard").applyInArrow(score, LOSSES)

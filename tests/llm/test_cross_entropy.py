@@ -5,6 +5,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.llm import frames
 from farelake.llm.cross_entropy import cross_entropy_difference
 from tests.llm.support import documents, prose, words_of
 from tests.support import rows_of
@@ -17,9 +18,9 @@ def scores(spark, corpus, target, **settings):
     return cross_entropy_difference(table, PRIOR, **settings)
 
 
-def by_brute_force(corpus, target, min_share):
-    seen = Counter(word for doc_id in target for word in words_of(corpus[doc_id]))
-    known = {word for word, n in seen.items() if n >= max(2, min_share * seen.total())}
+def by_brute_force(corpus, target):
+    seen = Counter(word for text in corpus.values() for word in words_of(text))
+    known = {word for word, n in seen.items() if n >= 2}
     bigrams = {
         doc_id: list(pairwise([0, *(word if word in known else 1 for word in words_of(text)), 0]))
         for doc_id, text in corpus.items()
@@ -46,10 +47,18 @@ def test_losses_match_plain_bigram_models(spark, min_share):
     corpus |= {30: None, 31: "", 32: "na na na na", 33: corpus[1], 34: prose(34, 20_000)}
     target = [1, 2, 4, 5, 7, 8, 31]
     found = rows_of(scores(spark, corpus.items(), target, min_share=min_share))
-    for row, expected in zip(found, by_brute_force(corpus, target, min_share), strict=True):
+    for row, expected in zip(found, by_brute_force(corpus, target), strict=True):
         assert row == pytest.approx((*expected, expected[2] - expected[3]), abs=1e-5)
 
 
+def test_what_is_broadcast_changes_no_score(spark, monkeypatch):
+    corpus = [(n % 10, f"{prose(n, 80, 'bb' if n % 3 else 'aa')} once{n}") for n in range(12)]
+    expected = rows_of(scores(spark, corpus, [0, 3, 6]))
+    monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", 0)
+    for min_share in (1, 1e-9):
+        assert rows_of(scores(spark, corpus, [0, 3, 6], min_share=min_share)) == expected
+
+
 def test_held_out_documents_of_the_target_kind_score_lowest(spark):
     corpus = [(n, prose(n, 150, "aa" if n < 40 else "bb")) for n in range(80)]
     ranked = scores(spark, corpus, list(range(20))).where("doc_id >= 20").orderBy("score").collect()
