@@ -114,17 +114,18 @@ class _Slot:
         return element.tag in BOILERPLATE_TAGS or element.tag == "form" or is_header or is_named
 
 
-def article_slots(wrapper: Pattern) -> dict[int, list[int]]:
-    """For each page shape that went into `wrapper`, the numbers of its article's slots."""
-    by_shape: dict[int, dict[_Slot, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for place, (ancestors, pattern) in enumerate(_walk(wrapper, ())):
-        slot = _Slot(place, ancestors, pattern.label == LINKS, pattern.members)
-        for seen in slot.evidence:
-            by_shape[seen.shape][slot].append(seen.slot)
-    return {
-        shape: sorted(number for slot in _article(list(slots)) for number in slots[slot])
-        for shape, slots in by_shape.items()
-    }
+def article_slots(wrapper: Pattern, places: dict[int, list[int]]) -> dict[int, list[int]]:
+    """The numbers of each page shape's article slots, given its slots' `places` in `wrapper`."""
+    slots = [
+        _Slot(place, ancestors, pattern.label == LINKS, pattern.members)
+        for place, (ancestors, pattern) in enumerate(_walk(wrapper, ()))
+    ]
+
+    def numbers(own: list[int]) -> list[int]:
+        chosen = {slot.place for slot in _article([slots[place] for place in sorted(set(own))])}
+        return [number for number, place in enumerate(own) if place in chosen]
+
+    return {shape: numbers(own) for shape, own in places.items()}
 
 
 def _walk(pattern: Pattern, ancestors: tuple) -> Iterator[tuple[tuple, Pattern]]:

@@ -2,7 +2,7 @@
 
 Pages with the same pattern of tags have one shape, and only their summed evidence is shuffled, so
 a host with a third of all pages costs no more to learn than its distinct shapes. Those are aligned
-into wrappers, which tell each shape the slots that hold its article.
+into one wrapper per host, which tells each shape the slots that hold its article.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from farelake.llm.article_slots import Evidence, article_slots
 from farelake.llm.frames import Columns, as_lookup, map_chunks, stored_lookup, whole_text
 from farelake.llm.html_blocks import Page
 from farelake.llm.url_filter import host_of
-from farelake.llm.wrappers import from_outline, from_page, generalize
+from farelake.llm.wrappers import Pattern, from_outline, from_page, generalize
 from farelake.session import materialized, scratch_scope
 
 PARSED = (
@@ -28,31 +30,39 @@ PARSED = (
     "blocks array<struct<slot: int, text: string>>"
 )
 WRAPPERS = "host string, wrapper string, shapes array<struct<shape: long, article: array<long>>>"
+ALIGNED = (
+    "host string, shape long, parts long, outline string, "
+    "slots array<struct<slot: long, pages: long, chars: long, "
+    "text_hashes: array<long>, page_hashes: array<long>>>, "
+    "members array<struct<shape: long, places: array<long>>>"
+)
 
 
 def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFrame:
-    """The wrappers of the hosts of `pages` (`page_id`, `url`, `html`), one per row (`WRAPPERS`).
+    """The wrapper of each host of `pages` (`page_id`, `url`, `html`), as `WRAPPERS`.
 
-    Every page contributes. A host with more than `shapes_per_wrapper` shapes gets several
-    wrappers, each from about that many, which bounds the work of a task.
+    Every page contributes. A row lists about `shapes_per_wrapper` shapes, as many as a task aligns;
+    a host with more has several rows, all with the same wrapper and judged by all its pages.
     """
     slots = _parsed(pages).select(
         "host", "shape", "page_hash", "outline", F.posexplode("slots").alias("slot", "seen")
     )
     outline_once = F.when(F.col("slot") == 0, F.col("outline")).alias("outline")
     with scratch_scope() as keep:
-        evidence = materialized(
-            slots.groupBy("host", "shape", "slot", outline_once).agg(
-                F.count("*").alias("pages"),
-                F.sum("seen.chars").alias("chars"),
-                F.array(F.min("seen.text_hash"), F.max("seen.text_hash")).alias("text_hashes"),
-                F.array(F.min("page_hash"), F.max("page_hash")).alias("page_hashes"),
-            )
+        evidence = slots.groupBy("host", "shape", "slot", outline_once).agg(
+            F.count("*").alias("pages"),
+            F.sum("seen.chars").alias("chars"),
+            F.array(F.min("seen.text_hash"), F.max("seen.text_hash")).alias("text_hashes"),
+            F.array(F.min("page_hash"), F.max("page_hash")).alias("page_hashes"),
+        )
+        shapes = evidence.groupBy("host", "shape").agg(
+            F.max("outline").alias("outline"),
+            F.sort_array(F.collect_list(F.struct(*Evidence._fields[1:]))).alias("slots"),
         )
-        needed = F.ceil(F.count("outline") / shapes_per_wrapper).alias("wrappers")
-        dealt = evidence.join(as_lookup(evidence.groupBy("host").agg(needed)), "host")
-        parts = dealt.withColumn("part", F.pmod("shape", "wrappers")).groupBy("host", "part")
-        return keep(parts.applyInArrow(_infer_wrapper, WRAPPERS))
+        wrappers, placed = _aligned(materialized(shapes), shapes_per_wrapper)
+        members = F.collect_list(F.struct("shape", "places")).alias("members")
+        parts = placed.groupBy("host", "part").agg(members).join(as_lookup(wrappers), "host")
+        return keep(parts.groupBy("host", "part").applyInArrow(_choose_articles, WRAPPERS))
 
 
 def extract_main_text(pages: DataFrame, shapes_per_wrapper: int = 256) -> DataFrame:
@@ -115,15 +125,61 @@ def _describe(page: Page) -> dict[str, object]:
     }
 
 
-def _infer_wrapper(evidence: pa.Table) -> pa.Table:
-    """Align the shapes of one host, the most common first, and choose each one's article."""
-    order = [("pages", "descending"), ("shape", "ascending"), ("slot", "ascending")]
-    rows = evidence.sort_by(order)
-    seen = (Evidence(**row) for row in rows.select(Evidence._fields).to_pylist())
-    outlines = map(json.loads, rows["outline"].drop_null().to_pylist())
-    wrapper = reduce(generalize, (from_outline(outline, seen.__next__) for outline in outlines))
+def _aligned(shapes: DataFrame, per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Each host's wrapper, and each shape's `part` and the `places` of its slots in that wrapper.
+
+    The wrappers of a host's parts are aligned like shapes in their turn, until one is left.
+    """
+    needed = shapes.groupBy("host").agg(F.ceil(F.count("*") / per_part).alias("parts"))
+    dealt = shapes.join(as_lookup(needed), "host").withColumn("part", F.pmod("shape", "parts"))
+    schema = to_arrow_schema(StructType.fromDDL(ALIGNED))
+    aligned = materialized(
+        dealt.groupBy("host", "part").applyInArrow(lambda part: _align_part(schema, part), ALIGNED)
+    )
+    placed = aligned.select("host", F.col("shape").alias("part"), F.inline("members"))
+    whole, split = (aligned.where(how).select(shapes.columns) for how in ("parts = 1", "parts > 1"))
+    if split.isEmpty():
+        return whole, placed
+    merged, moves = _aligned(split, max(per_part, 2))
+    moves = moves.selectExpr("host", "shape AS part", "places AS moved")
+    moved = F.transform("places", lambda place: F.coalesce(F.col("moved")[place], place))
+    placed = placed.join(moves, ["host", "part"], "left").withColumn("places", moved)
+    return whole.unionByName(merged), placed.drop("moved")
+
+
+def _pattern(shape: dict) -> Pattern:
+    """The pattern of a stored shape or wrapper, with its evidence in the slots."""
+    seen = (Evidence(shape["shape"], **slot) for slot in shape["slots"])
+    return from_outline(json.loads(shape["outline"]), seen.__next__)
+
+
+def _align_part(schema: pa.Schema, part: pa.Table) -> pa.Table:
+    """Align some shapes of one host, the most common first, and sum their evidence by slot."""
+    shapes = sorted(part.to_pylist(), key=lambda row: (-row["slots"][0]["pages"], row["shape"]))
+    wrapper = reduce(generalize, map(_pattern, shapes))
+    slots, places = [], {row["shape"]: [0] * len(row["slots"]) for row in shapes}
+    for place, slot in enumerate(wrapper.slots()):
+        for seen in slot.members:
+            places[seen.shape][seen.slot] = place
+        _, _, pages, chars, *hashes = zip(*slot.members, strict=True)
+        ranges = ([min(map(min, pairs)), max(map(max, pairs))] for pairs in hashes)
+        slots.append((place, sum(pages), sum(chars), *ranges))
+    aligned = shapes[0] | {
+        "shape": shapes[0]["part"],
+        "outline": json.dumps(wrapper.outline()),
+        "slots": slots,
+        "members": list(places.items()),
+    }
+    return pa.Table.from_pylist([aligned], schema)
+
+
+def _choose_articles(part: pa.Table) -> pa.Table:
+    """Choose the articles of some shapes by the wrapper of their whole host."""
+    (row,) = part.to_pylist()
+    wrapper = _pattern(row)
+    places = {member["shape"]: member["places"] for member in row["members"]}
     shapes = pa.array(
-        [list(article_slots(wrapper).items())],
+        [sorted(article_slots(wrapper, places).items())],
         pa.list_(pa.struct({"shape": pa.int64(), "article": pa.list_(pa.int64())})),
     )
-    return pa.table({"host": rows["host"][:1], "wrapper": [str(wrapper)], "shapes": shapes})
+    return pa.table({"host": part["host"], "wrapper": [str(wrapper)], "shapes": shapes})

@@ -124,6 +124,15 @@ def test_a_host_with_many_shapes_gets_several_wrappers(frame):
     ]
 
 
+def test_template_text_is_found_across_the_parts_of_a_host(frame):
+    markup = """<article><h1>title {0}</h1><p>{1}</p><div class="k">Sign up today!</div></article>
+        <footer class="f{0}">no</footer>"""
+    rows = [(n, f"http://host{n // 7}/", markup.format(n, prose(n, 20))) for n in range(10)]
+    found = extract_main_text(frame(PAGES, *rows, (10, None, "<p>alone")), shapes_per_wrapper=1)
+    expected = [(n, f"title {n} {prose(n, 20)}") for n in range(10)]
+    assert rows_of(found, "page_id", "text") == [*expected, (10, "alone")]
+
+
 @pytest.mark.parametrize(
     ("pages", "expected"),
     [
