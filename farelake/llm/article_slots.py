@@ -13,19 +13,14 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from farelake.llm.html_blocks import HEADINGS, TEXT_TAGS
-from farelake.llm.wrappers import GROUP, LINKS, Pattern
-
-# Tags, and words in class names, ids and roles, that mark what surrounds an article.
-BOILERPLATE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright footer hidden masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+from farelake.llm.html_blocks import (
+    BOILERPLATE_TAGS,
+    BOILERPLATE_WORDS,
+    HEADINGS,
+    TEXT_TAGS,
+    naming_words,
 )
-# Words that make a name describe the page's layout, as in `has-sidebar`, and not the element.
-LAYOUT_WORDS = frozenset("and has no with without".split())
+from farelake.llm.wrappers import GROUP, LINKS, Pattern
 
 # A text is part of the template once it has stayed the same on this many pages.
 MIN_TEMPLATE_PAGES = 3
@@ -107,8 +102,7 @@ class _Slot:
         return (*outer, own.label if own.names else own)
 
     def _is_marked(self, element: Pattern) -> bool:
-        names = (name.split("-") for name in element.names)
-        words = {word for name in names if LAYOUT_WORDS.isdisjoint(name) for word in name}
+        words = naming_words(element.names)
         is_header = "header" in (element.tag, *words) and "h1" not in self.tags
         is_named = not BOILERPLATE_WORDS.isdisjoint(words)
         return element.tag in BOILERPLATE_TAGS or element.tag == "form" or is_header or is_named

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -32,8 +33,21 @@ FRAME = frozenset({"html", "head", "body"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
-# As in browsers, elements nested deeper than this are laid side by side.
-_MAX_DEPTH = 100
+# Tags, and words in class names, ids and roles, that mark what surrounds an article.
+BOILERPLATE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
+BOILERPLATE_WORDS = frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright footer hidden masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+)
+# Words that make a name describe the page's layout, as in `has-sidebar`, and not the element.
+LAYOUT_WORDS = frozenset("and has no with without".split())
+# All that tells an article from its surroundings.
+_MARKS = BOILERPLATE_TAGS | BOILERPLATE_WORDS | {"article", "form", "h1", "header", "main"}
+
+# A page nested deeper than this is flattened, except for so many outer and inner levels.
+_MAX_DEPTH, _KEPT_LEVELS = 100, 30
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -64,6 +78,7 @@ class Element:
 
     label: str
     children: list[Element | int] = field(default_factory=list)
+    height: int = 0
 
 
 class Page:
@@ -76,6 +91,7 @@ class Page:
         self.root = Element("page")
         self.blocks: list[Block] = []
         self._open: list[tuple[str, Element]] = [("", self.root)]
+        self._open_counts: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         at = 0
@@ -89,6 +105,8 @@ class Page:
         self._add_text(markup[at:])
         self._end_block()
         self._close_down_to(1)
+        if self.root.height > _MAX_DEPTH:
+            self.root = _flattened(self.root)
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
@@ -111,12 +129,15 @@ class Page:
 
     def _start_element(self, name: str, attributes: str) -> None:
         ended = ENDED_BY.get(name, set()) | (set() if name in CONTROLS else {"p"})
-        while self._open[-1][0] in ended or len(self._open) > _MAX_DEPTH:
+        while self._open[-1][0] in ended:
             self._close_down_to(len(self._open) - 1)
         self._open.append((name, Element(_label(name, attributes) if attributes else name)))
+        self._open_counts[name] += 1
 
     def _end_element(self, name: str) -> None:
         self._in_link = False
+        if not self._open_counts[name]:
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] == name:
                 self._close_down_to(depth)
@@ -124,9 +145,12 @@ class Page:
 
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            _, element = self._open.pop()
+            name, element = self._open.pop()
+            self._open_counts[name] -= 1
             if element.children:
-                self._open[-1][1].children.append(element)
+                parent = self._open[-1][1]
+                parent.children.append(element)
+                parent.height = max(parent.height, element.height + 1)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -135,6 +159,38 @@ class Page:
         self._pieces, self._link_chars = [], 0
 
 
+def naming_words(names: list[str]) -> set[str]:
+    """The words of those names that describe their element, and not the page's layout."""
+    split = (name.split("-") for name in names)
+    return {word for words in split if LAYOUT_WORDS.isdisjoint(words) for word in words}
+
+
+def _flattened(root: Element) -> Element:
+    """A tree of bounded depth with the same blocks, each still under all its marks.
+
+    In the middle levels an element is laid beside its parent, unless that brings a new mark.
+    """
+    flat, last = Element(""), None
+    waiting = [(root, 0, None, flat, frozenset())]
+    while waiting:
+        node, depth, parent, home, marks = waiting.pop()
+        if isinstance(node, int) or node.height < _KEPT_LEVELS:
+            if parent and parent is not last:
+                home.children.append(Element(parent.label))
+            (home.children[-1] if parent else home).children.append(node)
+            last = parent
+            continue
+        tag, *names = node.label.split(" ")
+        own = _MARKS & {tag} | {f".{word}" for word in _MARKS & naming_words(names)}
+        if depth > _KEPT_LEVELS and own <= marks:
+            place = node, home, marks
+        else:
+            home.children.append(Element(node.label))
+            place = None, home.children[-1], marks | own if depth > _KEPT_LEVELS else marks
+        waiting += [(child, depth + 1, *place) for child in reversed(node.children)]
+    return flat.children[0]
+
+
 def _after_content(markup: str, name: str, start_tag: re.Match) -> int:
     """Where an opaque element ends; nothing inside it counts as a tag."""
     if start_tag["attributes"].endswith("/"):

@@ -15,8 +15,6 @@ from operator import attrgetter
 from farelake.llm.html_blocks import TEXT_TAGS, Element, Page
 
 TEXT, LINKS, GROUP = "#text", "#links", "#group"
-# The most siblings that make up one turn of a repeated group.
-_MAX_PERIOD = 4
 
 
 @dataclass(eq=False)
@@ -128,7 +126,8 @@ def _merge(left: list[Pattern], right: list[Pattern], likenesses: list[Callable]
             part.optional = True
         return left + right
     merged = []
-    alignment = SequenceMatcher(None, *(list(map(likenesses[0], run)) for run in (left, right)))
+    runs = (list(map(likenesses[0], run)) for run in (left, right))
+    alignment = SequenceMatcher(None, *runs, autojunk=False)
     for kind, left_from, left_to, right_from, right_to in alignment.get_opcodes():
         ours, theirs = left[left_from:left_to], right[right_from:right_to]
         if kind == "equal":
@@ -141,20 +140,38 @@ def _merge(left: list[Pattern], right: list[Pattern], likenesses: list[Callable]
 def _fold_repeats(parts: list[Pattern]) -> list[Pattern]:
     """Turn every run of siblings that follows itself into a repeated group, short runs first."""
     parts = _fold_neighbours(parts)
-    for period in range(2, min(_MAX_PERIOD, len(parts) // 2) + 1):
-        forms = _forms(parts)
-        turns = [forms[at : at + period] for at in range(len(forms) - period + 1)]
-        squares = (turn for turn, then in zip(turns, turns[period:], strict=False) if turn == then)
-        for body in dict.fromkeys(squares):
+    while len(parts) > 3 and (bodies := _shortest_repeats(_forms(parts))):
+        for body in bodies:
             parts = _fold_group(parts, body)
     return parts
 
 
+def _shortest_repeats(forms: tuple) -> list[tuple]:
+    """The shortest runs of two or more forms that follow themselves, in order.
+
+    Such a run covers a multiple of its length, so the search spreads out from those places only.
+    """
+    for period in range(2, len(forms) // 2 + 1):
+        bodies, end = [], 0
+        for anchor in range(0, len(forms) - period, period):
+            if anchor < end or forms[anchor] != forms[anchor + period]:
+                continue
+            start = end = anchor
+            while start and forms[start - 1] == forms[start - 1 + period]:
+                start -= 1
+            while end + period < len(forms) and forms[end] == forms[end + period]:
+                end += 1
+            bodies += (forms[at : at + period] for at in range(start, end - period + 1)[:period])
+        if bodies:
+            return list(dict.fromkeys(bodies))
+    return []
+
+
 def _fold_group(parts: list[Pattern], body: tuple) -> list[Pattern]:
     """Make a group of each run of siblings that has the forms in `body`."""
     forms, grouped, at = _forms(parts), [], 0
     while at < len(parts):
-        size = len(body) if forms[at : at + len(body)] == body else 1
+        size = len(body) if forms[at] == body[0] and forms[at : at + len(body)] == body else 1
         grouped.append(Pattern(GROUP, parts[at : at + size]) if size > 1 else parts[at])
         at += size
     return _fold_neighbours(grouped)

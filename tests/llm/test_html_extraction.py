@@ -133,6 +133,25 @@ def test_template_text_is_found_across_the_parts_of_a_host(frame):
     assert rows_of(found, "page_id", "text") == [*expected, (10, "alone")]
 
 
+def test_long_records_and_deep_boilerplate_stay_out_of_the_article(frame):
+    story, deep = "<h1>a</h1><p>b</p>", "<div>" * 150
+    records = ["".join(f'<div class="c{n}">no</div>' for n in range(size)) for size in (5, 40)]
+    cases = [
+        *(f"<article>{story}{record * 2}</article>" for record in records),
+        f"{deep}<nav><p>no</nav><article>{story}</article><footer><p>no</footer>",
+        f"{deep}<nav>{deep}<p>no</nav><article>{deep}{story}</article><footer>{deep}<p>no",
+        f"{deep}<article>{story}" + '<div class="comment"><p>no</p>' * 2000,
+    ]
+    rows = [(n, f"http://host{n}/", markup) for n, markup in enumerate(cases)]
+    assert rows_of(extract_main_text(frame(PAGES, *rows)), "text") == [("a b",)] * len(cases)
+
+
+def test_frequent_tags_are_aligned_in_long_runs():
+    pages = ["".join(f'<div class="{name}{n}">x</div><p>x' for n in range(120)) for name in "ab"]
+    paragraphs = [part for part in wrapper_of(*pages).parts if part.label == "p"]
+    assert len(paragraphs) == 120 and not any(part.optional for part in paragraphs)
+
+
 @pytest.mark.parametrize(
     ("pages", "expected"),
     [
