@@ -3,13 +3,15 @@
 A short item in a long document has a Jaccard similarity near zero, so the search asks instead how
 much of the item's sketch, its least shingle hashes, the document holds. Items are partitioned by
 size, and each partition has the smallest sketch that is safe for it. Candidates are then verified
-on the shingles themselves. Everything runs in Spark SQL.
+on the shingles themselves. An item shorter than a shingle is looked up whole, by an exact join.
+Everything runs in Spark SQL.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +62,10 @@ def find_contamination(
     Returns `doc_id`, `item_id` and `containment`, the share of the item's shingles found. Words
     are runs of letters and digits in lower case, so case and punctuation hide nothing.
 
-    A text that is null or shorter than a shingle matches nothing, and a document without an id
-    is not searched. Repeated rows count once; items that share an id, or have none, are told
-    apart by their text. Texts are read whole, other columns are ignored, and if either table is
-    empty so is the result.
+    An item shorter than a shingle is contained where all its words stand in a row. A text that is
+    null or has no words matches nothing, and a document without an id is not searched. Repeated
+    rows count once; items that share an id, or have none, are told apart by their text. Texts are
+    read whole, other columns are ignored, and if either table is empty so is the result.
     """
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
     with scratch_scope() as keep:
@@ -82,7 +84,8 @@ def find_contamination(
         )
         contained = shared.where(100 * F.col("found") >= rule.min_percent * F.col("size"))
         containment = (F.col("found") / F.col("size")).alias("containment")
-        return keep(contained.select("doc_id", "item_id", containment))
+        found = contained.select("doc_id", "item_id", containment)
+        return keep(reduce(DataFrame.union, _short_item_leaks(texts, benchmark, rule), found))
 
 
 def drop_contaminated(
@@ -93,13 +96,40 @@ def drop_contaminated(
     return documents.join(as_lookup(leaks), "doc_id", "left_anti").to(documents.schema)
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+
+
+def _keyed(benchmark: DataFrame) -> DataFrame:
+    texts = benchmark.select("item_id", whole_text())
+    return texts.withColumn("item", F.md5(F.to_json(F.struct("item_id", "text"))))
+
+
+def _short_item_leaks(texts: DataFrame, benchmark: DataFrame, rule: Containment) -> list[DataFrame]:
+    """For each length of the items shorter than a shingle, the documents that quote one whole."""
+    items = _keyed(benchmark).select(
+        "item",
+        "item_id",
+        F.size(_words()).alias("length"),
+        F.array_join(_words(), " ").alias("shingle"),
+    )
+    short = materialized(items.where(F.col("length").between(1, rule.shingle_words - 1)))
+    return [
+        _shingles(texts, replace(rule, shingle_words=length), "doc_id")
+        .join(as_lookup(short.where(F.col("length") == length)), "shingle")
+        .select("doc_id", "item", "item_id")
+        .distinct()
+        .select("doc_id", "item_id", F.lit(1.0).alias("containment"))
+        for (length,) in short.select("length").distinct().collect()
+    ]
+
+
 def _shingles(texts: DataFrame, rule: Containment, *keys: str) -> DataFrame:
     """One row per shingle of each text, with `keys` and the text's number of shingles."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
     count = F.greatest(F.size("words") - rule.shingle_words + 1, F.lit(0))
     names = [f"word_{shift}" for shift in range(rule.shingle_words)]
     shifted = [F.slice("words", shift + 1, count) for shift in range(rule.shingle_words)]
-    windows = with_computed(texts, "words", words).select(
+    windows = with_computed(texts, "words", _words()).select(
         *keys, count.alias("n_shingles"), F.arrays_zip(*shifted).alias("windows")
     )
     rows = windows.select(*keys, "n_shingles", F.inline_outer("windows").alias(*names))
@@ -110,12 +140,10 @@ def _shingles(texts: DataFrame, rule: Containment, *keys: str) -> DataFrame:
 
 def _items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     """Each item's distinct shingles, size partition and sketch."""
-    texts = benchmark.select("item_id", whole_text())
-    keyed = texts.withColumn("item", F.md5(F.to_json(F.struct("item_id", "text"))))
     sizes = F.array(*[F.lit(rule.sketch_size(2**partition)) for partition in PARTITIONS])
     hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     return (
-        _shingles(keyed, rule, "item", "item_id")
+        _shingles(_keyed(benchmark), rule, "item", "item_id")
         .groupBy("item", "item_id")
         .agg(F.collect_set("shingle").alias("shingles"))
         .withColumn("size", F.size("shingles").cast("long"))

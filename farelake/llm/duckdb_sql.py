@@ -3,20 +3,24 @@
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
 
-def _shingles(table: str, key: str) -> str:
+def _shingles(table: str, key: str, widths: str) -> str:
     return rf"""
-        SELECT DISTINCT {key}, unnest(
-            [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-        FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
-              FROM {table})"""
+        SELECT DISTINCT {key}, unnest([
+            array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+        ]) AS shingle
+        FROM (SELECT *, unnest({widths}) AS width
+              FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+                    FROM {table}))
+        WHERE width > 0"""
 
 
 BENCHMARK_LEAKS_SQL = f"""
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS size
-    FROM ({_shingles("benchmark", "item_id")}))
+    FROM ({_shingles("benchmark", "item_id", "[least(len(words), 5)]")})),
+widths AS (SELECT list(DISTINCT len(string_split(shingle, ' '))) AS used FROM items)
 SELECT doc_id, item_id, count(*) / size AS containment
-FROM ({_shingles("documents", "doc_id")}) JOIN items USING (shingle)
+FROM ({_shingles("documents", "doc_id", "(SELECT used FROM widths)")}) JOIN items USING (shingle)
 GROUP BY doc_id, item_id, size
 HAVING 100 * count(*) >= 80 * size"""
 

@@ -46,11 +46,18 @@ def test_odd_rows_on_either_side(spark, frame):
     table = documents(spark, [*rows, (4, None), (5, ""), (6, f"yes it is {other}"), (None, item)])
     items = [(7, item), (7, item), (8, None), (9, "yes it is"), (None, other)]
     benchmark = with_clashing_columns(frame(ITEMS, *items))
-    assert rows_of(find_contamination(table, benchmark)) == [(1, 7, 1), (2, 7, 0.8), (6, None, 1)]
+    expected = [(1, 7, 1), (2, 7, 0.8), (6, None, 1), (6, 9, 1)]
+    assert rows_of(find_contamination(table, benchmark)) == expected
     clean = drop_contaminated(table, benchmark)
     assert (clean.columns, rows_of(clean, "doc_id")) == (table.columns, [(None,), (3,), (4,), (5,)])
 
 
+def test_items_shorter_than_a_shingle_are_matched_whole(spark, frame):
+    benchmark = frame(ITEMS, (1, "ab"), (2, "c d"), (4, "e f g h"), (5, "?!"))
+    table = documents(spark, enumerate(["AB", "abc d c ?!", "x c, d y c d e f g h", "e f g x h"]))
+    assert rows_of(find_contamination(table, benchmark)) == [(0, 1, 1), (2, 2, 1), (2, 4, 1)]
+
+
 def test_empty_tables(spark, frame):
     text = prose(1, 20)
     assert find_contamination(documents(spark, [(1, text)]), frame(ITEMS)).isEmpty()
