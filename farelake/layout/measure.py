@@ -1,50 +1,55 @@
-"""What a query has to take from storage, by the footers of the Parquet files that it opens."""
+"""Where in a stored table the rows that a query asks for lie."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.sources.files import locate
 
-_MEASURES = ("files_read", "rows_read", "bytes_read")
 
+def matching_blocks(scan: DataFrame, condition: Column) -> DataFrame:
+    """One row about the blocks of a table scan that hold a row for which `condition` is true.
 
-def needed_reads(
-    scan: DataFrame, columns: Collection[str], equal_to: Mapping[str, int] | None = None
-) -> DataFrame:
-    """One row with the `files_read`, `rows_read` and `bytes_read` for `columns` of a table scan.
-
-    `scan` may be filtered on partition columns. A row group is skipped if its statistics rule out
-    a value in `equal_to`; of the others, the compressed column chunks count, as does each footer.
+    It has `matching_files`, `matching_blocks`, and the `block_rows` and `block_bytes` of those
+    blocks in all. A block is a byte range into which Spark splits a file, and a row group belongs
+    to the block that has its middle. A query may also read blocks in which nothing matches.
     """
-
-    def may_match(chunk: pq.ColumnChunkMetaData) -> bool:
-        value, known = (equal_to or {}).get(chunk.path_in_schema), chunk.statistics
-        if value is None or known is None:
-            return True
-        return known.min <= value <= known.max if known.has_min_max else known.num_values > 0
-
-    def measure(path: str) -> dict[str, int]:
-        file_system, inner_path = locate(unquote(path))
+    blocks = scan.groupBy(
+        "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length"
+    ).agg(F.count("*").alias("rows"), F.bool_or(condition).alias("matches"))
+    return blocks.where("matches").agg(
+        F.count_distinct("file_path").alias("matching_files"),
+        F.count("*").alias("matching_blocks"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("block_rows"),
+        F.coalesce(F.sum("file_block_length"), F.lit(0)).alias("block_bytes"),
+    )
+
+
+def column_bytes(matches: DataFrame, columns: Collection[str]) -> int:
+    """The compressed size of `columns` in the row groups that hold the rows of a filtered scan."""
+
+    def measure(rows: pa.Table) -> pa.Table:
+        file_system, inner_path = locate(unquote(rows["file_path"][0].as_py()))
         footer = pq.read_metadata(inner_path, filesystem=file_system)
-        rows, size = 0, footer.serialized_size
-        for group in map(footer.row_group, range(footer.num_row_groups)):
-            chunks = list(map(group.column, range(group.num_columns)))
-            if all(map(may_match, chunks)):
-                rows += group.num_rows
-                size += sum(c.total_compressed_size for c in chunks if c.path_in_schema in columns)
-        return dict(zip(_MEASURES, (1, rows, size), strict=True))
-
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(measure, batch["file_path"].to_pylist())))
-
-    files = scan.select("_metadata.file_path").distinct()
-    measured = files.mapInArrow(measure_all, ", ".join(f"{name} bigint" for name in _MEASURES))
-    return measured.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MEASURES])
+        groups = list(map(footer.row_group, range(footer.num_row_groups)))
+        bits = np.unpackbits(rows["bits"].to_numpy().view(np.uint8), bitorder="little")
+        words, offsets = np.nonzero(bits.reshape(-1, 64))
+        indexes = 64 * rows["word"].to_numpy()[words] + offsets
+        held = np.unique(np.cumsum([g.num_rows for g in groups]).searchsorted(indexes, "right"))
+        chunks = (groups[at].column(n) for at in held for n in range(footer.num_columns))
+        size = sum(c.total_compressed_size for c in chunks if c.path_in_schema in columns)
+        return pa.table({"size": [size]})
+
+    places = matches.select("_metadata.file_path", "_metadata.row_index")
+    bitmaps = places.groupBy("file_path", F.expr("row_index DIV 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(row_index % 64)))").alias("bits")
+    )
+    sizes = bitmaps.groupBy("file_path").applyInArrow(measure, "size bigint")
+    return sizes.agg(F.sum("size")).first()[0] or 0

@@ -15,7 +15,7 @@ from farelake.functions.times import day_of, period_id, period_text
 from farelake.layout.advice import advise_layout
 from farelake.layout.days import day_column, in_days, partition_sizes, store_by_day
 from farelake.layout.footprint import VALUE_BYTES, footprint
-from farelake.layout.measure import needed_reads
+from farelake.layout.measure import matching_blocks
 from farelake.layout.recluster import recluster
 from farelake.layout.schemes import range_id, store_by_schemes
 from farelake.operators.frames import stack_tagged
@@ -142,9 +142,9 @@ def layout_advice(spark: SparkSession, data_dir: str, planned_growth: int = 10_0
 
 
 def compare_layout_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run two date queries and a vendor query on four layouts, and report what each must read.
+    """Run two date queries and a vendor query on four layouts, and report where their rows lie.
 
-    `logical_bytes` prices the rows read at the two columns that the queries name.
+    `logical_bytes` prices the matching blocks' rows at the two columns that the queries name.
     """
     day = day_column(PICKUP)
     layouts = {
@@ -161,18 +161,20 @@ def compare_layout_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measure(copy: DataFrame, days: tuple[date, date], equal_to: dict[str, int]) -> DataFrame:
         trips = in_days(copy, PICKUP, *days)
-        scan, times = (trips, []) if day in copy.columns else (copy, [PICKUP])
+        scan = trips if day in copy.columns else copy
+        wanted = day_of(PICKUP).between(*days)
         for name, value in equal_to.items():
-            trips = trips.where(F.col(name) == value)
+            wanted &= F.col(name) == value
+        trips = trips.where(wanted)
         answer = trips.selectExpr("struct(count(*) AS trips, count(DISTINCT vendorid) AS vendors)")
-        reads = needed_reads(scan, ["vendorid", *times], equal_to)
-        return reads.withColumn("answer", answer.scalar()).select("answer.*", *reads.columns)
+        blocks = matching_blocks(scan, wanted)
+        return blocks.withColumn("answer", answer.scalar()).select("answer.*", *blocks.columns)
 
     reports = {
         name: stack_tagged({key: measure(copy, *how) for key, how in requests.items()}, "request")
         for name, copy in _store_copies(_yellow(spark, data_dir), PICKUP, layouts).items()
     }
-    logical_bytes = F.col("rows_read") * 2 * VALUE_BYTES
+    logical_bytes = F.col("block_rows") * 2 * VALUE_BYTES
     return stack_tagged(reports, "layout").withColumn("logical_bytes", logical_bytes)
 
 

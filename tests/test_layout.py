@@ -13,7 +13,7 @@ from farelake.layout import queries
 from farelake.layout.advice import advise_layout
 from farelake.layout.days import in_days, store_by_day
 from farelake.layout.footprint import footprint
-from farelake.layout.measure import needed_reads
+from farelake.layout.measure import column_bytes, matching_blocks
 from farelake.layout.recluster import recluster
 from farelake.layout.schemes import range_id, store_by_schemes
 from farelake.operators.frames import stack
@@ -97,6 +97,15 @@ def test_a_range_of_days_reads_only_its_partitions(spark, warehouse):
     assert rows_of(footprint(in_days(stored, *june), 3)) == [(2, 48, 2, sum(sizes))]
 
 
+def test_only_blocks_with_a_matching_row_count(spark, tmp_path):
+    spark.range(0, 400, 2, numPartitions=4).write.parquet(f"{tmp_path}/even")
+    table, key = spark.read.parquet(f"{tmp_path}/even"), F.col("id")
+    last_size = os.path.getsize(urlparse(max(table.inputFiles())).path)
+    assert rows_of(matching_blocks(table, key > 390)) == [(1, 1, 50, last_size)]
+    assert rows_of(matching_blocks(table, key == 51)) == [(0, 0, 0, 0)]
+    assert column_bytes(table.where(key == 51), ["id"]) == 0
+
+
 def test_fewer_columns_and_clustering_both_save_bytes(spark, warehouse):
     ids = spark.range(400_000)
     rows = ids.selectExpr("id % 4 AS k", "xxhash64(id) AS a", "xxhash64(-id) AS b")
@@ -104,7 +113,7 @@ def test_fewer_columns_and_clustering_both_save_bytes(spark, warehouse):
     by_key = Layout(cluster_by=("k",), rows_per_file=20_000)
     clustered = warehouse.table("clustered").replace(rows, by_key)
     one_column, two_columns, one_key = (
-        needed_reads(table, columns, {"k": 1}).first().bytes_read
+        column_bytes(table.where("k = 1"), columns)
         for table, columns in [(plain, "ka"), (plain, "kab"), (clustered, "ka")]
     )
     assert two_columns / one_column == pytest.approx(2, rel=0.1)
@@ -157,4 +166,4 @@ def test_layouts_change_what_is_read_but_not_the_answer(spark, data_dir):
     }
     assert len({(row.request, row.trips, row.vendors) for row in measured.values()}) == 3
     plain, pruned = (measured[layout, "vendors_in_month"] for layout in ("plain", "partitioned"))
-    assert pruned.rows_read == pruned.trips < plain.rows_read / 15
+    assert pruned.block_rows == pruned.trips < plain.block_rows / 15
