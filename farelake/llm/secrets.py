@@ -29,22 +29,30 @@ SECRETS = "array<struct<kind: string, start: long, end: long>>"
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A kind of secret: `group` of each leftmost match of `pattern`, if it has `min_length`."""
+    """A kind of secret: `group` of each leftmost match of `pattern`, if it has `min_length`.
+
+    With `whole_match`, such a match is reported whole, as a name together with its value.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """A name that changes whenever the rule does."""
-        return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]
+        # An option that is off is no part of the name, so stored ledgers stay valid.
+        settings = tuple(value for value in astuple(self) if value is not False)
+        return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Where the secrets of this kind lie, in code points, with exclusive ends."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Assignments to a secret-like name, cloud access key ids, and long hexadecimal strings.

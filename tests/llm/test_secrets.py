@@ -17,8 +17,9 @@ HISTORY = "path string, revision int, text string"
 
 
 def base_spans(text):
+    assignments = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
     kinds = [
-        ("assign", [m.span(2) for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)], 8),
+        ("assign", [m.span() for m in assignments if len(m[2]) >= 8], 8),
         ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 16),
         ("hex", [m.span() for m in re.finditer("[0-9a-f]+", text)], 32),
     ]
@@ -47,6 +48,17 @@ def test_findings_match_plain_patterns(spark, tmp_path):
     assert rows_of(secret_findings(spark, str(tmp_path))) == expected
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    every_letter = "".join(map(chr, [0, *range(0x80, 0xD800), *range(0xE000, 0x110000)]))
+    texts = [f'𝔘 Token = "{HEX}"', "password = 1234567", f"{every_letter}secret:12345678"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(secret_findings(spark, str(tmp_path)), "doc_id", "n_assign", "spans") == [
+        (0, 1, "assign:2:43,hex:11:43"),
+        (1, 0, ""),
+        (2, 1, f"assign:{len(every_letter)}:{len(every_letter) + 15}"),
+    ]
+
+
 def test_only_unseen_blobs_and_rule_versions_are_scanned(frame, tmp_path):
     ledger = str(tmp_path / "ledger")
     history = [("a.cfg", 1, f"key {HEX}"), ("a.cfg", 2, "clean"), ("copy.cfg", 1, f"key {HEX}")]
