@@ -7,30 +7,37 @@ can give it a long factor:
 1. A document that equals an earlier one is a single factor, and takes no further part.
 2. Each window of words has an anchor, its least short run. Text whose anchors occur once in the
    corpus neither repeats nor is repeated; the rest is cut into blocks.
-3. The index names the first block that holds each window of those blocks.
-4. Each block is factored, word by word, against every block that the index names for it.
+3. For each window of those blocks that was seen before, the index names a block that had it.
+4. Each block with such a window is factored, word by word, against the blocks named for it.
 
 Fingerprints only choose the references. What is removed is decided on the words themselves.
 Every table here grows with the corpus, so none is broadcast, and each is stored before the next
-is made, so that the shuffle files of only one step exist at a time.
+is made, so that the shuffle files of only one step exist at a time. Anchors and windows travel as
+packed records, and one that is very frequent reaches its shard only once from each batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import Columns, as_lists, map_batches, map_chunks, runs, texts_of
+from farelake.llm.frames import Columns, map_batches, map_chunks, runs, texts_of
 from farelake.llm.lempel_ziv import RelativeParse, merge_spans
+from farelake.llm.shards import DEALT, dealt, map_shards, packed, shard_count, unpacked
 from farelake.llm.text import Words, window_hashes
 from farelake.session import materialized, scratch_scope
 
 SPANS = "array<struct<start: long, end: long>>"
+_LINKS = "doc_id long, start long, source_id long, source_start long"
+_BLOCK = ["doc_id", "start"]
+_SOURCE = ["source_id", "source_start"]
 _POSITION_BITS = (1 << 32) - 1
 
 
@@ -50,17 +57,25 @@ def remove_repeated_passages(
     """
     texts = texts_of(documents)
     with scratch_scope() as keep:
-        originals, copies = _originals_and_copies(texts.where("doc_id IS NOT NULL"), min_words)
-        blocks = materialized(_suspect_blocks(texts, originals, min_words, block_words))
-        found = copies.union(_parse(blocks.join(_references(blocks), "block", "left"), min_words))
+        with scratch_scope() as keep_for_parsing:
+            originals, copies = _originals_and_copies(texts.where("doc_id IS NOT NULL"), min_words)
+            copies = keep_for_parsing(copies)
+            recurring = keep_for_parsing(_recurring_anchors(originals))
+        blocks = materialized(_suspect_blocks(texts, recurring, min_words, block_words))
+        found = copies.union(_parse(blocks.join(_references(blocks), _BLOCK), min_words))
         spans = keep(found.groupBy("doc_id").agg(F.flatten(F.collect_set("spans")).alias("spans")))
     return map_chunks(
-        texts.join(spans, "doc_id", "left"),
+        _with_texts(texts, spans, "left"),
         _cut_spans,
         f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string",
     )
 
 
+def _with_texts(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    """Join short notes on documents to their texts by hashing, which spares sorting the texts."""
+    return texts.join(notes.hint("shuffle_hash"), "doc_id", how)
+
+
 def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every window its first word, and the place and fingerprint of its anchor.
 
@@ -86,15 +101,16 @@ def _originals_and_copies(texts: DataFrame, min_words: int) -> tuple[DataFrame,
         words = Words(chunk["text"])
         _, places, anchors = _anchors(words, min_words)
         is_new = np.diff(places, prepend=-1) != 0
+        offsets = np.searchsorted(places[is_new], words.offsets)
         return {
             "doc_id": chunk["doc_id"],
             "digest": chunk["digest"],
             "n_words": words.counts,
-            "anchors": as_lists(anchors[is_new], np.searchsorted(places[is_new], words.offsets)),
+            "anchors": packed(anchors[is_new, None], offsets),
         }
 
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    schema = "doc_id long, digest binary, n_words long, anchors array<long>"
+    schema = "doc_id long, digest binary, n_words long, anchors binary"
     listed = map_chunks(digested, list_anchors, schema).where(F.col("n_words") >= min_words)
     whole = F.array(F.struct(F.lit(0), "n_words")).cast(SPANS).alias("spans")
     with scratch_scope() as keep:
@@ -104,16 +120,53 @@ def _originals_and_copies(texts: DataFrame, min_words: int) -> tuple[DataFrame,
     return originals, copies
 
 
+def _first_places(keys: np.ndarray) -> np.ndarray:
+    """For each of `keys`, the place where it first occurs among them."""
+    codes, _ = pd.factorize(keys)
+    return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
+
+
+def _recurring_anchors(originals: DataFrame) -> DataFrame:
+    """For each document that has any, its anchors that occur more than once in the corpus."""
+    shards = shard_count(originals)
+
+    def send(batch: pa.RecordBatch) -> Columns:
+        anchors, rows = unpacked(batch["anchors"], 1)
+        anchors, firsts = anchors[:, 0], _first_places(anchors[:, 0])
+        holders, places = np.divmod(pd.unique(rows * len(rows) + firsts), len(rows))
+        doc_ids = batch["doc_id"].to_numpy()[holders]
+        records = np.column_stack([doc_ids, anchors[places], np.bincount(firsts)[places] > 1])
+        # Later holders in the batch know that the anchor recurs, so any shard will do for them.
+        return dealt(records, np.where(holders == rows[places], anchors[places], doc_ids), shards)
+
+    def recurring(records: np.ndarray) -> Columns:
+        _, anchors, known = records.T
+        found = records[(known == 1) | pd.Index(anchors).duplicated(keep=False), :2]
+        return dealt(found, found[:, 0], shards)
+
+    def by_document(records: np.ndarray) -> Columns:
+        records = records.take(np.argsort(records[:, 0]), axis=0)
+        doc_ids, firsts = np.unique(records[:, 0], return_index=True)
+        offsets = np.append(firsts, len(records))
+        return {"doc_id": doc_ids, "recurring": packed(records[:, 1:], offsets)}
+
+    sent = map_batches(originals.select("doc_id", "anchors"), partial(map, send), DEALT)
+    found = map_shards(sent, 3, recurring, DEALT)
+    return map_shards(found, 2, by_document, "doc_id long, recurring binary")
+
+
 def _suspect_blocks(
-    texts: DataFrame, originals: DataFrame, min_words: int, block_words: int
+    texts: DataFrame, recurring: DataFrame, min_words: int, block_words: int
 ) -> DataFrame:
-    """The text of the windows whose anchor recurs, in blocks, with those windows' fingerprints."""
+    """The text of the windows whose anchor recurs, in blocks, with their hashes and anchors."""
 
     def cut_blocks(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
         starts, _, anchors = _anchors(words, min_words)
-        recurs = pc.is_in(anchors, chunk["recurring"].flatten())
-        starts = starts[recurs.to_numpy(zero_copy_only=False)]
+        recurs = pc.is_in(anchors, pa.array(unpacked(chunk["recurring"], 1)[0][:, 0]))
+        recurs = recurs.to_numpy(zero_copy_only=False)
+        starts = starts[recurs]
+        windows = np.column_stack([window_hashes(words.hashes, min_words)[starts], anchors[recurs]])
         rows = words.text_of[starts]
         in_text = starts - words.offsets[rows]
         edges = np.array(list(runs(starts - in_text % block_words)), np.int64).reshape(-1, 2)
@@ -123,38 +176,67 @@ def _suspect_blocks(
             "doc_id": chunk["doc_id"].take(rows[firsts]),
             "start": in_text[firsts],
             "words": list(map(words.excerpt, starts[firsts], lengths)),
-            "windows": as_lists(
-                window_hashes(words.hashes, min_words)[starts], np.append(firsts, len(starts))
-            ),
+            "windows": packed(windows, np.append(firsts, len(starts))),
         }
 
-    anchors = originals.select("doc_id", F.explode("anchors").alias("anchor"))
-    recurring = materialized(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    by_document = materialized(
-        anchors.join(recurring, "anchor", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set("anchor").alias("recurring"))
-    )
-    schema = "doc_id long, start long, words binary, windows array<long>"
-    blocks = map_chunks(texts.join(by_document, "doc_id"), cut_blocks, schema)
-    return blocks.select(F.struct("doc_id", "start").alias("block"), "words", "windows")
+    schema = "doc_id long, start long, words binary, windows binary"
+    return map_chunks(_with_texts(texts, recurring, "inner"), cut_blocks, schema)
+
+
+def _links(blocks: DataFrame) -> DataFrame:
+    """Each block with a source for every window of it that was seen before, which may be itself.
+
+    The source is the window's first block in the same batch. Only that block asks the window's
+    shard, which names the first one in the corpus.
+    """
+    shards = shard_count(blocks)
+
+    def opened(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        batch = batch.sort_by([(name, "ascending") for name in _BLOCK])
+        names = np.column_stack([batch[name].to_numpy() for name in _BLOCK])
+        windows, rows = unpacked(batch["windows"], 2)
+        return names, windows, rows, _first_places(windows[:, 0])
+
+    def as_links(targets: np.ndarray, sources: np.ndarray) -> Columns:
+        links = np.hstack([targets, sources])
+        is_new = np.ones(len(links), bool)
+        is_new[1:] = (links[1:] != links[:-1]).any(axis=1)
+        return dict(zip(_BLOCK + _SOURCE, links[is_new].T, strict=True))
+
+    def within_batch(batch: pa.RecordBatch) -> Columns:
+        names, _, rows, firsts = opened(batch)
+        pairs = (rows * len(names) + rows[firsts])[firsts != np.arange(len(rows))]
+        targets, sources = np.divmod(pd.unique(pairs), len(names))
+        return as_links(names[targets], names[sources])
+
+    def send(batch: pa.RecordBatch) -> Columns:
+        names, windows, rows, firsts = opened(batch)
+        new = np.flatnonzero(firsts == np.arange(len(rows)))
+        hashes, anchors = windows.take(new, axis=0).T
+        # Routed by their anchor, neighbouring windows stay together and give one link.
+        return dealt(np.column_stack([names.take(rows[new], axis=0), hashes]), anchors, shards)
+
+    def across_batches(records: np.ndarray) -> Columns:
+        records = records.take(np.lexsort((records[:, 1], records[:, 0])), axis=0)
+        firsts = _first_places(records[:, 2])
+        later = np.flatnonzero(firsts != np.arange(len(records)))
+        return as_links(records[later, :2], records[firsts[later], :2])
+
+    indexed = blocks.select(*_BLOCK, "windows")
+    near = map_batches(indexed, partial(map, within_batch), _LINKS)
+    far = map_shards(map_batches(indexed, partial(map, send), DEALT), 3, across_batches, _LINKS)
+    return near.union(far).distinct()
 
 
 def _references(blocks: DataFrame) -> DataFrame:
-    """For each block, the text of the earlier blocks in which its windows first occur."""
-    windows = blocks.select("block", F.explode(F.array_distinct("windows")).alias("window"))
-    index = windows.groupBy("window").agg(F.min("block").alias("source"), F.count("*").alias("n"))
-    sources = materialized(
-        windows.join(materialized(index.where("n > 1").drop("n")), "window")
-        .where(F.col("source") != F.col("block"))
-        .select("block", "source")
-        .distinct()
-    )
-    source_texts = blocks.select(F.col("block").alias("source"), "words")
+    """For each block with a window that was seen before, the text of its earlier sources."""
+    source_texts = blocks.select(*_BLOCK, "words").toDF(*_SOURCE, "words")
+    is_other = (F.col("source_id") != F.col("doc_id")) | (F.col("source_start") != F.col("start"))
     return (
-        sources.join(source_texts, "source")
-        .groupBy("block")
-        .agg(F.collect_set("words").alias("references"))
+        materialized(_links(blocks))
+        .join(source_texts, _SOURCE)
+        .groupBy(*_BLOCK)
+        .agg(F.collect_list(F.when(is_other, F.col("words"))).alias("references"))
     )
 
 
@@ -165,12 +247,12 @@ def _parse(blocks: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             found = []
             for start, words, references in zip(*batch.columns[1:], strict=True):
-                earlier = map(bytes.split, references.as_py() or [])
+                earlier = map(bytes.split, dict.fromkeys(references.as_py()))
                 spans = RelativeParse(words.as_py().split(), earlier).repeated_spans(min_words)
                 found.append([(start.as_py() + low, start.as_py() + high) for low, high in spans])
             yield {"doc_id": batch["doc_id"], "spans": found}
 
-    rows = blocks.select("block.doc_id", "block.start", "words", "references")
+    rows = blocks.select(*_BLOCK, "words", "references")
     return map_batches(rows, parse, f"doc_id long, spans {SPANS}").where(F.size("spans") > 0)
 
 

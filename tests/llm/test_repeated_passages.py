@@ -4,10 +4,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farelake.llm import repeated_passages
 from farelake.llm.lempel_ziv import RelativeParse, merge_spans
 from farelake.llm.repeated_passages import remove_repeated_passages
+from farelake.session import materialized
 from tests.llm.support import documents, mutated, prose, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 RUNS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=30)
 
@@ -77,3 +79,23 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     cut = remove_repeated_passages(table)
     assert rows_of(cut, "doc_id", "n_removed") == [(None, 0), (1, 0), (1, 0), (2, 60), (2, 60)]
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_near_copies_are_cut_without_a_row_per_window_or_a_sort_of_the_texts(
+    spark, setting, monkeypatch, batch_rows
+):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr(repeated_passages, "materialized", recording)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    corpus = {n: mutated(prose(n % 3, 700), 6, n) for n in range(-15, 15)}
+    cut = remove_repeated_passages(documents(spark, reversed(corpus.items())), min_words=20)
+    assert rows_of(cut.drop("spans")) == by_brute_force(corpus, 20)
+    assert plans and not any("explode" in plan for plan in plans)
+    assert "Sort" not in plan_of(cut)
