@@ -14,7 +14,7 @@ from farelake.functions.times import month_of, wall_clock
 from farelake.layout.days import by_month
 from farelake.operators.frames import stack
 from farelake.plans.raw import changed_months, logged_changes
-from farelake.plans.staging import TEST_RUN_ROWS, create_staging_view, stage_trips
+from farelake.plans.staging import TEST_RUN_ROWS, create_staging_view, stage_trips_by_time
 from farelake.plans.star import MART_COLUMNS, revenue_mart, trip_facts, zone_dimension
 from farelake.quality.checks import (
     ERROR,
@@ -51,6 +51,8 @@ MATERIALIZATIONS = {
 
 MONTH = "pickup_month"
 BY_SERVICE_AND_MONTH = Layout(partition_by=("service_type", MONTH))
+# Staging leaves the trips in ranges of time, so the much wider facts are never shuffled.
+FACTS_LAYOUT = Layout(BY_SERVICE_AND_MONTH.partition_by, grouped_input=True)
 
 ACCEPTED_PAYMENT_TYPES = tuple(PAYMENT_LABELS)
 
@@ -96,9 +98,11 @@ def build_models(
         )
         for feed in FEEDS
     }
+    if not is_test_run:
+        staged = {feed: stage_trips_by_time(feed, sources.read(feed.table)) for feed in FEEDS}
     stored_lookup = target.table(ZONE_LOOKUP).replace(lookup)
     zones = target.table(ZONES).replace(zone_dimension(stored_lookup))
-    facts = target.table(FACTS).replace(_monthly_facts(staged, zones), BY_SERVICE_AND_MONTH)
+    facts = target.table(FACTS).replace(_monthly_facts(staged, zones), FACTS_LAYOUT)
     target.table(MART).replace(_monthly_mart(facts), BY_SERVICE_AND_MONTH)
     _mark_applied(target, changes)
     return check_models(target, checks)
@@ -165,7 +169,7 @@ def refresh_models(
         if loaded_since:
             months |= _months_loaded_since(feed, trips, loaded_since)
         touched |= {(feed.label, month) for month in months}
-        staged[feed] = stage_trips(feed, trips_of_months(feed, trips, months))
+        staged[feed] = stage_trips_by_time(feed, trips_of_months(feed, trips, months))
 
     facts = target.table(FACTS)
     facts.rewrite(_monthly_facts(staged, target.read(ZONES)), touched)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions.macros import PAYMENT_LABELS, decode, safe_int, surrogate_key
@@ -27,12 +28,31 @@ MONEY_COLUMNS = (
 # Of several reports of one trip, the least by these columns survives; the rest break ties.
 SURVIVOR_ORDER = ("pulocationid", "dolocationid", "trip_distance", "fare_amount")
 
+# A trip with about this many reports would overload the one task that got them all.
+CROWDED_REPORTS = 100_000
+_SAMPLE_SHARE = 0.001
+
 
 def stage_trips(feed: Feed, raw: DataFrame) -> DataFrame:
     """Stage a frame of raw trips."""
     return raw.sparkSession.sql(_staging_query(feed, "{raw}", dict(raw.dtypes)), raw=raw)
 
 
+def stage_trips_by_time(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The rows of `stage_trips` in ranges of pickup time, so they can be stored by month as is.
+
+    The ranges also bring duplicates together, so one shuffle of the raw trips serves both ends.
+    Crowded trips, found in a sample, go the usual way, which thins them before they are shuffled.
+    """
+    key = (feed.pickup_time, "vendorid")
+    trip = F.xxhash64(*key)
+    sampled = raw.select(trip.alias("trip")).sample(_SAMPLE_SHARE, seed=0).groupBy("trip").count()
+    crowded = sampled.where(F.col("count") >= CROWDED_REPORTS * _SAMPLE_SHARE).collect()
+    is_crowded = trip.isin([row.trip for row in crowded])
+    in_ranges = raw.where(~is_crowded).repartitionByRange(*key)
+    return stage_trips(feed, in_ranges).union(stage_trips(feed, raw.where(is_crowded)))
+
+
 def create_staging_view(
     feed: Feed,
     sources: Warehouse,

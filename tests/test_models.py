@@ -6,7 +6,8 @@ import pytest
 from farelake.feeds import GREEN, YELLOW
 from farelake.plans import build, star
 from farelake.plans.raw import append_trips, reload_files
-from farelake.plans.staging import stage_trips
+from farelake.plans.staging import CROWDED_REPORTS, stage_trips, stage_trips_by_time
+from farelake.tables.layout import Layout
 from farelake.tables.table import Table
 from tests.support import plan_of, raw_trips, rows_of
 
@@ -89,6 +90,34 @@ def test_the_mart_shuffles_each_feed_once_and_then_only_totals(spark, data_dir):
     assert "PushedFilters: [IsNotNull(vendorid)]" in plan and "record_loaded_at" not in plan
 
 
+def test_building_and_refreshing_the_facts_shuffle_each_feed_once(
+    build_from, warehouse, monkeypatch
+):
+    plans, arrange = [], Layout.arrange
+
+    def recording(layout, rows):
+        arranged = arrange(layout, rows)
+        if "tripid" in rows.columns:
+            plans.append(plan_of(arranged))
+        return arranged
+
+    monkeypatch.setattr(Layout, "arrange", recording)
+    build_from(green=[{}], yellow=[{}], checks=())
+    build_from(green=[{"vendorid": 2}], yellow=[{}], rebuild=False)
+    build.refresh_models(warehouse, source_namespace=warehouse.namespace)
+    assert [plan.count(") Exchange") for plan in plans] == [2, 2]
+    assert warehouse.read(build.FACTS).count() == 3
+
+
+def test_a_crowded_trip_is_thinned_before_it_is_shuffled(spark):
+    repeated = raw_trips(spark, GREEN, {"pickup": None, "fare_amount": 2.0})
+    others = raw_trips(spark, GREEN, {"pickup": None, "fare_amount": 1.0}, {}, {}, {"vendorid": 2})
+    raw = spark.range(3 * CROWDED_REPORTS).crossJoin(repeated).drop("id").union(others)
+    staged = stage_trips_by_time(GREEN, raw)
+    assert "hashpartitioning" in plan_of(staged)
+    assert rows_of(staged) == rows_of(stage_trips(GREEN, others))
+
+
 def test_a_build_reports_failed_checks_instead_of_stopping(build_from, warehouse):
     stray = {"vendorid": 2, "dolocationid": 99, "payment_type": 1}
     results = build_from(green=[{"payment_type": 1}, stray], yellow=[stray])
