@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import stack, with_keys_in, without_keys_in
+from farelake.operators.frames import source_sizes, stack, with_keys_in, without_keys_in
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranking import first_per_key
 from farelake.session import materialized, run_together, scratch_scope
@@ -19,6 +19,9 @@ from farelake.tables.table import Table
 EARLIER_LOADS = "earlier"
 KEY_BUCKET = "key___bucket"
 
+# Keys take some ten times their stored size in a hash table.
+MAX_KEY_BYTES = 8 << 20
+
 
 def upsert(
     table: Table,
@@ -97,25 +100,31 @@ def replace_groups(
     `groups` has the key columns; it may name groups without new rows, which empties them. The
     table is kept by load and by a hash bucket of the key, of which a new table gets `buckets`.
     Only the keys of the groups' buckets are read, and only partitions that hold one of the groups
-    are rewritten. What remains of those is pooled, so that files do not multiply.
+    are rewritten. What remains of those is pooled, so that files do not multiply. A large load's
+    groups are first narrowed to those that are stored, so that whole rows seldom travel to a join.
     """
     keys = groups.columns
     groups = broadcast_if_small(groups)
     layout = table.layout() if table.recover().exists() else None
 
-    def content(*stored: DataFrame) -> DataFrame:
-        others = [as_load(without_keys_in(part, groups, keys), EARLIER_LOADS) for part in stored]
+    def content(gone: DataFrame, *stored: DataFrame) -> DataFrame:
+        others = [as_load(without_keys_in(part, gone, keys), EARLIER_LOADS) for part in stored]
         return stack([*others, as_load(rows, load_id)])
 
     if not layout or KEY_BUCKET not in layout.partition_by:
         bucket = Derived(KEY_BUCKET, f"pmod(hash({{}}), {buckets})", tuple(keys))
         by_bucket = Layout((LOAD_PARTITION, KEY_BUCKET), derived=(bucket,))
-        table.replace(content(table.read()) if layout else content(), by_bucket)
+        table.replace(content(groups, table.read()) if layout else content(groups), by_bucket)
         return
     reached = [bucket for _, bucket in layout.partitions_of(as_load(groups, load_id))]
     nearby = table.read().where(F.col(KEY_BUCKET).isin(reached))
-    touched = layout.partitions_of(with_keys_in(nearby, groups, keys))
-    table.exchange(content(nearby.where(layout.selects(touched))), touched)
+    with scratch_scope():
+        matched = with_keys_in(nearby, groups, keys)
+        if sum(source_sizes(groups)) > MAX_KEY_BYTES:
+            matched = materialized(matched.select(*keys, LOAD_PARTITION).distinct())
+            groups = broadcast_if_small(matched, MAX_KEY_BYTES)
+        touched = layout.partitions_of(matched)
+        table.exchange(content(groups, nearby.where(layout.selects(touched))), touched)
 
 
 class InsertReport(NamedTuple):

@@ -140,6 +140,25 @@ def test_replacing_one_group_leaves_the_other_buckets_alone(spark, warehouse):
     assert len(rewritten) == 1 < len(before) / 10
 
 
+def test_a_large_load_sends_no_whole_stored_rows_to_a_join(spark, warehouse, setting, monkeypatch):
+    table, rows = warehouse.table("t"), spark.range(1000).selectExpr("id % 200 AS k", "0 AS v")
+    replace_groups(table, rows, rows.select("k"), "first")
+    plans, exchange = [], Table.exchange
+
+    def recording(table, rows, partitions):
+        plans.append(plan_of(rows))
+        exchange(table, rows, partitions)
+
+    monkeypatch.setattr(Table, "exchange", recording)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Rows of unknown size count as large.
+    new = spark.sparkContext.parallelize([(7, 1), (500, 1)], 1).toDF("k bigint, v int")
+    replace_groups(table, new, new.select("k"), "second")
+    assert rows_of(table.read().where("k IN (7, 500)"), "k", "v") == [(7, 1), (500, 1)]
+    assert table.read().count() == 997
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_payment_updates_without_a_ride_are_set_aside_once(warehouse, frame):
     day, noon = date(2021, 6, 1), datetime(2021, 6, 1, 12)
     updates = frame(

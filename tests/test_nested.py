@@ -271,3 +271,17 @@ def test_the_load_report_accounts_for_every_delivery(spark, data_dir):
     )
     delivered = run_sql("SELECT count(*) FROM ride_documents", data_dir)[0][0].as_py()
     assert counts["rides"] + counts["rides_rejects"] == delivered
+
+
+def test_a_batch_that_lies_in_one_file_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
+    cores, busy = spark.sparkContext.defaultParallelism, []
+    columns = ("id AS delivery_id", "int(id DIV 2000) AS batch_no", "'{}' AS doc_text")
+    backlog = spark.range(2000 * cores, numPartitions=cores).selectExpr(*columns)
+    backlog.write.parquet(str(tmp_path / "ride_documents.parquet"))
+
+    def count_tasks(warehouse, batch, *_, **__):
+        busy.append(batch.selectExpr("spark_partition_id()").distinct().count())
+
+    monkeypatch.setattr(queries, "load_documents", count_tasks)
+    queries._load_each_batch(spark, str(tmp_path), RIDES, "merge")
+    assert len(busy) == cores and min(busy) >= cores
