@@ -8,7 +8,8 @@ corpus's vocabulary and the same smoothing, and the corpus counts are scaled to
 Every word and bigram is counted, by its 64-bit hash. The frequent ones, whose number is bounded
 and which would be the hot keys of a join, are broadcast. Each document sends its other bigrams to
 hash shards. A shard gets all occurrences of its bigrams and rare words, so it counts them itself.
-N-grams travel as packed arrays, at a fraction of the cost of a row each.
+N-grams travel as packed arrays, at a fraction of the cost of a row each, and in waves, so that
+the shuffle files of only one wave exist at a time.
 """
 
 from __future__ import annotations
@@ -25,26 +26,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.frames import (
-    Columns,
-    as_lookup,
-    chunks,
-    is_small,
-    map_batches,
-    map_chunks,
-    runs,
-    texts_of,
-)
+from farelake.llm.frames import Columns, chunks, map_batches, map_chunks, runs, texts_of
 from farelake.llm.text import Words, mix
+from farelake.operators.frames import stack
 from farelake.session import materialized, scratch_scope
 
 MODELS = ("target", "background")
 PACKED = "shard long, size long, packed binary"
-LOSSES = "doc_id long, n_tokens long, target long, background long"
 
 _BOUNDARY, _UNKNOWN = 0, 1
 _CHUNK_BYTES = 4 << 20
 _MIN_SHARDS = 128
+_WAVES = 2
 # Losses are summed as whole multiples of this many bits, so their order does not matter.
 _LOSS_UNIT = 2.0**-20
 
@@ -87,12 +80,11 @@ def cross_entropy_difference(
             words = materialized(_count_words(texts, shards))
             models = _word_models(words, prior, min_share)
             unknown = keep_for_scoring(_unknown_words(words))
-        texts = texts.join(as_lookup(unknown), "holder", "left").drop("holder")
-        texts = texts if is_small(unknown) else materialized(texts)
+        texts = texts.join(unknown.hint("shuffle_hash"), "holder", "left")
+        texts = materialized(texts.drop("holder"))
         frequent = _frequent_bigrams(texts, models, min_share, shards)
-        losses = _frequent_losses(texts, models, frequent).union(
-            _rare_losses(texts, models, frequent, shards)
-        )
+        waves = (_losses(texts, models, frequent, shards // _WAVES, wave) for wave in range(_WAVES))
+        losses = stack(map(materialized, waves))
         per_token = [(F.sum(m) * _LOSS_UNIT / F.sum("n_tokens")).alias(f"{m}_loss") for m in MODELS]
         scored = losses.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *per_token)
         return keep(scored.withColumn("score", F.col("target_loss") - F.col("background_loss")))
@@ -114,8 +106,10 @@ class _Models:
     def is_frequent(self, tokens: np.ndarray) -> np.ndarray:
         return (tokens >= 0) & (tokens < len(self.frequent_words.value))
 
-    def losses(self, bigrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray) -> Columns:
-        """Each document's losses for some bigrams, given their counts and those of their words.
+    def losses(
+        self, bigrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray
+    ) -> np.ndarray:
+        """Each document's id, tokens and losses for some bigrams, given bigram and word counts.
 
         In a text every token is a context as often as it is a word, so each bigram is charged the
         denominator of its word, and the count of its context is not needed.
@@ -129,8 +123,7 @@ class _Models:
             seen += weight * (factor * word_counts[model] + 1)
             out_of = factor * (word_counts[model] - bigrams[_OWN_WORD][model]) + self.prior
             sums.append(times * np.rint(np.log2(out_of / seen) / _LOSS_UNIT).astype(np.int64))
-        doc_ids, summed = _sum_by(bigrams[_DOC_ID], np.stack(sums))
-        return {"doc_id": doc_ids, **dict(zip(("n_tokens", *MODELS), summed, strict=True))}
+        return np.vstack(_sum_by(bigrams[_DOC_ID], np.stack(sums)))
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -282,37 +275,42 @@ def _frequent_bigrams(
     return texts.sparkSession.sparkContext.broadcast((found["key"].to_numpy(), counts))
 
 
-def _frequent_losses(texts: DataFrame, models: _Models, frequent: Broadcast) -> DataFrame:
-    """Each document's losses for its frequent bigrams."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        keys, counts = pd.Index(frequent.value[0]), frequent.value[1]
-        for bigrams in _bigrams(batches, models):
-            places = keys.get_indexer(_keys(bigrams))
-            found = bigrams.compress(places >= 0, axis=1)
-            word_counts = models.word_counts.value.take(found[_WORD], axis=1)
-            yield models.losses(found, counts.take(places[places >= 0], axis=1), word_counts)
-
-    return map_batches(texts, score, LOSSES)
+def _losses(
+    texts: DataFrame, models: _Models, frequent: Broadcast, shards: int, wave: int
+) -> DataFrame:
+    """Each document's losses for the bigrams of one wave.
 
+    Frequent bigrams are scored where they are read, and their sums pass the shards under negative
+    numbers. Of the others, those that end in the same rare word meet in one wave and shard.
+    """
 
-def _rare_losses(texts: DataFrame, models: _Models, frequent: Broadcast, shards: int) -> DataFrame:
-    """The losses for all other bigrams. Those that end in the same rare word meet in one shard."""
+    def by_document(sums: np.ndarray) -> Columns:
+        return _by_shard(shards // 4, sums[_DOC_ID], sums)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        known = pd.Index(frequent.value[0])
+        known, counts = pd.Index(frequent.value[0]), frequent.value[1]
         for bigrams in _bigrams(batches, models):
             keys = _keys(bigrams)
-            rare = known.get_indexer(keys) < 0
             routes = np.where(models.is_frequent(bigrams[_WORD]), keys, bigrams[_WORD])
-            yield _by_shard(shards, routes[rare], bigrams.compress(rare, axis=1))
+            due = np.flatnonzero(routes % _WAVES == wave)
+            places = known.get_indexer(keys[due])
+            rare, found = due[places < 0], bigrams.take(due[places >= 0], axis=1)
+            yield _by_shard(shards, routes[rare], bigrams.take(rare, axis=1))
+            word_counts = models.word_counts.value.take(found[_WORD], axis=1)
+            sums = models.losses(found, counts.take(places[places >= 0], axis=1), word_counts)
+            scored = by_document(sums)
+            yield {**scored, "shard": [~shard for shard in scored["shard"]]}
 
     def score(shard: pa.Table) -> pa.Table:
+        if shard["shard"][0].as_py() < 0:
+            return shard.set_column(0, "shard", pc.bit_wise_not(shard["shard"]))
         bigrams = _unpacked(shard, _BIGRAM_ROWS)
         words = bigrams[_WORD]
         word_counts, is_frequent = _sum_over(words, bigrams[_OWN]), models.is_frequent(words)
         word_counts[:, is_frequent] = models.word_counts.value.take(words[is_frequent], axis=1)
         counts = _sum_over(_keys(bigrams), bigrams[_OWN])
-        return pa.table(models.losses(bigrams, counts, word_counts))
+        return pa.table(by_document(models.losses(bigrams, counts, word_counts)))
 
-    return map_batches(texts, send, PACKED).groupBy("shard").applyInArrow(score, LOSSES)
+    scored = map_batches(texts, send, PACKED).groupBy("shard").applyInArrow(score, PACKED)
+    summed = _summed(scored, "n_tokens", *MODELS, min_count=-math.inf)
+    return summed.withColumnRenamed("key", "doc_id")

@@ -5,8 +5,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm import frames
+from farelake.llm import cross_entropy, frames
 from farelake.llm.cross_entropy import cross_entropy_difference
+from farelake.session import materialized
 from tests.llm.support import documents, prose, words_of
 from tests.support import rows_of
 
@@ -69,3 +70,17 @@ def test_no_target_repeated_rows_null_ids_and_an_empty_table(spark):
     found = scores(spark, [(1, "a b"), (1, "a b"), (2, None), (None, "a")], [None])
     assert rows_of(found, "doc_id", "n_tokens", "score") == [(1, 6, 0), (2, 1, 0)]
     assert scores(spark, [], [1]).isEmpty()
+
+
+def test_no_step_scores_all_bigrams_at_once(spark, monkeypatch):
+    tokens = []
+
+    def recording(rows):
+        stored = materialized(rows)
+        if "n_tokens" in stored.columns:
+            tokens.append(stored.agg(F.sum("n_tokens")).first()[0])
+        return stored
+
+    monkeypatch.setattr(cross_entropy, "materialized", recording)
+    scores(spark, [(n, prose(n, 199)) for n in range(10)], [0, 1], min_share=1)
+    assert sum(tokens) == 2000 and max(tokens) < 1700
