@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.session import literal_frame, open_session, temporary_setting
+from farelake.sources.database import Database
 from farelake.tables.warehouse import Warehouse
 from tests.support import Stop, data_folder
 
@@ -65,6 +66,14 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         yield lambda key, value: changes.enter_context(temporary_setting(spark, key, str(value)))
 
 
+@pytest.fixture
+def session_database(spark: SparkSession, setting: Callable[[str, object], None]) -> Database:
+    """A database inside this process, named in the session's settings."""
+    database = Database.embedded(spark)
+    setting("spark.farelake.database.url", database.url)
+    return database
+
+
 @pytest.fixture
 def stopped_at() -> Callable[..., AbstractContextManager]:
     """A block in which a job is stopped as it calls a function, if `when` holds for the call."""

@@ -83,6 +83,22 @@ def test_the_password_comes_from_the_environment_and_is_not_shown(
     assert "open-sesame" not in repr(guarded) + plan_of(guarded.read_table(spark, "t", ["k"]))
 
 
+def test_the_session_names_the_database_of_a_cluster(spark, database, setting, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    setting("spark.farelake.database.url", database.url)
+    setting("spark.farelake.database.user", "app")
+    setting("spark.farelake.database.passwordVariable", "TRIPS_DB_PASSWORD")
+    assert Database.of_session(spark) == Database(database.url, "app", "TRIPS_DB_PASSWORD")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_separate_executors_are_not_given_an_embedded_database(spark, monkeypatch, master):
+    assert Database.of_session(spark).url.startswith("jdbc:derby:memory:")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(RuntimeError, match="set spark.farelake.database.url"):
+        Database.of_session(spark)
+
+
 def test_files_reach_the_database_and_their_bad_lines_the_rejects(warehouse, database, tmp_path):
     path = write_lines(tmp_path / "a.csv.gz", "ID", "1", "x", "1")
     rejects = warehouse.table("rejects")
