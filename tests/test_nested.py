@@ -137,6 +137,21 @@ def test_every_destination_gives_back_one_full_copy(warehouse, tmp_path, stopped
     assert tables["things__old"].isEmpty() and tables["things_rejects"].isEmpty()
 
 
+def test_rides_reach_the_database_that_the_session_names(
+    spark, deliveries, session_database, tmp_path
+):
+    documents = deliveries({"record_hash": "a", "passengers": [{"name": "p"}]})
+    documents.write.parquet(str(tmp_path / "ride_documents.parquet"))
+    loaded = queries.load_rides_to_destinations(spark, str(tmp_path))
+    assert rows_of(loaded, "destination", "record_hash", "first_passenger") == [
+        (place, "a", "p") for place in ("database", "lake", "warehouse")
+    ]
+    catalog = session_database.read_table(spark, "sys.systables", [])
+    roots = [name for (name,) in rows_of(catalog, "tablename") if name.endswith("__RIDES")]
+    assert len(roots) == 1
+    assert rows_of(session_database.read_table(spark, roots[0], []), "record_hash") == [("a",)]
+
+
 def test_one_misfit_decides_a_detected_type(deliveries):
     documents = deliveries(
         {
