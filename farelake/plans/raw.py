@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions.times import month_of
 from farelake.layout.days import by_month
 from farelake.operators.frames import stack
-from farelake.tables.layout import Layout
+from farelake.session import literal_frame
+from farelake.tables.layout import Layout, Partition
 from farelake.tables.loads import BY_LOAD, LOAD_PARTITION, as_load, new_load_id
 from farelake.tables.table import Table
 
@@ -27,7 +28,9 @@ def raw_layout(feed: Feed, file_column: str, grouped_input: bool = False) -> Lay
     """Partitions by the column that names a trip's file, and then by pickup month."""
     monthly = by_month(feed.pickup_time)
     partition_by = (file_column, *monthly.partition_by)
-    return replace(monthly, partition_by=partition_by, grouped_input=grouped_input)
+    return replace(
+        monthly, partition_by=partition_by, grouped_input=grouped_input, single_pass=True
+    )
 
 
 def replace_files(
@@ -35,18 +38,33 @@ def replace_files(
 ) -> None:
     """Put `trips` in place of the stored trips of `files`, which may so become empty.
 
-    The months of the old and of the new trips are logged first, so no stop can leave a change
-    that a refresh would miss. Trips without a vendor reach no model and are not logged.
+    The months of the old and of the new trips are logged before the change shows, so no stop can
+    leave a change that a refresh would miss. The write itself notes those of the new trips, so
+    they are read only once. Trips without a vendor reach no model and are not logged.
     """
-    changed = [trips]
-    if files and table.exists():
-        changed.append(table.read().where(F.col(layout.partition_by[0]).isin(list(files))))
-    months = stack(
-        rows.where("vendorid IS NOT NULL").select(month_of(feed.pickup_time).alias("pickup_month"))
-        for rows in changed
+    month, has_vendor = month_of(feed.pickup_time), F.col("vendorid").isNotNull()
+    written = Observation()
+    observed = trips.observe(
+        written,
+        F.collect_set(F.when(has_vendor, month)).cast("array<string>").alias("months"),
+        F.bool_or(has_vendor & month.isNull()).alias("any_undated"),
     )
-    table.beside(CHANGES_SUFFIX).append(as_load(months.distinct(), new_load_id()), BY_LOAD)
-    table.replace_where(trips, layout, files)
+
+    def log_months(filled: set[Partition]) -> None:
+        new = []
+        # Spark optimizes an empty write away, and its observation with it.
+        if filled:
+            seen = written.get
+            new = seen["months"] + ([None] if seen["any_undated"] else [])
+        listed = literal_frame(table.spark, [(text,) for text in new], "month string")
+        changed = [listed.select(F.to_date("month").alias("pickup_month"))]
+        if files and table.exists():
+            old = table.read().where(F.col(layout.partition_by[0]).isin(list(files)))
+            changed.append(old.where(has_vendor).select(month.alias("pickup_month")))
+        months = stack(changed).distinct()
+        table.beside(CHANGES_SUFFIX).append(as_load(months, new_load_id()), BY_LOAD)
+
+    table.replace_where(observed, layout, files, on_written=log_months)
 
 
 def append_trips(table: Table, feed: Feed, trips: DataFrame) -> None:

@@ -41,7 +41,8 @@ class Layout:
     `grouped_input` says that rows already arrive grouped by partition, as when each source
     file or load is its own partition, so that writing them needs no shuffle. `rows_per_file`
     bounds the size of a file; 0 leaves it to the size of the task. Columns in `derived`, such
-    as the day of a time, need not be supplied by those who write to the table.
+    as the day of a time, need not be supplied by those who write to the table. `single_pass`
+    spares unclustered rows the sampling pass that would spread a modest write over all cores.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -49,6 +50,7 @@ class Layout:
     grouped_input: bool = False
     rows_per_file: int = 0
     derived: tuple[Derived, ...] = ()
+    single_pass: bool = False
 
     def __post_init__(self) -> None:
         if len(self.cluster_by) > MAX_CLUSTER_COLUMNS:
@@ -93,7 +95,7 @@ class Layout:
         """
         if not self.cluster_by and (self.grouped_input or not self.partition_by):
             return rows
-        tasks = _tasks_for_modest_input(rows)
+        tasks = None if self.single_pass else _tasks_for_modest_input(rows)
         if self.cluster_by or tasks:
             return _sorted_into_ranges(rows, [*self.partition_by, *self.cluster_by], tasks)
         return rows.hint("rebalance", *self.partition_by)

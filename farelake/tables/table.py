@@ -25,6 +25,8 @@ STORE_NAME = re.compile(r".*___v[0-9]+")
 
 _VIEW = re.compile(rf"___v([0-9]+)` WHERE ({WRITE_NO} <= ([0-9]+).*)", re.DOTALL)
 
+Hook = Callable[[set[Partition]], None]
+
 
 class _Shown(NamedTuple):
     """What the name stands for now. Version 0 is a table that someone made by hand."""
@@ -40,6 +42,7 @@ class Table(Named):
     """A table that is read under its name like any other, and written through this class.
 
     An ordinary table of that name can be read as it is; its first change copies it into a store.
+    A change hands `on_written` the partitions that it has filled, and shows only if that succeeds.
     """
 
     def read(self) -> DataFrame:
@@ -84,11 +87,15 @@ class Table(Named):
             nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) {quoted(c.name)}" for c in schema]
             self._publish(self._new_store(self.spark.range(0).selectExpr(*nulls), layout, 1))
 
-    def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, layout: Layout = PLAIN, *, on_written: Hook | None = None
+    ) -> DataFrame:
         """Create or replace the table and return it. `rows` may be read from the old table."""
         old = self._settled()
         new = self._new_store(rows, layout, old.version + 1 if old else 1)
         new.store.insert(rows, layout, {WRITE_NO: new.write_no})
+        if on_written:
+            on_written(_filled_by(new))
         if old and not old.version:
             self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {self._store(0).sql_name}")
         self._publish(new)
@@ -103,10 +110,15 @@ class Table(Named):
         self._change(rows, layout, lambda filled: ())
 
     def exchange(
-        self, rows: DataFrame, partitions: Collection[Partition], layout: Layout = PLAIN
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        layout: Layout = PLAIN,
+        *,
+        on_written: Hook | None = None,
     ) -> None:
         """Take out `partitions` and add `rows`, which may be read from them, in one step."""
-        self._change(rows, layout, lambda filled: partitions)
+        self._change(rows, layout, lambda filled: partitions, on_written=on_written)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make `rows` the whole new content of `partitions`, leaving the others untouched."""
@@ -120,14 +132,20 @@ class Table(Named):
             self._change(rows, PLAIN, checked)
 
     def replace_where(
-        self, rows: DataFrame, layout: Layout, values: Collection[str | None]
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        values: Collection[str | None],
+        *,
+        on_written: Hook | None = None,
     ) -> None:
         """Put `rows` in place of all whose first partition column has one of `values`."""
         column = layout.partition_by[0]
         if self.exists() and self.layout().partition_by[:1] != (column,):
             raise ValueError(f"{self.sql_name} is not partitioned by {column} first")
         listed = self.partitions({column: next(iter(values))} if len(values) == 1 else None)
-        self.exchange(rows, [partition for partition in listed if partition[0] in values], layout)
+        replaced = [partition for partition in listed if partition[0] in values]
+        self.exchange(rows, replaced, layout, on_written=on_written)
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
@@ -143,19 +161,23 @@ class Table(Named):
         rows: DataFrame,
         layout: Layout,
         replaced: Callable[[Callable[[], set[Partition]]], Collection[Partition]],
+        on_written: Hook | None = None,
     ) -> None:
         """Write `rows`, and show them in place of the partitions that `replaced` then names."""
         if not (old := self._settled()):
-            self.replace(rows, layout)
+            self.replace(rows, layout, on_written=on_written)
             return
         layout = old.store.layout()
         if not old.version:
             gone = layout.selects(replaced(lambda: layout.partitions_of(rows)))
-            self.replace(self.read().where(~gone).unionByName(rows, True), layout)
+            content = self.read().where(~gone).unionByName(rows, True)
+            self.replace(content, layout, on_written=on_written)
             return
         new = _showing_all(old._replace(write_no=old.write_no + 1))
         new.store.drop_partitions(new.store.partitions({WRITE_NO: new.write_no}))
         new.store.insert(rows, layout, {WRITE_NO: new.write_no})
+        if on_written:
+            on_written(_filled_by(new))
         if not (partitions := set(replaced(lambda: _filled_by(new)))):
             self._publish(new)
             return

@@ -7,7 +7,8 @@ import io
 import json
 import math
 import os
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -74,6 +75,20 @@ def rows_scanned(frame: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_read_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and say how many rows all of its stages read from their sources."""
+    context, group = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.setJobGroup(group, "counting the rows read", False)
+    try:
+        job()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def raw_trips(spark: SparkSession, feed: Feed, *trips: dict) -> DataFrame:
     """Raw trips that are ordinary except as given. `pickup` and `dropoff` take time text."""
     ordinary = {
