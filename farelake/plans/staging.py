@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions.macros import PAYMENT_LABELS, decode, safe_int, surrogate_key
 from farelake.functions.money import EXACT
+from farelake.functions.times import month_of
 from farelake.tables.warehouse import Warehouse
 
 TEST_RUN_ROWS = 100
@@ -32,25 +35,39 @@ SURVIVOR_ORDER = ("pulocationid", "dolocationid", "trip_distance", "fare_amount"
 CROWDED_REPORTS = 100_000
 _SAMPLE_SHARE = 0.001
 
+_RANGE = "_range"
+_MIN_RANGE_ROWS = 20_000
+_USUAL_RANGE_ROWS = 100_000
 
-def stage_trips(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Stage a frame of raw trips."""
-    return raw.sparkSession.sql(_staging_query(feed, "{raw}", dict(raw.dtypes)), raw=raw)
+# A month goes by the number of its first day. This one starts none, and stands for no time.
+_NO_MONTH = -1
+
+
+def stage_trips(feed: Feed, raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Stage a frame of raw trips.
+
+    `within` names columns in which all reports of a trip agree. A frame that is partitioned by
+    them is not shuffled again.
+    """
+    return raw.sparkSession.sql(_staging_query(feed, "{raw}", dict(raw.dtypes), within), raw=raw)
 
 
 def stage_trips_by_time(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The rows of `stage_trips` in ranges of pickup time, so they can be stored by month as is.
+    """The rows of `stage_trips` in ranges of pickup months, so they can be stored by month as is.
 
     The ranges also bring duplicates together, so one shuffle of the raw trips serves both ends.
     Crowded trips, found in a sample, go the usual way, which thins them before they are shuffled.
+    The scan of the keys that finds them also sizes the ranges, for which `repartitionByRange`
+    would read every column once more, and twice where files are uneven.
     """
-    key = (feed.pickup_time, "vendorid")
-    trip = F.xxhash64(*key)
-    sampled = raw.select(trip.alias("trip")).sample(_SAMPLE_SHARE, seed=0).groupBy("trip").count()
-    crowded = sampled.where(F.col("count") >= CROWDED_REPORTS * _SAMPLE_SHARE).collect()
-    is_crowded = trip.isin([row.trip for row in crowded])
-    in_ranges = raw.where(~is_crowded).repartitionByRange(*key)
-    return stage_trips(feed, in_ranges).union(stage_trips(feed, raw.where(is_crowded)))
+    reports = raw.where("vendorid IS NOT NULL")
+    trip = F.xxhash64(feed.pickup_time, "vendorid")
+    month = F.coalesce(F.unix_date(month_of(feed.pickup_time)), F.lit(_NO_MONTH))
+    crowded, sizes = _count_reports(reports, month, trip)
+    is_crowded = trip.isin(crowded)
+    in_ranges = _in_month_ranges(reports.where(~is_crowded), month, trip, sizes)
+    thinned = stage_trips(feed, reports.where(is_crowded))
+    return stage_trips(feed, in_ranges, within=[_RANGE]).union(thinned)
 
 
 def create_staging_view(
@@ -71,7 +88,49 @@ def create_staging_view(
     return target.create_view(feed.staging_model, query + cap)
 
 
-def _staging_query(feed: Feed, source: str, raw_types: Mapping[str, str]) -> str:
+def _count_reports(
+    reports: DataFrame, month: Column, trip: Column
+) -> tuple[list[int], dict[int, int]]:
+    """The crowded trips, and about how many other reports each month has, in calendar order."""
+    sampled = F.when(F.rand(seed=0) < _SAMPLE_SHARE, trip)
+    keys = reports.select(month.alias("month"), sampled.alias("trip"))
+    is_wanted = F.col("trip").isNull() | (F.col("count") >= CROWDED_REPORTS * _SAMPLE_SHARE)
+    crowded, sizes = [], Counter({_NO_MONTH: 0})
+    for row in keys.groupBy("month", "trip").count().where(is_wanted).collect():
+        if row.trip is None:
+            sizes[row.month] += row["count"]
+        else:
+            crowded.append(row.trip)
+            sizes[row.month] -= round(row["count"] / _SAMPLE_SHARE) - row["count"]
+    return crowded, {first_day: max(size, 1) for first_day, size in sorted(sizes.items())}
+
+
+def _in_month_ranges(
+    reports: DataFrame, month: Column, trip: Column, sizes: Mapping[int, int]
+) -> DataFrame:
+    """Lay the months end to end and cut them into even ranges. Inside one, trips go by hash."""
+
+    def per_month(values: Iterable[int]) -> Column:
+        return F.try_element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit(list(values))), month)
+
+    *starts, total = accumulate(sizes.values(), initial=0)
+    ranges = _range_count(reports.sparkSession, total)
+    # A month whose few reports all fell into the sample has no size.
+    place = F.coalesce(per_month(starts) + F.pmod(trip, per_month(sizes.values())), F.lit(0))
+    numbered = reports.withColumn(_RANGE, (place * ranges / total).cast("int"))
+    return numbered.repartitionById(ranges, _RANGE)
+
+
+def _range_count(spark: SparkSession, rows: int) -> int:
+    """One range per core that the rows can keep busy, then more up to the shuffle partitions."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_RANGE_ROWS + 1)
+    wanted = max(busy_cores, rows // _USUAL_RANGE_ROWS + 1)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _staging_query(
+    feed: Feed, source: str, raw_types: Mapping[str, str], within: Sequence[str] = ()
+) -> str:
     """The model as SQL, which is the form that a stored view needs.
 
     The survivor is ordered by every trip column, so it does not depend on row order. Spark
@@ -81,12 +140,13 @@ def _staging_query(feed: Feed, source: str, raw_types: Mapping[str, str]) -> str
     key = (feed.pickup_time, "vendorid")
     tie_breakers = [name for name in feed.columns if name not in (*key, *SURVIVOR_ORDER)]
     order = ", ".join(f"{name} NULLS LAST" for name in (*SURVIVOR_ORDER, *tie_breakers))
+    partition = ", ".join((*key, *within))
     columns = _staged_columns(feed, {name.lower(): kind for name, kind in raw_types.items()})
     return f"""
         SELECT {", ".join(f"{value} AS {name}" for name, value in columns.items())}
         FROM (
             SELECT {", ".join(feed.columns)},
-                   row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {order}) AS report_no
+                   row_number() OVER (PARTITION BY {partition} ORDER BY {order}) AS report_no
             FROM {source}
             WHERE vendorid IS NOT NULL
         )

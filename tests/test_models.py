@@ -2,14 +2,16 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.plans import build, star
 from farelake.plans.raw import append_trips, reload_files
 from farelake.plans.staging import CROWDED_REPORTS, stage_trips, stage_trips_by_time
+from farelake.session import materialized
 from farelake.tables.layout import Layout
 from farelake.tables.table import Table
-from tests.support import plan_of, raw_trips, rows_of
+from tests.support import plan_of, raw_trips, rows_of, rows_read_by
 
 
 @pytest.fixture
@@ -118,6 +120,41 @@ def test_a_crowded_trip_is_thinned_before_it_is_shuffled(spark):
     assert rows_of(staged) == rows_of(stage_trips(GREEN, others))
 
 
+def test_staging_by_time_reads_the_trips_only_to_count_and_to_shuffle_them(spark):
+    raw = materialized(raw_trips(spark, GREEN, *[{"vendorid": n} for n in range(1000)]))
+    assert rows_read_by(spark, lambda: stage_trips_by_time(GREEN, raw).collect()) == 2000
+
+
+def test_staging_by_time_keeps_the_rows_of_plain_staging(spark):
+    times = [None, "0001-02-03 00:00:00", "1969-12-31 23:59:59", "2020-01-31 23:59:59"]
+    odd = [
+        {"pickup": time, "vendorid": vendor, "fare_amount": fare}
+        for time in times
+        for vendor in (None, 1, 2)
+        for fare in (None, 2.0, 1.0, 1.0)
+    ]
+    for trips in (odd, [{"vendorid": None}], []):
+        raw = raw_trips(spark, GREEN, *trips)
+        assert rows_of(stage_trips_by_time(GREEN, raw)) == rows_of(stage_trips(GREEN, raw))
+
+
+def test_ranges_split_a_hot_month_evenly_and_keep_duplicates_together(spark, setting):
+    setting("spark.sql.shuffle.partitions", 3)
+    keys = spark.range(240_000).selectExpr(
+        "id % 120000 AS vendorid",
+        f"make_timestamp_ntz(2020, greatest(id % 10, 7), 1, 0, 0, 0) AS {GREEN.pickup_time}",
+    )
+    staged = stage_trips_by_time(
+        GREEN, keys.crossJoin(raw_trips(spark, GREEN, {}).drop(*keys.columns))
+    )
+    tasks = staged.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("trips"), F.size(F.collect_set("pickup_datetime")).alias("months")
+    )
+    trips, months = zip(*rows_of(tasks, "trips", "months"), strict=True)
+    assert sum(trips) == 120_000 and max(trips) < 42_000
+    assert sorted(months) == [1, 1, 3]
+
+
 def test_a_build_reports_failed_checks_instead_of_stopping(build_from, warehouse):
     stray = {"vendorid": 2, "dolocationid": 99, "payment_type": 1}
     results = build_from(green=[{"payment_type": 1}, stray], yellow=[stray])
