@@ -22,7 +22,7 @@ from farelake.operators.ranking import descending
 from farelake.plans import build as models
 from farelake.plans.staging import TEST_RUN_ROWS
 from farelake.quality import sources
-from farelake.quality.checks import raise_on_errors
+from farelake.quality.checks import MODEL_ROWS, raise_on_errors
 from farelake.sources.seeds import read_seed
 from farelake.tables.lake import SPARK_FORMATS, LakeFolder
 from farelake.tables.layout import Layout
@@ -51,9 +51,10 @@ def build(warehouse: Warehouse, args: Namespace) -> None:
         source_namespace=args.source_namespace,
         is_test_run=args.test_run,
         test_rows=args.test_rows,
+        count_rows=True,
     )
-    show(models.describe_build(warehouse))
-    _report_checks(results)
+    show(models.describe_build(warehouse, results))
+    _report_checks(results.drop(MODEL_ROWS))
 
 
 @command(option("--source", required=True), ZONES, SOURCES, namespace=MODEL_NAMESPACE)

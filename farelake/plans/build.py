build_warehouse: count the staging views while checking them

Symptom: Describing a finished build deduplicated both feeds once more, only to count the two views.
Evidence: On 2.6 million trips those counts read every trip and shuffled 136 MB, as the checks had just done on the same views.
Fix: The checks can count a model's rows in their own scan, and describe_build takes those counts. Without them it counts afresh, and the stored check results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1189 -> 1101 s, shuffle 4.87 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.93 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 805 -> 369 MB; at 6 GB of input CPU 4543 -> 3760 s, shuffle 27.76 -> 20.04 GB, spill 0.00 -> 0.00 GB, read 17.27 -> 10.56 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1070 -> 1139 s, shuffle 4.84 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.93 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -18,6 +18,7 @@ from farelake.plans.staging import TEST_RUN_ROWS, create_staging_view, stage_tri
 from farelake.plans.star import MART_COLUMNS, revenue_mart, trip_facts, zone_dimension
 from farelake.quality.checks import (
     ERROR,
+    MODEL_ROWS,
     PASS,
     WARN,
     AcceptedValues,
@@ -84,11 +85,12 @@ def build_models(
     checks: Sequence[Check] = WAREHOUSE_CHECKS,
     is_test_run: bool = False,
     test_rows: int = TEST_RUN_ROWS,
+    count_rows: bool = False,
 ) -> DataFrame:
     """Build every model in dependency order, then run the checks and return their results.
 
     Each step replaces its output whole, so a build that stopped is completed by running it
-    again.
+    again. `count_rows` is as for `check_models`.
     """
     sources = Warehouse(target.spark, source_namespace)
     changes = {feed: logged_changes(sources.table(feed.table)) for feed in FEEDS}
@@ -105,22 +107,43 @@ def build_models(
     facts = target.table(FACTS).replace(_monthly_facts(staged, zones), FACTS_LAYOUT)
     target.table(MART).replace(_monthly_mart(facts), BY_SERVICE_AND_MONTH)
     _mark_applied(target, changes)
-    return check_models(target, checks)
+    return check_models(target, checks, count_rows=count_rows)
 
 
-def check_models(warehouse: Warehouse, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """Run checks on a built warehouse; the results are returned and stored as `check_results`."""
+def check_models(
+    warehouse: Warehouse, checks: Sequence[Check] = WAREHOUSE_CHECKS, *, count_rows: bool = False
+) -> DataFrame:
+    """Run checks on a built warehouse; the results are returned and stored as `check_results`.
+
+    With `count_rows` the returned results also hold `model_rows`, for `describe_build`.
+    """
     models = {model: warehouse.read(model) for model in MATERIALIZATIONS}
-    return warehouse.table(CHECK_RESULTS).replace(run_checks(models, checks))
+    report = run_checks(models, checks, count_rows=count_rows)
+    results = literal_frame(warehouse.spark, report.collect(), report.schema.toDDL())
+    warehouse.table(CHECK_RESULTS).replace(results.drop(MODEL_ROWS))
+    return results
+
+
+def describe_build(warehouse: Warehouse, counted: DataFrame | None = None) -> DataFrame:
+    """One row per model of a built warehouse, with its size and how its checks went.
+
+    Counting a staging view stages its whole feed again. Check results that were just made with
+    `count_rows` can be given as `counted`; the models that they have counted are then not read.
+    """
+    known = {}
+    if counted is not None:
+        known = dict(counted.select("model", MODEL_ROWS).dropna().collect())
 
+    def size(model: str) -> DataFrame:
+        if model in known:
+            return literal_frame(warehouse.spark, [(known[model],)], "row_count bigint NOT NULL")
+        return warehouse.read(model).select(F.count("*").alias("row_count"))
 
-def describe_build(warehouse: Warehouse) -> DataFrame:
-    """One row per model of a built warehouse, with its size and how its checks went."""
     sizes = stack(
-        warehouse.read(model).select(
+        size(model).select(
             F.lit(model).alias("model"),
             F.lit(materialization).alias("materialization"),
-            F.count("*").alias("row_count"),
+            "row_count",
         )
         for model, materialization in MATERIALIZATIONS.items()
     )

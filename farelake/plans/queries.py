@@ -70,8 +70,10 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the whole warehouse, and describe each of its models."""
     warehouse = _with_sources(spark, data_dir, *FEEDS)
     lookup = read_table(spark, data_dir, ZONE_LOOKUP)
-    build.build_models(warehouse, lookup, source_namespace=warehouse.namespace)
-    return build.describe_build(warehouse)
+    results = build.build_models(
+        warehouse, lookup, source_namespace=warehouse.namespace, count_rows=True
+    )
+    return build.describe_build(warehouse, results)
 
 
 def refresh_mart_after_load(

@@ -16,11 +16,13 @@ from farelake.operators.joins import flag_orphans
 from farelake.session import literal_frame
 
 PASS, WARN, ERROR = "pass", "warn", "error"
+MODEL_ROWS = "model_rows"
 
 Models = Mapping[str, DataFrame]
 
 _RESULT_SCHEMA = (
-    "model string, check_name string, column_name string, severity string, failures bigint"
+    "model string, check_name string, column_name string, severity string, failures bigint, "
+    f"{MODEL_ROWS} bigint"
 )
 
 
@@ -109,10 +111,11 @@ class Relationship(RowCheck):
         return flag_orphans(rows, self.column, models[self.parent], self.key, flag)
 
 
-def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
+def run_checks(models: Models, checks: Sequence[Check], *, count_rows: bool = False) -> DataFrame:
     """One row per check, with its number of failing rows and its status.
 
-    All row-level checks of a model are counted in a single scan of it.
+    All row-level checks of a model are counted in a single scan of it. With `count_rows` that scan
+    also gives the model's size, as `model_rows`, which is null for the other kinds of check.
     """
     spark = next(iter(models.values())).sparkSession
     results = [literal_frame(spark, [], _RESULT_SCHEMA)]
@@ -127,10 +130,12 @@ def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
             results.append(_report(check.failing_rows(models), [(check, F.count("*"))]))
     for fused in row_checks.values():
         flagged, flags = _flag_all(models, fused)
-        results.append(_report(flagged, list(zip(fused, map(F.count_if, flags), strict=True))))
+        counters = list(zip(fused, map(F.count_if, flags), strict=True))
+        results.append(_report(flagged, counters, F.count("*").alias(MODEL_ROWS)))
 
     status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return stack(results).withColumn("check_status", status)
+    report = stack(results).withColumn("check_status", status)
+    return report if count_rows else report.drop(MODEL_ROWS)
 
 
 def list_failures(models: Models, checks: Sequence[RowCheck], keys: Sequence[str]) -> DataFrame:
@@ -170,7 +175,7 @@ def _flag_all(models: Models, checks: Sequence[RowCheck]) -> tuple[DataFrame, li
     return rows, flags
 
 
-def _report(rows: DataFrame, counters: Sequence[tuple[Check, Column]]) -> DataFrame:
+def _report(rows: DataFrame, counters: Sequence[tuple[Check, Column]], *more: Column) -> DataFrame:
     lines = [
         F.struct(
             F.lit(check.model).alias("model"),
@@ -181,4 +186,5 @@ def _report(rows: DataFrame, counters: Sequence[tuple[Check, Column]]) -> DataFr
         )
         for check, failures in counters
     ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    totals = rows.agg(F.array(*lines).alias("lines"), *more)
+    return totals.select(F.inline("lines"), *totals.columns[1:])

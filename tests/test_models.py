@@ -165,6 +165,23 @@ def test_a_build_reports_failed_checks_instead_of_stopping(build_from, warehouse
     assert build.read_mart(warehouse).count() == 1
 
 
+def test_describing_a_checked_build_does_not_stage_the_trips_again(build_from, warehouse):
+    undated = {"pickup": None, "pulocationid": None}
+    results = build_from(green=[{}, {}, undated, undated, {"vendorid": None}], count_rows=True)
+    described = build.describe_build(warehouse, results)
+    assert "_tripdata" not in plan_of(described)
+    assert rows_of(described) == [
+        ("dim_zones", "table", 5, 0, 0, 0),
+        ("fact_trips", "table", 1, 0, 0, 0),
+        ("monthly_zone_revenue", "table", 1, 1, 0, 0),
+        ("stage_green_trips", "view", 2, 4, 1, 0),
+        ("stage_yellow_trips", "view", 0, 5, 0, 0),
+        ("zone_lookup", "table", 5, 0, 0, 0),
+    ]
+    assert rows_of(described) == rows_of(build.describe_build(warehouse))
+    assert rows_of(warehouse.read(build.CHECK_RESULTS)) == rows_of(results.drop("model_rows"))
+
+
 def test_a_test_run_caps_the_staging_views(build_from, warehouse):
     build_from(green=[{"vendorid": n // 2} for n in range(10)], is_test_run=True, test_rows=3)
     assert warehouse.read(build.FACTS).select("vendorid").distinct().count() == 3

@@ -42,6 +42,11 @@ def test_checks_that_share_a_scan_count_as_they_do_alone(models):
     assert rows_of(results, "check_name", "failures") == expected
 
 
+def test_row_checks_can_count_the_rows_of_their_model(models):
+    results = run_checks(models, [check for check, _ in FAILING_VALUES], count_rows=True)
+    assert rows_of(results, "model_rows") == [(None,), (6,), (6,), (6,)]
+
+
 def test_only_errors_raise(models):
     raise_on_errors(run_checks(models, [NotNull("child", "v", WARN)]))
     with pytest.raises(ChecksFailed, match="not_null"):
